@@ -69,7 +69,7 @@ def apply_change_feed(
     costs one pass over the table.
     """
     base = table.version()
-    feed = changes.where(is_applicable()).withColumn("month", utc_month("received_at").cast("string"))
+    feed = changes.where(is_applicable()).withColumn("month", F.left(utc_month("received_at").cast("string"), F.lit(7)))
     digests = _month_digests(feed)
     done = base.notes.get("months", {})
     pending = sorted(month for month, digest in digests.items() if done.get(month) != digest)

@@ -25,6 +25,8 @@ from epiloom.operators.scaling import checkpoint
 from epiloom.operators.series import dated_values
 from epiloom.schema import NAMED_INDICATORS
 
+# Reports that score above this many deviations are anomalies.
+THRESHOLD = 6.0
 # Variance added on the log scale: about a tenth of disagreement is always tolerated.
 _NOISE = 0.01
 # Each refit leaves out the reports that score above this.
@@ -108,7 +110,7 @@ def fit(reports: DataFrame, indicators: Sequence[str] = NAMED_INDICATORS) -> Rep
     return model
 
 
-def score_reports(facts: DataFrame, threshold: float = 6.0) -> DataFrame:
+def score_reports(facts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every daily report with its score, and ``is_anomaly`` if that is above ``threshold``."""
     reports = checkpoint(daily_reports(facts))
     scored = fit(reports).score(reports).drop(*NAMED_INDICATORS)

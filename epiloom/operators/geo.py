@@ -53,10 +53,7 @@ def round_cities(gazetteer: DataFrame) -> DataFrame:
 
 
 def attach_cities(
-    facts: DataFrame,
-    gazetteer: DataFrame,
-    columns: Sequence[str] = ("city_id", "city", "country"),
-    matching: Matching = Matching(),
+    facts: DataFrame, gazetteer: DataFrame, columns: Sequence[str], matching: Matching = Matching()
 ) -> DataFrame:
     """One row per located fact and matching city; null city columns if none matches."""
     cities = matching.cities(gazetteer, *columns)
@@ -69,7 +66,8 @@ def enrich(facts: DataFrame, gazetteer: DataFrame, matching: Matching = Matching
     taken = facts.where(indicator_in(REPORT_INDICATORS)).withColumns(
         {"date": strict_day(F.col("date")), "value": nan_to_null("value")}
     )
-    return attach_cities(taken, gazetteer, matching=matching)
+    columns = [name for name in ("city_id", "city", "country") if name in gazetteer.columns]
+    return attach_cities(taken, gazetteer, columns, matching)
 
 
 def country_cells(gazetteer: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.indicators import indicator_in, indicator_is
 from epiloom.functions.locations import country_code, is_locality
-from epiloom.functions.numbers import is_positive
+from epiloom.functions.numbers import is_positive, sum_or_zero
 from epiloom.operators.geo import POINT, Matching, attach_cities
 from epiloom.operators.ordering import top_per_group
 from epiloom.operators.series import latest_values, latest_wide
@@ -54,14 +54,22 @@ def per_capita(facts: DataFrame, gazetteer: DataFrame, population: DataFrame) ->
 
 def rates_by_sex(facts: DataFrame, per: int = 100_000) -> DataFrame:
     """Men's and women's cases ``per`` people in each country, and overall under a null code."""
-    male = F.sum(MALE_CASES) / F.sum(MALE_POPULATION) * per
-    female = F.sum(FEMALE_CASES) / F.sum(FEMALE_POPULATION) * per
-    return (
-        _complete_localities(facts, (*CASE_INDICATORS, *POPULATION_INDICATORS))
-        .withColumn("country_code", country_code())
-        .rollup("country_code")
-        .agg(F.count("*").alias("n_locations"), male.alias("male_rate"), female.alias("female_rate"))
-        .withColumn("rate_ratio", F.try_divide("male_rate", "female_rate"))
+    indicators = (*CASE_INDICATORS, *POPULATION_INDICATORS)
+    sums = [F.sum(name).alias(name) for name in indicators]
+    countries = (
+        _complete_localities(facts, indicators)
+        .groupBy(country_code())
+        .agg(F.count("*").alias("n_locations"), *sums)
+    )
+    overall = countries.agg(sum_or_zero("n_locations").alias("n_locations"), *sums)
+    male = F.col(MALE_CASES) / F.col(MALE_POPULATION) * per
+    female = F.col(FEMALE_CASES) / F.col(FEMALE_POPULATION) * per
+    return countries.unionByName(overall, allowMissingColumns=True).select(
+        "country_code",
+        "n_locations",
+        male.alias("male_rate"),
+        female.alias("female_rate"),
+        F.try_divide(male, female).alias("rate_ratio"),
     )
 
 

@@ -181,9 +181,9 @@ def filter_positive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored date text, the day it names, and its count. A malformed one fails."""
+    """Every stored date text with its count and its day; null where it would fail a report."""
     counts = _facts(spark, data_dir).groupBy("date").agg(F.count("*").alias("n_rows"))
-    return counts.select("date", dates.strict_day(F.col("date")).alias("day"), "n_rows")
+    return counts.select("date", dates.valid_day(F.col("date")).alias("day"), "n_rows")
 
 
 # Placing facts in countries

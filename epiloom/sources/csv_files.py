@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiloom.errors import SourceError
@@ -13,7 +13,6 @@ from epiloom.functions.cells import MISSING_TOKENS, cell_array, cell_number, cel
 
 # Quotes are doubled inside a field, as in RFC 4180. Spark's default escape is a backslash.
 _DIALECT = {"header": True, "escape": '"'}
-_CITY_NUMBERS = {"city_id": "bigint", "population": "bigint"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -51,17 +50,30 @@ def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
 
     Only ``lat``, ``lng`` and ``country`` are needed for the reports.
     """
-    cities = read_csv(spark, path)
-    absent = [name for name in ("lat", "lng", "country") if name not in cities.columns]
-    if absent:
-        raise SourceError(f"The city list at {path} lacks: {', '.join(absent)}")
+    cities = _read_with(spark, path, ("lat", "lng", "country"))
     typed = {name: cell_number(F.col(name)) for name in ("lat", "lng")}
-    for name, kind in _CITY_NUMBERS.items():
-        if name in cities.columns:
-            typed[name] = F.col(name).try_cast("decimal(38, 6)").try_cast(kind)
+    typed |= {name: _whole_number(name) for name in ("city_id", "population") if name in cities.columns}
     return cities.withColumns(typed)
 
 
+def read_population(spark: SparkSession, path: str) -> DataFrame:
+    """Read a list of ``country`` and ``population``."""
+    listed = _read_with(spark, path, ("country", "population"))
+    return listed.select("country", _whole_number("population").alias("population"))
+
+
+def _read_with(spark: SparkSession, path: str, needed: Sequence[str]) -> DataFrame:
+    df = read_csv(spark, path)
+    if absent := [name for name in needed if name not in df.columns]:
+        raise SourceError(f"The CSV files at {path} lack these columns: {', '.join(absent)}")
+    return df
+
+
+def _whole_number(name: str) -> Column:
+    """Also reads the ``1200.0`` that spreadsheets make of a whole number."""
+    return F.col(name).try_cast("decimal(38, 6)").try_cast("bigint")
+
+
 def tag_lines(text: DataFrame) -> DataFrame:
     """Keep where each line of a text scan, batch or stream, came from."""
     return text.select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import glob
+import io
 import math
 import os
 
@@ -60,3 +62,10 @@ def _plain(table: pa.Table) -> pa.Table:
     """Drop what the two engines merely spell differently: zones and nullability."""
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(list(zip(table.column_names, kinds))))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text, with untruncated scan details."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
