@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.numbers import nan_to_null
-from epiloom.operators.ordering import walk_groups
+from epiloom.operators.ordering import HOT_ROWS, walk_groups
 from epiloom.schema import FACT_KEY
 
 OPERATIONS = ("upsert", "delete")
@@ -109,12 +109,12 @@ def changed_facts(touched: DataFrame, winners: DataFrame, first_free_id: int) ->
     )
 
 
-def versions(changes: DataFrame, task_rows: int = 2_000_000) -> DataFrame:
+def versions(changes: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Each upsert as a numbered version of its fact, valid until the fact's next change."""
     columns = ["change_id", *FACT_KEY, nan_to_null("value"), "user_id", "changed_at", "op"]
     once = changes.where(is_applicable()).select(*columns).distinct()
     is_upsert = F.col("op") == "upsert"
-    walked = walk_groups(once, FACT_KEY, CHANGE_ORDER, is_upsert, F.struct("changed_at", "op"), task_rows)
+    walked = walk_groups(once, FACT_KEY, CHANGE_ORDER, is_upsert, F.struct("changed_at", "op"), hot_rows)
     return walked.where(is_upsert).select(
         "change_id",
         *FACT_KEY,

@@ -120,7 +120,7 @@ def clipped_stats(facts: DataFrame, sigmas: float = 3.0, max_rounds: int = 10) -
     variance = F.try_divide(F.sum(n * offset * offset) - F.sum(n) * shift * shift, F.sum(n) - 1)
     reach = sigmas * F.col("std") + TOLERANCE
     low, high = F.col("mean") - reach, F.col("mean") + reach
-    goes_on = F.coalesce((F.col("min_value") < low) | (F.col("max_value") > high), F.lit(False))
+    goes_on = is_present("std") & ((F.col("min_value") < low) | (F.col("max_value") > high))
 
     finished = []
     for done in range(max_rounds + 1):

@@ -37,8 +37,10 @@ class Drops:
 
     def facts(self, per: Sequence[str] = ()) -> DataFrame:
         """The distinct facts of all good lines, or those of each ``per``, such as the file."""
-        cells = self._good_lines(self._lines).select(
-            *per, *typed_identifiers(_cell), "fields", F.posexplode("columns").alias("at", "indicator")
+        cells = (
+            self._good_lines(self._lines)
+            .select(*per, *typed_identifiers(_cell), "fields", "columns")
+            .select(*per, *IDENTIFIERS, "fields", F.posexplode("columns").alias("at", "indicator"))
         )
         value = cell_number(F.get("fields", F.col("at"))).alias("value")
         return (

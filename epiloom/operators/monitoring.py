@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.dates import utc_day, utc_week, valid_day
 from epiloom.functions.numbers import is_positive, is_present, nan_to_null, sum_or_zero
-from epiloom.operators.ordering import walk_groups
+from epiloom.operators.ordering import HOT_ROWS, walk_groups
 from epiloom.operators.quantiles import exact_quantiles
 from epiloom.operators.scaling import checkpoint
 
@@ -67,7 +67,7 @@ def stage_performance(log: DataFrame) -> DataFrame:
     )
 
 
-def unfinished_runs(log: DataFrame, task_rows: int = 2_000_000) -> DataFrame:
+def unfinished_runs(log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Runs without a completed load: where each stopped, and when its source next loaded.
 
     The next load is found by walking stops and loads of a source in time order, not by
@@ -94,7 +94,7 @@ def unfinished_runs(log: DataFrame, task_rows: int = 2_000_000) -> DataFrame:
     # A load at the very instant of a stop sorts before it, and so is not its recovery.
     order = ["started_at", "is_stop", "run_id"]
     is_load = ~F.col("is_stop")
-    walked = walk_groups(timeline, ["source"], order, is_load, F.when(is_load, F.col("started_at")), task_rows)
+    walked = walk_groups(timeline, ["source"], order, is_load, F.when(is_load, F.col("started_at")), hot_rows)
     return walked.where("is_stop").select(
         "run_id",
         F.col("stage").alias("last_stage"),

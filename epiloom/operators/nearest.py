@@ -4,9 +4,10 @@ Points and cities are placed on the unit sphere, so neither the poles nor longit
 special, and space is cut into cubes. Each city is listed under the cubes within its reach,
 and a point looks only at the list of its own cube.
 
-Where cities crowd, the lists are shortened before any point meets them. Occupied cubes are
-split, and each part drops the cities that cannot be the nearest for any point inside it.
-No candidate that could win is ever dropped.
+Where points and cities crowd, the lists are shortened before any point meets them. Occupied
+cubes are split, and each part drops the cities that cannot be the nearest for any point
+inside it, by the filtering test of Kanungo et al., "An Efficient k-Means Clustering
+Algorithm" (2002). No city that could win is ever dropped.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.coordinates import EARTH_RADIUS_KM, great_circle_km, on_globe, unit_vector
 from epiloom.operators.geo import POINT
-from epiloom.operators.scaling import broadcast_if_small, checkpoint, checkpoint_measured
+from epiloom.operators.scaling import broadcast_if_small, checkpoint_measured
 
 # Cities within a millimetre of the least distance tie; the smallest id wins.
 TIE_KM = 1e-6
@@ -26,36 +27,48 @@ TIE_KM = 1e-6
 _AXES = ("x", "y", "z")
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 _SPLIT = 4
-# Margin on the unit sphere for ties and rounding errors.
+# Margins on the unit sphere: for ties, and for rounding errors in squared distances.
 _SLACK = 2 * TIE_KM / EARTH_RADIUS_KM
+_ROUNDING = 1e-14
 
 
 def nearest_city(
-    points: DataFrame, gazetteer: DataFrame, reach_km: float = 50.0, crowd: int = 512
+    points: DataFrame,
+    gazetteer: DataFrame,
+    reach_km: float = 50.0,
+    pairs_per_point: int = 32,
+    spare_pairs: int = 2_000_000,
 ) -> DataFrame:
     """``city_id``, ``country`` and ``distance_km`` for distinct points; null beyond reach.
 
-    Cubes are split for as long as some list has more than ``crowd`` cities.
+    Cubes are split for as long as the join would make more than ``pairs_per_point`` on
+    average, plus ``spare_pairs``. That changes the cost only, never the result.
     """
     reach = 2 * math.sin(min(reach_km / EARTH_RADIUS_KM, math.pi) / 2) + _SLACK
     # A power of two divides exactly, so a cube's parts agree with it on their borders.
     edge = 2.0 ** math.ceil(math.log2(reach))
-    lists, measured = _measure(_cities_in_reach(gazetteer, reach, edge))
-    points = points.select(*POINT, *unit_vector())
-    if measured["longest"] > crowd:
-        points = checkpoint(points)
-    while measured["longest"] > crowd and edge > _SLACK:
-        lists = broadcast_if_small(lists, measured["bytes"])
-        lists, measured = _measure(_split_cubes(points, lists, edge))
-        edge /= _SPLIT
+    points, counted = checkpoint_measured(points.select(*POINT, *unit_vector()), n=F.count("*"))
+    candidates = _cities_in_reach(gazetteer, reach, edge)
+    while True:
+        saved, measured = checkpoint_measured(candidates)
+        lists = broadcast_if_small(saved, measured["bytes"])
+        if edge < _SLACK or _pairs(points, saved, edge) <= pairs_per_point * counted["n"] + spare_pairs:
+            break
+        candidates, edge = _split_cubes(points, lists, edge), edge / _SPLIT
 
     distance = great_circle_km("latitude", "longitude", "lat", "lng")
     least = F.min("distance_km").over(Window.partitionBy(*POINT))
     tied = F.col("distance_km") <= least + TIE_KM
-    return (
+    matches = (
         points.select(*POINT, *_cube(edge))
-        .join(broadcast_if_small(lists, measured["bytes"]).drop(*_AXES), _CUBE, "left")
-        .withColumn("distance_km", F.when(distance <= reach_km, distance))
+        .join(lists.drop(*_AXES), _CUBE)
+        .withColumn("distance_km", distance)
+        .where(F.col("distance_km") <= reach_km)
+        .select(*POINT, "city_id", "country", "distance_km")
+    )
+    # Every point goes in once more without a city, so that those out of reach are kept.
+    return (
+        matches.unionByName(points.select(*POINT), allowMissingColumns=True)
         .withColumn("city", F.when(tied, F.struct("city_id", "country", "distance_km")))
         .groupBy(*POINT)
         .agg(F.min("city").alias("city"))
@@ -67,6 +80,10 @@ def _cube(edge: float) -> list[Column]:
     return [F.floor(F.col(axis) / edge).alias(name) for axis, name in zip(_AXES, _CUBE)]
 
 
+def _squared(value: Column) -> Column:
+    return value * value
+
+
 def _cities_in_reach(gazetteer: DataFrame, reach: float, edge: float) -> DataFrame:
     """Each city under every cube that comes within reach of it."""
     cities = (
@@ -75,44 +92,49 @@ def _cities_in_reach(gazetteer: DataFrame, reach: float, edge: float) -> DataFra
         .agg(F.min("city_id").alias("city_id"), F.min_by("country", "city_id").alias("country"))
         .select("*", *unit_vector("lat", "lng"))
     )
-    gap, near_corner, far_corner = F.lit(0.0), F.lit(0.0), F.lit(0.0)
+    gaps = []
     for axis, name in zip(_AXES, _CUBE):
         first, last = (F.floor((F.col(axis) + side * reach) / edge) for side in (-1, 1))
         cities = cities.withColumn(name, F.explode(F.sequence(first, last)))
-        centre = (F.col(name) + 0.5) * edge
-        gap += F.greatest(F.abs(F.col(axis) - centre) - edge / 2, F.lit(0.0)) ** 2
-        near_corner += (F.abs(centre) - edge / 2) ** 2
-        far_corner += (F.abs(centre) + edge / 2) ** 2
-    cuts_sphere = (near_corner <= 1 + _SLACK) & (far_corner >= 1 - _SLACK)
-    return cities.where((gap <= reach**2) & cuts_sphere)
+        from_centre = F.abs(F.col(axis) - (F.col(name) + 0.5) * edge)
+        gaps.append(F.greatest(from_centre - edge / 2, F.lit(0.0)))
+    return cities.where(sum(map(_squared, gaps)) <= reach**2)
+
+
+def _pairs(points: DataFrame, lists: DataFrame, edge: float) -> float:
+    """How many rows joining the points to the lists would give, without making them."""
+    sides = points.select(*_cube(edge), F.lit(True).alias("is_point")).union(lists.select(*_CUBE, F.lit(False)))
+    per_cube = F.count_if("is_point").cast("double") * F.count_if(~F.col("is_point"))
+    return sides.groupBy(*_CUBE).agg(per_cube.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
 
 
 def _split_cubes(points: DataFrame, lists: DataFrame, edge: float) -> DataFrame:
     """Hand each list down to the occupied parts of its cube, without the hopeless cities.
 
-    One point of each part serves as its anchor, and the others lie within ``span`` of it.
-    A city more than twice that span farther from the anchor than the anchor's own nearest
-    is beaten by that one for every point of the part.
+    A part's favourite is the city nearest to the middle of its points. Another city's lag
+    behind it, in squared distance, is linear in the point and so least at a corner of the
+    points' box. If it lags even there, it loses everywhere in the part.
     """
     part = [f"part_{axis}" for axis in _AXES]
     smaller = [column.alias(name) for column, name in zip(_cube(edge / _SPLIT), part)]
-    parts = points.groupBy(*_cube(edge), *smaller).agg(
-        F.min(F.struct(*_AXES)).alias("anchor"),
-        F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in _AXES)).alias("span"),
+    boxes = points.groupBy(*_cube(edge), *smaller).agg(
+        *(((F.max(axis) + F.min(axis)) / 2).alias(f"middle_{axis}") for axis in _AXES),
+        *(((F.max(axis) - F.min(axis)) / 2).alias(f"half_{axis}") for axis in _AXES),
+    )
+    distance = F.sqrt(sum(_squared(F.col(axis) - F.col(f"middle_{axis}")) for axis in _AXES))
+    favourite = F.min(F.struct("distance", *_AXES)).over(Window.partitionBy(*part))
+    lag = (
+        _squared(F.col("distance"))
+        - _squared(F.col("favourite.distance"))
+        - 2 * sum(F.col(f"half_{axis}") * F.abs(F.col(axis) - F.col(f"favourite.{axis}")) for axis in _AXES)
     )
-    chord = F.sqrt(sum((F.col(axis) - F.col(f"anchor.{axis}")) ** 2 for axis in _AXES))
+    farthest = F.col("distance") + sum(F.col(f"half_{axis}") for axis in _AXES)
     return (
-        parts.join(lists, _CUBE)
-        .withColumn("chord", chord)
-        .withColumn("nearest", F.min("chord").over(Window.partitionBy(*part)))
-        .where(F.col("chord") <= F.col("nearest") + 2 * F.col("span") + _SLACK)
+        boxes.join(lists, _CUBE)
+        .withColumn("distance", distance)
+        .withColumn("favourite", favourite)
+        .where(lag <= 2 * farthest * _SLACK + _ROUNDING)
         .drop(*_CUBE)
         .withColumnsRenamed(dict(zip(part, _CUBE)))
         .select(*lists.columns)
     )
-
-
-def _measure(lists: DataFrame) -> tuple[DataFrame, dict]:
-    saved, measured = checkpoint_measured(lists)
-    longest = saved.groupBy(*_CUBE).count().agg(F.max("count")).first()[0]
-    return saved, {**measured, "longest": longest or 0}

@@ -14,6 +14,10 @@ from epiloom.operators.scaling import (
     join_null_safe,
 )
 
+# A group above this many rows is worth cutting into chunks, each of at most about so many.
+HOT_ROWS = 50_000
+_CHUNK_ROWS = 2_000_000
+
 
 def with_position(axis: DataFrame, *order: Column | str) -> DataFrame:
     """Sort the rows of a chart axis, such as one per country, and number them from 0."""
@@ -43,22 +47,23 @@ def walk_groups(
     order: Sequence[str],
     counted: Column,
     item: Column,
-    task_rows: int = 2_000_000,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Go through each group in ``order``, which must have no ties, and add two columns.
 
     ``running`` counts the rows so far for which ``counted`` holds, and ``following`` is the
-    next non-null ``item`` after the row. Groups above ``task_rows`` are cut into consecutive
+    next non-null ``item`` after the row. Groups above ``hot_rows`` are cut into consecutive
     chunks that are walked in parallel and stitched together from one summary row each.
     """
     rows = df.withColumns({"walk_step": counted.cast("int"), "walk_item": item})
-    sizes = df.groupBy(*keys).count().where(F.col("count") > task_rows)
+    sizes = df.groupBy(*keys).count().where(F.col("count") > hot_rows)
     hot, measured = checkpoint_measured(sizes, rows=F.sum("count"))
     if not measured["rows"]:
         return _walk(rows, keys, order).drop("walk_step", "walk_item")
 
     hot = broadcast_if_small(hot, measured["bytes"])
-    n_chunks = 2 * measured["rows"] // task_rows
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_chunks = max(2 * cores, measured["rows"] // _CHUNK_ROWS)
     # The checkpoint pins the sampled chunk bounds for both readers below.
     chunks = checkpoint(
         join_null_safe(rows, hot, keys, "left_semi")

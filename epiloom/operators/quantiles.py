@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import operator
-import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +20,8 @@ from epiloom.operators.scaling import broadcast_if_small, checkpoint_measured, j
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-_BANDS_PER_DOUBLING = 8
+# A band spans about 9% of its values' size, which makes 36,000 bands at most.
+_BANDS_PER_E = 12
 _SPLITS = 4096
 
 
@@ -79,10 +79,9 @@ def exact_quantiles(
 
 def _band(v: Column) -> Column:
     """A number that never falls as the value grows; infinity has a band of its own."""
-    size = F.abs(v)
-    magnitude = F.when(size > sys.float_info.max, 1100).otherwise(F.log2(size)) + 1100
-    band = F.signum(v) * F.floor(magnitude * _BANDS_PER_DOUBLING)
-    return F.coalesce(band, F.lit(0)).cast("int")
+    # The natural logarithm of any double's size lies between -745 and 710.
+    magnitude = F.least(F.log(F.abs(v)), F.lit(750.0)) + 750
+    return F.coalesce((F.signum(v) * magnitude * _BANDS_PER_E).cast("int"), F.lit(0))
 
 
 def _range_summary() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.errors import SourceError
-from epiloom.functions.cells import cell_array, cell_number, cell_text, name_at, normalise_key
+from epiloom.functions.cells import cell_array, cell_number, cell_text, name_at, normalise_key, quote_name
 from epiloom.functions.indicators import indicator_is
 from epiloom.schema import IDENTIFIERS
 
@@ -37,9 +37,8 @@ def typed_identifiers(cell: Callable[[str], Column]) -> list[Column]:
 
 def numbered_cells(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per cell: typed identifiers, its ``position`` in ``names``, and its number."""
-    identifiers = typed_identifiers(lambda name: F.col(name).cast("string"))
     return (
-        wide.select(*identifiers, cell_array(names).alias("cells"))
+        wide.select(*_identifiers(), cell_array(names).alias("cells"))
         .select(*IDENTIFIERS, F.posexplode("cells").alias("position", "cell"))
         .select(*IDENTIFIERS, "position", cell_number(F.col("cell")).alias("value"))
     )
@@ -59,16 +58,36 @@ def unpivot(
 
 
 def pack_facts(wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The distinct facts in compact form, with a bit set for each indicator of a value.
+    """The distinct facts in compact form: per report and value, a bit for each indicator.
 
-    Snapshots are mostly empty cells. The cells of one report that share a value, null above
-    all, fold into one bit mask before the shuffle, and OR-ing the masks removes repeats.
-    The shuffle is thus about as large as the filled cells. It is keyed on the value as well,
-    and combines on the map side, so neither a hot location nor a mass of copies piles up.
+    Snapshots are mostly empty. Each block of a row's empty cells therefore travels as one
+    bit mask, a filled cell as a mask with one bit, and OR-ing the masks removes repeats. The
+    shuffle is about as large as the filled cells. It is keyed on the value as well and
+    combines on the map side, so neither a hot location nor a mass of copies piles up.
     """
-    block = F.expr(f"CAST(position DIV {_BLOCK} AS INT)").alias("block")
-    mask = F.expr(f"bit_or(shiftleft(1L, position % {_BLOCK}))").alias("mask")
-    return numbered_cells(wide, names).groupBy(*IDENTIFIERS, block, "value").agg(mask)
+    blocks = [names[start : start + _BLOCK] for start in range(0, len(names), _BLOCK)]
+    gaps = ", ".join(
+        " | ".join(f"IF({quote_name(name)} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(block))
+        for block in blocks
+    )
+    rows = wide.select(
+        *_identifiers(),
+        # After the cells comes one empty text per block, to carry that block's gaps.
+        F.concat(cell_array(names), F.array_repeat(F.lit(""), len(blocks))).alias("cells"),
+        F.expr(f"CAST(array({gaps}) AS ARRAY<BIGINT>)").alias("gaps"),
+    )
+    extra = f"position - {len(names)}"
+    return (
+        rows.select(*IDENTIFIERS, "gaps", F.posexplode("cells").alias("position", "cell"))
+        .where(F.col("cell").isNotNull())
+        .groupBy(
+            *IDENTIFIERS,
+            F.expr(f"IF({extra} < 0, CAST(position DIV {_BLOCK} AS INT), {extra})").alias("block"),
+            cell_number(F.col("cell")).alias("value"),
+        )
+        .agg(F.expr(f"bit_or(IF({extra} < 0, shiftleft(1L, position % {_BLOCK}), gaps[{extra}]))").alias("mask"))
+        .where(F.col("mask") != 0)
+    )
 
 
 def packed_count() -> Column:
@@ -111,3 +130,7 @@ def to_columns(
     """
     sums = [F.sum(F.when(indicator_is(name), F.col(value))).alias(name) for name in indicators]
     return long.groupBy(*index).agg(*sums)
+
+
+def _identifiers() -> list[Column]:
+    return typed_identifiers(lambda name: F.col(name).cast("string"))

@@ -21,8 +21,8 @@ def distance_km(a: tuple, b: tuple) -> float:
     return 2 * 6371 * math.asin(math.sqrt(h))
 
 
-@pytest.mark.parametrize("crowd", [2, 10_000])
-def test_nearest_city(spark, crowd):
+@pytest.mark.parametrize("pairs_per_point", [1, 4, 10_000])
+def test_nearest_city(spark, pairs_per_point):
     rng = random.Random(3)
 
     def around(lat: float, lng: float, degrees: float, n: int) -> list[tuple]:
@@ -42,7 +42,8 @@ def test_nearest_city(spark, crowd):
     found = nearest_city(
         inline_rows(spark, points, "latitude double, longitude double"),
         inline_rows(spark, [(n, *city, str(n)) for n, city in zip(ids, cities)], "city_id bigint, lat double, lng double, country string"),
-        crowd=crowd,
+        pairs_per_point=pairs_per_point,
+        spare_pairs=0,
     ).collect()
 
     assert len(found) == len(points)

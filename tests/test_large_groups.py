@@ -49,15 +49,15 @@ def test_quantiles_honour_weights_and_infinities(spark):
     assert rows(found) == [(-math.inf, 1.0, 1.01, math.inf, math.inf)]
 
 
-@pytest.mark.parametrize("task_rows", [40, 1_000_000])
-def test_walking_a_group_in_chunks(spark, task_rows):
+@pytest.mark.parametrize("hot_rows", [40, 1_000_000])
+def test_walking_a_group_in_chunks(spark, hot_rows):
     rng = random.Random(2)
     sizes = {"hot": 600, None: 200, "cold": 7}
     # Items are rare, so the next one often lies several chunks ahead.
     items = {key: [n if rng.random() < 0.02 else None for n in range(size)] for key, size in sizes.items()}
     data = [(key, n, item) for key, found in items.items() for n, item in enumerate(found)]
     df = inline_rows(spark, rng.sample(data, len(data)), "k string, n int, item int")
-    walked = walk_groups(df, ["k"], ["n"], F.col("n") % 3 == 0, F.col("item"), task_rows)
+    walked = walk_groups(df, ["k"], ["n"], F.col("n") % 3 == 0, F.col("item"), hot_rows)
     assert walked.count() == len(data)
     assert set(rows(walked)) == {
         (key, n, item, n // 3 + 1, next((later for later in items[key][n + 1 :] if later is not None), None))
@@ -66,12 +66,12 @@ def test_walking_a_group_in_chunks(spark, task_rows):
 
 
 def test_history_of_hot_facts(spark, awkward_dir):
-    history = changes.versions(read_named(spark, awkward_dir, "fact_changes"), task_rows=3)
+    history = changes.versions(read_named(spark, awkward_dir, "fact_changes"), hot_rows=3)
     assert_equals_sql(history, awkward_dir, maintenance_sql.FACT_HISTORY)
 
 
 def test_recoveries_of_a_hot_source(spark, awkward_dir):
-    stops = monitoring.unfinished_runs(read_named(spark, awkward_dir, "run_log"), task_rows=8)
+    stops = monitoring.unfinished_runs(read_named(spark, awkward_dir, "run_log"), hot_rows=8)
     assert_equals_sql(stops, awkward_dir, monitoring_sql.UNFINISHED_RUNS)
 
 
