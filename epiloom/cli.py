@@ -6,12 +6,12 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.errors import EpiloomError
-from epiloom.jobs import backup, corrections, etl, reporting
+from epiloom.jobs import backup, corrections, etl, maintenance, reporting
 from epiloom.operators.geo import Matching
 from epiloom.plans import named_queries
 from epiloom.session import build_session
@@ -20,6 +20,18 @@ from epiloom.sources.table import Table, read_table
 from epiloom.streaming.ingest import DropIngest
 
 _SHOWN_COLUMNS = 12
+_OPTIONS = {
+    "snapshot": "wide CSV files",
+    "table": "the stored table",
+    "user": "who loads",
+    "source": "where the data came from",
+    "cities": "CSV files of cities",
+    "folder": "where drops land",
+    "changes": "Parquet files of corrections",
+    "backup": "the backup table",
+    "data": "a folder of <table>.parquet",
+    "output": "folder for the tables that are written",
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -41,7 +53,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     paths = {"snapshot_path": args.snapshot, "table_path": args.table, "log_path": args.log}
-    return etl.run_process(spark, args.command, args.user, args.source, **paths).tables
+    multiline = not args.single_line
+    return etl.run_process(spark, args.command, args.user, args.source, multiline=multiline, **paths).tables
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
@@ -61,6 +74,11 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.apply_change_feed(Table(spark, args.table), read_table(spark, args.changes))
 
 
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    clean, quarantine = (Table(spark, f"{args.output}/{name}") for name in ("clean", "quarantine"))
+    maintenance.split_clean(read_table(spark, args.table), clean, quarantine)
+
+
 def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
     backup.back_up(Table(spark, args.table), Table(spark, args.backup))
 
@@ -92,48 +110,46 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epiloom", description="Load and report on health indicators.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print of each result")
+    parser.set_defaults(snapshot=None, table=None, user=None, source=None, single_line=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, run, **required: str) -> argparse.ArgumentParser:
+    def command(name: str, purpose: str, run: Callable | None, *required: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
-        for option, meaning in required.items():
-            sub.add_argument(f"--{option}", required=True, help=meaning)
+        for option in required:
+            sub.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
         sub.set_defaults(run=run)
         return sub
 
-    snapshot, table = {"snapshot": "wide CSV files"}, {"table": "the stored table"}
-    loader = {"user": "who loads", "source": "where the data came from"}
+    loading = ("snapshot", "table", "user", "source")
     for name, purpose, required in (
-        ("extract", "read and validate a snapshot", snapshot),
-        ("transform", "reshape a snapshot into long facts", snapshot),
-        ("load", "replace the stored table with a snapshot's facts", {**snapshot, **table, **loader}),
-        ("etl", "the same as load, showing every stage's table", {**snapshot, **table, **loader}),
-        ("summary", "profile the stored table", table),
+        ("extract", "read and validate a snapshot", ["snapshot"]),
+        ("transform", "reshape a snapshot into long facts", ["snapshot"]),
+        ("load", "replace the stored table with a snapshot's facts", loading),
+        ("etl", "the same as load, showing every stage's table", loading),
+        ("summary", "profile the stored table", ["table"]),
     ):
-        sub = command(name, purpose, _process, **required)
+        sub = command(name, purpose, _process, *required)
         sub.add_argument("--log", help="folder of the run log")
-        sub.set_defaults(**{option: None for option in (*snapshot, *table, *loader) if option not in required})
+        if "snapshot" in required:
+            sub.add_argument("--single-line", action="store_true", help="no cell spans lines, so split large files")
 
-    sub = command(
-        "reports", "write the four reports", _reports, **table, cities="city CSV files", output="folder for the reports"
-    )
+    sub = command("reports", "write the four reports", _reports, "table", "cities", "output")
     sub.add_argument("--population", help="CSV of country and population; default: a built-in list")
     sub.add_argument("--format", default="parquet", help="format of a table that is not versioned")
     sub.add_argument("--round-facts", action="store_true", help="round the facts' coordinates too")
     sub.add_argument("--one-city-per-cell", action="store_true", help="never count a fact twice")
 
-    sub = command(
-        "ingest", "load CSV drops as they arrive", _ingest, folder="where drops land", output="folder for the tables", **loader
-    )
+    sub = command("ingest", "load CSV drops as they arrive", _ingest, "folder", "output", "user", "source")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    command("correct", "apply a feed of upserts and deletes", _correct, **table, changes="Parquet of changes")
-    command("backup", "make a verified backup", _backup, **table, backup="the backup table")
-    sub = command("restore", "restore a backup", _restore, **table, backup="the backup table")
+    command("correct", "apply a feed of upserts and deletes", _correct, "table", "changes")
+    command("clean", "split the table into clean facts and a quarantine", _clean, "table", "output")
+    command("backup", "make a verified backup", _backup, "table", "backup")
+    sub = command("restore", "restore a backup", _restore, "table", "backup")
     sub.add_argument("--version", type=int, help="default: the newest backup")
 
     command("queries", "list the named queries", None)
-    sub = command("query", "run a named query", _query, data="folder of <table>.parquet")
+    sub = command("query", "run a named query", _query, "data")
     sub.add_argument("name")
     sub.add_argument("--output", help="table to write the result to")
     return parser

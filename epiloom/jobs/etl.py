@@ -43,6 +43,7 @@ def run_process(
     table_path: str | None = None,
     log_path: str | None = None,
     permitted: Sequence[str] = PERMITTED_USERS,
+    multiline: bool = True,
 ) -> ProcessResult:
     """Run one of ``PROCESSES`` by name.
 
@@ -50,6 +51,9 @@ def run_process(
     ``load`` and ``etl`` go on to replace the table and give it as ``stored``; ``etl`` hands
     back the wide table too. Each starts from the files. ``summary`` reads the stored table
     and gives its ``profile`` and ``indicators``.
+
+    If no cell of the snapshot spans lines, turn ``multiline`` off: even one huge file is then
+    read by many tasks.
     """
     if process not in PROCESSES:
         raise ValueError(f"Unknown process {process!r}; choose from {', '.join(PROCESSES)}.")
@@ -64,7 +68,7 @@ def run_process(
         return ProcessResult(summarize(run, table_path), run.events)
     if writes:
         authorize(run, permitted)
-    tables = {"wide": extract(run, snapshot_path)}
+    tables = {"wide": extract(run, snapshot_path, multiline)}
     if process != "extract":
         tables["facts"] = transform(run, tables["wide"])
     if writes:
@@ -89,10 +93,10 @@ def validate(wide: DataFrame) -> validation.SnapshotCheck:
     return check
 
 
-def extract(run: Run, snapshot_path: str, **csv_options: bool) -> DataFrame:
+def extract(run: Run, snapshot_path: str, multiline: bool = True) -> DataFrame:
     """Read the snapshot as text, and validate all of it before anything is written."""
     with run.stage("extract") as event:
-        wide = read_csv(run.spark, snapshot_path, **csv_options)
+        wide = read_csv(run.spark, snapshot_path, multiline)
         try:
             check = validate(wide)
         except (PySparkException, Py4JError) as error:

@@ -1,4 +1,4 @@
-"""Forecasting running case totals, checked on each series' last reports.
+"""Forecasting running case totals, and checking the model on each series' last reports.
 
 A series goes on at its recent pace. Pace and level are medians over a few reports, so that
 one mistyped total bends neither.
@@ -20,8 +20,27 @@ _HISTORY = 7
 _STRIDE = 4
 
 
+def project(facts: DataFrame, indicators: Sequence[str] = CASE_INDICATORS, days: int = 7) -> DataFrame:
+    """Predict each long enough series for the ``days`` after its last report."""
+    ahead = F.sequence(F.col("last_day") + 1, F.col("last_day") + days)
+    return (
+        _fitted(facts, indicators, held_back=0)
+        .withColumn("day", F.explode(ahead))
+        .select(*SERIES, F.date_from_unix_date("day").alias("date"), "baseline", _predicted())
+    )
+
+
 def backtest(facts: DataFrame, indicators: Sequence[str] = CASE_INDICATORS, held_back: int = 7) -> DataFrame:
-    """Predict the last ``held_back`` reports of each long enough series from those before.
+    """Predict the last ``held_back`` reports of each long enough series from those before."""
+    return (
+        _fitted(facts, indicators, held_back)
+        .select("*", F.inline("held_back").alias("day", "actual"))
+        .select(*SERIES, F.date_from_unix_date("day").alias("date"), "actual", "baseline", _predicted())
+    )
+
+
+def _fitted(facts: DataFrame, indicators: Sequence[str], held_back: int) -> DataFrame:
+    """Each series' ``pace`` and ``level`` on the ``last_day`` before its ``held_back`` reports.
 
     ``baseline`` is the last value that the model saw, the forecast of "no change".
     """
@@ -40,27 +59,22 @@ def backtest(facts: DataFrame, indicators: Sequence[str] = CASE_INDICATORS, held
     paces = [(b["value"] - a["value"]) / (b["day"] - a["day"]) for a, b in zip(seen, seen[_STRIDE:])]
     pace = F.greatest(_finite_or(_median(paces), F.lit(0.0)), F.lit(0.0))
     level = _median([r["value"] + F.col("pace") * (last["day"] - r["day"]) for r in seen[-3:]])
-    ahead = F.col("level") + F.col("pace") * (F.col("day") - F.col("last_day"))
-    return (
-        series.withColumn("pace", pace)
-        .select(
-            *SERIES,
-            "pace",
-            level.alias("level"),
-            last["day"].alias("last_day"),
-            last["value"].alias("baseline"),
-            F.inline(F.slice("reports", _HISTORY + 1, held_back)),
-        )
-        .select(
-            *SERIES,
-            F.date_from_unix_date("day").alias("date"),
-            F.col("value").alias("actual"),
-            "baseline",
-            _finite_or(ahead, _finite_or(F.col("baseline"), F.lit(0.0))).alias("predicted"),
-        )
+    return series.withColumn("pace", pace).select(
+        *SERIES,
+        "pace",
+        level.alias("level"),
+        last["day"].alias("last_day"),
+        last["value"].alias("baseline"),
+        F.slice("reports", _HISTORY + 1, held_back).alias("held_back"),
     )
 
 
+def _predicted() -> Column:
+    """The model's value on ``day``; the baseline where infinite reports leave it without one."""
+    ahead = F.col("level") + F.col("pace") * (F.col("day") - F.col("last_day"))
+    return _finite_or(ahead, _finite_or(F.col("baseline"), F.lit(0.0))).alias("predicted")
+
+
 def _median(values: Sequence[Column]) -> Column:
     return F.sort_array(F.array(*values))[len(values) // 2]
 

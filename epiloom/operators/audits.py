@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.membership import entitlements
+from epiloom.operators.membership import entitlements, nested_memberships
 from epiloom.operators.monitoring import once
 from epiloom.schema import PERMITTED_USERS
 
@@ -28,9 +28,46 @@ def lineage(facts: DataFrame, permitted: Sequence[str] = PERMITTED_USERS) -> Dat
 
 def key_usage(access: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
     """Uses of each key per principal, flagging granted uses that no grant covers."""
-    with_key = access.where(F.col("key_name").isNotNull())
+    entitled = entitlements(members, grants, "key", "key_name").withColumn("entitled", F.lit(True))
+    return (
+        _key_uses(access)
+        .join(entitled, ["key_name", "principal"], "left")
+        .na.fill(False, ["entitled"])
+        .withColumn("unauthorized", (F.col("n_granted") > 0) & ~F.col("entitled"))
+    )
+
+
+def region_violations(
+    access: DataFrame, records: DataFrame, members: DataFrame, grants: DataFrame
+) -> DataFrame:
+    """Granted accesses per principal and region, where no group of its has that region."""
+    entitled = entitlements(members, grants, "region", "region")
+    return _region_uses(access, records).drop("last_used").join(entitled, ["principal", "region"], "left_anti")
+
+
+def access_review(access: DataFrame, records: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
+    """Every region and key that a principal's groups reach, by which group, and its use of it.
+
+    Nested groups count; ``via_group`` is the nearest one that has the grant, ``depth`` steps
+    away. What was never used is a candidate for taking away.
+    """
+    grant = ["principal", "grant_type", "target"]
+    held = (
+        nested_memberships(members)
+        .join(grants.distinct(), "group_name")
+        .groupBy(*grant)
+        .agg(F.min(F.struct("depth", F.col("group_name").alias("via_group"))).alias("nearest"))
+    )
+    keys = _key_uses(access).select("principal", F.lit("key"), "key_name", "n_granted", "last_used")
+    regions = _region_uses(access, records).select("principal", F.lit("region"), "region", "n_events", "last_used")
+    uses = keys.union(regions).toDF(*grant, "n_uses", "last_used")
+    return held.join(uses, grant, "left").select(*grant, "nearest.*", "n_uses", "last_used").na.fill(0, ["n_uses"])
+
+
+def _key_uses(access: DataFrame) -> DataFrame:
     granted = F.col("outcome") == "granted"
-    uses = (
+    with_key = access.where(F.col("key_name").isNotNull())
+    return (
         once(with_key, "event_id", "key_name", "principal", "outcome", "event_time")
         .groupBy("key_name", "principal")
         .agg(
@@ -39,40 +76,27 @@ def key_usage(access: DataFrame, members: DataFrame, grants: DataFrame) -> DataF
             F.max(F.when(granted, F.col("event_time"))).alias("last_used"),
         )
     )
-    entitled = entitlements(members, grants, "key", "key_name").withColumn("entitled", F.lit(True))
-    return (
-        uses.join(entitled, ["key_name", "principal"], "left")
-        .na.fill(False, ["entitled"])
-        .withColumn("unauthorized", (F.col("n_granted") > 0) & ~F.col("entitled"))
-    )
 
 
-def region_violations(
-    access: DataFrame, records: DataFrame, members: DataFrame, grants: DataFrame
-) -> DataFrame:
-    """Granted accesses per principal and region, where no group of its has that region.
+def _region_uses(access: DataFrame, records: DataFrame) -> DataFrame:
+    """Granted accesses per principal and region of the records that they touched.
 
-    Events are counted before each join, so a busy principal is one row per record and then
-    one per region.
+    Events are counted before the join, so a busy principal is one row per record.
     """
     granted = access.where((F.col("outcome") == "granted") & F.col("secured_id").isNotNull())
     touches = (
         once(granted, "event_id", "principal", "secured_id", "event_time")
         .groupBy("principal", "secured_id")
-        .agg(F.count("*").alias("n_events"), F.min("event_time").alias("first_at"))
-    )
-    regions = (
-        records.where(F.col("region").isNotNull())
-        .select(F.col("id").alias("secured_id"), "region")
-        .distinct()
+        .agg(F.count("*").alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     )
+    regions = records.where(F.col("region").isNotNull()).select(F.col("id").alias("secured_id"), "region")
     return (
-        touches.join(regions, "secured_id")
+        touches.join(regions.distinct(), "secured_id")
         .groupBy("principal", "region")
         .agg(
-            F.sum("n_events").alias("n_events"),
+            F.sum("n").alias("n_events"),
             F.count("*").alias("n_records"),
-            F.min("first_at").alias("first_at"),
+            F.min("first").alias("first_at"),
+            F.max("last").alias("last_used"),
         )
-        .join(entitlements(members, grants, "region", "region"), ["principal", "region"], "left_anti")
     )

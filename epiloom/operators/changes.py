@@ -70,14 +70,19 @@ def is_applicable() -> Column:
     return has_key() & F.col("op").isin(*OPERATIONS)
 
 
+def applicable_changes(changes: DataFrame, *columns: str) -> DataFrame:
+    """The upserts and deletes that have a whole key, with what applying them takes."""
+    return without_nan(changes.where(is_applicable()).select(*FACT_KEY, *columns, *_CHANGE_COLUMNS))
+
+
 def winning_changes(changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The newest applicable change of each fact, or of each fact and ``per``.
 
     Deletes stay in the result, so that they keep outranking older upserts that come late.
-    Works on a stream as well, and on its own earlier results.
+    Works on its own earlier results as well.
     """
     return (
-        without_nan(changes.where(is_applicable()))
+        applicable_changes(changes, *per)
         .groupBy(*FACT_KEY, *per)
         .agg(F.max(F.struct(*_CHANGE_COLUMNS)).alias("winner"))
         .select(*FACT_KEY, *per, "winner.*")

@@ -9,7 +9,7 @@ from epiloom.functions.coordinates import off_globe
 from epiloom.functions.dates import valid_day
 from epiloom.functions.numbers import is_finite, is_present
 from epiloom.operators.quantiles import exact_quantiles
-from epiloom.operators.scaling import broadcast_if_small, checkpoint, checkpoint_lookup, checkpoint_measured
+from epiloom.operators.scaling import broadcast_if_small, checkpoint, checkpoint_lookup, checkpoint_measured, union_all
 from epiloom.operators.series import dated_values
 from epiloom.schema import FACT_KEY
 
@@ -149,11 +149,8 @@ def clipped_stats(facts: DataFrame, sigmas: float = 3.0, max_rounds: int = 10) -
         )
         bounds = broadcast_if_small(bounds, measured["bytes"])
 
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
     sizes = counts.groupBy("indicator").agg(F.sum(n).alias("n_values"))
-    return result.join(sizes, "indicator").select(
+    return union_all(finished).join(sizes, "indicator").select(
         "indicator",
         "rounds",
         "n_kept",

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.cells import name_at
-from epiloom.functions.dates import valid_day
+from epiloom.functions.dates import utc_day, utc_week, valid_day
 from epiloom.functions.locations import country_code, parent_key
-from epiloom.functions.numbers import is_present
+from epiloom.functions.numbers import is_present, sum_or_zero
 from epiloom.operators.reshape import indicator_columns, numbered_cells
-from epiloom.operators.scaling import checkpoint
-from epiloom.operators.series import SERIES, latest_values
+from epiloom.operators.scaling import checkpoint, checkpoint_measured
+from epiloom.operators.series import SERIES, dated_values, latest_values
 from epiloom.schema import NAMED_INDICATORS
 
 _INDICATOR_BLOCKS = 32
@@ -56,6 +56,53 @@ def indicator_coverage(facts: DataFrame) -> DataFrame:
     )
 
 
+def reporting_gaps(facts: DataFrame) -> DataFrame:
+    """Per location: its days with a value, its longest pause, and its silence since the last.
+
+    ``silent_days`` runs up to the newest day of any location, and so finds those that stopped.
+    """
+    previous = F.lag("date").over(Window.partitionBy("location_key").orderBy("date"))
+    locations = (
+        dated_values(facts)
+        .select("location_key", "date")
+        .distinct()
+        .withColumn("pause", F.coalesce(F.datediff("date", previous) - 1, F.lit(0)))
+        .groupBy("location_key")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("n_days"),
+            F.max("pause").alias("longest_pause_days"),
+        )
+    )
+    last_day = F.unix_date("last_date")
+    locations, measured = checkpoint_measured(locations, newest=F.max(last_day))
+    return locations.withColumn("silent_days", F.lit(measured["newest"]).cast("int") - last_day)
+
+
+def reporting_delays(facts: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per source and week of loading: the days from a fact's date until it was first stored.
+
+    Facts are counted per delay first, so a percentile holds one entry per day of the calendar.
+    """
+    keys = ["source", "week_start"]
+    delay, n = F.col("delay"), F.col("count")
+    days = F.datediff(utc_day("created_at"), valid_day(F.col("date")))
+    return (
+        facts.groupBy("source", utc_week("created_at").alias("week_start"), days.alias("delay"))
+        .count()
+        .where(delay.isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("n_facts"),
+            sum_or_zero(F.when(delay > late_days, n)).alias("n_late"),
+            F.percentile(delay, 0.5, n).alias("median_days"),
+            F.percentile(delay, 0.95, n).alias("p95_days"),
+            F.max(delay).alias("max_days"),
+        )
+    )
+
+
 def reconcile_levels(facts: DataFrame, indicators: Sequence[str] = NAMED_INDICATORS) -> DataFrame:
     """Each region's or country's latest value beside the sum of its direct parts.
 

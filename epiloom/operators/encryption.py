@@ -38,6 +38,7 @@ class Keyring:
     def attach(self, df: DataFrame, key_name: Column, alias: str) -> tuple[DataFrame, Column]:
         """Join the key that ``key_name`` names. Using an unknown one fails the job."""
         ring = inline_rows(df.sparkSession, self._keys.items(), f"ring_name string, {alias} binary")
+        # The ring is a handful of keys that the caller holds in memory.
         joined = df.join(F.broadcast(ring), key_name == F.col("ring_name"), "left").drop("ring_name")
         unknown = F.raise_error(F.concat(F.lit("No key was supplied for "), key_name))
         return joined, F.coalesce(alias, unknown)
@@ -68,11 +69,21 @@ def encrypt(df: DataFrame, keyring: Keyring, key_name: Column, column: str = SEN
     ).select(*df.columns)
 
 
-def decrypt(df: DataFrame, keyring: Keyring, column: str = SENSITIVE, into: str | None = None) -> DataFrame:
-    """Put the original text into ``into``, or back in place. A wrong key fails the job."""
-    rows, key = keyring.attach(df, F.col("key_name"), "old_key")
+def decrypt(
+    df: DataFrame,
+    keyring: Keyring,
+    column: str = SENSITIVE,
+    into: str | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Put the original text into ``into``, or back in place. A wrong key fails the job.
+
+    With ``where``, encrypted rows for which it is not true keep their null and need no key.
+    """
+    key_name = F.col("key_name") if where is None else F.when(where, F.col("key_name"))
+    rows, key = keyring.attach(df, key_name, "old_key")
     opened = _open(F.col("ciphertext"), key).cast("string")
-    text = F.when(F.col("key_name").isNotNull(), opened).otherwise(F.col(column))
+    text = F.when(key_name.isNotNull(), opened).otherwise(F.col(column))
     return rows.withColumn(into or column, text).drop("old_key")
 
 

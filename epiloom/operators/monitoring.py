@@ -12,7 +12,7 @@ from epiloom.functions.dates import utc_day, utc_week, valid_day
 from epiloom.functions.numbers import is_positive, is_present, nan_to_null, sum_or_zero
 from epiloom.operators.ordering import HOT_ROWS, walk_groups
 from epiloom.operators.quantiles import exact_quantiles
-from epiloom.operators.scaling import checkpoint
+from epiloom.operators.scaling import checkpoint, checkpoint_lookup, join_null_safe
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -20,11 +20,14 @@ _MICROS_PER_HOUR = 3_600_000_000
 def once(events: DataFrame, event_id: str, *columns: str) -> DataFrame:
     """The named columns with each event once; one that was delivered again is a copy.
 
-    A stream remembers just the ids. A batch compares the columns too, which comes to the
-    same and lets Spark drop copies by hashing, before the shuffle.
+    A batch compares all the columns, which comes to the same as comparing ids and lets Spark
+    drop copies before the shuffle. A stream remembers only the ids and their times; a
+    watermark on one of those times lets it forget them again.
     """
     narrow = events.select(event_id, *columns)
-    return narrow.dropDuplicates([event_id]) if events.isStreaming else narrow.distinct()
+    if not events.isStreaming:
+        return narrow.distinct()
+    return narrow.dropDuplicates([event_id, *(name for name, kind in narrow.dtypes if kind == "timestamp")])
 
 
 def denied_loads(log: DataFrame) -> DataFrame:
@@ -107,6 +110,28 @@ def unfinished_runs(log: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     )
 
 
+def odd_sized_loads(log: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Completed loads ``factor`` times smaller or larger than their source's median that week.
+
+    A load replaces the whole table, so a truncated snapshot loses facts without any error.
+    """
+    keys = ["source", "week_start"]
+    sized = log.where(_is_completed_load() & F.col("n_rows").isNotNull())
+    loads = checkpoint(
+        once(sized, "event_id", "run_id", "source", "started_at", "n_rows").withColumn(
+            "week_start", utc_week("started_at")
+        )
+    )
+    medians = checkpoint_lookup(exact_quantiles(loads, keys, "n_rows", {"usual_rows": 0.5}))
+    rows, usual = F.col("n_rows").cast("double"), F.col("usual_rows")
+    finding = F.when(rows * factor < usual, "too_small").when(rows > usual * factor, "too_large")
+    return (
+        join_null_safe(loads, medians, keys)
+        .select("event_id", "run_id", "source", "started_at", "n_rows", "usual_rows", finding.alias("finding"))
+        .where(F.col("finding").isNotNull())
+    )
+
+
 def run_states(log: DataFrame) -> DataFrame:
     """The state of every run: ``loaded``, ``failed``, ``denied`` or still ``running``."""
     last = F.max(F.struct("started_at", "event_id", "stage", "status"))
@@ -134,7 +159,7 @@ def denial_windows(access: DataFrame, window: str = "10 minutes", threshold: int
     denied = access.where(F.col("outcome") == "denied")
     return (
         once(denied, "event_id", "principal", "event_time", "key_name")
-        .groupBy("principal", F.window("event_time", window)["start"].alias("window_start"))
+        .groupBy("principal", F.window("event_time", window))
         .agg(
             F.count("*").alias("n_denied"),
             F.count("key_name").alias("n_key_events"),
@@ -142,6 +167,8 @@ def denial_windows(access: DataFrame, window: str = "10 minutes", threshold: int
             F.max("event_time").alias("last_at"),
         )
         .where(F.col("n_denied") >= threshold)
+        .withColumn("window", F.col("window.start"))
+        .withColumnRenamed("window", "window_start")
     )
 
 
@@ -156,10 +183,9 @@ def change_quality(changes: DataFrame, late_hours: int = 24) -> DataFrame:
         "n_no_value": is_upsert & ~is_present("value"),
         "n_negative": is_upsert & (F.col("value") < 0),
     }
-    judged = changes.withColumns({"day": utc_day("received_at"), **faults})
     return (
-        once(judged, "change_id", "source", "day", *faults)
-        .groupBy("source", "day")
+        once(changes.withColumns(faults), "change_id", "source", "received_at", *faults)
+        .groupBy("source", utc_day("received_at").alias("day"))
         .agg(F.count("*").alias("n_changes"), *(F.count_if(name).alias(name) for name in faults))
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.indicators import indicator_is
+from epiloom.operators.encryption import Keyring, decrypt
 from epiloom.operators.membership import entitlements, membership_flags
 from epiloom.operators.scaling import checkpoint_lookup
 from epiloom.schema import FEMALE_POPULATION, GROUP_A, GROUP_B, MALE_POPULATION
@@ -81,6 +82,27 @@ def read_granted_regions(
     return records.join(granted, "region").select("principal", *records.columns)
 
 
+def read_with_granted_keys(
+    records: DataFrame,
+    members: DataFrame,
+    grants: DataFrame,
+    keyring: Keyring,
+    principals: Sequence[str],
+    policy: Column | None = None,
+) -> DataFrame:
+    """Like ``read_as`` on an encrypted table, decrypting with the keys of the reader's groups.
+
+    A text under any other key stays null, and its row is marked as ``withheld``.
+    """
+    readers = members.where(F.col("principal").isin(*principals))
+    granted = checkpoint_lookup(entitlements(readers, grants, "key", "key_name").withColumn("granted", F.lit(True)))
+    seen = read_as(records, members, principals, policy).join(granted, ["principal", "key_name"], "left")
+    withheld = F.col("key_name").isNotNull() & F.col("granted").isNull()
+    return decrypt(seen, keyring, where=F.col("granted")).select(
+        "principal", *records.drop("ciphertext").columns, withheld.alias("withheld")
+    )
+
+
 def region_totals(seen: DataFrame) -> DataFrame:
     """Rows, values and their sum per principal and region, of rows from ``read_as``."""
     return seen.groupBy("principal", "region").agg(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from epiloom.functions.cells import cell_array, name_at, quote_name
 from epiloom.functions.dates import epoch_seconds
 from epiloom.functions.numbers import is_finite, nan_to_null, sum_or_zero
 from epiloom.operators.quantiles import QUARTILES, exact_quantiles
+from epiloom.operators.scaling import union_all
 from epiloom.sources.inline import inline_rows
 
 SPREAD_COLUMNS = ("mean", "std", "min_value", *QUARTILES, "max_value")
@@ -43,7 +43,7 @@ def describe(df: DataFrame) -> DataFrame:
         parts.append(describe_text(df, texts))
     if measures := [*numeric_columns(df), *timestamp_columns(df)]:
         parts.append(describe_numbers(df, measures))
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return union_all(parts)
 
 
 def describe_text(df: DataFrame, names: Sequence[str]) -> DataFrame:

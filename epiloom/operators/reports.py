@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.coordinates import has_coordinates
 from epiloom.functions.dates import strict_day
 from epiloom.functions.indicators import indicator_in, indicator_is, indicator_label, number_text
-from epiloom.operators.geo import Matching, matched_totals
+from epiloom.functions.numbers import is_positive
+from epiloom.operators.geo import POINT, Matching, distinct_points, matched_totals
+from epiloom.operators.nearest import nearest_city
 from epiloom.operators.ordering import with_position
 from epiloom.operators.reshape import to_columns
+from epiloom.operators.scaling import checkpoint, union_all
 from epiloom.schema import CASE_INDICATORS, FEMALE_CASES, MALE_CASES, REPORT_INDICATORS, VACCINATED
 
 _SEXES = (FEMALE_CASES, MALE_CASES)
@@ -111,6 +115,29 @@ def cases_by_country(totals: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_match(facts: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each country's totals under three ways of placing facts; null holds what a way misses.
+
+    ``exact`` is the reports' default, ``rounded`` rounds the facts too and takes one city per
+    cell, and ``nearest`` takes the nearest city within reach.
+    """
+    points = checkpoint(
+        facts.where(indicator_in(REPORT_INDICATORS) & is_positive("value") & has_coordinates())
+        .groupBy(*POINT, "indicator")
+        .agg(F.sum("value").alias("value"))
+    )
+    corrected = Matching(round_facts=True, one_city_per_cell=True)
+    nearest = points.join(nearest_city(distinct_points(points), gazetteer), POINT, "left")
+    ways = {
+        "exact": matched_totals(points, gazetteer, ["indicator"]),
+        "rounded": matched_totals(points, gazetteer, ["indicator"], corrected),
+        "nearest": nearest.groupBy("country", "indicator").agg(F.sum("value").alias("total")),
+    }
+    return union_all(
+        totals.select(F.lit(way).alias("match"), "country", "indicator", "total") for way, totals in ways.items()
+    )
+
+
 def all_reports(totals: DataFrame, population: DataFrame) -> dict[str, DataFrame]:
     """The four report tables by name."""
     return {
@@ -124,7 +151,7 @@ def all_reports(totals: DataFrame, population: DataFrame) -> dict[str, DataFrame
 def report_cells(reports: dict[str, DataFrame]) -> DataFrame:
     """The four reports in one long table for a dashboard: a row per cell that has facts."""
 
-    def cells(report: str, table: DataFrame, row, columns: Sequence[str]) -> DataFrame:
+    def cells(report: str, table: DataFrame, row: Column, columns: Sequence[str]) -> DataFrame:
         numbers = [F.col(name).cast("double").alias(name) for name in columns]
         labelled = table.select(F.lit(report).alias("report"), row.alias("row_label"), *numbers)
         return labelled.unpivot(["report", "row_label"], list(columns), "column_label", "value")

@@ -19,51 +19,44 @@ from epiloom.operators.series import dated_values
 
 # 2**14 registers give distinct counts a standard error below 1%.
 _REGISTER_BITS = 14
-# Quantile estimates are off by at most one part in this many of the rank.
-_RANK_ACCURACY = 1000
-
-
-def distinct_sketch(value: Column) -> Column:
-    """Mergeable sketch of the distinct non-null values of any type."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+# Items per level of a KLL sketch; its quantiles are off by about 0.15% of the rank at most.
+_KLL_SIZE = 2000
 
 
 def approximate_profile(df: DataFrame) -> DataFrame:
     """Per column: exact count and extremes, estimated distinct count and quartiles."""
-    numeric = numeric_columns(df)
+    names, numeric = df.columns, numeric_columns(df)
     floating = [name for name, kind in df.dtypes if kind in ("float", "double")]
     df = df.withColumns({name: nan_to_null(quote_name(name)) for name in floating})
+    columns = [F.col(quote_name(name)) for name in names]
+    # Sketches evaluate their input row by row; a projection prepares it in generated code.
+    inputs = df.select(
+        *(_hashed(column).alias(f"hash{at}") for at, column in enumerate(columns)),
+        *(columns[names.index(name)].cast("double").alias(f"number{at}") for at, name in enumerate(numeric)),
+    )
 
-    def summary(name: str) -> Column:
-        value = F.col(quote_name(name))
-        spread = [F.lit(None)] * (len(QUARTILES) + 2)
+    def summary(at: int, name: str) -> Column:
+        n = F.count(f"hash{at}")
+        spread = dict.fromkeys(("min_value", *QUARTILES, "max_value"), F.lit(None).cast("double"))
         if name in numeric:
-            estimates = F.percentile_approx(value, list(QUARTILES.values()), _RANK_ACCURACY)
-            spread = [F.min(value), *(estimates[i] for i in range(len(QUARTILES))), F.max(value)]
+            number = f"number{numeric.index(name)}"
+            spread |= {label: F.when(n > 0, _quantile(number, p)) for label, p in QUARTILES.items()}
+            spread |= {"min_value": F.min(number), "max_value": F.max(number)}
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(value).alias("n"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("n_distinct"),
-            *(
-                column.cast("double").alias(label)
-                for column, label in zip(spread, ("min_value", *QUARTILES, "max_value"))
-            ),
+            n.alias("n"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(f"hash{at}", _REGISTER_BITS)).alias("n_distinct"),
+            *(column.alias(label) for label, column in spread.items()),
         )
 
-    return df.agg(F.array(*map(summary, df.columns)).alias("columns")).select(F.inline("columns"))
+    summaries = F.array(*(summary(at, name) for at, name in enumerate(names)))
+    return inputs.agg(summaries.alias("columns")).select(F.inline("columns"))
 
 
 def approximate_quantiles(facts: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
     """Per indicator: the exact count of finite values, and estimates of their quantiles."""
-    estimates = F.percentile_approx("value", list(fractions.values()), _RANK_ACCURACY)
-    return (
-        facts.where(is_finite("value"))
-        .groupBy("indicator")
-        .agg(
-            F.count("*").alias("n"),
-            *(estimates[position].alias(name) for position, name in enumerate(fractions)),
-        )
-    )
+    estimates = [_quantile("value", fraction).alias(name) for name, fraction in fractions.items()]
+    return facts.where(is_finite("value")).groupBy("indicator").agg(F.count("*").alias("n"), *estimates)
 
 
 def reporting_locations(facts: DataFrame) -> DataFrame:
@@ -71,8 +64,11 @@ def reporting_locations(facts: DataFrame) -> DataFrame:
 
     The longer periods merge the daily sketches, so the windows see one row per calendar day.
     """
-    days = dated_values(facts).groupBy("date").agg(
-        F.count("*").alias("n_values"), distinct_sketch(F.col("location_key")).alias("sketch")
+    days = (
+        dated_values(facts)
+        .select("date", _hashed(F.col("location_key")).alias("location"))
+        .groupBy("date")
+        .agg(F.count("*").alias("n_values"), F.hll_sketch_agg("location", _REGISTER_BITS).alias("sketch"))
     )
     calendar = Window.orderBy(F.unix_date("date"))
 
@@ -111,3 +107,13 @@ def frequent_values(df: DataFrame, names: Sequence[str], share: float = 0.01) ->
         .select("column_name", F.inline("items").alias("value", "freq"), "n")
         .where(F.col("value").isNotNull() & (F.col("freq") >= 0.75 * share * F.col("n")))
     )
+
+
+def _hashed(value: Column) -> Column:
+    """A value of any type as a number that a sketch can count; null stays null."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def _quantile(name: str, fraction: float) -> Column:
+    """An aggregate. All fractions of one column share a sketch, so they never cross."""
+    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(name, _KLL_SIZE), F.lit(fraction))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiloom.operators import geo, hotspots, nearest
+from epiloom.operators import geo, hotspots, nearest, reports
 from epiloom.sources.dataset import read_named
 
 
@@ -20,6 +20,12 @@ def nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_city(points, read_named(spark, data_dir, "gazetteer"))
 
 
+def country_totals_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each country's totals change if facts are rounded, or placed at their nearest city."""
+    facts, gazetteer = (read_named(spark, data_dir, name) for name in ("stored_facts", "gazetteer"))
+    return reports.totals_by_match(facts, gazetteer)
+
+
 def geo_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, values and locations on a one-degree grid."""
     return geo.density_grid(read_named(spark, data_dir, "stored_facts"))

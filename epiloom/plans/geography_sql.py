@@ -1,6 +1,6 @@
 """The queries of ``geography`` in DuckDB's SQL, by brute force."""
 
-from epiloom.plans.common_sql import CITIES, FACTS, ON_GLOBE, REPORTED, rounded
+from epiloom.plans.common_sql import CITIES, FACTS, MATCHED, ON_GLOBE, REPORTED, rounded
 
 GEO_MATCH_AUDIT = f"""
 WITH {FACTS}, {CITIES},
@@ -31,6 +31,17 @@ SELECT * FROM points LEFT JOIN pairs USING (latitude, longitude)
 QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY city_id) = 1
 """
 
+COUNTRY_TOTALS_BY_MATCH = f"""
+WITH {MATCHED},
+taken AS (SELECT DISTINCT record_id, latitude, longitude, indicator, value FROM counted),
+first_cities AS (SELECT * FROM cities QUALIFY city_id = min(city_id) OVER (PARTITION BY lat, lng))
+SELECT 'exact' AS match, country, indicator, sum(value) AS total FROM counted GROUP BY ALL
+UNION ALL SELECT 'rounded', country, indicator, sum(value)
+    FROM taken LEFT JOIN first_cities ON lat = {rounded("latitude")} AND lng = {rounded("longitude")} GROUP BY ALL
+UNION ALL SELECT 'nearest', country, indicator, sum(value)
+    FROM taken LEFT JOIN ({NEAREST_CITY}) USING (latitude, longitude) GROUP BY ALL
+"""
+
 GEO_DENSITY_GRID = f"""
 WITH {FACTS}
 SELECT floor(latitude)::INT AS cell_lat, floor(longitude)::INT AS cell_lng, count(*) AS n_rows,

@@ -32,6 +32,11 @@ def forecast_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(read_named(spark, data_dir, "stored_facts"))
 
 
+def project_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's running case totals for the week after its last report."""
+    return forecast.project(read_named(spark, data_dir, "stored_facts"))
+
+
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score per location and day for how badly its indicators fit together, and the culprit."""
     return anomaly.score_reports(read_named(spark, data_dir, "stored_facts"))

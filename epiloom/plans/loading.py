@@ -61,6 +61,11 @@ def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.read()
 
 
+def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the drops that a load sets aside, each with the reason, to send back."""
+    return Drops(read_named(spark, data_dir, "feed_lines")).rejects()
+
+
 def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per drop on its header, broken lines, missing keys and malformed dates."""
     return Drops(read_named(spark, data_dir, "feed_lines")).verdicts()

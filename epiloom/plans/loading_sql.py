@@ -55,6 +55,19 @@ FROM latest FULL JOIN incoming USING (location_key, indicator) WHERE value IS DI
 
 PARSE_FEED_FILES = f"WITH {FEED} SELECT DISTINCT * EXCLUDE (file_name) FROM file_facts"
 
+REJECTED_FEED_LINES = f"""
+WITH {FEED}
+SELECT file_name, l.line_no, l.line, CASE
+    WHEN h.line IS NULL THEN 'no_header'
+    WHEN h.fields IS NULL THEN 'broken_header'
+    WHEN NOT list_has_all(h.fields, ['location_key', 'date', 'latitude', 'longitude']) THEN 'identifier_absent'
+    WHEN list_unique(h.fields) < len(h.fields) THEN 'column_repeated'
+    WHEN l.fields IS NULL THEN 'broken_quoting'
+    WHEN len(l.fields) > len(h.fields) THEN 'too_many_fields' END AS reason
+FROM split_lines l LEFT JOIN (SELECT * FROM split_lines WHERE line_no = 1) h USING (file_name)
+WHERE reason IS NOT NULL AND (l.line_no = 1 OR l.line <> '')
+"""
+
 VALIDATE_FEED_FILES = f"""
 WITH {FEED},
 files AS (SELECT DISTINCT file_name, file_name IN (SELECT file_name FROM usable) AS usable FROM feed_lines)

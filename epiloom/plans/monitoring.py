@@ -23,6 +23,11 @@ def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.unfinished_runs(read_named(spark, data_dir, "run_log"))
 
 
+def odd_sized_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed loads with under a third, or over three times, their source's usual rows."""
+    return monitoring.odd_sized_loads(read_named(spark, data_dir, "run_log"))
+
+
 def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who committed how many stored rows from which source, and whether they were permitted."""
     return audits.lineage(read_named(spark, data_dir, "stored_facts"))

@@ -32,6 +32,15 @@ SELECT *, (SELECT min(started_at) FROM loads WHERE loads.source = stops.source A
 FROM stops
 """
 
+ODD_SIZED_LOADS = f"""
+WITH {RUNS}
+SELECT event_id, run_id, source, started_at, n_rows,
+    quantile_cont(n_rows::DOUBLE, 0.5) OVER (PARTITION BY source, date_trunc('week', started_at)) AS usual_rows,
+    CASE WHEN n_rows::DOUBLE * 3 < usual_rows THEN 'too_small'
+        WHEN n_rows::DOUBLE > usual_rows * 3 THEN 'too_large' END AS finding
+FROM _run_log WHERE stage = 'load' AND status = 'ok' QUALIFY finding IS NOT NULL
+"""
+
 LINEAGE_AUDIT = f"""
 WITH {FACTS}
 SELECT commit_dt, user_id, source, count(*) AS n_rows, count(DISTINCT location_key) AS n_locations,

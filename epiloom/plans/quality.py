@@ -47,6 +47,16 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.indicator_coverage(read_named(spark, data_dir, "stored_facts"))
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's days with a report, its longest pause, and how long it has been silent."""
+    return coverage.reporting_gaps(read_named(spark, data_dir, "stored_facts"))
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days facts take to reach the stored table, per source and week."""
+    return coverage.reporting_delays(read_named(spark, data_dir, "stored_facts"))
+
+
 def hierarchy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's and country's own figure against the sum of its parts."""
     return coverage.reconcile_levels(read_named(spark, data_dir, "stored_facts"))

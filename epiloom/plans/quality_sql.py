@@ -81,6 +81,25 @@ FROM pairs LEFT JOIN (SELECT * FROM located WHERE value IS NOT NULL) USING (coun
 GROUP BY country_code, indicator, n_locations
 """
 
+REPORTING_GAPS = f"""
+WITH {DATED},
+days AS (SELECT DISTINCT location_key, date FROM dated)
+SELECT d.location_key, min(d.date) AS first_date, max(d.date) AS last_date, count(*) AS n_days,
+    coalesce(max(d.date - earlier.date - 1), 0)::INT AS longest_pause_days,
+    ((SELECT max(date) FROM days) - last_date)::INT AS silent_days
+FROM days d ASOF LEFT JOIN days earlier ON d.location_key = earlier.location_key AND d.date > earlier.date
+GROUP BY d.location_key
+"""
+
+REPORTING_DELAYS = f"""
+WITH {FACTS}
+SELECT source, date_trunc('week', created_at)::DATE AS week_start, count(*) AS n_facts,
+    count(*) FILTER (delay > 7) AS n_late, quantile_cont(delay, 0.5) AS median_days,
+    quantile_cont(delay, 0.95) AS p95_days, max(delay)::INT AS max_days
+FROM (SELECT *, created_at::DATE - {day("date")} AS delay FROM _stored_facts)
+WHERE delay IS NOT NULL GROUP BY 1, 2
+"""
+
 HIERARCHY_RECONCILIATION = f"""
 WITH {LATEST},
 parts AS (

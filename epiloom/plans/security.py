@@ -105,6 +105,12 @@ def region_violation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.region_violations(*(read_named(spark, data_dir, name) for name in tables))
 
 
+def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions and keys that each principal reaches through its groups, and its use of them."""
+    tables = ("access_log", "secured_records", "group_members", "group_grants")
+    return audits.access_review(*(read_named(spark, data_dir, name) for name in tables))
+
+
 def _secured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The records without their sensitive text, and the memberships."""
     records = read_named(spark, data_dir, "secured_records").drop(SENSITIVE)

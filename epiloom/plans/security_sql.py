@@ -74,3 +74,17 @@ WHERE outcome = 'granted' AND region IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM granted g WHERE g.principal = a.principal AND grant_type = 'region' AND target = region)
 GROUP BY principal, region
 """
+
+ACCESS_REVIEW = f"""
+WITH {ACCESSES},
+held AS (
+    SELECT principal, grant_type, target, depth, group_name AS via_group
+    FROM ({NESTED_GROUP_MEMBERSHIP}) JOIN group_grants USING (group_name)
+    QUALIFY row_number() OVER (PARTITION BY principal, grant_type, target ORDER BY depth, group_name) = 1),
+uses AS (
+    SELECT a.*, 'key' AS grant_type, key_name AS target FROM _access_log a
+    UNION SELECT a.*, 'region', region FROM _access_log a JOIN secured_records ON id = secured_id)
+SELECT principal, grant_type, target, depth, via_group, count(event_id) AS n_uses, max(event_time) AS last_used
+FROM held LEFT JOIN (SELECT * FROM uses WHERE outcome = 'granted') USING (principal, grant_type, target)
+GROUP BY ALL
+"""

@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Unlike the default, this timestamp type has statistics that filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep the state of streams on disk instead of the heap, and checkpoint only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -20,17 +20,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True, strict: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read headed files as text, whatever columns they have. Empty cells are null.
 
-    Files whose headers disagree fail the job rather than being matched by position. So do
-    rows with too few or too many fields, unless ``strict`` is off. With ``multiline`` a
-    quoted cell may span lines, but each file is parsed by one task; turn it off to let
-    Spark split very large files.
+    Files whose headers disagree fail the job rather than being matched by position, and so do
+    rows with too few or too many fields. With ``multiline`` a quoted cell may span lines, but
+    each file is parsed by one task; turn it off to let Spark split very large files.
     """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
     try:
-        df = spark.read.csv(path, multiLine=multiline, enforceSchema=False, mode=mode, **_DIALECT)
+        df = spark.read.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     except AnalysisException as error:
         raise SourceError(f"Cannot read CSV files at {path}: {error.getCondition()}") from error
     if not df.columns:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epiloom.jobs.etl import authorize, stamp
 from epiloom.jobs.run_log import Run
 from epiloom.operators.feeds import Drops
-from epiloom.operators.scaling import checkpoint_lookup
+from epiloom.operators.scaling import checkpoint, checkpoint_lookup
 from epiloom.schema import PERMITTED_USERS
 from epiloom.sources.csv_files import number_lines, tag_lines
 from epiloom.sources.table import Table
@@ -48,9 +48,7 @@ class DropIngest:
     def follow_folder(self, folder: str, interval: str | None = None, batch_files: int = 10_000) -> StreamingQuery:
         """Follow a folder into which finished CSV files are moved."""
         text = self.run.spark.readStream.option("maxFilesPerTrigger", batch_files).text(folder)
-        return self._follow(
-            tag_lines(text), lambda batch, number: self.write_batch(number_lines(batch), number), interval
-        )
+        return self._follow(tag_lines(text), self._write_text_batch, interval)
 
     def write_batch(self, lines: DataFrame, batch_id: int) -> None:
         if has_batch(self.files, batch_id):
@@ -65,6 +63,10 @@ class DropIngest:
         append_batch(self.rejects, drops.rejects(), batch_id)
         append_batch(self.files, drops.headers, batch_id)
 
+    def _write_text_batch(self, tagged: DataFrame, batch_id: int) -> None:
+        """Numbering the lines takes a shuffle, so it is done once for all three tables."""
+        self.write_batch(checkpoint(number_lines(tagged)), batch_id)
+
     def _append_facts(self, facts: DataFrame, batch_id: int) -> None:
         """Record ids go on from the previous batch, whose last one is noted with the table."""
         base = self.facts.version()

@@ -1,4 +1,4 @@
-"""A table that holds the current result of a streaming aggregation."""
+"""A table that a stream keeps current, exactly once however often it is stopped."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epiloom.sources.inline import inline_rows
 from epiloom.sources.table import Table
@@ -14,7 +14,7 @@ from epiloom.sources.table import Table
 BATCH = "batch_id"
 
 
-def start(writer, checkpoint_path: str, interval: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint_path: str, interval: str | None) -> StreamingQuery:
     """Start a stream that fires every ``interval``, or else catches up and then stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
@@ -32,20 +32,31 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
 
 
 class LiveTable:
-    """One row per key, kept current by a stream in update mode.
+    """One row per key, kept current by a stream.
 
-    A batch writes only the rows that it changed, and ``read`` takes each key's newest. Every
-    ``compact_after`` batches the table is rewritten whole, which keeps reading cheap. The
-    stream's checkpoint lies inside the table, so the two cannot get out of step.
+    A batch writes only the keys that it changed, and ``read`` takes each key's newest row.
+    Every ``compact_after`` batches the table is rewritten whole, which keeps reading cheap.
+    The stream's checkpoint lies inside the table, so the two cannot get out of step.
+
+    The newest row is that of the last batch, as suits the updates of an aggregation. If the
+    rows tell their own ``order``, they may come in any sequence and the stream needs no state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        compact_after: int = 32,
+    ):
         self.table = Table(spark, path)
         self.keys = list(keys)
+        self.order = list(order)
         self.compact_after = compact_after
 
     def follow(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume, writing a streaming aggregation over this table's keys."""
+        """Start, or resume, writing the stream to this table."""
         writer = updates.writeStream.outputMode("update").foreachBatch(self.write_batch)
         return start(writer, f"{self.table.path}/_checkpoint", interval)
 
@@ -57,10 +68,13 @@ class LiveTable:
         return self.read()
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        if has_batch(self.table, batch_id):
+        changed = changed.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        if self.order:
+            changed = self._newest(changed)
+        elif has_batch(self.table, batch_id):
             # The state stores commit only if the batch is computed, even a repeated one.
             changed.write.format("noop").mode("append").save()
-        append_batch(self.table, changed.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+        append_batch(self.table, changed, batch_id)
         version = self.table.version()
         if len(version.folders) > self.compact_after:
             self.table.replace(self._newest(self.table.read(version)), base=version)
@@ -72,5 +86,5 @@ class LiveTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in self.keys]
-        newest = F.max_by(F.struct(*others), BATCH).alias("newest")
+        newest = F.max_by(F.struct(*others), F.struct(*self.order, BATCH)).alias("newest")
         return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").select(*rows.columns)

@@ -1,12 +1,14 @@
 """The live tables: current facts, alerts, quality counts, country totals and run states.
 
-Each is an ordinary aggregation kept in Spark's state store. None sets a watermark, as
-corrections and log events arrive days late and must still count; the state therefore grows
-with the keys and ids seen, so give long-running streams the RocksDB state store.
+Corrections and log events arrive days late and must still count, so by default no watermark
+is set and the views that drop redelivered events remember every id. Where a source promises
+how late it can be, pass that as ``lateness``, such as "14 days": older ids and windows are then
+forgotten, and an event that breaks the promise is ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epiloom.functions.dates import valid_day
 from epiloom.functions.indicators import indicator_in
 from epiloom.operators import monitoring
-from epiloom.operators.changes import winning_changes
+from epiloom.operators.changes import CHANGE_ORDER, applicable_changes
 from epiloom.operators.geo import Matching, matched_totals
 from epiloom.schema import FACT_KEY, REPORT_INDICATORS
 from epiloom.streaming.live_table import LiveTable
@@ -24,7 +26,7 @@ from epiloom.streaming.live_table import LiveTable
 
 @dataclass(frozen=True)
 class LiveView:
-    """A streaming aggregation and the table that it keeps; ``shown`` filters what is read."""
+    """A stream and the table that it keeps; ``shown`` filters what is read."""
 
     updates: DataFrame
     table: LiveTable
@@ -43,24 +45,30 @@ class LiveView:
 
 
 def current_facts(changes: DataFrame, path: str) -> LiveView:
-    """Each fact's newest correction. Deletes are stored but hidden, so none is revived."""
-    return _view(winning_changes(changes), path, FACT_KEY, shown="op = 'upsert'")
+    """Each fact's newest correction. Deletes are stored but hidden, so none is revived.
 
+    The table itself decides between corrections, so no state grows with the number of facts.
+    """
+    table = LiveTable(changes.sparkSession, path, FACT_KEY, CHANGE_ORDER)
+    return LiveView(applicable_changes(changes), table, shown="op = 'upsert'")
 
-def denied_alerts(access: DataFrame, path: str, window: str = "10 minutes", threshold: int = 5) -> LiveView:
+
+def denied_alerts(
+    access: DataFrame, path: str, window: str = "10 minutes", threshold: int = 5, lateness: str | None = None
+) -> LiveView:
     """An alert per principal and window with repeated refusals; late events update it."""
-    alerts = monitoring.denial_windows(access, window, threshold)
+    alerts = monitoring.denial_windows(_allowing(lateness, access, "event_time"), window, threshold)
     return _view(alerts, path, ["principal", "window_start"])
 
 
-def quality_counts(changes: DataFrame, path: str) -> LiveView:
+def quality_counts(changes: DataFrame, path: str, lateness: str | None = None) -> LiveView:
     """Faults of the incoming corrections per source and day."""
-    return _view(monitoring.change_quality(changes), path, ["source", "day"])
+    return _view(monitoring.change_quality(_allowing(lateness, changes, "received_at")), path, ["source", "day"])
 
 
-def run_states(log: DataFrame, path: str) -> LiveView:
+def run_states(log: DataFrame, path: str, lateness: str | None = None) -> LiveView:
     """The state of every load run."""
-    return _view(monitoring.run_states(log), path, ["run_id"])
+    return _view(monitoring.run_states(_allowing(lateness, log, "started_at")), path, ["run_id"])
 
 
 def country_totals(
@@ -72,5 +80,9 @@ def country_totals(
     return _view(totals.where(F.col("country").isNotNull()), path, ["country", "date", "indicator"])
 
 
-def _view(updates: DataFrame, path: str, keys, shown: str = "TRUE") -> LiveView:
-    return LiveView(updates, LiveTable(updates.sparkSession, path, keys), shown)
+def _allowing(lateness: str | None, events: DataFrame, time: str) -> DataFrame:
+    return events.withWatermark(time, lateness) if lateness else events
+
+
+def _view(updates: DataFrame, path: str, keys: Sequence[str]) -> LiveView:
+    return LiveView(updates, LiveTable(updates.sparkSession, path, keys))

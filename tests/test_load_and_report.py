@@ -202,6 +202,16 @@ def test_a_row_with_too_many_fields_fails_the_extract(spark, tmp_path):
         etl.extract(Run(spark, "admin", "API"), str(tmp_path))
 
 
+def test_one_large_file_of_single_lines_is_read_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    lines = ["location_key,date,latitude,longitude,a", *(f'k{n},d,1,2,"{n}"' for n in range(500))]
+    (tmp_path / "wide.csv").write_text("\n".join(lines))
+    run = Run(spark, "admin", "API")
+    wide = etl.extract(run, str(tmp_path), multiline=False)
+    assert wide.select(F.spark_partition_id()).distinct().count() > 5
+    assert rows(etl.transform(run, wide), "value") == [(n,) for n in range(500)]
+
+
 def test_command_line(spark, inputs, small_dir, tmp_path, capsys):
     def run(line: str) -> int:
         return cli.main(line.split(), spark)
@@ -210,6 +220,9 @@ def test_command_line(spark, inputs, small_dir, tmp_path, capsys):
     assert run(f"{load} guest") == 1
     assert "may not replace" in capsys.readouterr().err
     assert run(f"--show 0 {load} admin") == 0
+    assert run(f"--show 0 {load} admin --single-line") == 0
+    assert run(f"clean --table {tmp_path}/facts --output {tmp_path}/split") == 0
+    assert sum(read_table(spark, f"{tmp_path}/split/{name}").count() for name in ("clean", "quarantine")) == 35
     assert run(f"backup --table {tmp_path}/facts --backup {tmp_path}/backup") == 0
     assert run(f"restore --table {tmp_path}/again --backup {tmp_path}/backup") == 0
     assert run(f"reports --table {tmp_path}/again --cities {inputs}/cities.csv --output {tmp_path}/out") == 0

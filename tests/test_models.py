@@ -109,6 +109,16 @@ def test_forecasts_ignore_held_back_values_and_stray_ones(spark):
     assert predicted(0.0) == predicted(1e12) == expected
 
 
+def test_projections_continue_each_series_as_the_backtest_does(spark):
+    rng = random.Random(4)
+    found = [fact(key, day(n), value=10.0 * n + rng.randrange(9)) for key in ("a", "b") for n in range(20)]
+    odd = [fact(None, day(3)), fact("a", "2021-02-30"), fact("a", day(5), value=math.nan), fact("short", day(1))]
+    earlier = [row for row in found if row[1] < day(13)]
+    columns = ("location_key", "date", "baseline", "predicted")
+    projected = rows(forecast.project(stored(spark, earlier + odd)), *columns)
+    assert len(projected) == 14 and projected == rows(forecast.backtest(stored(spark, found + odd)), *columns)
+
+
 def test_planted_errors_get_the_highest_scores_and_are_named(spark):
     rng = random.Random(8)
     found, planted = [], {}

@@ -49,3 +49,7 @@ def test_shuffle_counts(spark, small_dir, name, expected):
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["preview_rows"](spark, small_dir))
     assert re.search(r"row_number\(\), 10, Partial", plan_of(QUERIES["top_locations_per_country"](spark, small_dir)))
+
+
+def test_all_quantiles_of_an_indicator_come_from_one_sketch(spark, small_dir):
+    assert plan_of(QUERIES["approx_indicator_quartiles"](spark, small_dir)).count("partial_kll_sketch_agg") == 1

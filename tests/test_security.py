@@ -40,12 +40,25 @@ def texts(table: Table, keyring: Keyring) -> list[tuple]:
 
 def test_encrypted_rows_store_no_text_and_are_encrypted_once(table):
     before = rows(table.read())
-    assert [(row[2], row[3]) for row in before] == [(None, "old"), (None, "old"), (None, None), (None, "lab"), ("case 5", None)]
+    assert [row[2] for row in before] == [None, None, None, None, "case 5"]
+    assert [row[3] for row in before] == ["old", "old", None, "lab", None]
     assert secrecy.encrypt_table(table, KEYRING, "new", F.col("region") == "SP") == 0
     assert rows(table.read()) == before == rows(encrypt(table.read(), KEYRING, F.when(F.col("id") < 5, "new")))
     assert texts(table, KEYRING) == TEXTS
 
 
+def test_readers_decrypt_only_with_keys_granted_to_their_groups(spark, table):
+    members = inline_rows(spark, [("ana", "lab_team"), ("ana", "lab_team"), ("bo", "other")], LAYOUTS["group_members"])
+    grants = inline_rows(spark, [("lab_team", "key", "lab"), ("other", "region", "old")], LAYOUTS["group_grants"])
+    # The keyring lacks the key that nobody was granted, so using that one would fail.
+    seen = policies.read_with_granted_keys(table.read(), members, grants, KEYRING.without("old"), ["ana", "bo"])
+    assert "ciphertext" not in seen.columns and seen.count() == 10
+    assert rows(seen.where("withheld"), "principal", "id") == [("ana", 1), ("ana", 2), ("bo", 1), ("bo", 2), ("bo", 4)]
+    assert rows(seen.na.drop(subset="sensitive_data"), "principal", "sensitive_data") == [
+        ("ana", "case 4"), ("ana", "case 5"), ("bo", "case 5"),
+    ]
+
+
 def test_a_wrong_or_absent_key_is_an_error(table):
     with pytest.raises(PySparkException, match="AES"):
         texts(table, Keyring({**KEYS, "old": KEYS["new"]}))

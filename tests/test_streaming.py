@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +16,8 @@ from epiloom.sources.dataset import read_named, stream_named
 from epiloom.sources.table import Table
 from epiloom.streaming import views
 from epiloom.streaming.ingest import DropIngest
+from tests.awkward_tables import as_arrow
+from tests.building import LOADED
 from tests.comparing import assert_same_rows, duck, rows
 
 VIEWS = {
@@ -74,6 +77,27 @@ def test_shuffled_arrivals_with_crashes_and_compaction(spark, awkward_dir, tmp_p
     assert len(Table(spark, tmp_path / "live").version().folders) == 2
 
 
+def test_promised_lateness_bounds_the_state(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 2})
+    (tmp_path / "access_log.parquet").mkdir()
+    view = views.denied_alerts(
+        stream_named(spark, str(tmp_path), "access_log"), str(tmp_path / "live"), threshold=1, lateness="2 days"
+    )
+
+    def deliver(number: int, days: list[int]) -> list[int]:
+        """Refusals on the given days, with the day as their id; returns the sizes of the states."""
+        times = {day: LOADED + timedelta(days=day) for day in days}
+        events = [(day, time, time, "ana", "read", 1, None, "denied") for day, time in times.items()]
+        pq.write_table(as_arrow("access_log", events), tmp_path / "access_log.parquet" / f"{number}.parquet")
+        query = view.table.follow(view.updates)
+        query.awaitTermination()
+        return [state.numRowsTotal for state in query.lastProgress.stateOperators]
+
+    deliver(1, list(range(0, 20, 2)))
+    assert max(deliver(2, [17, 18, 30])) == 1
+    assert rows(view.read(), "n_denied") == [(1,)] * 12
+
+
 def test_drops_are_loaded_once_despite_redelivery_and_crashes(spark, awkward_dir, tmp_path, crash):
     lines = pq.read_table(f"{awkward_dir}/feed_lines.parquet")
     names = sorted(set(lines["file_name"].to_pylist()))
