@@ -8,15 +8,20 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiloom.errors import EpiloomError
-from epiloom.jobs import backup, corrections, etl, maintenance, reporting
+from epiloom.jobs import backup, corrections, etl, maintenance, reporting, secrecy
+from epiloom.operators.encryption import Keyring
 from epiloom.operators.geo import Matching
 from epiloom.plans import named_queries
 from epiloom.session import build_session
 from epiloom.sources.csv_files import read_population
+from epiloom.sources.dataset import read_named, stream_named
 from epiloom.sources.table import Table, read_table
+from epiloom.streaming import views
 from epiloom.streaming.ingest import DropIngest
 
 _SHOWN_COLUMNS = 12
@@ -31,6 +36,19 @@ _OPTIONS = {
     "backup": "the backup table",
     "data": "a folder of <table>.parquet",
     "output": "folder for the tables that are written",
+    "where": "a condition in SQL, such as 'value < 0'",
+    "keys": "a local folder with a <name>.key in hexadecimal for each key",
+    "key": "name of the key to encrypt with",
+    "old-key": "name of the key to retire",
+    "parquet": "existing Parquet files, which are never changed",
+}
+# The live tables by name: the table of the data folder that each follows, and its view.
+_LIVE = {
+    "facts": ("fact_changes", views.current_facts),
+    "quality": ("fact_changes", views.quality_counts),
+    "alerts": ("access_log", views.denied_alerts),
+    "runs": ("run_log", views.run_states),
+    "totals": ("stored_facts", views.country_totals),
 }
 
 
@@ -45,16 +63,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         _show(args.run(spark or build_session(args.master), args) or {}, args.show)
-    except (EpiloomError, PermissionError, ValueError) as error:
+    except (EpiloomError, AnalysisException, PermissionError, ValueError) as error:
         print(f"epiloom: {error}", file=sys.stderr)
+        if error.__cause__:
+            print(*str(error.__cause__).splitlines()[:2], sep="\n", file=sys.stderr)
         return 1
     return 0
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     paths = {"snapshot_path": args.snapshot, "table_path": args.table, "log_path": args.log}
-    multiline = not args.single_line
-    return etl.run_process(spark, args.command, args.user, args.source, multiline=multiline, **paths).tables
+    formats = {"multiline": not args.single_line, "table_format": args.format}
+    return etl.run_process(spark, args.command, args.user, args.source, **paths, **formats).tables
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
@@ -70,6 +90,32 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.follow_folder(args.folder, args.every).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame] | None:
+    source, make_view = _LIVE[args.name]
+    cities = [read_named(spark, args.data, "gazetteer")] if args.name == "totals" else []
+    view = make_view(stream_named(spark, args.data, source), *cities, args.output)
+    if not args.every:
+        return {args.name: view.catch_up()}
+    view.start(args.every).awaitTermination()
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    Table(spark, args.table).adopt(args.parquet)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    assignments = {column: F.expr(value) for column, value in args.set}
+    maintenance.update_where(Table(spark, args.table), F.expr(args.where), assignments)
+
+
+def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
+    maintenance.delete_where(Table(spark, args.table), F.expr(args.where))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    corrections.merge_upserts(Table(spark, args.table), read_table(spark, args.changes))
+
+
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.apply_change_feed(Table(spark, args.table), read_table(spark, args.changes))
 
@@ -88,6 +134,19 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     backup.restore(source, Table(spark, args.table), source.version(args.version))
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Table(spark, args.table).unused_folders():
+        print(folder)
+
+
+def _encrypt(spark: SparkSession, args: argparse.Namespace) -> None:
+    secrecy.encrypt_table(Table(spark, args.table), Keyring.from_folder(args.keys), args.key, F.expr(args.where))
+
+
+def _rotate_key(spark: SparkSession, args: argparse.Namespace) -> None:
+    secrecy.rotate_key(Table(spark, args.table), Keyring.from_folder(args.keys), args.old_key, args.key)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     queries = named_queries()
     if args.name not in queries:
@@ -110,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epiloom", description="Load and report on health indicators.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print of each result")
-    parser.set_defaults(snapshot=None, table=None, user=None, source=None, single_line=False)
+    parser.set_defaults(snapshot=None, table=None, user=None, source=None, single_line=False, format="parquet")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, purpose: str, run: Callable | None, *required: str) -> argparse.ArgumentParser:
@@ -132,21 +191,36 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--log", help="folder of the run log")
         if "snapshot" in required:
             sub.add_argument("--single-line", action="store_true", help="no cell spans lines, so split large files")
+        if "table" in required:
+            sub.add_argument("--format", default="parquet", help="of the table: parquet, or delta with its connector")
 
     sub = command("reports", "write the four reports", _reports, "table", "cities", "output")
     sub.add_argument("--population", help="CSV of country and population; default: a built-in list")
-    sub.add_argument("--format", default="parquet", help="format of a table that is not versioned")
+    sub.add_argument("--format", default="parquet", help="of the table: any that the session reads")
     sub.add_argument("--round-facts", action="store_true", help="round the facts' coordinates too")
     sub.add_argument("--one-city-per-cell", action="store_true", help="never count a fact twice")
 
     sub = command("ingest", "load CSV drops as they arrive", _ingest, "folder", "output", "user", "source")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
+    sub = command("watch", "keep a live table current", _watch, "data", "output")
+    sub.add_argument("name", choices=_LIVE)
+    sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    command("adopt", "start a table from existing Parquet files", _adopt, "table", "parquet")
+    sub = command("update", "assign columns in the rows that match", _update, "table", "where")
+    sub.add_argument("--set", nargs=2, action="append", required=True, metavar=("COLUMN", "SQL"))
+    command("delete", "remove the rows that match", _delete, "table", "where")
+    command("merge", "merge upserts into the table by key", _merge, "table", "changes")
     command("correct", "apply a feed of upserts and deletes", _correct, "table", "changes")
     command("clean", "split the table into clean facts and a quarantine", _clean, "table", "output")
     command("backup", "make a verified backup", _backup, "table", "backup")
     sub = command("restore", "restore a backup", _restore, "table", "backup")
     sub.add_argument("--version", type=int, help="default: the newest backup")
+    command("unused", "list the folders of old versions, which may be removed", _unused, "table")
+
+    command("encrypt", "encrypt the sensitive text of the rows that match", _encrypt, "table", "keys", "key", "where")
+    command("rotate-key", "move encrypted rows to another key", _rotate_key, "table", "keys", "old-key", "key")
 
     command("queries", "list the named queries", None)
     sub = command("query", "run a named query", _query, "data")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.dates import utc_month
 from epiloom.operators.changes import changed_facts, has_key, is_applicable, winning_changes
-from epiloom.operators.scaling import broadcast_if_small, checkpoint_lookup, checkpoint_measured
+from epiloom.operators.scaling import checkpoint_measured, join_lookup
 from epiloom.schema import FACT_KEY
 from epiloom.sources.table import Table
 
@@ -38,12 +38,12 @@ def merge_upserts(table: Table, changes: DataFrame) -> MergeCounts:
     stored = table.read(base)
     upserts = changes.where(F.col("op") == "upsert")
     winners, measured = checkpoint_measured(winning_changes(upserts))
-    keys = broadcast_if_small(winners.select(*_KEY), measured["bytes"])
+    touched, untouched = _split(stored, winners, measured["bytes"])
 
     counted = Observation()
     actions = [F.count_if(F.col("action") == name).alias(name) for name in ("updated", "inserted")]
-    changed = changed_facts(stored.join(keys, _KEY, "left_semi"), winners, _first_free_id(stored))
-    kept = stored.join(keys, _KEY, "left_anti").select(*stored.columns).withColumn("action", F.lit("kept"))
+    changed = changed_facts(touched, winners, _first_free_id(stored))
+    kept = untouched.withColumn("action", F.lit("kept"))
     merged = kept.unionByName(changed, allowMissingColumns=True).observe(counted, *actions)
     table.replace(merged, base=base)
 
@@ -79,24 +79,25 @@ def apply_change_feed(
     ledger = Table(table.spark, f"{table.path}/_ledger")
     ledger.append(winning_changes(feed.where(F.col("month").isin(pending)), per=["month"]))
     history = ledger.read()
-    keys = checkpoint_lookup(history.where(F.col("month").isin(pending)).select(*_KEY).distinct())
-    history = history.join(keys, _KEY, "left_semi")
+    keys, measured = checkpoint_measured(history.where(F.col("month").isin(pending)).select(*_KEY).distinct())
+    history = join_lookup(history, keys, _KEY, "left_semi", measured["bytes"])
 
     stored = table.read(base)
     if "change_id" not in stored.columns:
         stored = stored.withColumn("change_id", F.lit(None).cast("bigint"))
     first_free_id = _first_free_id(stored)
-    untouched = table.stage(stored.join(keys, _KEY, "left_anti").select(*stored.columns))
-    touched = stored.join(keys, _KEY, "left_semi")
+    touched, untouched = _split(stored, keys, measured["bytes"])
+    shared_folder = table.stage(untouched)
 
     for month in pending:
         done = {**done, month: digests[month]}
         winners = winning_changes(history.where(F.col("month").isin(list(done))))
         changed = changed_facts(touched, winners, first_free_id)
-        rows = touched.join(winners, _KEY, "left_anti").unionByName(changed, allowMissingColumns=True)
+        waiting = join_lookup(touched, winners.select(*_KEY), _KEY, "left_anti", measured["bytes"])
+        rows = waiting.unionByName(changed, allowMissingColumns=True)
         written = Observation()
         folder = table.stage(rows.select(*stored.columns).observe(written, F.max("record_id").alias("id")))
-        base = table.publish(base, [untouched, folder], stored.schema, {"months": done})
+        base = table.publish(base, [shared_folder, folder], stored.schema, {"months": done})
         touched = table.read_folders([folder], stored.schema)
         first_free_id = max(first_free_id, (written.get["id"] or 0) + 1)
         logger.info("Applied the changes received in %s to %s", month, table.path)
@@ -105,6 +106,15 @@ def apply_change_feed(
     return pending
 
 
+def _split(stored: DataFrame, changes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that the changes address, and all the others."""
+    touched, untouched = (
+        join_lookup(stored, changes.select(*_KEY), _KEY, how, size).select(*stored.columns)
+        for how in ("left_semi", "left_anti")
+    )
+    return touched, untouched
+
+
 def _first_free_id(stored: DataFrame) -> int:
     return (stored.agg(F.max("record_id")).first()[0] or 0) + 1
 

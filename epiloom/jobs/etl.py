@@ -9,7 +9,7 @@ from datetime import datetime
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.errors import SourceError
@@ -18,7 +18,7 @@ from epiloom.operators import changes, profile, reshape, validation
 from epiloom.operators.scaling import checkpoint_measured, spread
 from epiloom.schema import AUDIT_COLUMNS, FACT_COLUMNS, PERMITTED_USERS
 from epiloom.sources.csv_files import read_csv
-from epiloom.sources.table import Table, read_table
+from epiloom.sources.table import overwrite_table, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ def run_process(
     log_path: str | None = None,
     permitted: Sequence[str] = PERMITTED_USERS,
     multiline: bool = True,
+    table_format: str = "parquet",
 ) -> ProcessResult:
     """Run one of ``PROCESSES`` by name.
 
@@ -65,14 +66,14 @@ def run_process(
 
     run = Run(spark, user_id, source, log_path)
     if not reads:
-        return ProcessResult(summarize(run, table_path), run.events)
+        return ProcessResult(summarize(run, table_path, table_format), run.events)
     if writes:
         authorize(run, permitted)
     tables = {"wide": extract(run, snapshot_path, multiline)}
     if process != "extract":
         tables["facts"] = transform(run, tables["wide"])
     if writes:
-        tables["stored"] = load(run, tables["facts"], table_path, permitted)
+        tables["stored"] = load(run, tables["facts"], table_path, permitted, table_format=table_format)
     if process in ("transform", "load"):
         del tables["wide"]
     return ProcessResult(tables, run.events)
@@ -114,9 +115,8 @@ def transform(run: Run, wide: DataFrame, indicators: Sequence[str] | None = None
     """
     with run.stage("transform") as event:
         names = reshape.indicator_columns(wide, indicators)
-        packed, measured = checkpoint_measured(
-            reshape.pack_facts(spread(wide), names), facts=reshape.packed_count()
-        )
+        packed = reshape.cluster_packed(reshape.pack_facts(spread(wide), names))
+        packed, measured = checkpoint_measured(packed, facts=reshape.packed_count())
         event.n_rows, event.n_cols = measured["facts"], len(FACT_COLUMNS)
     return reshape.unpack_facts(packed, names)
 
@@ -136,6 +136,7 @@ def load(
     table_path: str,
     permitted: Sequence[str] = PERMITTED_USERS,
     at: datetime | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Check the user, stamp the facts and replace the table with them; return it as stored.
 
@@ -144,20 +145,15 @@ def load(
     """
     authorize(run, permitted)
     with run.stage("load") as event:
-        # Keeping an indicator's rows together lets a report skip most pages of each file.
-        clustered = facts.sortWithinPartitions(F.hash("indicator"))
-        written = Observation()
-        stamped = stamp(clustered, run.user_id, run.source, at).observe(written, F.count("*").alias("n"))
-        table = Table(run.spark, table_path)
-        version = table.replace(stamped, merge_schema=True)
-        event.n_rows, event.n_cols = written.get["n"], len(version.schema)
-    return table.read(version)
+        stored = overwrite_table(stamp(facts, run.user_id, run.source, at), table_path, table_format)
+        event.n_rows, event.n_cols = stored.count(), len(stored.columns)
+    return stored
 
 
-def summarize(run: Run, table_path: str) -> dict[str, DataFrame]:
+def summarize(run: Run, table_path: str, table_format: str = "parquet") -> dict[str, DataFrame]:
     """The ``profile`` of every column of the stored table, and statistics of its ``indicators``."""
     with run.stage("summary") as event:
-        stored = read_table(run.spark, table_path)
+        stored = read_table(run.spark, table_path, table_format)
         indicators, measured = checkpoint_measured(profile.indicator_stats(stored), n=F.count("*"))
         event.n_rows, event.n_cols = measured["n"], len(indicators.columns)
         return {"profile": profile.describe(stored), "indicators": indicators.orderBy("indicator")}

@@ -46,8 +46,9 @@ def load_and_report(
     output_path: str,
     population: DataFrame | None = None,
     log_path: str | None = None,
+    table_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Load a snapshot into the stored table, and write the reports of what is then stored."""
     paths = {"snapshot_path": snapshot_path, "table_path": table_path, "log_path": log_path}
-    run_process(spark, "etl", user_id, source, **paths)
-    return run_reports(spark, table_path, cities_path, output_path, population)
+    run_process(spark, "etl", user_id, source, table_format=table_format, **paths)
+    return run_reports(spark, table_path, cities_path, output_path, population, table_format=table_format)

@@ -48,6 +48,8 @@ def with_lineage(df: DataFrame, user_id: str, source: str | None) -> DataFrame:
 
 def updated(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Assign columns in the rows where ``condition`` is true. All see the old values."""
+    if absent := [name for name in assignments if name not in df.columns]:
+        raise ValueError(f"The table lacks these columns: {', '.join(absent)}")
     return df.withColumns(
         {
             name: F.when(condition, new.cast(df.schema[name].dataType)).otherwise(F.col(name))

@@ -9,7 +9,14 @@ from epiloom.functions.coordinates import off_globe
 from epiloom.functions.dates import valid_day
 from epiloom.functions.numbers import is_finite, is_present
 from epiloom.operators.quantiles import exact_quantiles
-from epiloom.operators.scaling import broadcast_if_small, checkpoint, checkpoint_lookup, checkpoint_measured, union_all
+from epiloom.operators.scaling import (
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_lookup,
+    checkpoint_measured,
+    join_lookup,
+    union_all,
+)
 from epiloom.operators.series import dated_values
 from epiloom.schema import FACT_KEY
 
@@ -87,12 +94,12 @@ def suspect_coordinates(facts: DataFrame) -> DataFrame:
 def anomalies(facts: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Finite values that are negative, or beyond the box-plot fences of their indicator."""
     finite = facts.where(is_finite("value"))
-    quartiles = exact_quantiles(finite, ["indicator"], "value", {"q1": 0.25, "q3": 0.75})
+    quartiles, measured = checkpoint_measured(exact_quantiles(finite, ["indicator"], "value", {"q1": 0.25, "q3": 0.75}))
     reach = whisker * (F.col("q3") - F.col("q1"))
     value = F.col("value")
     beyond = (F.col("q1") - reach - value > TOLERANCE) | (value - (F.col("q3") + reach) > TOLERANCE)
     return (
-        finite.join(checkpoint_lookup(quartiles), "indicator")
+        join_lookup(finite, quartiles, ["indicator"], size=measured["bytes"])
         .select(*facts.columns, (value < 0).alias("is_negative"), beyond.alias("is_extreme"))
         .where(F.col("is_negative") | F.col("is_extreme"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ class Keyring:
         """New random keys. They exist only in this object, so store them or lose the data."""
         return cls({name: secrets.token_bytes(32) for name in names})
 
+    @classmethod
+    def from_folder(cls, folder: str) -> Keyring:
+        """The keys in a local folder, such as a mounted secret: a ``<name>.key`` in hexadecimal for each."""
+        return cls({file.stem: bytes.fromhex(file.read_text()) for file in Path(folder).glob("*.key")})
+
     def without(self, name: str) -> Keyring:
         return Keyring({other: key for other, key in self._keys.items() if other != name})
 

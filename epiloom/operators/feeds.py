@@ -16,7 +16,7 @@ from epiloom.functions.csv_lines import split_fields
 from epiloom.functions.dates import valid_day
 from epiloom.functions.numbers import sum_or_zero
 from epiloom.operators.reshape import typed_identifiers
-from epiloom.operators.scaling import broadcast_if_small, checkpoint_measured
+from epiloom.operators.scaling import checkpoint_measured, join_lookup
 from epiloom.schema import IDENTIFIERS
 
 
@@ -32,8 +32,7 @@ class Drops:
     def __init__(self, lines: DataFrame):
         self._lines = lines
         self.headers, measured = checkpoint_measured(_headers(lines))
-        lookup = self.headers.select("file_name", "columns", "file_problem")
-        self._lookup = broadcast_if_small(lookup, measured["bytes"])
+        self._header_bytes = measured["bytes"]
 
     def facts(self, per: Sequence[str] = ()) -> DataFrame:
         """The distinct facts of all good lines, or those of each ``per``, such as the file."""
@@ -118,7 +117,7 @@ class Drops:
         )
         no_header = F.when(F.col("columns").isNull(), "no_header")
         return (
-            lines.join(self._lookup, "file_name", "left")
+            join_lookup(lines, self.headers.drop("arrived_at"), ["file_name"], "left", self._header_bytes)
             # As a generator's output the split is evaluated once, however often it is used.
             .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
             .withColumns({"problem": problem, "file_problem": F.coalesce("file_problem", no_header)})

@@ -12,7 +12,7 @@ from epiloom.functions.coordinates import has_coordinates, on_globe, round_coord
 from epiloom.functions.dates import strict_day
 from epiloom.functions.indicators import indicator_in
 from epiloom.functions.numbers import is_positive, is_present, nan_to_null, sum_or_zero
-from epiloom.operators.scaling import is_small
+from epiloom.operators.scaling import is_small, join_lookup, measure
 from epiloom.schema import REPORT_INDICATORS
 
 POINT = ["latitude", "longitude"]
@@ -56,9 +56,8 @@ def attach_cities(
     facts: DataFrame, gazetteer: DataFrame, columns: Sequence[str], matching: Matching = Matching()
 ) -> DataFrame:
     """One row per located fact and matching city; null city columns if none matches."""
-    cities = matching.cities(gazetteer, *columns)
-    hinted = F.broadcast(cities) if is_small(gazetteer.select("lat", "lng", *columns)) else cities
-    return matching.facts(facts).join(hinted, POINT, "left")
+    size = measure(gazetteer.select("lat", "lng", *columns))
+    return join_lookup(matching.facts(facts), matching.cities(gazetteer, *columns), POINT, "left", size)
 
 
 def enrich(facts: DataFrame, gazetteer: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -90,6 +90,14 @@ def pack_facts(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def cluster_packed(packed: DataFrame) -> DataFrame:
+    """Order each partition so that it unpacks to its empty facts and then the filled ones by indicator.
+
+    A report then skips most pages of each stored file, and sorting is far cheaper before unpacking.
+    """
+    return packed.sortWithinPartitions(F.when(F.col("value").isNotNull(), F.xxhash64("block", "mask")))
+
+
 def packed_count() -> Column:
     """An aggregate of the number of facts in the result of ``pack_facts``."""
     return F.coalesce(F.sum(F.bit_count("mask")), F.lit(0))

@@ -1,4 +1,4 @@
-"""Shared answers to size: measured broadcasts, reliable checkpoints and parallelism."""
+"""Shared answers to size: measured broadcasts, salted joins and reliable checkpoints."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from epiloom.sources.scratch import shared_folder
 # Session setting for the most bytes that the library asks Spark to broadcast.
 BROADCAST_SETTING = "spark.epiloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# The most keys that one join salts. Any further key holds under a thousandth of the rows.
+_SALTED_KEYS = 1000
 
 
 def total_bytes(df: DataFrame) -> Column:
@@ -30,10 +32,13 @@ def total_bytes(df: DataFrame) -> Column:
     return F.coalesce(F.sum(functools.reduce(operator.add, sizes)), F.lit(0))
 
 
+def measure(df: DataFrame) -> int:
+    return df.agg(total_bytes(df)).first()[0]
+
+
 def is_small(df: DataFrame, size: int | None = None) -> bool:
     """Whether ``df`` may be broadcast. It is measured unless its ``size`` is known."""
-    if size is None:
-        size = df.agg(total_bytes(df)).first()[0]
+    size = measure(df) if size is None else size
     return size <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
@@ -43,6 +48,32 @@ def broadcast_if_small(df: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(df) if is_small(df, size) else df
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Join a large table to a lookup that may grow with it. ``how`` is inner or a left join.
+
+    A small lookup is broadcast, and ``rows`` stay where they are. Otherwise both are shuffled
+    and hot keys are salted: their rows are dealt out by the partition that they come from, and
+    their lookup rows are copied to meet them. Adaptive execution would not split those keys if
+    the next step groups by them. The keys must have the same types on both sides.
+    """
+    if is_small(lookup, size):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.xxhash64(*keys).isin(_hot_hashes(rows, keys, share=1 / n_salts))
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    return rows.withColumn("salt", salt).join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
+    """Hashes of the keys above that share of the rows. A wrong estimate costs only time."""
+    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+    commonest, n_rows = hashes.agg(F.expr(f"approx_top_k(hash, {_SALTED_KEYS})"), F.count("*")).first()
+    return [key for key, count in commonest if count > share * n_rows]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

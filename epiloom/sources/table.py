@@ -49,9 +49,7 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one with that number."""
-        if number is None:
-            names = [name for name in self._manifests.names() if name.endswith(".json")]
-            number = int(names[-1].removesuffix(".json")) if names else 0
+        number = self._newest_number() if number is None else number
         if number == 0:
             return Version(0, (), StructType(), {})
         manifest = json.loads(self._manifests.read_text(_manifest_name(number)))
@@ -59,7 +57,7 @@ class Table:
         return Version(number, tuple(manifest["folders"]), schema, manifest["notes"])
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._manifests.has(_manifest_name(1))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the newest version, or of the given one. Later writes do not show."""
@@ -95,6 +93,8 @@ class Table:
 
     def adopt(self, parquet_path: str, layout: str | None = None) -> Table:
         """Start as a copy of existing Parquet data, without copying or ever changing it."""
+        if self.exists():
+            raise LoadError(f"There is a table at {self.path} already.")
         reader = self.spark.read.schema(layout) if layout else self.spark.read
         folder = Folder(self.spark, parquet_path).uri
         self.publish(self.version(0), [folder], reader.parquet(folder).schema)
@@ -135,6 +135,16 @@ class Table:
         folders = [f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()]
         return [self._locate(folder) for folder in folders if folder not in current]
 
+    def _newest_number(self) -> int:
+        """Numbers have no gaps, so a few probes find the last of a stream's many versions."""
+        found, step = 0, 1
+        while step:
+            if self._manifests.has(_manifest_name(found + step)):
+                found, step = found + step, 2 * step
+            else:
+                step //= 2
+        return found
+
     def _locate(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
@@ -158,6 +168,24 @@ def read_table(spark: SparkSession, path: str, file_format: str = "parquet") ->
         raise SourceError(f"Cannot read a table at {path}: {error.getCondition()}") from error
 
 
+def overwrite_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Replace a table all or nothing, keeping the columns that ``df`` lacks; return it as stored.
+
+    Parquet is kept as a versioned ``Table``. Delta, if the session has its connector, is safe by
+    itself. Other formats are refused, because Spark would delete their old files first.
+    """
+    if file_format == "parquet":
+        table = Table(df.sparkSession, path)
+        return table.read(table.replace(df, merge_schema=True))
+    if file_format != "delta":
+        raise ValueError(f"A table is written as parquet or delta, not as {file_format}.")
+    try:
+        df.write.save(path, "delta", "overwrite", mergeSchema=True)
+    except (PySparkException, Py4JError) as error:
+        raise LoadError(f"Writing the Delta table at {path} failed; it is unchanged.") from error
+    return df.sparkSession.read.load(path, "delta")
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
 

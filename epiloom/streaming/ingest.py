@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from epiloom.jobs.etl import authorize, stamp
 from epiloom.jobs.run_log import Run
 from epiloom.operators.feeds import Drops
-from epiloom.operators.scaling import checkpoint, checkpoint_lookup
+from epiloom.operators.scaling import checkpoint, checkpoint_measured, join_lookup
 from epiloom.schema import PERMITTED_USERS
 from epiloom.sources.csv_files import number_lines, tag_lines
 from epiloom.sources.table import Table
-from epiloom.streaming.live_table import BATCH, append_batch, has_batch, start
+from epiloom.streaming.live_table import BATCH, append_batch, compact, has_batch, start
 
 
 class DropIngest:
@@ -54,14 +54,20 @@ class DropIngest:
         if has_batch(self.files, batch_id):
             return
         if self.files.exists():
-            names = lines.select("file_name").distinct()
-            repeated = self.files.read().select("file_name").join(names, "file_name", "left_semi")
-            lines = lines.join(checkpoint_lookup(repeated), "file_name", "left_anti")
+            lines = self._without_known_files(lines)
         drops = Drops(lines)
         if not has_batch(self.facts, batch_id):
             self._append_facts(drops.facts(per=["file_name"]), batch_id)
         append_batch(self.rejects, drops.rejects(), batch_id)
         append_batch(self.files, drops.headers, batch_id)
+        for table in (self.facts, self.rejects, self.files):
+            compact(table)
+
+    def _without_known_files(self, lines: DataFrame) -> DataFrame:
+        """The batch's names are looked up in the far longer list of files, not the other way round."""
+        names, measured = checkpoint_measured(lines.select("file_name").distinct())
+        known = join_lookup(self.files.read().select("file_name"), names, ["file_name"], "left_semi", measured["bytes"])
+        return join_lookup(lines, checkpoint(known), ["file_name"], "left_anti", measured["bytes"])
 
     def _write_text_batch(self, tagged: DataFrame, batch_id: int) -> None:
         """Numbering the lines takes a shuffle, so it is done once for all three tables."""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from epiloom.errors import SourceError
 from epiloom.sources.inline import inline_rows
 from epiloom.sources.table import Table
 
 BATCH = "batch_id"
+COMPACT_AFTER = 32
 
 
 def start(writer: DataStreamWriter, checkpoint_path: str, interval: str | None) -> StreamingQuery:
@@ -25,21 +28,42 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.version().notes.get(BATCH) == batch_id
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_batch(table: Table, rows: DataFrame, batch_id: int, **notes) -> None:
     """Append the rows exactly once: they are published together with the batch's id."""
     if not has_batch(table, batch_id):
-        table.append(rows, notes={BATCH: batch_id})
+        table.append(rows, notes={BATCH: batch_id, **notes})
+
+
+def compact(
+    table: Table, after: int = COMPACT_AFTER, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Merge the newest folders into one as soon as ``after`` of them are of the same tier.
+
+    A batch's folder is of tier 0, and a merged one a tier above its parts. A million batches
+    thus leave about a hundred folders at most, and each row is rewritten only three times.
+    """
+    version = table.version()
+    while version.folders:
+        tiers = (version.notes.get("tiers", []) + [0] * len(version.folders))[: len(version.folders)]
+        tier, newest = next(itertools.groupby(reversed(tiers)))
+        n = len(list(newest))
+        if n < max(after, 2):
+            return
+        merged = table.stage(merge(table.read_folders(version.folders[-n:], version.schema)))
+        notes = {"tiers": [*tiers[:-n], tier + 1]}
+        version = table.publish(version, [*version.folders[:-n], merged], version.schema, notes)
 
 
 class LiveTable:
     """One row per key, kept current by a stream.
 
     A batch writes only the keys that it changed, and ``read`` takes each key's newest row.
-    Every ``compact_after`` batches the table is rewritten whole, which keeps reading cheap.
+    Every ``compact_after`` batches their rows are merged, which keeps reading cheap.
     The stream's checkpoint lies inside the table, so the two cannot get out of step.
 
     The newest row is that of the last batch, as suits the updates of an aggregation. If the
     rows tell their own ``order``, they may come in any sequence and the stream needs no state.
+    Only the newest rows that meet the SQL condition ``shown`` are read.
     """
 
     def __init__(
@@ -48,11 +72,13 @@ class LiveTable:
         path: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        compact_after: int = 32,
+        shown: str = "TRUE",
+        compact_after: int = COMPACT_AFTER,
     ):
         self.table = Table(spark, path)
         self.keys = list(keys)
         self.order = list(order)
+        self.shown = shown
         self.compact_after = compact_after
 
     def follow(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -74,17 +100,23 @@ class LiveTable:
         elif has_batch(self.table, batch_id):
             # The state stores commit only if the batch is computed, even a repeated one.
             changed.write.format("noop").mode("append").save()
-        append_batch(self.table, changed, batch_id)
-        version = self.table.version()
-        if len(version.folders) > self.compact_after:
-            self.table.replace(self._newest(self.table.read(version)), base=version)
+        append_batch(self.table, changed, batch_id, live={"keys": self.keys, "order": self.order, "shown": self.shown})
+        compact(self.table, self.compact_after, self._newest)
 
     def read(self) -> DataFrame:
         version = self.table.version()
         rows = self.table.read(version)
-        return (rows if len(version.folders) == 1 else self._newest(rows)).drop(BATCH)
+        return (rows if len(version.folders) == 1 else self._newest(rows)).drop(BATCH).where(self.shown)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in self.keys]
         newest = F.max_by(F.struct(*others), F.struct(*self.order, BATCH)).alias("newest")
         return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").select(*rows.columns)
+
+
+def read_live_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a live table, for readers that do not run its stream."""
+    notes = Table(spark, path).version().notes
+    if "live" not in notes:
+        raise SourceError(f"No stream has written a live table at {path}.")
+    return LiveTable(spark, path, **notes["live"]).read()

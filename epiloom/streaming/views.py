@@ -26,11 +26,10 @@ from epiloom.streaming.live_table import LiveTable
 
 @dataclass(frozen=True)
 class LiveView:
-    """A stream and the table that it keeps; ``shown`` filters what is read."""
+    """A stream and the table that it keeps."""
 
     updates: DataFrame
     table: LiveTable
-    shown: str = "TRUE"
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
@@ -38,10 +37,10 @@ class LiveView:
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, and return the table."""
-        return self.table.catch_up(self.updates).where(self.shown)
+        return self.table.catch_up(self.updates)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(self.shown)
+        return self.table.read()
 
 
 def current_facts(changes: DataFrame, path: str) -> LiveView:
@@ -49,8 +48,8 @@ def current_facts(changes: DataFrame, path: str) -> LiveView:
 
     The table itself decides between corrections, so no state grows with the number of facts.
     """
-    table = LiveTable(changes.sparkSession, path, FACT_KEY, CHANGE_ORDER)
-    return LiveView(applicable_changes(changes), table, shown="op = 'upsert'")
+    table = LiveTable(changes.sparkSession, path, FACT_KEY, CHANGE_ORDER, shown="op = 'upsert'")
+    return LiveView(applicable_changes(changes), table)
 
 
 def denied_alerts(

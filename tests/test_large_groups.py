@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epiloom.operators import changes, cleaning, monitoring
 from epiloom.operators.ordering import walk_groups
 from epiloom.operators.quantiles import exact_quantiles
-from epiloom.operators.scaling import broadcast_if_small, spread
+from epiloom.operators.scaling import broadcast_if_small, join_lookup, spread
 from epiloom.plans import maintenance_sql, monitoring_sql
 from epiloom.sources.dataset import read_named
 from epiloom.sources.inline import inline_rows
@@ -93,5 +93,22 @@ def test_only_measured_small_sides_are_broadcast(spark, settings):
     assert "BroadcastHashJoin" in plan(10) and "Broadcast" not in plan(10_000)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how):
+    # Two hot keys of which the lookup has one, as many nulls, and cold keys.
+    key = F.expr("CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id % 100 END")
+    large = spark.range(2000, numPartitions=16).withColumn("key", key)
+    lookup = inline_rows(spark, [(-1, "a"), (-1, "b"), (2, "c"), (None, "d"), (7, "e")], "key bigint, name string")
+    assert rows(join_lookup(large, lookup, ["key"], how)) == rows(large.join(lookup, "key", how))
+
+
+def test_a_hot_key_is_joined_by_many_tasks(spark, no_broadcasts, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    large = spark.range(3000, numPartitions=64).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = join_lookup(large, spark.range(3000).toDF("key"), ["key"])
+    hot_rows_per_task = joined.select("key", F.spark_partition_id().alias("task")).groupBy("task", "key").count()
+    assert joined.count() == 3000 and hot_rows_per_task.agg(F.max("count")).first()[0] < 500
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=64)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import UTC, date, datetime
 
 import pytest
@@ -212,6 +213,17 @@ def test_one_large_file_of_single_lines_is_read_by_many_tasks(spark, tmp_path, s
     assert rows(etl.transform(run, wide), "value") == [(n,) for n in range(500)]
 
 
+def test_filled_facts_are_stored_together_by_indicator(spark, tmp_path):
+    lines = ["location_key,date,latitude,longitude,a,b,c", *(f"k{n},d,1,2,{n}.1,,{n}.2" for n in range(50))]
+    (tmp_path / "wide.csv").write_text("\n".join(lines))
+    paths = {"snapshot_path": str(tmp_path / "wide.csv"), "table_path": str(tmp_path / "facts")}
+    facts = etl.run_process(spark, "etl", "admin", "API", **paths).tables["stored"]
+    files = itertools.groupby(facts.select(F.input_file_name(), "indicator").collect(), key=lambda row: row[0])
+    for _, in_file in files:
+        runs = [name for name, _ in itertools.groupby(row.indicator for row in in_file)]
+        assert len(runs) == len(set(runs))
+
+
 def test_command_line(spark, inputs, small_dir, tmp_path, capsys):
     def run(line: str) -> int:
         return cli.main(line.split(), spark)

@@ -15,7 +15,7 @@ from epiloom.sources import catalog, csv_files
 from epiloom.sources.dataset import read_named
 from epiloom.sources.inline import inline_rows
 from epiloom.sources.scratch import scratch_path, shared_folder
-from epiloom.sources.table import Table, read_table, replace_together
+from epiloom.sources.table import Table, overwrite_table, read_table, replace_together
 from tests.comparing import rows
 
 
@@ -108,6 +108,24 @@ def test_a_write_based_on_an_outdated_version_is_refused(spark, tmp_path):
     assert rows(table.read()) == [(2,)]
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    version = table.replace(numbers(spark, 1))
+    for number in range(2, 70):
+        version = table.publish(version, version.folders, version.schema)
+        assert Table(spark, tmp_path).version().number == number
+
+
+def test_formats_that_cannot_replace_safely_leave_the_files_alone(spark, tmp_path):
+    numbers(spark, 1).write.orc(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="parquet or delta"):
+        overwrite_table(numbers(spark, 2), str(tmp_path / "plain"), "orc")
+    # The tests' session has no Delta connector.
+    with pytest.raises(LoadError, match="Delta"):
+        overwrite_table(numbers(spark, 2), str(tmp_path / "plain"), "delta")
+    assert rows(read_table(spark, str(tmp_path / "plain"), "orc")) == [(1,)]
+
+
 def test_schemas_merge_by_name(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(inline_rows(spark, [(1, "old")], "n bigint, `a.b` string"))

@@ -16,6 +16,7 @@ from epiloom.sources.dataset import read_named, stream_named
 from epiloom.sources.table import Table
 from epiloom.streaming import views
 from epiloom.streaming.ingest import DropIngest
+from epiloom.streaming.live_table import compact
 from tests.awkward_tables import as_arrow
 from tests.building import LOADED
 from tests.comparing import assert_same_rows, duck, rows
@@ -77,6 +78,18 @@ def test_shuffled_arrivals_with_crashes_and_compaction(spark, awkward_dir, tmp_p
     assert len(Table(spark, tmp_path / "live").version().folders) == 2
 
 
+def test_compaction_merges_in_tiers_and_catches_up(spark, tmp_path):
+    table, folder_counts = Table(spark, tmp_path), []
+    for batch in range(10):
+        table.append(spark.range(batch, batch + 1, numPartitions=1))
+        # The third merge is missed, as if the stream had been stopped just before it.
+        if batch != 8:
+            compact(table, after=3)
+        folder_counts.append(len(table.version().folders))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 5, 1]
+    assert rows(table.read()) == [(batch,) for batch in range(10)]
+
+
 def test_promised_lateness_bounds_the_state(spark, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": 2})
     (tmp_path / "access_log.parquet").mkdir()
