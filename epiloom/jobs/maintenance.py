@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.operators import changes
-from epiloom.operators.cleaning import with_verdict
+from epiloom.operators.cleaning import contested_days, with_verdict
+from epiloom.operators.scaling import checkpoint_measured, is_small
 from epiloom.sources.table import Table, replace_together
 
 logger = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ def delete_where(table: Table, condition: Column) -> int:
     return n_deleted
 
 
-def _rewrite(table: Table, condition: Column, change) -> int:
+def _rewrite(table: Table, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
     """Count the matches by a pushed-down scan, and rewrite the table only if there are any."""
     base = table.version()
     rows = table.read(base)
@@ -44,18 +45,19 @@ def _rewrite(table: Table, condition: Column, change) -> int:
 def split_clean(facts: DataFrame, clean: Table, quarantine: Table) -> dict[str, int]:
     """Write each fact to the clean table or, with its verdict, to the quarantine.
 
-    Verdicts are computed once for both, and neither table is published until both are
-    written. Returns the number of rows per verdict.
+    Neither table is published until both are written. Returns the number of rows per verdict.
     """
-    judged = with_verdict(facts).persist()
+    contested, measured = checkpoint_measured(contested_days(facts))
+    judged = with_verdict(facts, contested, measured["bytes"])
+    # A join that shuffles is worth keeping for the second write; a broadcast one is cheaper to repeat.
+    if not is_small(contested, measured["bytes"]):
+        judged.persist()
     try:
-        counted = Observation()
-        counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS]
         is_clean = F.col("verdict") == "clean"
-        kept = judged.observe(counted, *counts).where(is_clean).drop("verdict")
-        set_aside = judged.where(~is_clean)
-        replace_together([(clean, kept), (quarantine, set_aside)])
+        replace_together([(clean, judged.where(is_clean).drop("verdict")), (quarantine, judged.where(~is_clean))])
     finally:
         judged.unpersist()
-    logger.info("Rows per verdict: %s", counted.get)
-    return counted.get
+    set_aside = quarantine.read().groupBy("verdict").count().collect()
+    counts = {**dict.fromkeys(VERDICTS, 0), "clean": clean.read().count(), **dict(set_aside)}
+    logger.info("Rows per verdict: %s", counts)
+    return counts

@@ -25,33 +25,44 @@ COUNT_PREFIXES = ("cumulative_", "population_")
 # A value this close to a limit is not beyond it, so rounding errors decide nothing.
 TOLERANCE = 1e-6
 
+_DAY_KEY = ("location_key", "day", "indicator")
 
-def with_verdict(facts: DataFrame) -> DataFrame:
+
+def contested_days(facts: DataFrame) -> DataFrame:
+    """Each location, ``day`` and indicator with several sound facts, and the id of the last loaded."""
+    return (
+        _with_defect(facts)
+        .where(F.col("defect").isNull())
+        .groupBy(*_DAY_KEY)
+        .agg(F.count("*").alias("n"), F.max("record_id").alias("winner"))
+        .where(F.col("n") > 1)
+        .drop("n")
+    )
+
+
+def with_verdict(facts: DataFrame, contested: DataFrame, size: int | None = None) -> DataFrame:
     """Every fact with a ``verdict``: its first defect, else ``clean`` or ``superseded``.
 
-    Of the sound facts for one location, day and indicator, the one loaded last is clean.
-    Winners are found by aggregation and joined back on their unique id, so the revisions
-    of a hot location never gather in one task.
+    ``contested`` is the result of ``contested_days``, and ``size`` its bytes if they are known.
     """
-    day = valid_day(F.col("date"))
+    superseded = F.when(F.col("record_id") != F.col("winner"), "superseded")
+    return join_lookup(_with_defect(facts), contested, _DAY_KEY, "left", size).select(
+        *facts.columns, F.coalesce("defect", superseded, F.lit("clean")).alias("verdict")
+    )
+
+
+def _with_defect(facts: DataFrame) -> DataFrame:
     counts_people = F.lit(False)
     for prefix in COUNT_PREFIXES:
         counts_people |= F.col("indicator").startswith(prefix)
     defect = (
         F.when(F.coalesce("location_key", F.lit("")) == "", "no_key")
-        .when(day.isNull(), "bad_date")
+        .when(F.col("day").isNull(), "bad_date")
         .when(~is_present("value"), "no_value")
         .when((F.col("value") < 0) & counts_people, "negative")
         .when(off_globe(), "bad_coordinates")
     )
-    winners = (
-        facts.where(defect.isNull())
-        .groupBy("location_key", day, "indicator")
-        .agg(F.max("record_id").alias("record_id"))
-        .select("record_id", F.lit("clean").alias("verdict"))
-    )
-    verdict = F.coalesce("verdict", defect, F.lit("superseded"))
-    return facts.join(winners, "record_id", "left").select(*facts.columns, verdict.alias("verdict"))
+    return facts.withColumn("day", valid_day(F.col("date"))).withColumn("defect", defect)
 
 
 def conflicts(facts: DataFrame) -> DataFrame:

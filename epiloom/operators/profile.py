@@ -12,7 +12,7 @@ from epiloom.functions.cells import cell_array, name_at, quote_name
 from epiloom.functions.dates import epoch_seconds
 from epiloom.functions.numbers import is_finite, nan_to_null, sum_or_zero
 from epiloom.operators.quantiles import QUARTILES, exact_quantiles
-from epiloom.operators.scaling import union_all
+from epiloom.operators.scaling import checkpoint_measured, union_all
 from epiloom.sources.inline import inline_rows
 
 SPREAD_COLUMNS = ("mean", "std", "min_value", *QUARTILES, "max_value")
@@ -87,9 +87,15 @@ def describe_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
         .select(F.posexplode("columns").alias("position", "summary"))
         .select("position", "summary.*")
     )
-    cells = numbers.select(F.posexplode(F.array(*numbers.columns)).alias("position", "value"))
+    # A column with one value, as the audit times have after a load, needs no further pass.
+    varies = F.col("min_value") < F.col("max_value")
+    summary, found = checkpoint_measured(summary, varying=F.collect_list(F.when(varies, F.col("position"))))
+    varying = sorted(found["varying"]) or [0]
+    cells = numbers.select(F.posexplode(F.array(*(f"c{at}" for at in varying))).alias("at", "value"))
+    quartiles = exact_quantiles(cells, ["at"], "value").withColumn("position", F.get(F.lit(varying), "at"))
     return (
-        summary.join(exact_quantiles(cells, ["position"], "value"), "position", "left")
+        summary.join(quartiles, "position", "left")
+        .withColumns({name: F.coalesce(name, "min_value") for name in QUARTILES})
         .withColumn("column_name", name_at(names, F.col("position")))
         .withColumn("std", F.when(~F.col("column_name").isin(times), F.col("std")))
         .select("column_name", "n", *SPREAD_COLUMNS)

@@ -20,8 +20,10 @@ from epiloom.operators.scaling import broadcast_if_small, checkpoint_measured, j
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# A band spans about 9% of its values' size, which makes 36,000 bands at most.
-_BANDS_PER_E = 12
+# Bands are equal steps of a value's 256th root. Each spans about 8% of an everyday value's
+# size, and there are about 100,000 at most.
+_SQUARE_ROOTS = 8
+_BANDS_PER_UNIT = 3072
 _SPLITS = 4096
 
 
@@ -79,9 +81,11 @@ def exact_quantiles(
 
 def _band(v: Column) -> Column:
     """A number that never falls as the value grows; infinity has a band of its own."""
-    # The natural logarithm of any double's size lies between -745 and 710.
-    magnitude = F.least(F.log(F.abs(v)), F.lit(750.0)) + 750
-    return F.coalesce((F.signum(v) * magnitude * _BANDS_PER_E).cast("int"), F.lit(0))
+    # Square roots are several times faster than a logarithm. That of any double ends up below 17.
+    root = F.abs(v)
+    for _ in range(_SQUARE_ROOTS):
+        root = F.sqrt(root)
+    return F.coalesce((F.signum(v) * F.least(root, F.lit(17.0)) * _BANDS_PER_UNIT).cast("int"), F.lit(0))
 
 
 def _range_summary() -> list[Column]:

@@ -95,12 +95,14 @@ def checkpoint_lookup(df: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Use all cores after a scan of a few unsplittable files. Larger scans pass untouched.
+    """Use all cores after a short scan of a few files. Larger scans pass untouched.
 
-    Worth its shuffle only before work that is heavy per row, such as unpivoting.
+    Files are counted because most splits of a file with one row group are empty. This is worth
+    its shuffle only before work that is heavy per row, such as unpivoting.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_short = scan.select().rdd.getNumPartitions() <= cores
+    return scan.repartition(cores) if is_short and 2 * len(scan.inputFiles()) <= cores else scan
 
 
 def join_null_safe(
@@ -108,7 +110,11 @@ def join_null_safe(
 ) -> DataFrame:
     """Equi-join in which null matches null. The keys appear once, from the left side."""
     renamed = {key: f"right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    # Plain equality, where it comes to the same, gives a much faster hash table.
+    condition = [
+        F.col(key).eqNullSafe(F.col(other)) if left.schema[key].nullable else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 def transform_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot as distinct long facts, after logging its warnings and the new size."""
     wide = read_named(spark, data_dir, "snapshot_wide")
-    etl.validate(spread(wide))
+    etl.validate(wide)
     return etl.transform(Run(spark, None, None), wide)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from epiloom.operators import changes, cleaning, monitoring
 from epiloom.operators.ordering import walk_groups
+from epiloom.operators.profile import describe_numbers
 from epiloom.operators.quantiles import exact_quantiles
 from epiloom.operators.scaling import broadcast_if_small, join_lookup, spread
 from epiloom.plans import maintenance_sql, monitoring_sql
@@ -112,3 +113,19 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, no_broadcasts, settings):
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=64)))
+
+
+def test_one_row_group_is_spread_although_its_file_is_split(spark, settings, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(10_000, numPartitions=1).write.parquet(str(tmp_path / "one"))
+    settings({"spark.sql.files.openCostInBytes": 0, "spark.sql.files.minPartitionNum": max(cores - 1, 1)})
+    tasks = spread(spark.read.parquet(str(tmp_path / "one"))).select(F.spark_partition_id())
+    assert tasks.distinct().count() == cores
+
+
+def test_constant_and_empty_columns_are_described_beside_varying_ones(spark):
+    df = inline_rows(spark, [(7.0, None, n) for n in (1.0, 2.0, 4.0)], "same double, none double, varying double")
+    expected = {"none": (0, None, None, None), "same": (3, 7.0, 7.0, 7.0), "varying": (3, 1.5, 2.0, 3.0)}
+    for names in (["same", "none", "varying"], ["none", "same"]):
+        found = rows(describe_numbers(df, names), "column_name", "n", "q25", "q50", "q75")
+        assert found == [(name, *expected[name]) for name in sorted(names)]

@@ -13,7 +13,7 @@ def lose_executors(spark) -> None:
     """Forget every shuffle file and cached block, as the loss of all executors would."""
     context = spark.sparkContext
     environment = context._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor("driver")
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for rdd_id in context._jsc.getPersistentRDDs():
         environment.blockManager().master().removeRdd(rdd_id, True)
 

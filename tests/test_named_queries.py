@@ -22,7 +22,7 @@ WITH_FALLBACK = [
     "enrich_with_geo", "report_cases_by_date", "report_country_matrix", "per_capita_rates", "nearest_city",
     "flag_anomalies", "parse_feed_files", "merge_upsert", "row_filter_region", "nested_group_membership",
     "stream_country_totals", "country_totals_by_match", "odd_sized_loads", "apply_change_feed",
-    "validate_feed_files", "feed_schema_drift", "stream_feed_ingest",
+    "validate_feed_files", "feed_schema_drift", "stream_feed_ingest", "clean_facts",
 ]
 
 
