@@ -49,6 +49,8 @@ def restore(backup: Table, table: Table, version: Version | None = None) -> Vers
     """Replace the table with the newest or the given backup, if that is intact."""
     version = version or backup.version()
     rows = backup.read(version)
+    if "fingerprint" not in version.notes:
+        raise BackupError(f"Version {version.number} of {backup.path} is not a backup.")
     # What was applied after the backup has to be applied again, so its notes are cleared.
     notes = {**dict.fromkeys(table.version().notes), **version.notes["source_notes"]}
     restored = _verified_copy(rows, table, version.notes["fingerprint"], notes)

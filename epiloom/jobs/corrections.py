@@ -87,7 +87,7 @@ def apply_change_feed(
         stored = stored.withColumn("change_id", F.lit(None).cast("bigint"))
     first_free_id = _first_free_id(stored)
     touched, untouched = _split(stored, keys, measured["bytes"])
-    shared_folder = table.stage(untouched)
+    untouched_folder = table.stage(untouched)
 
     for month in pending:
         done = {**done, month: digests[month]}
@@ -97,7 +97,7 @@ def apply_change_feed(
         rows = waiting.unionByName(changed, allowMissingColumns=True)
         written = Observation()
         folder = table.stage(rows.select(*stored.columns).observe(written, F.max("record_id").alias("id")))
-        base = table.publish(base, [shared_folder, folder], stored.schema, {"months": done})
+        base = table.publish(base, [untouched_folder, folder], stored.schema, {"months": done})
         touched = table.read_folders([folder], stored.schema)
         first_free_id = max(first_free_id, (written.get["id"] or 0) + 1)
         logger.info("Applied the changes received in %s to %s", month, table.path)

@@ -71,12 +71,11 @@ class Run:
 
     def _record(self, event: StageEvent) -> None:
         self.events.append(event)
-        logger.log(
-            logging.INFO if event.status == "ok" else logging.ERROR,
-            "%s by %s from %s: %s, %s rows, %s columns, %.2f s",
-            event.stage, event.user_id, event.source, event.status,
-            event.n_rows, event.n_cols, event.elapsed_s,
-        )
+        what = f"{event.stage} by {event.user_id} from {event.source}" if event.user_id else event.stage
+        if event.status == "ok":
+            logger.info("%s: %s rows, %s columns, %.2f s", what, event.n_rows, event.n_cols, event.elapsed_s)
+        else:
+            logger.error("%s %s after %.2f s: %s", what, event.status, event.elapsed_s, event.message)
         if self.log_path:
             # A folder per event lets concurrent runs share the log without a lock.
             row = inline_rows(self.spark, [astuple(event)], LAYOUTS["run_log"])

@@ -49,7 +49,7 @@ def completeness(wide: DataFrame) -> DataFrame:
 
 
 def check_snapshot(wide: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> SnapshotCheck:
-    """Measure and judge a snapshot in one pass."""
+    """Measure and check a snapshot in one pass."""
     return SnapshotCheck(*completeness(wide).first(), absent_columns(wide, required))
 
 

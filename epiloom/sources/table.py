@@ -52,6 +52,8 @@ class Table:
         number = self._newest_number() if number is None else number
         if number == 0:
             return Version(0, (), StructType(), {})
+        if not self._manifests.has(_manifest_name(number)):
+            raise SourceError(f"The table at {self.path} has no version {number}.")
         manifest = json.loads(self._manifests.read_text(_manifest_name(number)))
         schema = StructType.fromJson(manifest["schema"])
         return Version(number, tuple(manifest["folders"]), schema, manifest["notes"])
@@ -166,6 +168,8 @@ def read_table(spark: SparkSession, path: str, file_format: str = "parquet") ->
         return spark.read.format(file_format).load(path)
     except AnalysisException as error:
         raise SourceError(f"Cannot read a table at {path}: {error.getCondition()}") from error
+    except Py4JError as error:
+        raise SourceError(f"Cannot read {file_format} at {path}.") from error
 
 
 def overwrite_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -176,7 +180,9 @@ def overwrite_table(df: DataFrame, path: str, file_format: str = "parquet") -> D
     """
     if file_format == "parquet":
         table = Table(df.sparkSession, path)
-        return table.read(table.replace(df, merge_schema=True))
+        base = table.version()
+        # The notes tell what was applied to the old rows, which says nothing about the new ones.
+        return table.read(table.replace(df, merge_schema=True, base=base, notes=dict.fromkeys(base.notes)))
     if file_format != "delta":
         raise ValueError(f"A table is written as parquet or delta, not as {file_format}.")
     try:

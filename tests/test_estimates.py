@@ -45,7 +45,8 @@ def test_table_profile(spark, data_dir):
 
 
 def test_indicator_quantiles(spark, data_dir):
-    exact = dict(duck(data_dir).sql("SELECT indicator, list(value) FROM stored_facts WHERE isfinite(value) GROUP BY 1").fetchall())
+    finite_values = "SELECT indicator, list(value) FROM stored_facts WHERE isfinite(value) GROUP BY 1"
+    exact = dict(duck(data_dir).sql(finite_values).fetchall())
     estimates = profiling.approx_indicator_quartiles(spark, data_dir).collect()
     assert {row.indicator: row.n for row in estimates} == {name: len(values) for name, values in exact.items()}
     for row in estimates:

@@ -41,7 +41,11 @@ def test_nearest_city(spark, pairs_per_point):
     points = {*scatter(), *cities[:5], (-90.0, 0.0), (20.0, 20.0), (20.4496, 20.0), (20.4498, 20.0)}
     found = nearest_city(
         inline_rows(spark, points, "latitude double, longitude double"),
-        inline_rows(spark, [(n, *city, str(n)) for n, city in zip(ids, cities)], "city_id bigint, lat double, lng double, country string"),
+        inline_rows(
+            spark,
+            [(n, *city, str(n)) for n, city in zip(ids, cities)],
+            "city_id bigint, lat double, lng double, country string",
+        ),
         pairs_per_point=pairs_per_point,
         spare_pairs=0,
     ).collect()
@@ -80,4 +84,5 @@ def test_nested_groups_with_a_long_chain_shortcuts_and_cycles(spark):
             depth += 1
             seen |= frontier
             expected += [(start, group, depth) for group in frontier]
-    assert rows(nested_memberships(inline_rows(spark, edges, "principal string, group_name string"))) == sorted(expected)
+    members = inline_rows(spark, edges, "principal string, group_name string")
+    assert rows(nested_memberships(members)) == sorted(expected)

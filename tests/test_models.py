@@ -84,7 +84,9 @@ def test_imputation_learns_per_country_but_never_from_the_location_itself(spark)
 
 def test_forecasts_beat_no_change(facts):
     found = forecast.backtest(facts).collect()
-    model, baseline = (statistics.median(abs(row[name] - row.actual) for row in found) for name in ("predicted", "baseline"))
+    model, baseline = (
+        statistics.median(abs(row[name] - row.actual) for row in found) for name in ("predicted", "baseline")
+    )
     assert model < baseline / 2
 
 

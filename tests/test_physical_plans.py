@@ -41,7 +41,9 @@ def test_reshaping_takes_one_shuffle(spark, small_dir):
     assert shuffles(plan_of(reshape.to_long(read_named(spark, small_dir, "snapshot_wide")))) == 1
 
 
-@pytest.mark.parametrize(("name", "expected"), [("enrich_with_geo", 0), ("mask_column", 0), ("latest_wide_snapshot", 1)])
+@pytest.mark.parametrize(
+    ("name", "expected"), [("enrich_with_geo", 0), ("mask_column", 0), ("latest_wide_snapshot", 1)]
+)
 def test_shuffle_counts(spark, small_dir, name, expected):
     assert shuffles(plan_of(QUERIES[name](spark, small_dir))) == expected
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.errors import BackupError
-from epiloom.jobs import backup, corrections, maintenance
+from epiloom.errors import BackupError, SourceError
+from epiloom.jobs import backup, corrections, etl, maintenance
 from epiloom.jobs.drops import load_drops
+from epiloom.jobs.run_log import Run
 from epiloom.schema import LAYOUTS
 from epiloom.sources.inline import inline_rows
 from epiloom.sources.table import Table
@@ -81,6 +82,14 @@ def test_late_changes_undo_nothing_even_if_given_alone(spark, table):
     assert state(table) == AFTER_FEED
 
 
+def test_the_feed_is_applied_again_after_a_new_load(spark, table):
+    original = table.read()
+    corrections.apply_change_feed(table, feed(spark, CHANGES))
+    etl.load(Run(spark, "admin", "API"), original, table.path)
+    assert len(corrections.apply_change_feed(table, feed(spark, CHANGES))) == 3
+    assert state(table) == AFTER_FEED
+
+
 def test_a_backup_outlives_changes_and_restores_the_feeds_progress(spark, table, tmp_path):
     copy = Table(spark, tmp_path / "backup")
     original = rows(table.read())
@@ -103,6 +112,13 @@ def test_a_damaged_backup_is_never_restored(spark, table, tmp_path):
     assert table.version().number == 1
 
 
+def test_only_backups_that_exist_are_restored(spark, table, tmp_path):
+    with pytest.raises(BackupError, match="not a backup"):
+        backup.restore(table, Table(spark, tmp_path / "other"))
+    with pytest.raises(SourceError, match="no version 2"):
+        table.version(2)
+
+
 def test_fingerprints_see_content_but_not_order(spark):
     def of(*found):
         return backup.fingerprint(inline_rows(spark, found, "a string, b string"))
