@@ -90,3 +90,8 @@ class _WithCode:
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bounded_sample(df: DataFrame, n_rows: int) -> DataFrame:
+    """At most ``n_rows``, chosen by a hash of their content, in one partition."""
+    return df.orderBy(F.xxhash64(*map(quote_name, df.columns))).limit(n_rows)

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.llm.decontamination import find_benchmark_passages
+from epiloom.llm.main_text import extract_main_text
 from epiloom.llm.near_duplicates import near_duplicate_classes
 from epiloom.llm.packing import pack_pieces
+from epiloom.llm.personal_data import BASE_KINDS, KINDS, find_personal_data
 from epiloom.llm.quality import assess_quality
 from epiloom.llm.repeated_strings import remove_repeated_strings
+from epiloom.llm.secret_scan import scan_secrets
 from epiloom.llm.token_matrices import write_token_matrices
 from epiloom.llm.tokens import Tokenization, tokenize
 from epiloom.operators.scaling import spread
@@ -40,6 +43,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate for a key or password, with its verdict. A document's source is its path."""
+    return scan_secrets(read_documents(spark, data_dir))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2,048 tokens."""
     return place_documents(read_documents(spark, data_dir))
@@ -64,13 +72,41 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strict findings by kind, their digest, and all spans that are redacted."""
+    spans = F.col("pii_spans")
+    base = F.filter(spans, lambda span: span["base"])
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(_of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(spans).alias("spans"),
+    )
+
+
 def token_matrix_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as packed matrices to the shared folder, and list where each piece lies."""
     return write_token_matrices(read_documents(spark, data_dir), scratch_path(spark, "token-matrices"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = extract_main_text(spread(read_named(spark, data_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that it loses as boilerplate, and whether it is kept."""
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assessed = assess_quality(read_documents(spark, data_dir))
     return assessed.select("doc_id", *measures, "base_failed", "kept", "n_removed_lines", "n_words_left")
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, by kind and then by start, joined by commas."""
+    by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
