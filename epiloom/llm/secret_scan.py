@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from epiloom.llm.examples import secret_examples
 from epiloom.llm.frames import bounded_sample, let, whole_text
 from epiloom.llm.spans import code_points, excerpt, match_spans
 from epiloom.operators.scaling import checkpoint
+from epiloom.sources.scratch import scratch_path
 
 # Words of which identifiers and placeholders are commonly made.
 DICTIONARY = tuple(
@@ -68,11 +69,15 @@ def train_model(findings: DataFrame, dictionary: Sequence[str] = DICTIONARY, max
     sample = _described(bounded_sample(labelled, max_findings), dictionary)
     stages = [
         CountVectorizer(inputCol="words", outputCol="word_counts", vocabSize=300, minDF=0.004, binary=True),
+        VectorSizeHint(inputCol="measures", size=len(_measures(dictionary))),
         VectorAssembler(inputCols=["measures", "word_counts"], outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=12, featureSubsetStrategy="onethird", probabilityCol="votes", seed=1),
     ]
-    forest = Pipeline(stages=stages).fit(checkpoint(sample.select("words", "measures", F.col("is_secret").cast("double").alias("label"))))
-    return SecretModel(forest, tuple(dictionary))
+    training = checkpoint(sample.select("words", "measures", F.col("is_secret").cast("double").alias("label")))
+    # A fresh forest keeps a summary that refers to the session, and tasks cannot carry that.
+    saved = scratch_path(findings.sparkSession, "secret-model")
+    Pipeline(stages=stages).fit(training).save(saved)
+    return SecretModel(PipelineModel.load(saved), tuple(dictionary))
 
 
 @functools.cache
@@ -122,6 +127,19 @@ def scan_secrets(
 
 
 def _described(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
+    before = F.reverse(_words("before"))
+    words = F.concat(
+        _tagged("name", F.slice(before, 1, 1)),
+        _tagged("before", F.slice(before, 2, 2)),
+        _tagged("after", F.slice(_words("after"), 1, 1)),
+        _tagged("path", _words("path")),
+    )
+    measures = F.array(*(measure.cast("double") for measure in _measures(dictionary)))
+    return findings.withColumns({"measures": array_to_vector(measures), "words": words})
+
+
+def _measures(dictionary: Sequence[str]) -> list[Column]:
+    """Length, kinds of characters, transitions between kinds, dictionary coverage and form."""
     value = whole_text("value")
     length = F.greatest(F.length(value), F.lit(1))
 
@@ -129,7 +147,7 @@ def _described(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
         return F.regexp_count(value, F.lit(pattern)) / length
 
     known = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
-    measures = [
+    return [
         length,
         F.size(F.array_distinct(F.split(value, ""))),
         *map(share, ("[0-9]", "[A-Z]", "[^A-Za-z0-9]", "[0-9a-f]", "[aeiou]")),
@@ -138,14 +156,6 @@ def _described(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
         value.rlike(_BRANDS),
         whole_text("before").rlike(r"""[:=] *["']?$"""),
     ]
-    before = F.reverse(_words("before"))
-    words = F.concat(
-        _tagged("name", F.slice(before, 1, 1)),
-        _tagged("before", F.slice(before, 2, 2)),
-        _tagged("after", F.slice(_words("after"), 1, 1)),
-        _tagged("path", _words("path")),
-    )
-    return findings.withColumns({"measures": array_to_vector(F.array(*(m.cast("double") for m in measures))), "words": words})
 
 
 def _words(column: str) -> Column:
