@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,12 +26,16 @@ from epiloom.operators.scaling import checkpoint
 from epiloom.operators.series import dated_values
 from epiloom.schema import NAMED_INDICATORS
 
+logger = logging.getLogger(__name__)
+
 # Reports that score above this many deviations are anomalies.
 THRESHOLD = 6.0
 # Variance added on the log scale: about a tenth of disagreement is always tolerated.
 _NOISE = 0.01
 # Each refit leaves out the reports that score above this.
 _TRIM_SCORES = (3.0, 3.0)
+# An indicator is left out if it would leave less than this share of the reports to learn from.
+_LEAST_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -101,23 +106,53 @@ def daily_reports(facts: DataFrame, indicators: Sequence[str] = NAMED_INDICATORS
     return dated_values(facts.where(is_finite("value")), indicators).groupBy("location_key", "date").agg(*latest)
 
 
-def fit(reports: DataFrame, indicators: Sequence[str] = NAMED_INDICATORS) -> ReportModel:
-    """Learn from the reports in which every indicator is above 0; one pass per refit."""
-    complete = reports.where(F.least(*(F.coalesce(name, F.lit(0.0)) for name in indicators)) > 0)
-    model = _gaussian(complete, indicators)
+def fit(reports: DataFrame, indicators: Sequence[str] = NAMED_INDICATORS) -> ReportModel | None:
+    """Learn the most indicators that enough reports hold together, all above 0; one pass per refit.
+
+    Indicators that are left out are logged. Returns ``None`` if not even one can be learned.
+    """
+    learned = _learnable(reports, indicators)
+    if left_out := [name for name in indicators if name not in learned]:
+        logger.warning("Too few reports to learn these indicators from: %s", ", ".join(left_out))
+    if not learned:
+        return None
+    complete = reports.where(F.array_min(F.array(*(F.coalesce(name, F.lit(0.0)) for name in learned))) > 0)
+    model = _gaussian(complete, learned)
     for limit in _TRIM_SCORES:
-        model = _gaussian(model.score(complete).where(F.col("score") <= limit), indicators)
+        model = _gaussian(model.score(complete).where(F.col("score") <= limit), learned) or model
     return model
 
 
 def score_reports(facts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every daily report with its score, and ``is_anomaly`` if that is above ``threshold``."""
+    """Every daily report with its score, and ``is_anomaly`` if that is above ``threshold``.
+
+    Both are null for a report that holds none of the learned indicators: it is not called normal.
+    """
     reports = checkpoint(daily_reports(facts))
-    scored = fit(reports).score(reports).drop(*NAMED_INDICATORS)
-    return scored.withColumn("is_anomaly", F.col("score") > threshold)
+    if model := fit(reports):
+        scored = model.score(reports)
+    else:
+        unknown = {"score": "double", "suspect": "string", "observed": "double", "expected": "double"}
+        scored = reports.withColumns({"n_indicators": F.lit(0), **{n: F.lit(None).cast(t) for n, t in unknown.items()}})
+    return scored.drop(*NAMED_INDICATORS).withColumn("is_anomaly", F.col("score") > threshold)
+
+
+def _learnable(reports: DataFrame, indicators: Sequence[str]) -> tuple[str, ...]:
+    """The largest set of indicators that enough reports hold; of several, the one that most do."""
+    present = F.array_compact(F.array(*(F.when(F.col(name) > 0, name) for name in indicators)))
+    patterns = [(set(names), n) for names, n in reports.groupBy(present).count().collect()]
+    n_reports = sum(n for _, n in patterns)
+    for size in range(len(indicators), 0, -1):
+        holders, best = max(
+            (sum(n for names, n in patterns if names.issuperset(chosen)), chosen)
+            for chosen in itertools.combinations(indicators, size)
+        )
+        if holders > size and holders >= _LEAST_SHARE * n_reports:
+            return best
+    return ()
 
 
-def _gaussian(reports: DataFrame, indicators: Sequence[str]) -> ReportModel:
+def _gaussian(reports: DataFrame, indicators: Sequence[str]) -> ReportModel | None:
     size = len(indicators)
     logs = reports.select(*(_log(F.col(name)).alias(name) for name in indicators))
     pairs = list(itertools.combinations_with_replacement(range(size), 2))
@@ -127,8 +162,7 @@ def _gaussian(reports: DataFrame, indicators: Sequence[str]) -> ReportModel:
         *(F.covar_pop(indicators[i], indicators[j]) for i, j in pairs),
     ).first()
     if n <= size:
-        # Too little to learn from: a model so wide that it suspects nothing.
-        return ReportModel(tuple(indicators), np.zeros(size), np.eye(size) * 1e6)
+        return None
     # Rounding removes what the order of summing leaves open.
     moments = np.round(moments, 8)
     covariance = np.zeros((size, size))

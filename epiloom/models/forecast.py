@@ -21,28 +21,35 @@ _STRIDE = 4
 
 
 def project(facts: DataFrame, indicators: Sequence[str] = CASE_INDICATORS, days: int = 7) -> DataFrame:
-    """Predict each long enough series for the ``days`` after its last report."""
+    """Predict every series for the ``days`` after its last report.
+
+    ``n_reports`` tells on how many reports a prediction rests. A series of one stays level.
+    """
     ahead = F.sequence(F.col("last_day") + 1, F.col("last_day") + days)
     return (
-        _fitted(facts, indicators, held_back=0)
+        _fitted(facts, indicators, held_back=0, least=1)
         .withColumn("day", F.explode(ahead))
-        .select(*SERIES, F.date_from_unix_date("day").alias("date"), "baseline", _predicted())
+        .select(*SERIES, F.date_from_unix_date("day").alias("date"), "baseline", _predicted(), "n_reports")
     )
 
 
 def backtest(facts: DataFrame, indicators: Sequence[str] = CASE_INDICATORS, held_back: int = 7) -> DataFrame:
-    """Predict the last ``held_back`` reports of each long enough series from those before."""
+    """Predict the last ``held_back`` reports of each series from those before.
+
+    Only series with a full history before those reports are tested.
+    """
     return (
-        _fitted(facts, indicators, held_back)
+        _fitted(facts, indicators, held_back, least=_HISTORY)
         .select("*", F.inline("held_back").alias("day", "actual"))
         .select(*SERIES, F.date_from_unix_date("day").alias("date"), "actual", "baseline", _predicted())
     )
 
 
-def _fitted(facts: DataFrame, indicators: Sequence[str], held_back: int) -> DataFrame:
+def _fitted(facts: DataFrame, indicators: Sequence[str], held_back: int, least: int) -> DataFrame:
     """Each series' ``pace`` and ``level`` on the ``last_day`` before its ``held_back`` reports.
 
-    ``baseline`` is the last value that the model saw, the forecast of "no change".
+    ``baseline`` is the last value that the model saw, the forecast of "no change". A series needs
+    ``least`` reports before the held-back ones.
     """
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
     report = F.struct(F.unix_date("date").alias("day"), "value")
@@ -52,20 +59,29 @@ def _fitted(facts: DataFrame, indicators: Sequence[str], held_back: int) -> Data
         .where(F.col("age") <= held_back + _HISTORY)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(report)).alias("reports"))
-        .where(F.size("reports") == held_back + _HISTORY)
+        .withColumn("n_reports", F.size("reports") - held_back)
+        .where(F.col("n_reports") >= least)
+    )
+    reports, n = F.col("reports"), F.col("n_reports")
+    last, stride = reports[n - 1], F.least(F.lit(_STRIDE), (n + 1) / 2).cast("int")
+    paces = F.zip_with(
+        F.slice(reports, 1, n - stride),
+        F.slice(reports, stride + 1, n - stride),
+        lambda a, b: (b["value"] - a["value"]) / (b["day"] - a["day"]),
     )
-    seen = [F.col("reports")[position] for position in range(_HISTORY)]
-    last = seen[-1]
-    paces = [(b["value"] - a["value"]) / (b["day"] - a["day"]) for a, b in zip(seen, seen[_STRIDE:])]
     pace = F.greatest(_finite_or(_median(paces), F.lit(0.0)), F.lit(0.0))
-    level = _median([r["value"] + F.col("pace") * (last["day"] - r["day"]) for r in seen[-3:]])
+    # Of two reports neither can outvote the other, so the later one sets the level.
+    n_levels = F.when(n >= 3, 3).otherwise(1)
+    recent = F.slice(reports, n - n_levels + 1, n_levels)
+    level = _median(F.transform(recent, lambda r: r["value"] + F.col("pace") * (last["day"] - r["day"])))
     return series.withColumn("pace", pace).select(
         *SERIES,
+        "n_reports",
         "pace",
         level.alias("level"),
         last["day"].alias("last_day"),
         last["value"].alias("baseline"),
-        F.slice("reports", _HISTORY + 1, held_back).alias("held_back"),
+        F.slice(reports, n + 1, held_back).alias("held_back"),
     )
 
 
@@ -75,8 +91,9 @@ def _predicted() -> Column:
     return _finite_or(ahead, _finite_or(F.col("baseline"), F.lit(0.0))).alias("predicted")
 
 
-def _median(values: Sequence[Column]) -> Column:
-    return F.sort_array(F.array(*values))[len(values) // 2]
+def _median(values: Column) -> Column:
+    """The middle value, the lower of two, or null for none."""
+    return F.get(F.sort_array(values), ((F.size(values) - 1) / 2).cast("int"))
 
 
 def _finite_or(value: Column, fallback: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from epiloom.models import anomaly, forecast, imputation, regression, zones
 from epiloom.operators.geo import distinct_points
-from epiloom.schema import FEMALE_CASES, MALE_CASES, NAMED_INDICATORS
+from epiloom.schema import FEMALE_CASES, MALE_CASES, NAMED_INDICATORS, VACCINATED
 from epiloom.sources.dataset import read_named
 from epiloom.sources.inline import inline_rows
 from tests.building import day, fact, stored
@@ -114,14 +114,24 @@ def test_forecasts_ignore_held_back_values_and_stray_ones(spark):
 def test_projections_continue_each_series_as_the_backtest_does(spark):
     rng = random.Random(4)
     found = [fact(key, day(n), value=10.0 * n + rng.randrange(9)) for key in ("a", "b") for n in range(20)]
-    odd = [fact(None, day(3)), fact("a", "2021-02-30"), fact("a", day(5), value=math.nan), fact("short", day(1))]
+    odd = [fact(None, day(3)), fact("a", "2021-02-30"), fact("a", day(5), value=math.nan)]
     earlier = [row for row in found if row[1] < day(13)]
     columns = ("location_key", "date", "baseline", "predicted")
     projected = rows(forecast.project(stored(spark, earlier + odd)), *columns)
     assert len(projected) == 14 and projected == rows(forecast.backtest(stored(spark, found + odd)), *columns)
 
 
-def test_planted_errors_get_the_highest_scores_and_are_named(spark):
+def test_short_series_are_projected_from_the_reports_they_have(spark):
+    series = {"one": [5.0], "two": [10.0, 14.0], "falling": [9.0, 7.0], "six": [0.0, 2.0, 4.0, 6.0, 1e9, 10.0]}
+    found = [fact(key, day(2 * n), value=value) for key, values in series.items() for n, value in enumerate(values)]
+    projected = rows(forecast.project(stored(spark, found), days=2), "location_key", "n_reports", "predicted")
+    assert projected == [
+        *[("falling", 2, 7.0)] * 2, *[("one", 1, 5.0)] * 2, ("six", 6, 11.0), ("six", 6, 12.0), ("two", 2, 16.0), ("two", 2, 18.0)
+    ]
+
+
+@pytest.mark.parametrize("absent", [None, VACCINATED])
+def test_planted_errors_get_the_highest_scores_and_are_named(spark, absent):
     rng = random.Random(8)
     found, planted = [], {}
     for n in range(600):
@@ -134,10 +144,19 @@ def test_planted_errors_get_the_highest_scores_and_are_named(spark):
             values[wrong] *= 50 if people < 1e5 else 0.02
         elif n % 7 == 0:
             values.pop(rng.choice(NAMED_INDICATORS))
-        found += [fact(f"k{n}", indicator=name, value=value) for name, value in values.items()]
+        found += [fact(f"k{n}", indicator=name, value=value) for name, value in values.items() if name != absent]
     scored = anomaly.score_reports(stored(spark, found))
     assert scored.count() == 600
-    assert dict(rows(scored.where("is_anomaly"), "location_key", "suspect")) == planted
+    assert dict(rows(scored.where("is_anomaly"), "location_key", "suspect")) == {
+        key: wrong for key, wrong in planted.items() if wrong != absent
+    }
+
+
+def test_reports_that_cannot_be_scored_are_not_called_normal(spark):
+    alone = [fact("rare", indicator=VACCINATED)]
+    common = [fact(f"k{n}", value=100.0 + n) for n in range(20)]
+    assert rows(anomaly.score_reports(stored(spark, alone)), "score", "is_anomaly") == [(None, None)]
+    assert rows(anomaly.score_reports(stored(spark, alone + common)), "is_anomaly") == [(None,), *[(False,)] * 20]
 
 
 def test_held_out_reports_are_flagged_when_corrupted_and_seldom_otherwise(spark, medium_dir):
