@@ -15,38 +15,40 @@ def stream_feed_ingest(
     spark: SparkSession, data_dir: str, user_id: str = "user_123", source: str = "API"
 ) -> DataFrame:
     """The facts of each CSV drop, loaded as the drops arrive."""
-    ingest = DropIngest(spark, scratch_path(spark, "ingest"), user_id, source)
-    # A drop's lines may lie in several Parquet files, and must not be parted by a size limit.
-    ingest.follow_lines(stream_named(spark, data_dir, "feed_lines", batch_bytes=None)).awaitTermination()
+    lines, path = _followed(spark, data_dir, "feed_lines")
+    ingest = DropIngest(spark, path, user_id, source)
+    ingest.follow_lines(lines).awaitTermination()
     return ingest.facts.read().select("file_name", *FACT_COLUMNS)
 
 
 def stream_upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current facts, kept up to date from the stream of corrections."""
-    changes = stream_named(spark, data_dir, "fact_changes")
-    current = views.current_facts(changes, scratch_path(spark, "current-facts")).catch_up()
+    current = views.current_facts(*_followed(spark, data_dir, "fact_changes")).catch_up()
     return current.select(*FACT_COLUMNS, "changed_at", "change_id")
 
 
 def stream_denied_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for principals that are refused five times or more within ten minutes."""
-    access = stream_named(spark, data_dir, "access_log")
-    return views.denied_alerts(access, scratch_path(spark, "alerts")).catch_up()
+    return views.denied_alerts(*_followed(spark, data_dir, "access_log")).catch_up()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of faulty corrections per source and day."""
-    changes = stream_named(spark, data_dir, "fact_changes")
-    return views.quality_counts(changes, scratch_path(spark, "quality")).catch_up()
+    return views.quality_counts(*_followed(spark, data_dir, "fact_changes")).catch_up()
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and vaccinations per country and day, kept current as facts are added."""
-    facts, gazetteer = stream_named(spark, data_dir, "stored_facts"), read_named(spark, data_dir, "gazetteer")
-    return views.country_totals(facts, gazetteer, scratch_path(spark, "totals")).catch_up()
+    facts, path = _followed(spark, data_dir, "stored_facts")
+    return views.country_totals(facts, read_named(spark, data_dir, "gazetteer"), path).catch_up()
 
 
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live state of every load run."""
-    log = stream_named(spark, data_dir, "run_log")
-    return views.run_states(log, scratch_path(spark, "runs")).catch_up()
+    return views.run_states(*_followed(spark, data_dir, "run_log")).catch_up()
+
+
+def _followed(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    """A table as a stream, and a new folder for what is made of it."""
+    path = scratch_path(spark, f"live-{name}")
+    return stream_named(spark, data_dir, name, follower=path), path

@@ -1,12 +1,16 @@
-"""A data folder: one Parquet file or folder per named table."""
+"""A data folder: one Parquet file, Parquet folder or versioned table per name."""
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from epiloom.errors import SourceError
 from epiloom.schema import LAYOUTS
+from epiloom.sources.files import Folder
 from epiloom.sources.scratch import scratch_path
-from epiloom.sources.table import Table
+from epiloom.sources.table import Table, read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,20 +18,44 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of the folder. A known layout saves the job that would infer it."""
-    reader = spark.read.schema(LAYOUTS[name]) if name in LAYOUTS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """Read a table of the folder, whether plain files or one that a job has written."""
+    return read_table(spark, table_path(data_dir, name), layout=LAYOUTS.get(name))
 
 
 def stream_named(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = 16 << 30
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = 16 << 30, follower: str | None = None
 ) -> DataFrame:
-    """Follow a table of the folder as files are added, about ``batch_bytes`` at a time."""
+    """Follow a table of the folder as files are added, about ``batch_bytes`` at a time.
+
+    Of a versioned table the stream has what is published now, so catch up with a new stream each
+    time. ``follower`` is then needed: the folder of the stream's output, where it is noted what
+    was read. A table that has been rewritten since, not only appended to, is refused.
+    """
     reader = spark.readStream.schema(LAYOUTS[name])
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    table = Table(spark, table_path(data_dir, name))
+    if table.exists() or Folder(spark, table.path).has("data"):
+        return reader.parquet(_published(table, follower))
     # As a pattern the path may name a single file; otherwise streams insist on a folder.
-    return reader.parquet(table_path(data_dir, name).removesuffix("t") + "[t]")
+    return reader.parquet(table.path.removesuffix("t") + "[t]")
+
+
+def _published(table: Table, follower: str | None) -> str:
+    """A pattern of the table's published folders, once it is sure that they continue the follower's."""
+    if follower is None:
+        raise SourceError(f"Streaming the versioned table at {table.path} needs the folder of its follower.")
+    folders = [Folder(table.spark, folder).uri for folder in table.locations()]
+    if not folders:
+        raise SourceError(f"No table has been written at {table.path}.")
+    progress = Table(table.spark, f"{follower}/_source")
+    followed = progress.version()
+    if not set(followed.folders) <= set(folders):
+        raise SourceError(f"The table at {table.path} was rewritten; follow it into a new folder.")
+    if len(folders) > len(followed.folders):
+        progress.publish(followed, folders, table.version().schema)
+    parent = posixpath.commonprefix(folders).rpartition("/")[0]
+    return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"
 
 
 def working_copy(spark: SparkSession, data_dir: str, name: str) -> Table:

@@ -28,6 +28,8 @@ from epiloom.errors import LoadError, SourceError
 from epiloom.functions.cells import quote_name
 from epiloom.sources.files import Folder
 
+_TOGETHER = "together"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,15 +50,16 @@ class Table:
         self._manifests = Folder(spark, f"{self.path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
-        """The newest version, or the one with that number."""
-        number = self._newest_number() if number is None else number
-        if number == 0:
-            return Version(0, (), StructType(), {})
-        if not self._manifests.has(_manifest_name(number)):
-            raise SourceError(f"The table at {self.path} has no version {number}.")
-        manifest = json.loads(self._manifests.read_text(_manifest_name(number)))
-        schema = StructType.fromJson(manifest["schema"])
-        return Version(number, tuple(manifest["folders"]), schema, manifest["notes"])
+        """The newest version, or the one with that number.
+
+        If ``replace_together`` was stopped before its last table, the newest has the earlier rows.
+        """
+        if number is not None:
+            return self._numbered(number)
+        newest = current = self._numbered(self._newest_number())
+        while (mark := current.notes.get(_TOGETHER)) and not self._has_landed(mark):
+            current = self._numbered(current.number - 1)
+        return Version(newest.number, current.folders, current.schema, current.notes)
 
     def exists(self) -> bool:
         return self._manifests.has(_manifest_name(1))
@@ -64,7 +67,7 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the newest version, or of the given one. Later writes do not show."""
         version = version or self.version()
-        if version.number == 0:
+        if not version.folders:
             raise SourceError(f"No table has been written at {self.path}.")
         return self.read_folders(version.folders, version.schema)
 
@@ -94,12 +97,12 @@ class Table:
         return self.publish(base, [*base.folders, self.stage(df)], df.schema, notes)
 
     def adopt(self, parquet_path: str, layout: str | None = None) -> Table:
-        """Start as a copy of existing Parquet data, without copying or ever changing it."""
+        """Start as a copy of Parquet data or of another table, without copying or ever changing it."""
         if self.exists():
             raise LoadError(f"There is a table at {self.path} already.")
-        reader = self.spark.read.schema(layout) if layout else self.spark.read
-        folder = Folder(self.spark, parquet_path).uri
-        self.publish(self.version(0), [folder], reader.parquet(folder).schema)
+        source = Table(self.spark, Folder(self.spark, parquet_path).uri)
+        folders = source.locations() if source.exists() else [source.path]
+        self.publish(self.version(0), folders, read_table(self.spark, source.path, layout=layout).schema)
         return self
 
     def stage(self, df: DataFrame) -> str:
@@ -121,7 +124,8 @@ class Table:
 
         Its notes carry over, except those that ``notes`` sets anew or clears with ``None``.
         """
-        notes = {key: note for key, note in {**base.notes, **(notes or {})}.items() if note is not None}
+        notes = {**base.notes, _TOGETHER: None, **(notes or {})}
+        notes = {key: note for key, note in notes.items() if note is not None}
         manifest = {"folders": list(folders), "schema": schema.jsonValue(), "notes": notes}
         try:
             self._manifests.create_text(_manifest_name(base.number + 1), json.dumps(manifest))
@@ -137,6 +141,29 @@ class Table:
         folders = [f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()]
         return [self._locate(folder) for folder in folders if folder not in current]
 
+    def superseded_sources(self) -> list[str]:
+        """Adopted folders that the table no longer reads. They are not its own, but hold its old rows."""
+        adopted = self._numbered(1).folders if self.exists() else ()
+        return [folder for folder in adopted if not folder.startswith("data/") and folder not in self.version().folders]
+
+    def locations(self) -> list[str]:
+        """The paths of the newest version's folders."""
+        return [self._locate(folder) for folder in self.version().folders]
+
+    def _numbered(self, number: int) -> Version:
+        if number == 0:
+            return Version(0, (), StructType(), {})
+        if not self._manifests.has(_manifest_name(number)):
+            raise SourceError(f"The table at {self.path} has no version {number}.")
+        manifest = json.loads(self._manifests.read_text(_manifest_name(number)))
+        schema = StructType.fromJson(manifest["schema"])
+        return Version(number, tuple(manifest["folders"]), schema, manifest["notes"])
+
+    def _has_landed(self, mark: dict) -> bool:
+        """Whether the last table of a set that was replaced together was published too."""
+        last = Table(self.spark, mark["table"])
+        return last._newest_number() >= mark["version"] and last.version(mark["version"]).notes.get(_TOGETHER) == mark
+
     def _newest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last of a stream's many versions."""
         found, step = 0, 1
@@ -152,20 +179,25 @@ class Table:
 
 
 def replace_together(writes: Sequence[tuple[Table, DataFrame]]) -> None:
-    """Replace several tables, publishing none until the rows of all are written."""
+    """Replace several tables. Readers see the new rows of none until the last is published."""
     staged = [(table, table.version(), table.stage(df), df.schema) for table, df in writes]
+    last, last_base, _, _ = staged[-1]
+    mark = {"run": uuid.uuid4().hex, "table": Folder(last.spark, last.path).uri, "version": last_base.number + 1}
     for table, base, folder, schema in staged:
-        table.publish(base, [folder], schema)
+        table.publish(base, [folder], schema, {_TOGETHER: mark})
 
 
-def read_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read a versioned table, or else plain files in any format that the session supports."""
+def read_table(spark: SparkSession, path: str, file_format: str = "parquet", layout: str | None = None) -> DataFrame:
+    """Read a versioned table, or else plain files in any format that the session supports.
+
+    For plain files, a known ``layout`` saves the job that would infer it.
+    """
     table = Table(spark, path)
-    version = table.version()
-    if version.number:
-        return table.read(version)
+    # A first load that failed leaves folders but no manifest; that is no table, not an empty one.
+    if table.exists() or Folder(spark, path).has("data"):
+        return table.read()
     try:
-        return spark.read.format(file_format).load(path)
+        return (spark.read.schema(layout) if layout else spark.read).format(file_format).load(path)
     except AnalysisException as error:
         raise SourceError(f"Cannot read a table at {path}: {error.getCondition()}") from error
     except Py4JError as error:
