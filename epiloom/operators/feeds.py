@@ -58,6 +58,11 @@ class Drops:
             .distinct()
         )
 
+    def headless(self) -> DataFrame:
+        """The data lines of files whose first line is not among these lines."""
+        names = self.headers.select("file_name")
+        return join_lookup(self._lines.where(_is_data()), names, ["file_name"], "left_anti", self._header_bytes)
+
     def verdicts(self) -> DataFrame:
         """Per file: whether it is usable, and how many of its lines have which fault."""
         is_good = _is_data() & F.col("problem").isNull()
@@ -117,7 +122,7 @@ class Drops:
         )
         no_header = F.when(F.col("columns").isNull(), "no_header")
         return (
-            join_lookup(lines, self.headers.drop("arrived_at"), ["file_name"], "left", self._header_bytes)
+            join_lookup(lines, self.headers.drop("arrived_at", "line"), ["file_name"], "left", self._header_bytes)
             # As a generator's output the split is evaluated once, however often it is used.
             .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
             .withColumns({"problem": problem, "file_problem": F.coalesce("file_problem", no_header)})
@@ -139,7 +144,7 @@ def _headers(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") == 1)
         .groupBy("file_name")
         .agg(F.min("arrived_at").alias("arrived_at"), F.min_by("line", "arrived_at").alias("line"))
-        .select("file_name", "arrived_at", split_fields(F.col("line")).alias("columns"))
+        .select("file_name", "arrived_at", "line", split_fields(F.col("line")).alias("columns"))
         .withColumn("file_problem", problem)
     )
 

@@ -16,6 +16,8 @@ from epiloom.operators.scaling import is_small, join_lookup, measure
 from epiloom.schema import REPORT_INDICATORS
 
 POINT = ["latitude", "longitude"]
+# Into so many parts a stream splits each point's facts, and so often it copies each city.
+_STREAM_SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -82,21 +84,24 @@ def matched_totals(
 
     Unmatched facts count once, under a null country. A gazetteer of ordinary size is
     broadcast and no fact is shuffled. Otherwise the facts are first summed per point, which
-    leaves no hot location for the shuffled join.
+    leaves no hot location for the shuffled join. A stream can aggregate only once, so there
+    each point's facts are salted instead.
     """
     located = matching.facts(facts.where(is_positive("value")))
-    cells = country_cells(gazetteer, matching)
+    cells, keys = country_cells(gazetteer, matching), POINT
     if is_small(gazetteer.select("lat", "lng", "country")):
         points, cells = located.withColumn("n", F.lit(1)), F.broadcast(cells)
     elif facts.isStreaming:
-        points = located.withColumn("n", F.lit(1))
+        salt = F.pmod(F.xxhash64(*by, "value"), F.lit(_STREAM_SALTS)).cast("int")
+        points, keys = located.withColumns({"n": F.lit(1), "salt": salt}), [*POINT, "salt"]
+        cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
     else:
         points = located.groupBy(*POINT, *by).agg(
             F.sum("value").alias("value"), F.count("*").alias("n")
         )
     matches = F.coalesce("n_cities", F.lit(1))
     return (
-        points.join(cells, POINT, "left")
+        points.join(cells, keys, "left")
         .groupBy("country", *by)
         .agg(
             F.sum(F.col("n") * matches).alias("n_facts"),

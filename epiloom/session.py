@@ -4,6 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Keep the state of streams on disk instead of the heap, and checkpoint only its changes.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results do not depend on any of these, so the library also runs in a session of your own.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,11 +23,7 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Unlike the default, this timestamp type has statistics that filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keep the state of streams on disk instead of the heap, and checkpoint only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
     # Noting the Python line of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

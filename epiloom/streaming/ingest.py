@@ -11,19 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from epiloom.jobs.etl import authorize, stamp
 from epiloom.jobs.run_log import Run
 from epiloom.operators.feeds import Drops
-from epiloom.operators.scaling import checkpoint, checkpoint_measured, join_lookup
+from epiloom.operators.scaling import checkpoint, checkpoint_measured, join_lookup, join_null_safe
 from epiloom.schema import PERMITTED_USERS
 from epiloom.sources.csv_files import number_lines, tag_lines
 from epiloom.sources.table import Table
 from epiloom.streaming.live_table import BATCH, append_batch, compact, has_batch, start
 
+_LINE = ("file_name", "line_no", "line", "arrived_at")
+
 
 class DropIngest:
     """Appends the facts of each new drop, with audit columns, to a table under ``path``.
 
-    Three tables are kept: ``facts``, ``rejects`` with their reasons, and ``files``, the
-    drops taken so far. A batch is written to them in that order, each exactly once, so a
-    stop between any two steps loses and doubles nothing. A batch must hold whole files.
+    Four tables are kept: ``facts``, ``rejects`` with their reasons, ``waiting`` for the lines
+    whose header has not come, and ``files`` with the headers that have. A batch is written to
+    them in that order, each exactly once, so a stop between any two steps loses and doubles
+    nothing. A file's lines may come in any order and in any number of batches.
     """
 
     def __init__(
@@ -37,8 +40,8 @@ class DropIngest:
         self.run = Run(spark, user_id, source)
         authorize(self.run, permitted)
         self.path = path
-        self.facts, self.rejects, self.files = (
-            Table(spark, f"{path}/{name}") for name in ("facts", "rejects", "files")
+        self.facts, self.rejects, self.waiting, self.files = (
+            Table(spark, f"{path}/{name}") for name in ("facts", "rejects", "waiting", "files")
         )
 
     def follow_lines(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -53,24 +56,43 @@ class DropIngest:
     def write_batch(self, lines: DataFrame, batch_id: int) -> None:
         if has_batch(self.files, batch_id):
             return
-        if self.files.exists():
-            lines = self._without_known_files(lines)
-        drops = Drops(lines)
+        lines = lines.select(*_LINE)
+        if self.waiting.exists():
+            lines = lines.unionByName(self.waiting.read().select(*_LINE))
+        known, first_known_id = self._known_files(lines)
+        drops = Drops(lines if known is None else lines.unionByName(known.select(*_LINE)))
+        facts, rejects = drops.facts(per=["file_name"]), drops.rejects().where(F.col("reason") != "no_header")
+        new_files = drops.headers
+        if known is not None:
+            # Ids grow with each batch, so the scan skips what was stored before these files began.
+            facts = _not_in(facts, self.facts.read().where(F.col("record_id") >= first_known_id), known)
+            rejects = _not_in(rejects, self.rejects.read(), known)
+            new_files = new_files.join(known, "file_name", "left_anti")
+
         if not has_batch(self.facts, batch_id):
-            self._append_facts(drops.facts(per=["file_name"]), batch_id)
-        append_batch(self.rejects, drops.rejects(), batch_id)
-        append_batch(self.files, drops.headers, batch_id)
+            self._append_facts(facts, batch_id)
+        append_batch(self.rejects, rejects, batch_id)
+        if not has_batch(self.waiting, batch_id):
+            self.waiting.replace(drops.headless().withColumn("reason", F.lit("no_header")), notes={BATCH: batch_id})
+        first_id = F.lit(self.facts.version().notes["first_record_id"]).cast("bigint")
+        append_batch(self.files, new_files.withColumns({"line_no": F.lit(1), "first_record_id": first_id}), batch_id)
         for table in (self.facts, self.rejects, self.files):
             compact(table)
 
-    def _without_known_files(self, lines: DataFrame) -> DataFrame:
-        """The batch's names are looked up in the far longer list of files, not the other way round."""
+    def _known_files(self, lines: DataFrame) -> tuple[DataFrame | None, int | None]:
+        """The stored headers of the batch's files, if any, and the least id that their facts can have.
+
+        The batch's names are looked up in the far longer list of files, not the other way round.
+        """
+        if not self.files.exists():
+            return None, None
         names, measured = checkpoint_measured(lines.select("file_name").distinct())
-        known = join_lookup(self.files.read().select("file_name"), names, ["file_name"], "left_semi", measured["bytes"])
-        return join_lookup(lines, checkpoint(known), ["file_name"], "left_anti", measured["bytes"])
+        known = join_lookup(self.files.read(), names, ["file_name"], "left_semi", measured["bytes"])
+        known, measured = checkpoint_measured(known, first=F.min("first_record_id"))
+        return (None, None) if measured["first"] is None else (known, measured["first"])
 
     def _write_text_batch(self, tagged: DataFrame, batch_id: int) -> None:
-        """Numbering the lines takes a shuffle, so it is done once for all three tables."""
+        """Numbering the lines takes a shuffle, so it is done once for all tables."""
         self.write_batch(checkpoint(number_lines(tagged)), batch_id)
 
     def _append_facts(self, facts: DataFrame, batch_id: int) -> None:
@@ -81,8 +103,15 @@ class DropIngest:
         stamped = stamp(facts, self.run.user_id, self.run.source, first_id=first_id)
         folder = self.facts.stage(stamped.observe(written, F.max("record_id").alias("last")))
         last_id = written.get["last"]
-        notes = {BATCH: batch_id, "next_record_id": first_id if last_id is None else last_id + 1}
+        next_id = first_id if last_id is None else last_id + 1
+        notes = {BATCH: batch_id, "first_record_id": first_id, "next_record_id": next_id}
         self.facts.publish(base, [*base.folders, folder], stamped.schema, notes)
 
     def _follow(self, stream: DataFrame, write: Callable, interval: str | None) -> StreamingQuery:
-        return start(stream.writeStream.foreachBatch(write), f"{self.path}/_checkpoint", interval)
+        return start(self.run.spark, stream.writeStream.foreachBatch(write), f"{self.path}/_checkpoint", interval)
+
+
+def _not_in(rows: DataFrame, stored: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows that are not yet stored for these files."""
+    earlier = join_lookup(stored.select(*rows.columns), files.select("file_name"), ["file_name"], "left_semi")
+    return join_null_safe(rows, earlier, rows.columns, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epiloom.errors import SourceError
+from epiloom.session import STATE_SETTINGS, STATE_STORE
 from epiloom.sources.inline import inline_rows
 from epiloom.sources.table import Table
 
@@ -17,10 +18,22 @@ BATCH = "batch_id"
 COMPACT_AFTER = 32
 
 
-def start(writer: DataStreamWriter, checkpoint_path: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that fires every ``interval``, or else catches up and then stops."""
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str, interval: str | None) -> StreamingQuery:
+    """Start a stream that fires every ``interval``, or else catches up and then stops.
+
+    Its state is kept on disk, in RocksDB, unless the session has chosen a store.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+    unset = {} if spark.conf.get(STATE_STORE, None) else STATE_SETTINGS
+    unset = {key: value for key, value in unset.items() if spark.conf.get(key, None) is None}
+    # A stream copies the session's settings as it starts, so they are changed only for that long.
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -84,7 +97,7 @@ class LiveTable:
     def follow(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, writing the stream to this table."""
         writer = updates.writeStream.outputMode("update").foreachBatch(self.write_batch)
-        return start(writer, f"{self.table.path}/_checkpoint", interval)
+        return start(updates.sparkSession, writer, f"{self.table.path}/_checkpoint", interval)
 
     def catch_up(self, updates: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""

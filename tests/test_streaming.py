@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from epiloom.operators.feeds import Drops
 from epiloom.plans import live_sql
 from epiloom.schema import FACT_COLUMNS
+from epiloom.session import STATE_STORE
 from epiloom.sources.dataset import read_named, stream_named
 from epiloom.sources.table import Table
 from epiloom.streaming import views
@@ -135,6 +139,43 @@ def test_drops_are_loaded_once_despite_redelivery_and_crashes(spark, awkward_dir
     assert facts.select("record_id").distinct().count() == expected.num_rows
     assert rows(facts.select("user_id", "source").distinct()) == [("admin", "API")]
     assert ingest.files.read().count() == len([name for name in names if name != "drop_11.csv"])
+    assert rows(ingest.waiting.read().select("file_name", "reason").distinct()) == [("drop_11.csv", "no_header")]
+
+
+@pytest.mark.parametrize("headers_come", ["first", "last"])
+def test_a_file_may_be_split_over_batches(spark, awkward_dir, tmp_path, settings, crash, headers_come):
+    settings({"spark.sql.shuffle.partitions": 2})
+    lines = pq.read_table(f"{awkward_dir}/feed_lines.parquet")
+    headers, data = lines.filter(pc.field("line_no") == 1), lines.filter(pc.field("line_no") > 1)
+    parts = [data[::2], data[1::2], data[::3]]
+    parts.insert(0 if headers_come == "first" else 2, headers)
+    (tmp_path / "feed_lines.parquet").mkdir()
+    for number, part in enumerate(parts):
+        pq.write_table(part, tmp_path / "feed_lines.parquet" / f"{number}.parquet")
+        os.utime(tmp_path / "feed_lines.parquet" / f"{number}.parquet", (number, number))
+    ingest = DropIngest(spark, str(tmp_path / "out"), "admin", "API")
+
+    def catch_up():
+        ingest.follow_lines(stream_named(spark, str(tmp_path), "feed_lines", batch_bytes=1)).awaitTermination()
+
+    crash(ingest.waiting.path, after=True)
+    with pytest.raises(StreamingQueryException, match="made to crash"):
+        catch_up()
+    catch_up()
+    assert ingest.files.version().notes["batch_id"] == 3
+    expected = duck(awkward_dir).sql(live_sql.STREAM_FEED_INGEST).to_arrow_table()
+    assert_same_rows(ingest.facts.read().select("file_name", *FACT_COLUMNS).toArrow(), expected)
+    at_once = Drops(read_named(spark, awkward_dir, "feed_lines")).rejects().where("reason != 'no_header'")
+    assert rows(ingest.rejects.read()) == rows(at_once)
+
+
+def test_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, awkward_dir, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 2})
+    view = views.run_states(stream_named(spark, awkward_dir, "run_log"), str(tmp_path))
+    query = view.table.follow(view.updates)
+    query.awaitTermination()
+    assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get(STATE_STORE, None) is None
 
 
 def test_following_a_folder_of_csv_files(spark, tmp_path):
