@@ -8,16 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epiloom.functions.dates import utc_month
 from epiloom.operators.changes import changed_facts, has_key, is_applicable, winning_changes
 from epiloom.operators.scaling import checkpoint_measured, join_lookup
 from epiloom.schema import FACT_KEY
-from epiloom.sources.table import Table
+from epiloom.sources.table import Table, Version
 
 logger = logging.getLogger(__name__)
 
 _KEY = list(FACT_KEY)
+_ANNOTATIONS = StructType().add("change_id", "long").add("action", "string")
 
 
 @dataclass(frozen=True)
@@ -30,9 +32,9 @@ class MergeCounts:
 def merge_upserts(table: Table, changes: DataFrame) -> MergeCounts:
     """Merge the upserts of ``changes`` by key; the newest one of a fact replaces its rows.
 
-    Upserts with an incomplete key are rejected. Each row's ``action`` tells what this merge
-    did to it: ``updated``, ``inserted`` or ``kept``. Unless the corrections are too many to
-    broadcast their keys, the rows that they do not touch are never shuffled.
+    Upserts with an incomplete key are rejected. The table keeps its columns; ``annotated``
+    tells what the merge did to each row. Unless the corrections are too many to broadcast their
+    keys, the rows that they do not touch are never shuffled.
     """
     base = table.version()
     stored = table.read(base)
@@ -45,7 +47,7 @@ def merge_upserts(table: Table, changes: DataFrame) -> MergeCounts:
     changed = changed_facts(touched, winners, _first_free_id(stored))
     kept = untouched.withColumn("action", F.lit("kept"))
     merged = kept.unionByName(changed, allowMissingColumns=True).observe(counted, *actions)
-    table.replace(merged, base=base)
+    table.publish(base, [table.stage(merged)], base.schema)
 
     rejected = upserts.where(~has_key()).select("change_id").distinct().count()
     counts = MergeCounts(**counted.get, rejected=rejected)
@@ -82,9 +84,7 @@ def apply_change_feed(
     keys, measured = checkpoint_measured(history.where(F.col("month").isin(pending)).select(*_KEY).distinct())
     history = join_lookup(history, keys, _KEY, "left_semi", measured["bytes"])
 
-    stored = table.read(base)
-    if "change_id" not in stored.columns:
-        stored = stored.withColumn("change_id", F.lit(None).cast("bigint"))
+    stored = annotated(table, base).drop("action")
     first_free_id = _first_free_id(stored)
     touched, untouched = _split(stored, keys, measured["bytes"])
     untouched_folder = table.stage(untouched)
@@ -97,7 +97,7 @@ def apply_change_feed(
         rows = waiting.unionByName(changed, allowMissingColumns=True)
         written = Observation()
         folder = table.stage(rows.select(*stored.columns).observe(written, F.max("record_id").alias("id")))
-        base = table.publish(base, [untouched_folder, folder], stored.schema, {"months": done})
+        base = table.publish(base, [untouched_folder, folder], base.schema, {"months": done})
         touched = table.read_folders([folder], stored.schema)
         first_free_id = max(first_free_id, (written.get["id"] or 0) + 1)
         logger.info("Applied the changes received in %s to %s", month, table.path)
@@ -106,6 +106,17 @@ def apply_change_feed(
     return pending
 
 
+def annotated(table: Table, version: Version | None = None) -> DataFrame:
+    """The stored rows with the ``change_id`` that made each, and the last merge's ``action`` on it.
+
+    The action is ``updated``, ``inserted`` or ``kept``. Both lie in the files beside the table's
+    own columns, so they are published with the rows; any other rewrite leaves them null.
+    """
+    version = version or table.version()
+    own = [field for field in table.read(version).schema if field.name not in _ANNOTATIONS.names]
+    return table.read_folders(version.folders, StructType([*own, *_ANNOTATIONS]))
+
+
 def _split(stored: DataFrame, changes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """The stored rows that the changes address, and all the others."""
     touched, untouched = (

@@ -20,17 +20,14 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after merging in the upserts, each with what the merge did to it."""
     table = working_copy(spark, data_dir, "stored_facts")
     corrections.merge_upserts(table, read_named(spark, data_dir, "fact_changes"))
-    return without_nan(table.read()).select(*FACT_COLUMNS, "created_at", "updated_at", "action")
+    return without_nan(corrections.annotated(table)).select(*FACT_COLUMNS, "created_at", "updated_at", "action")
 
 
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after the upserts and deletes were applied month by month."""
     table = working_copy(spark, data_dir, "stored_facts")
     corrections.apply_change_feed(table, read_named(spark, data_dir, "fact_changes"))
-    facts = without_nan(table.read())
-    # A feed without a single applicable change leaves the table as it was.
-    change_id = F.col("change_id") if "change_id" in facts.columns else F.lit(None).cast("bigint")
-    return facts.select(*FACT_COLUMNS, change_id.alias("change_id"))
+    return without_nan(corrections.annotated(table)).select(*FACT_COLUMNS, "change_id")
 
 
 def update_where(

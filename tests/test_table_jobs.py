@@ -90,6 +90,17 @@ def test_the_feed_is_applied_again_after_a_new_load(spark, table):
     assert state(table) == AFTER_FEED
 
 
+def test_corrections_and_loads_leave_the_columns_as_they_were(spark, table):
+    original = table.read()
+    corrections.merge_upserts(table, feed(spark, CHANGES[:1]))
+    assert table.read().columns == original.columns
+    assert rows(corrections.annotated(table), "location_key", "action") == [(None, "kept"), ("a", "updated"), ("b", "kept")]
+    corrections.apply_change_feed(table, feed(spark, CHANGES))
+    assert table.read().columns == original.columns
+    assert rows(corrections.annotated(table), "change_id") == [(None,), (1,), (3,), (6,)]
+    assert etl.load(Run(spark, "admin", "API"), original, table.path).columns == original.columns
+
+
 def test_a_backup_outlives_changes_and_restores_the_feeds_progress(spark, table, tmp_path):
     copy = Table(spark, tmp_path / "backup")
     original = rows(table.read())
