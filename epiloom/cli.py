@@ -19,7 +19,7 @@ from epiloom.operators.geo import Matching
 from epiloom.plans import named_queries
 from epiloom.session import build_session
 from epiloom.sources.csv_files import read_population
-from epiloom.sources.dataset import read_named, stream_named
+from epiloom.sources.dataset import read_named, stream_named, table_path
 from epiloom.sources.table import Table, read_table
 from epiloom.streaming import views
 from epiloom.streaming.ingest import DropIngest
@@ -93,7 +93,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame] | None:
     source, make_view = _LIVE[args.name]
     cities = [read_named(spark, args.data, "gazetteer")] if args.name == "totals" else []
-    view = make_view(stream_named(spark, args.data, source), *cities, args.output)
+    if args.every and Table(spark, table_path(args.data, source)).exists():
+        raise ValueError("A versioned table is followed by running this command again, without --every.")
+    view = make_view(stream_named(spark, args.data, source, follower=args.output), *cities, args.output)
     if not args.every:
         return {args.name: view.catch_up()}
     view.start(args.every).awaitTermination()
@@ -140,11 +142,13 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _encrypt(spark: SparkSession, args: argparse.Namespace) -> None:
-    secrecy.encrypt_table(Table(spark, args.table), Keyring.from_folder(args.keys), args.key, F.expr(args.where))
+    table, into = Table(spark, args.table), args.into and Table(spark, args.into)
+    secrecy.encrypt_table(table, Keyring.from_folder(args.keys), args.key, F.expr(args.where), into=into)
 
 
 def _rotate_key(spark: SparkSession, args: argparse.Namespace) -> None:
-    secrecy.rotate_key(Table(spark, args.table), Keyring.from_folder(args.keys), args.old_key, args.key)
+    table, into = Table(spark, args.table), args.into and Table(spark, args.into)
+    secrecy.rotate_key(table, Keyring.from_folder(args.keys), args.old_key, args.key, into)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
@@ -219,8 +223,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--version", type=int, help="default: the newest backup")
     command("unused", "list the folders of old versions, which may be removed", _unused, "table")
 
-    command("encrypt", "encrypt the sensitive text of the rows that match", _encrypt, "table", "keys", "key", "where")
-    command("rotate-key", "move encrypted rows to another key", _rotate_key, "table", "keys", "old-key", "key")
+    for sub in (
+        command("encrypt", "encrypt the sensitive text where rows match", _encrypt, "table", "keys", "key", "where"),
+        command("rotate-key", "move encrypted rows to another key", _rotate_key, "table", "keys", "old-key", "key"),
+    ):
+        sub.add_argument("--into", help="write a new table, which then holds none of the old content")
 
     command("queries", "list the named queries", None)
     sub = command("query", "run a named query", _query, "data")

@@ -17,7 +17,7 @@ from epiloom.jobs.run_log import Run, StageEvent
 from epiloom.operators import changes, profile, reshape, validation
 from epiloom.operators.scaling import checkpoint_measured, spread
 from epiloom.schema import AUDIT_COLUMNS, FACT_COLUMNS, PERMITTED_USERS
-from epiloom.sources.csv_files import read_csv
+from epiloom.sources.csv_files import read_csv, typed_snapshot
 from epiloom.sources.table import overwrite_table, read_table
 
 logger = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def run_process(
 ) -> ProcessResult:
     """Run one of ``PROCESSES`` by name.
 
-    ``extract`` gives the ``wide`` table and ``transform`` the ``facts``, without writing.
+    ``extract`` gives the typed ``wide`` table and ``transform`` the ``facts``, without writing.
     ``load`` and ``etl`` go on to replace the table and give it as ``stored``; ``etl`` hands
     back the wide table too. Each starts from the files. ``summary`` reads the stored table
     and gives its ``profile`` and ``indicators``.
@@ -69,13 +69,12 @@ def run_process(
         return ProcessResult(summarize(run, table_path, table_format), run.events)
     if writes:
         authorize(run, permitted)
-    tables = {"wide": extract(run, snapshot_path, multiline)}
+    cells = extract(run, snapshot_path, multiline)
+    tables = {"wide": typed_snapshot(cells)} if process in ("extract", "etl") else {}
     if process != "extract":
-        tables["facts"] = transform(run, tables["wide"])
+        tables["facts"] = transform(run, cells)
     if writes:
         tables["stored"] = load(run, tables["facts"], table_path, permitted, table_format=table_format)
-    if process in ("transform", "load"):
-        del tables["wide"]
     return ProcessResult(tables, run.events)
 
 

@@ -1,7 +1,8 @@
 """Encrypting a stored table's sensitive column and rotating its keys.
 
-Both rewrite the table all or nothing, so a stopped run is simply started again. Earlier
-versions keep the old content until ``Table.unused_folders`` are purged; do that before
+Both rewrite the table all or nothing, so a stopped run is simply started again. Written ``into``
+a new table, the result lies in a folder that has never held the old content. Rewritten in place,
+the earlier versions keep it: the library deletes nothing, so remove what ``remnants`` lists before
 calling the text protected or the old key retired.
 """
 
@@ -9,34 +10,51 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.errors import LoadError
 from epiloom.operators.encryption import SENSITIVE, Keyring, encrypt, rotate
-from epiloom.sources.table import Table
+from epiloom.sources.table import Table, Version
 
 logger = logging.getLogger(__name__)
 
 
 def encrypt_table(
-    table: Table, keyring: Keyring, key_name: str, condition: Column, column: str = SENSITIVE
+    table: Table, keyring: Keyring, key_name: str, condition: Column, column: str = SENSITIVE, into: Table | None = None
 ) -> int:
     """Encrypt the clear texts of the rows that match; return how many there were."""
     base = table.version()
     rows = table.read(base)
     matches = rows.where(condition & F.col(column).isNotNull()).count()
-    if matches or "ciphertext" not in rows.columns:
-        table.replace(encrypt(rows, keyring, F.when(condition, key_name), column), base=base)
+    if into or matches or "ciphertext" not in rows.columns:
+        _store(encrypt(rows, keyring, F.when(condition, key_name), column), table, base, into)
     logger.info("Encrypted %d rows of %s under %s", matches, table.path, key_name)
     return matches
 
 
-def rotate_key(table: Table, keyring: Keyring, old: str, new: str) -> int:
+def rotate_key(table: Table, keyring: Keyring, old: str, new: str, into: Table | None = None) -> int:
     """Move every row under key ``old`` to key ``new``; return how many there were."""
     base = table.version()
     rows = table.read(base)
     matches = rows.where(F.col("key_name") == old).count()
-    if matches or "rotated_from" not in rows.columns:
-        table.replace(rotate(rows, keyring, old, new), base=base)
+    if into or matches or "rotated_from" not in rows.columns:
+        _store(rotate(rows, keyring, old, new), table, base, into)
     logger.info("Moved %d rows of %s from %s to %s", matches, table.path, old, new)
     return matches
+
+
+def remnants(table: Table) -> list[str]:
+    """The folders outside the newest version that may hold clear text or rows under a retired key."""
+    return [*table.unused_folders(), *table.superseded_sources()]
+
+
+def _store(rows: DataFrame, table: Table, base: Version, into: Table | None) -> None:
+    if into and into.exists():
+        raise LoadError(f"There is a table at {into.path} already.")
+    if into:
+        into.replace(rows)
+    else:
+        table.replace(rows, base=base)
+    left = [*remnants(table), *(table.locations() if into else [])]
+    logger.warning("The old content stays readable until these folders are removed: %s", ", ".join(left))

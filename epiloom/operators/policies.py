@@ -113,9 +113,10 @@ def region_totals(seen: DataFrame) -> DataFrame:
 
 
 def register_policies(members: DataFrame) -> list[str]:
-    """Define ``policy_a(principal, indicator)`` and ``policy_b`` for SQL in this session.
+    """Define the row policies and the mask for SQL in this session, and return their names.
 
-    Defining them again replaces them. Returns the functions' names.
+    They are ``policy_a(principal, indicator)``, ``policy_b`` and ``mask_value(principal, value)``.
+    Defining them again replaces them.
     """
     spark = members.sparkSession
     members.createOrReplaceTempView(MEMBERS_VIEW)
@@ -124,14 +125,33 @@ def register_policies(members: DataFrame) -> list[str]:
             f"""
             CREATE OR REPLACE TEMPORARY FUNCTION policy_{name}(reader STRING, indicator STRING)
             RETURNS BOOLEAN
-            RETURN IF(
-                (SELECT count(*) > 0 FROM {MEMBERS_VIEW}
-                 WHERE principal = reader AND group_name = '{group}'),
-                {for_members},
-                indicator = '{MALE_POPULATION}')
+            RETURN IF({_reader_is_in(group)}, {for_members}, indicator = '{MALE_POPULATION}')
             """
         )
-    return [f"policy_{name}" for name in _POLICIES]
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION mask_value(reader STRING, value INT)
+        RETURNS INT
+        RETURN IF({_reader_is_in(GROUP_A)} OR NOT {_reader_is_in(GROUP_B)}, value, NULL)
+        """
+    )
+    return [*(f"policy_{name}" for name in _POLICIES), "mask_value"]
+
+
+def _reader_is_in(group: str) -> str:
+    return f"(SELECT count(*) > 0 FROM {MEMBERS_VIEW} WHERE principal = reader AND group_name = '{group}')"
+
+
+def create_secured_view(view: str, table: str, members: DataFrame, policy: str, principal: str | None = None) -> str:
+    """Define a view of the named table under policy ``a`` or ``b`` and the mask; return its name.
+
+    It shows what ``principal`` may see, by default the session's user.
+    """
+    register_policies(members)
+    reader = F.current_user() if principal is None else F.lit(principal)
+    seen = members.sparkSession.table(table).where(F.call_function(f"policy_{policy}", reader, F.col("indicator")))
+    seen.withColumn("value", F.call_function("mask_value", reader, F.col("value"))).createOrReplaceTempView(view)
+    return view
 
 
 def policy_reach(records: DataFrame, members: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from epiloom.jobs.secrecy import encrypt_table
 from epiloom.operators import audits, membership, policies
 from epiloom.operators.encryption import SENSITIVE, Keyring, decrypt
+from epiloom.operators.scaling import union_all
 from epiloom.sources import catalog
 from epiloom.sources.dataset import read_named, working_copy
 from epiloom.sources.scratch import scratch_path
+from epiloom.sources.table import Table
 
 # Accounts kept for trying out the policies: one per combination of the two manager groups.
 PROBE_ACCOUNTS = ("only_a", "only_b", "a_and_b", "no_group")
@@ -21,11 +23,7 @@ PROBE_ACCOUNTS = ("only_a", "only_b", "a_and_b", "no_group")
 
 def create_secured_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secured records, read by name from a new typed table in the ``security`` schema."""
-    table, location = f"records_{uuid.uuid4().hex}", scratch_path(spark, "security")
-    name = catalog.ensure_table(spark, table, location)
-    catalog.insert_rows(read_named(spark, data_dir, "secured_records"), name)
-    # Readers ask for the table the same way; as it exists, that leaves it alone.
-    return spark.table(catalog.ensure_table(spark, table, location))
+    return spark.table(_catalogued(spark, data_dir))
 
 
 def group_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +72,17 @@ def sql_policy_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.policy_reach(*_secured(spark, data_dir))
 
 
+def secured_view(spark: SparkSession, data_dir: str, principals: Sequence[str] = PROBE_ACCOUNTS) -> DataFrame:
+    """What each principal reads from the SQL view that puts the second policy and the mask over the table."""
+    table, members = _catalogued(spark, data_dir), read_named(spark, data_dir, "group_members")
+
+    def read(principal: str) -> DataFrame:
+        view = policies.create_secured_view(f"secured_{uuid.uuid4().hex}", table, members, "b", principal)
+        return spark.table(view).select(F.lit(principal).alias("principal"), "*")
+
+    return union_all(map(read, principals))
+
+
 def encrypt_column(
     spark: SparkSession,
     data_dir: str,
@@ -81,13 +90,13 @@ def encrypt_column(
     key_name: str = "key_old",
     region: str = "SP",
 ) -> DataFrame:
-    """A working copy with one region's texts encrypted, and what decrypting it recovers.
+    """A new table with one region's texts encrypted, and what decrypting it recovers.
 
     Without a ``keyring`` a random key is used that lasts only as long as the result.
     """
     keyring = keyring or Keyring.generate(key_name)
-    table = working_copy(spark, data_dir, "secured_records")
-    encrypt_table(table, keyring, key_name, F.col("region") == region)
+    clear, table = working_copy(spark, data_dir, "secured_records"), Table(spark, scratch_path(spark, "encrypted"))
+    encrypt_table(clear, keyring, key_name, F.col("region") == region, into=table)
     return decrypt(table.read(), keyring, into="recovered").select(
         "id", "region", "key_name", "ciphertext", F.col(SENSITIVE).alias("clear_text"), "recovered"
     )
@@ -111,6 +120,14 @@ def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.access_review(*(read_named(spark, data_dir, name) for name in tables))
 
 
+def _catalogued(spark: SparkSession, data_dir: str) -> str:
+    """The name of a new table in the ``security`` schema that holds the secured records."""
+    table, location = f"records_{uuid.uuid4().hex}", scratch_path(spark, "security")
+    catalog.insert_rows(read_named(spark, data_dir, "secured_records"), catalog.ensure_table(spark, table, location))
+    # Readers ask for the table the same way; as it exists, that leaves it alone.
+    return catalog.ensure_table(spark, table, location)
+
+
 def _secured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The records without their sensitive text, and the memberships."""
     records = read_named(spark, data_dir, "secured_records").drop(SENSITIVE)

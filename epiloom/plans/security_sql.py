@@ -37,6 +37,8 @@ WHERE EXISTS (SELECT 1 FROM granted g WHERE g.principal = r.principal AND grant_
 
 MASK_COLUMN = f"WITH {READERS} SELECT principal, {_RECORD}, {_MASKED} AS value FROM readers, secured_records"
 
+SECURED_VIEW = f"{MASK_COLUMN} WHERE {SEEN_BY_B}"
+
 SECURED_REGION_REPORT = f"""
 WITH {READERS}
 SELECT principal, region, count(*) AS n_rows, count({_MASKED}) AS n_values, sum({_MASKED})::BIGINT AS total

@@ -3,6 +3,8 @@
 # Columns of a wide snapshot that identify a report. Every other column is an indicator.
 IDENTIFIERS = ("location_key", "date", "latitude", "longitude")
 REQUIRED_COLUMNS = ("location_key", "date")
+# The columns of a snapshot that hold text rather than numbers.
+SNAPSHOT_TEXTS = (*REQUIRED_COLUMNS, "place_name", "area_code", "country_name", "remarks")
 
 FACT_COLUMNS = (*IDENTIFIERS, "indicator", "value")
 AUDIT_COLUMNS = ("created_at", "updated_at", "record_id", "commit_dt", "user_id", "source")

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from epiloom.errors import SourceError
-from epiloom.functions.cells import MISSING_TOKENS, cell_array, cell_number, cell_text
+from epiloom.functions.cells import MISSING_TOKENS, cell_array, cell_number, cell_text, quote_name
+from epiloom.functions.csv_lines import split_fields
+from epiloom.schema import SNAPSHOT_TEXTS
 
 # Quotes are doubled inside a field, as in RFC 4180. Spark's default escape is a backslash.
 _DIALECT = {"header": True, "escape": '"'}
+_UNEVEN = "_uneven_row"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -23,17 +27,37 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read headed files as text, whatever columns they have. Empty cells are null.
 
-    Files whose headers disagree fail the job rather than being matched by position, and so do
-    rows with too few or too many fields. With ``multiline`` a quoted cell may span lines, but
-    each file is parsed by one task; turn it off to let Spark split very large files.
+    A short row is filled up with nulls. A row with too many fields fails the job, and so do files
+    whose headers disagree, rather than being matched by position. With ``multiline`` a quoted cell
+    may span lines, but each file is parsed by one task; turn it off to let Spark split large files.
     """
+    # With pruned columns the parser would not see how many fields a row has.
+    reader = spark.read.options(multiLine=multiline, enforceSchema=False, columnPruning=False, **_DIALECT)
     try:
-        df = spark.read.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+        header = reader.csv(path).schema
     except AnalysisException as error:
         raise SourceError(f"Cannot read CSV files at {path}: {error.getCondition()}") from error
-    if not df.columns:
+    if not header.names:
         raise SourceError(f"The CSV files at {path} have no header.")
-    return df
+    rows = reader.csv(path, StructType([*header, StructField(_UNEVEN, StringType())]), columnNameOfCorruptRecord=_UNEVEN)
+    # The parser keeps the text of each row whose number of fields is not the header's.
+    fields = split_fields(F.btrim(_UNEVEN, F.lit("\r\n")))
+    is_short = F.col(quote_name(header.names[-1])).isNull() & (F.size(fields) < len(header))
+    failure = F.raise_error(f"A row in {path} has broken quoting or more fields than its header.").isNull()
+    return rows.where(F.when(F.col(_UNEVEN).isNull() | is_short, True).otherwise(failure)).drop(_UNEVEN)
+
+
+def typed_snapshot(wide: DataFrame, text_columns: Sequence[str] = SNAPSHOT_TEXTS) -> DataFrame:
+    """A snapshot with numbers in all but its ``text_columns``, and null for missing cells.
+
+    Text that is no number becomes null too, so ``n_filled`` counts a row's cells beforehand.
+    """
+    cells = cell_array(wide.columns)
+    typed = wide.select(
+        F.transform(cells, lambda cell: cell_text(cell)).alias("texts"), F.transform(cells, cell_number).alias("numbers")
+    )
+    columns = [f"{'texts' if name in text_columns else 'numbers'}[{at}]" for at, name in enumerate(wide.columns)]
+    return typed.selectExpr(*columns, "size(array_compact(texts))").toDF(*wide.columns, "n_filled")
 
 
 def blank_missing(wide: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 from types import SimpleNamespace
 
@@ -53,6 +54,24 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_short_rows_are_filled_up_and_long_ones_fail(spark, tmp_path, multiline):
+    (tmp_path / "short.csv").write_bytes(b'a,b,c\r\n1\r\n2,3,4\r\n"5,x",6\r\n7')
+    short = csv_files.read_csv(spark, str(tmp_path / "short.csv"), multiline)
+    assert rows(short) == [("1", None, None), ("2", "3", "4"), ("5,x", "6", None), ("7", None, None)] and short.count() == 4
+    for number, row in enumerate(["1,2,3,4", "1,2,,", "1,,,4"]):
+        (tmp_path / f"{number}.csv").write_text(f"a,b,c\n{row}\n")
+        with pytest.raises(PySparkException, match="more fields"):
+            csv_files.read_csv(spark, str(tmp_path / f"{number}.csv"), multiline).select("a").collect()
+
+
+def test_a_typed_snapshot_has_numbers_and_nulls(spark):
+    wide = inline_rows(spark, [("NA", " 1e3", "n/a", "007"), ("xa", "junk", "2", "")], "location_key string, latitude string, `a.b` string, area_code string")
+    typed = csv_files.typed_snapshot(wide)
+    assert [kind for _, kind in typed.dtypes] == ["string", "double", "double", "string", "int"]
+    assert rows(typed) == [(None, 1000.0, None, "007", 2), ("xa", None, 2.0, None, 3)]
+
+
 def test_absent_sources_fail_clearly(spark, tmp_path):
     for read in (csv_files.read_csv, read_table):
         with pytest.raises(SourceError, match="nowhere"):
@@ -99,6 +118,25 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert rows(table.read()) == [(1,)] and not other.exists()
 
 
+def test_tables_replaced_together_change_together(spark, tmp_path, monkeypatch):
+    first, last = Table(spark, tmp_path / "first"), Table(spark, tmp_path / "last")
+
+    def replace(value: int, stopped: bool) -> None:
+        with monkeypatch.context() as patch, contextlib.suppress(ZeroDivisionError):
+            if stopped:
+                patch.setattr(last, "publish", lambda *args: 1 / 0)
+            replace_together([(first, numbers(spark, value)), (last, numbers(spark, value))])
+
+    replace(1, stopped=True)
+    with pytest.raises(SourceError):
+        first.read()
+    for value, stopped, seen in [(2, False, 2), (3, True, 2), (4, True, 2), (5, False, 5)]:
+        replace(value, stopped)
+        assert rows(first.read()) == rows(last.read()) == [(seen,)]
+    last.append(numbers(spark, 6))
+    assert rows(first.read()) == [(5,)]
+
+
 def test_a_write_based_on_an_outdated_version_is_refused(spark, tmp_path):
     table = Table(spark, tmp_path)
     outdated = table.replace(numbers(spark, 1))
