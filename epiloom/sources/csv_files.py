@@ -39,7 +39,8 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         raise SourceError(f"Cannot read CSV files at {path}: {error.getCondition()}") from error
     if not header.names:
         raise SourceError(f"The CSV files at {path} have no header.")
-    rows = reader.csv(path, StructType([*header, StructField(_UNEVEN, StringType())]), columnNameOfCorruptRecord=_UNEVEN)
+    layout = StructType([*header, StructField(_UNEVEN, StringType())])
+    rows = reader.csv(path, layout, columnNameOfCorruptRecord=_UNEVEN)
     # The parser keeps the text of each row whose number of fields is not the header's.
     fields = split_fields(F.btrim(_UNEVEN, F.lit("\r\n")))
     is_short = F.col(quote_name(header.names[-1])).isNull() & (F.size(fields) < len(header))
@@ -53,9 +54,8 @@ def typed_snapshot(wide: DataFrame, text_columns: Sequence[str] = SNAPSHOT_TEXTS
     Text that is no number becomes null too, so ``n_filled`` counts a row's cells beforehand.
     """
     cells = cell_array(wide.columns)
-    typed = wide.select(
-        F.transform(cells, lambda cell: cell_text(cell)).alias("texts"), F.transform(cells, cell_number).alias("numbers")
-    )
+    texts, numbers = F.transform(cells, lambda cell: cell_text(cell)), F.transform(cells, cell_number)
+    typed = wide.select(texts.alias("texts"), numbers.alias("numbers"))
     columns = [f"{'texts' if name in text_columns else 'numbers'}[{at}]" for at, name in enumerate(wide.columns)]
     return typed.selectExpr(*columns, "size(array_compact(texts))").toDF(*wide.columns, "n_filled")
 

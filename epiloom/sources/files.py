@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
