@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -32,7 +31,8 @@ class BoostedTrees:
         """Boost on one set of ``features`` (an array) and ``label``; calibrate on the other by Platt scaling."""
         booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=1)
         fitted = booster.fit(training.select(array_to_vector("features").alias("features"), "label"))
-        model = cls([_as_heap(tree.toDebugString, weight, depth) for tree, weight in zip(fitted.trees, fitted.treeWeights)], depth)
+        weighted = zip(fitted.trees, fitted.treeWeights)
+        model = cls([_as_heap(tree.toDebugString, weight, depth) for tree, weight in weighted], depth)
         margins = held_out.select(array_to_vector(F.array(model.margin(F.col("features")))).alias("features"), "label")
         line = LogisticRegression(maxIter=15, regParam=1e-3).fit(margins)
         return replace(model, slope=float(line.coefficients[0]), intercept=float(line.intercept))
@@ -55,7 +55,7 @@ class BoostedTrees:
 def _as_heap(description: str, weight: float, depth: int) -> dict[str, list]:
     """A tree from MLlib's listing of it. A leaf above the last level is copied down to that level."""
     features, values = [0] * (2**depth - 1), [0.0] * (2 ** (depth + 1) - 1)
-    listed: Iterator[re.Match] = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description)
+    listed = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description)
 
     def fill(node: int, leaf: re.Match | None) -> None:
         entry = leaf or next(listed)

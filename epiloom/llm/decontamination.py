@@ -97,7 +97,8 @@ def _search(documents: DataFrame, phrases: _Phrases, shard_bytes: int) -> Column
 
     @F.arrow_udf(_HITS)
     def search(text: pa.Array, hit_spans: pa.Array, items: pa.Array) -> pa.Array:
-        shards = arrays.bounded([pa.record_batch({"text": text, "spans": hit_spans, "items": items})], "text", shard_bytes)
+        batch = pa.record_batch({"text": text, "spans": hit_spans, "items": items})
+        shards = arrays.bounded([batch], "text", shard_bytes)
         return pa.concat_arrays([_search_shard(shard, shared.value) for shard in shards])
 
     return search(whole_text(), "hit_spans", "items")

@@ -12,12 +12,13 @@ import uuid
 from collections.abc import Callable
 from random import Random
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+from epiloom.sources.inline import inline_rows
+
 _FILLER = "the of and to in is that for with as we it on this from are was by please see our new".split()
 _NAMES = "anna ben carla david elena farid greta hugo ines jon kim lena".split()
+_SPELLINGS = ("{} [at] {} [dot] {}", "{}(at){}.{}", "{}[at]{}[dot]{}", "{} at {} dot {}", "{} @ {}.{}")
 _ALPHANUMERIC = string.ascii_letters + string.digits
 
 # What precedes each kind of personal data, and what precedes numbers of no person.
@@ -39,29 +40,32 @@ _IMPERSONAL_LEADS = (
 _SECRET_NAMES = "token api_key apiKey secret client_secret access_token AUTH_TOKEN private_key SECRET_KEY".split()
 _PASSWORD_NAMES = "password passwd pwd DB_PASSWORD".split()
 _HARMLESS_NAMES = "commit sha256 checksum etag id request_id integrity revision digest image build hash".split()
-_LIVE_PATHS = ("src/config.py", ".env", "deploy/values.yaml", "app/settings.js", "scripts/run.sh", "notes.txt", "web", "")
+_KEY_PREFIXES = ("ghp_", "sk_live_", "sk-", "xoxb-", "AIza", "glpat-")
+_PLACEHOLDERS = ("your_api_key_here", "changeme", "${SECRET_VALUE}", "<password>", "0" * 32, "********")
+_LIVE_PATHS = ("src/config.py", ".env", "deploy/values.yaml", "app/settings.js", "run.sh", "notes.txt", "web", "")
 _SAMPLE_PATHS = ("tests/test_client.py", "docs/example.md", "test/fixtures/user.json", "examples/sample.env")
-_IDENTIFIER_WORDS = "get set user name request response handler manager config value client server data file list".split()
+_IDENTIFIER_WORDS = "get set user name request response handler manager config value client server data list".split()
 
 
 def personal_data_examples(spark: SparkSession, n_examples: int = 5000, seed: int = 1) -> DataFrame:
     """Short texts with the ``spans`` of their personal data; about half hold only a look-alike."""
     random = Random(seed)
-    texts, spans = [], []
+    rows = []
     for _ in range(n_examples):
         kind = random.choice(list(_PERSONAL_LEADS))
         lead, value, is_personal = _personal_case(random, kind)
         before = _prose(random) + lead
-        texts.append(before + value + random.choice((" ", ". ", ", ", "\n")) + _prose(random))
-        spans.append([{"kind": kind, "start": len(before), "end": len(before) + len(value)}] * is_personal)
-    return spark.createDataFrame(pa.table({"text": texts, "spans": pa.array(spans, pa.list_(_SPAN))}))
+        text = before + value + random.choice((" ", ". ", ", ", "\n")) + _prose(random)
+        rows.append((text, [(kind, len(before), len(before) + len(value))] * is_personal))
+    return inline_rows(spark, rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
 
 
 def _personal_case(random: Random, kind: str) -> tuple[str, str, bool]:
     """A value that speaks for itself counts anywhere, and a doubtful one only when it is announced."""
     evident, doubtful, harmless = _personal_values(random, kind)
     lead, impersonal = random.choice(_PERSONAL_LEADS[kind]), random.choice(_IMPERSONAL_LEADS)
-    cases = [(lead, evident or doubtful, True), (lead, doubtful, True), ("", harmless, False), (impersonal, harmless, False)]
+    cases = [(lead, evident or doubtful, True), (lead, doubtful, True)]
+    cases += [("", harmless, False), (impersonal, harmless, False)]
     cases += [("", evident, True)] * 2 if evident else [("", doubtful, False)]
     if kind not in ("email", "ip"):
         cases += [("", doubtful, False), (impersonal, doubtful, False)]
@@ -76,10 +80,9 @@ def _personal_values(random: Random, kind: str) -> tuple[str | None, str, str]:
         return random.choice(separators).join(text[at : at + 4] for at in range(0, len(text), 4))
 
     if kind == "email":
-        user, host, top = random.choice(_NAMES) + digits("", "##", ".k"), _word(random), random.choice(("com", "org", "de", "net"))
-        at, dot = random.choice(((" [at] ", " [dot] "), ("(at)", "."), ("[at]", "[dot]"), (" at ", " dot "), (" @ ", ".")))
-        address = f"{user}{at}{host}{dot}{top}"
-        return address, address, f"{random.choice(('look', 'aim', 'stop'))} at {random.choice(_FILLER)} dot {_word(random)}"
+        user, top = random.choice(_NAMES) + digits("", "##", ".k"), random.choice(("com", "org", "de", "net"))
+        address = random.choice(_SPELLINGS).format(user, _word(random), top)
+        return address, address, f"{_word(random)} at {random.choice(_FILLER)} dot {_word(random)}"
     if kind == "ip":
         groups = [f"{random.getrandbits(16):x}" for _ in range(random.choice((2, 4, 6)))]
         address = "2001:db8:" + ":" * (len(groups) < 6) + ":".join(groups)
@@ -92,7 +95,8 @@ def _personal_values(random: Random, kind: str) -> tuple[str | None, str, str]:
     if kind == "phone":
         evident = digits("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "(0##) #### ####")
         doubtful = digits("##########", "### ### ###", "0### #######", "###-####", "### ### ####")
-        return evident, doubtful, digits("19##-20##", "##.##", "###.###.###", "## ### ###", "##-##", "###.###.##.###", "1#########")
+        harmless = digits("19##-20##", "##.##", "###.###.###", "## ### ###", "##-##", "###.###.##.###", "1#########")
+        return evident, doubtful, harmless
     if kind == "ssn":
         return digits("###-##-####"), digits("#########", "### ## ####"), digits("#########")
     if kind == "iban":
@@ -114,8 +118,8 @@ def secret_examples(spark: SparkSession, n_examples: int = 4000, seed: int = 1)
         quote = random.choice(('"', "'", ""))
         lead = name and name + random.choice((" = ", "=", ": ")) + quote
         after = (name and quote) + random.choice((" ", "\n", ",\n")) + _prose(random)
-        rows.append({"value": value, "before": _prose(random) + lead, "after": after, "path": path, "is_secret": is_secret})
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+        rows.append((value, _prose(random) + lead, after, path, is_secret))
+    return inline_rows(spark, rows, "value string, before string, after string, path string, is_secret boolean")
 
 
 def _secret_case(random: Random) -> tuple[str, str, str, bool]:
@@ -136,15 +140,13 @@ def _secret_case(random: Random) -> tuple[str, str, str, bool]:
     )
     branded = one_of(
         lambda: "AKIA" + drawn(string.ascii_uppercase + "234567", 16),
-        lambda: random.choice(("ghp_", "sk_live_", "sk-", "xoxb-", "AIza", "glpat-")) + drawn(_ALPHANUMERIC, 24, 36, 48),
+        lambda: random.choice(_KEY_PREFIXES) + drawn(_ALPHANUMERIC, 24, 36, 48),
         lambda: f"eyJ{encoded(24)}.eyJ{encoded(60)}.{encoded(32)}",
         lambda: f"-----BEGIN PRIVATE KEY-----\n{drawn(_ALPHANUMERIC, 64, 256, 1024)}\n",
     )
     words = random.sample(_IDENTIFIER_WORDS, 4)
     identifier = random.choice(("".join(map(str.title, words)), "_".join(words) + "_v2", "/".join(words) + "/2024"))
-    placeholder = random.choice(
-        ("your_api_key_here", "x" * random.randint(8, 40), "changeme", "${SECRET_VALUE}", "<password>", "0" * 32, "********")
-    )
+    placeholder = random.choice((*_PLACEHOLDERS, "x" * random.randint(8, 40)))
     name, password_name = random.choice(_SECRET_NAMES), random.choice(_PASSWORD_NAMES)
     live, anywhere = random.choice(_LIVE_PATHS), random.choice(_LIVE_PATHS + _SAMPLE_PATHS)
     cases = [

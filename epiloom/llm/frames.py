@@ -29,14 +29,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_fields(df: DataFrame, record: Column) -> DataFrame:
+def record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def only_if(condition: Column, items: Column) -> Column:
+    """The array ``items``, or an empty one without computing them."""
+    return F.when(condition, items).otherwise(F.array())
+
+
+def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once. They replace columns of their names.
 
     A generator hands the fields over, so that later filters cannot copy the expression.
     """
-    added = {name.lower() for name in df.select(record.alias("record")).select("record.*").columns}
+    added = {name.lower() for name in df.select(fields.alias("fields")).select("fields.*").columns}
     others = [F.col(quote_name(name)) for name in df.columns if name.lower() not in added]
-    return df.select(*others, F.inline(F.array(record)))
+    return df.select(*others, F.inline(F.array(fields)))
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -5,19 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.cells import quote_name
-from epiloom.llm.frames import let, unused_name, whole_text, with_fields
+from epiloom.llm.frames import let, only_if, record, unused_name, whole_text, with_fields
 from epiloom.llm.license_templates import PROPRIETARY, TEMPLATES
 from epiloom.operators.scaling import checkpoint, checkpoint_lookup, join_lookup
+from epiloom.sources.inline import inline_rows
 
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.]+|\.(?:txt|md|rst|lesser))?$"
-_CUE = "licen[sc]|copyright|rights reserved|public domain|hereby granted|redistribution and use|under (?:the )?(?:cc|gnu)"
+_CUE = "licen[sc]|copyright|rights reserved|public domain|hereby granted|redistribution and use|under the (?:cc|gnu)"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 # A version such as 2.0 is one word.
 _WORD = r"[a-z]++|[0-9]++(?:\.[0-9]++)?"
@@ -43,39 +43,41 @@ def scan_licenses(
     key, folder, own, inherited = (unused_name(files, name) for name in ("text_key", "folder", "own", "inherited"))
     location = F.col(quote_name(path))
     is_license_file = F.coalesce(location.rlike(_LICENSE_FILE), F.lit(False))
-    parts = F.filter(F.split(location, "/"), lambda part: ~part.isin("", "."))
-    rows = files.withColumns(
-        {
-            key: F.xxhash64(is_license_file, whole_text()),
-            folder: let(parts, lambda names: F.array_join(F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))), "/")),
-        }
-    )
+    rows = files.withColumns({key: F.xxhash64(is_license_file, whole_text()), folder: _folder_of(location)})
     passages = rows.select(F.col(key).alias("text_key"), F.explode(_passages(is_license_file)).alias("passage"))
     matches = checkpoint(_best_matches(passages, _postings(files.sparkSession, templates), threshold))
 
-    unrecognised = F.struct(F.lit(False).alias("grants"), F.lit(0.0).alias("similarity"), F.lit(UNRECOGNISED).alias("license"))
-    license_files = rows.where(is_license_file).select(F.col(key).alias("text_key"), F.col(folder).alias("folder"), location.alias("path"))
-    license_files = license_files.join(matches, "text_key", "left").withColumn("match", F.coalesce("match", unrecognised))
+    unrecognised = record(grants=F.lit(False), similarity=F.lit(0.0), license=F.lit(UNRECOGNISED))
+    license_files = rows.where(is_license_file).select(key, folder, location).toDF("text_key", "folder", "path")
+    license_files = join_lookup(license_files, matches, ["text_key"], "left")
+    license_files = license_files.withColumn("match", F.coalesce("match", unrecognised))
     nearest = checkpoint(_nearest(rows.select(F.col(folder).alias("folder")), license_files))
 
     rows = join_lookup(rows, matches.toDF(key, own), [key], "left")
     rows = join_lookup(rows, nearest.toDF(folder, inherited), [folder], "left")
     own_match = F.coalesce(F.col(own), F.when(is_license_file, unrecognised))
     match = F.coalesce(own_match, F.col(inherited)["match"])
-    verdict = F.struct(
-        match["license"].alias("license"),
-        match["similarity"].alias("license_similarity"),
-        F.when(own_match.isNotNull(), "own").when(match.isNotNull(), "inherited").alias("license_origin"),
-        F.when(own_match.isNotNull(), location).otherwise(F.col(inherited)["path"]).alias("license_path"),
+    verdict = record(
+        license=match["license"],
+        license_similarity=match["similarity"],
+        license_origin=F.when(own_match.isNotNull(), "own").when(match.isNotNull(), "inherited"),
+        license_path=F.when(own_match.isNotNull(), location).otherwise(F.col(inherited)["path"]),
     )
     return with_fields(rows, verdict).drop(key, folder, own, inherited)
 
 
+def _folder_of(path: Column) -> Column:
+    """The folder's names joined by single slashes; the empty text for the top."""
+    names = F.filter(F.split(F.regexp_replace(path, "(?<![^/])[^/]*+$", ""), "/"), lambda name: ~name.isin("", "."))
+    return F.array_join(names, "/")
+
+
 def _passages(is_license_file: Column) -> Column:
     def of(text: Column) -> Column:
-        parts = F.concat(F.split(text, "\n"), F.split(text, r"\n\s*+\n|\n\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
-        notices = F.when(text.rlike(_CUE), F.filter(parts, lambda part: part.rlike(_CUE))).otherwise(F.array())
-        return F.array_distinct(F.when(is_license_file, F.array_append(notices, text)).otherwise(notices))
+        lines, paragraphs = F.split(text, "\n"), F.split(text, r"\n[ \t\r]*+\n")
+        parts = F.concat(lines, paragraphs, F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
+        notices = only_if(text.rlike(_CUE), F.filter(parts, lambda part: part.rlike(_CUE)))
+        return F.array_distinct(F.concat(notices, only_if(is_license_file, F.array(text))))
 
     return let(F.lower(whole_text()), of)
 
@@ -94,42 +96,52 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
     A term's frequency counts licences, so wording that all notices share weighs little. The scale
     is that of a term that no template has, whose ``idf`` is 1.
     """
-    keys, texts = zip(*templates)
-    table = spark.createDataFrame(pa.table({"template": range(len(keys)), "license": keys, "text": texts})).coalesce(1)
-    counts = table.select("template", "license", F.explode(_terms(F.col("text"))).alias("term")).coalesce(1)
-    counts = counts.groupBy("template", "license", "term").count()
-    n_licenses, frequency = len(set(keys)), F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    weighted = counts.withColumn("idf", F.log1p(n_licenses / frequency) / math.log1p(n_licenses))
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    table = inline_rows(spark, numbered, "template int, license string, text string")
+    terms = table.select("template", "license", F.explode(_terms(F.col("text"))).alias("term"))
+    n_licenses = len({key for key, _ in templates})
+    frequency = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    idf = F.log1p(n_licenses / frequency) / math.log1p(n_licenses)
     weight = (1 + F.log("count")) * F.col("idf")
-    weighted = weighted.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
+    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
+    weighted = terms.groupBy("template", "license", "term").count().withColumn("idf", idf)
     postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
-    return checkpoint_lookup(weighted.groupBy("term", "idf").agg(postings))
+    return checkpoint_lookup(weighted.withColumn("weight", weight / norm).groupBy("term", "idf").agg(postings))
 
 
 def _best_matches(passages: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
     """Each text's best ``match``. A passage that many texts share is scored once."""
-    passages = checkpoint(passages.select("text_key", F.xxhash64("passage").alias("passage_key"), "passage"))
-    terms = passages.dropDuplicates(["passage_key"]).select("passage_key", F.explode(_terms(F.col("passage"))).alias("term"))
-    terms = terms.groupBy("passage_key", "term").count().join(postings, "term", "left")
-    terms = terms.withColumn("own_weight", (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0)))
-    # The passage's product with itself comes along as that with a null template.
-    itself = F.struct(F.lit(None).cast("long").alias("template"), F.lit(None).cast("string").alias("license"), F.col("own_weight").alias("weight"))
-    products = terms.select("passage_key", "own_weight", F.inline(F.array_append(F.coalesce("postings", F.array()), itself)))
-    products = products.groupBy("passage_key", "template", "license").agg(F.sum(F.col("own_weight") * F.col("weight")).alias("dot"))
-    squared = F.max(F.when(F.col("template").isNull(), F.col("dot"))).over(Window.partitionBy("passage_key"))
-    scored = products.withColumn("similarity", F.round(F.col("dot") / F.sqrt(squared), 6))
-    scored = scored.where(F.col("template").isNotNull() & (F.col("similarity") >= threshold))
+    passages = checkpoint(passages.withColumn("passage_key", F.xxhash64("passage")))
+    scored = _cosines(passages.dropDuplicates(["passage_key"]), postings).where(F.col("similarity") >= threshold)
     match = F.struct((F.col("license") != PROPRIETARY).alias("grants"), "similarity", "license")
     best = checkpoint(scored.groupBy("passage_key").agg(F.max(match).alias("match")))
     matched = join_lookup(passages.drop("passage"), best, ["passage_key"])
     return matched.groupBy("text_key").agg(F.max("match").alias("match"))
 
 
+def _cosines(passages: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``similarity`` of each passage to each template with which it shares a term."""
+    terms = passages.select("passage_key", F.explode(_terms(F.col("passage"))).alias("term"))
+    terms = terms.groupBy("passage_key", "term").count().join(postings, "term", "left")
+    own = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
+    # The passage's product with itself comes along as that with the template -1.
+    itself = record(template=F.lit(-1), license=F.lit(""), weight=own)
+    partners = F.inline(F.array_append(F.coalesce("postings", F.array()), itself))
+    products = (
+        terms.select("passage_key", own.alias("own"), partners)
+        .groupBy("passage_key", "template", "license")
+        .agg(F.sum(F.col("own") * F.col("weight")).alias("dot"))
+    )
+    squared_norm = F.min_by("dot", "template").over(Window.partitionBy("passage_key"))
+    return products.withColumn("similarity", F.round(F.col("dot") / F.sqrt(squared_norm), 6)).where("template >= 0")
+
+
 def _nearest(folders: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each folder, the best licence file of the deepest folder at or above it that has one."""
-    licensed = license_files.groupBy("folder").agg(F.max(F.struct("match", "path")).alias("file"))
+    best = F.max(F.struct("match", "path")).alias("file")
+    licensed = license_files.groupBy(F.col("folder").alias("above")).agg(best)
     names = F.split("folder", "/")
-    lineage = F.transform(F.sequence(F.lit(0), F.size(names)), lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
-    ancestors = folders.where(F.col("folder").isNotNull()).distinct().select("folder", F.posexplode(lineage).alias("depth", "above"))
-    found = join_lookup(checkpoint(ancestors), checkpoint(licensed.withColumnRenamed("folder", "above")), ["above"])
+    lineage = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.array_join(F.slice(names, 1, n), "/"))
+    ancestors = folders.dropna().distinct().select("folder", F.posexplode(lineage).alias("depth", "above"))
+    found = join_lookup(checkpoint(ancestors), checkpoint(licensed), ["above"])
     return found.groupBy("folder").agg(F.max_by("file", "depth").alias("file"))

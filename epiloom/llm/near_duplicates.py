@@ -137,7 +137,8 @@ def _tf_idf(texts: DataFrame, n_texts: int, similarity: Similarity) -> TfIdf:
 
     def above(counter: Callable[[Batches], Batches], least: float) -> pa.Table:
         counts = texts.select("text").mapInArrow(counter, "hash long, texts long")
-        return counts.groupBy("hash").agg(F.sum("texts").alias("texts")).where(F.col("texts") > least).toArrow().sort_by("hash")
+        totals = counts.groupBy("hash").agg(F.sum("texts").alias("texts"))
+        return totals.where(F.col("texts") > least).toArrow().sort_by("hash")
 
     candidates = share(texts.sparkSession, HashTable(above(report, limit / 2)["hash"].to_numpy()))
 
@@ -192,8 +193,8 @@ def _bucket_members(texts: DataFrame, weighting: Broadcast, similarity: Similari
 
     # Comparing short texts costs more than their bytes suggest.
     size = F.greatest(F.octet_length("text"), F.lit(2048)).cast("long").alias("bytes")
-    signed, _ = save(texts.select("node", size, "text").mapInArrow(sign, "node long, bytes long, buckets array<long>"), "bands")
-    members = signed.select("node", "bytes", F.explode("buckets").alias("bucket"))
+    signed = texts.select("node", size, "text").mapInArrow(sign, "node long, bytes long, buckets array<long>")
+    members = save(signed, "bands")[0].select("node", "bytes", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.min("node").alias("leader"),
         F.max("node").alias("last"),

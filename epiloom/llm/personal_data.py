@@ -11,14 +11,13 @@ import functools
 import operator
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.llm.boosted_trees import BoostedTrees
 from epiloom.llm.examples import personal_data_examples
-from epiloom.llm.frames import bounded_sample, let, restore, set_aside, whole_text, with_fields
-from epiloom.llm.spans import code_points, excerpt, match_spans, replace_spans, running_maxima
+from epiloom.llm.frames import bounded_sample, let, only_if, record, restore, set_aside, whole_text, with_fields
+from epiloom.llm.spans import excerpt, map_excerpts, match_spans, replace_spans, running_maxima
 from epiloom.operators.scaling import checkpoint
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birth")
@@ -35,11 +34,11 @@ _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 _GENERATORS = {
     "email": rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{2,63}}+){{1,4}}+",
     "ip": r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}+:){2,7}+[0-9a-f]{1,4}+(?![\w:])",
-    "card": r"(?<![0-9])(?:[0-9]{4}(?:[ .-]?[0-9]{4}){3}|[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{5})(?![0-9])",
-    "phone": r"(?<![0-9+])(?:(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}|[0-9]{10,11})(?![0-9])",
-    "ssn": r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])",
+    "card": r"(?<!\d)(?:\d{4}(?:[ .-]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5})(?!\d)",
+    "phone": r"(?<![\d+])(?:(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,3}|\d{10,11})(?!\d)",
+    "ssn": r"(?<!\d)\d{3}[ -]?\d\d[ -]?\d{4}(?!\d)",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
-    "birth": r"(?<![0-9])(?:[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})(?![0-9])",
+    "birth": r"(?<!\d)(?:\d{1,2}[./-]\d{1,2}[./-](?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d)(?!\d)",
 }
 # A spelled-out address has one of these; every other candidate has a digit.
 _EMAIL_MARKS = ("[at]", "(at)", "[AT]", "(AT)", " dot ", " DOT ", " @ ")
@@ -77,16 +76,13 @@ def train_model(labelled: DataFrame, precision: float = 0.98, max_candidates: in
         (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("held_out"),
         F.explode(_candidates(whole_text())).alias("candidate"),
     )
-    candidate = F.col("candidate")
-    is_marked = F.exists("spans", lambda span: _all([span[name] == candidate[name] for name in ("kind", "start", "end")]))
+    is_marked = F.exists("spans", lambda span: _place(span) == _place(F.col("candidate")))
     label = F.coalesce(is_marked, F.lit(False)).cast("double").alias("label")
     sample = checkpoint(bounded_sample(proposals.select("held_out", "candidate.*", label), max_candidates))
     trees = BoostedTrees.fit(sample.where(~F.col("held_out")), sample.where("held_out"))
 
-    scored = sample.where("held_out").select("kind", "label", trees.probability(F.col("features")).alias("p")).toArrow()
-    kinds, labels, probabilities = (column.to_numpy() for column in scored.columns)
-    thresholds = {kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
-    return PersonalDataModel(trees, thresholds)
+    scored = sample.where("held_out").select("kind", "label", trees.probability(F.col("features")).alias("p"))
+    return PersonalDataModel(trees, _thresholds(scored, precision))
 
 
 @functools.cache
@@ -107,9 +103,8 @@ def find_personal_data(documents: DataFrame, model: PersonalDataModel | None = N
     empty, and columns with the two new names are replaced.
     """
     model = model or default_model(documents.sparkSession)
-    found = with_fields(documents, F.struct(_spans(whole_text(), model).alias("pii_spans")))
-    redacted = replace_spans(F.col("text"), F.col("pii_spans"), lambda span: F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
-    return found.withColumn("redacted_text", redacted)
+    found = with_fields(documents, record(pii_spans=_spans(whole_text(), model)))
+    return found.withColumn("redacted_text", replace_spans(F.col("text"), F.col("pii_spans"), _tag))
 
 
 def redact_personal_data(documents: DataFrame, model: PersonalDataModel | None = None) -> DataFrame:
@@ -121,35 +116,42 @@ def _spans(text: Column, model: PersonalDataModel) -> Column:
     thresholds = F.create_map(*(F.lit(item) for pair in model.thresholds.items() for item in pair))
 
     def span(kind: Column, match: Column, probability: Column, base: bool) -> Column:
-        # The first three fields sort by start, with the longest and then the base spans first.
-        order = match["start"].alias("start"), (-match["end"]).alias("negative_end"), F.lit(not base).alias("proposed")
-        return F.struct(*order, (1 - probability).alias("doubt"), kind.alias("kind"))
+        return record(kind=kind, start=match["start"], end=match["end"], probability=probability, base=F.lit(base))
 
     def base_spans(kind: str) -> Column:
         matches = F.filter(match_spans(text, _BASE[kind]), lambda match: _is_valid(kind, match["value"]))
         return F.transform(matches, lambda match: span(F.lit(kind), match, F.lit(1.0), True))
 
-    def outermost(spans: Column, reach: Column) -> Column:
-        kept = F.filter(spans, lambda s, i: ~s["proposed"] | (-s["negative_end"] > F.coalesce(F.get(reach, i - 1), F.lit(0))))
-        return F.transform(
-            kept,
-            lambda s: F.struct(
-                s["kind"].alias("kind"),
-                s["start"].alias("start"),
-                (-s["negative_end"]).alias("end"),
-                (1 - s["doubt"]).alias("probability"),
-                (~s["proposed"]).alias("base"),
-            ),
-        )
-
-    scored = F.transform(_candidates(text), lambda c: span(c["kind"], c, model.trees.probability(c["features"]), False))
-    accepted = F.filter(scored, lambda s: 1 - s["doubt"] >= thresholds[s["kind"]])
-    emails = _only_if(text.contains("@"), base_spans("email"))
-    numbers = _only_if(text.rlike("[0-9]"), F.concat(*map(base_spans, BASE_KINDS[1:])))
-    return let(
-        F.sort_array(F.concat(emails, numbers, accepted)),
-        lambda spans: let(running_maxima(F.transform(spans, lambda s: -s["negative_end"])), lambda reach: outermost(spans, reach)),
-    )
+    def judge(candidate: Column) -> Column:
+        return span(candidate["kind"], candidate, model.trees.probability(candidate["features"]), False)
+
+    emails = only_if(text.contains("@"), base_spans("email"))
+    numbers = only_if(text.rlike("[0-9]"), F.concat(*map(base_spans, BASE_KINDS[1:])))
+    judged = F.transform(_candidates(text), judge)
+    accepted = F.filter(judged, lambda proposal: proposal["probability"] >= thresholds[proposal["kind"]])
+    return _outermost(F.concat(emails, numbers, accepted))
+
+
+def _outermost(spans: Column) -> Column:
+    """The spans in order, without the proposed ones that lie inside another."""
+
+    def with_rank(span: Column) -> Column:
+        """By start, and then the longest, the base spans and the likeliest first."""
+        return record(rank=F.struct(span["start"], -span["end"], ~span["base"], -span["probability"]), span=span)
+
+    def select(ordered: Column, reach: Column) -> Column:
+        return F.filter(ordered, lambda span, i: span["base"] | (i == 0) | (span["end"] > F.get(reach, i - 1)))
+
+    in_order = F.sort_array(F.transform(spans, with_rank))["span"]
+    return let(in_order, lambda ordered: let(running_maxima(ordered["end"]), lambda reach: select(ordered, reach)))
+
+
+def _place(span: Column) -> Column:
+    return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+
+def _tag(span: Column) -> Column:
+    return F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
 
 
 def _is_valid(kind: str, value: Column) -> Column:
@@ -182,17 +184,14 @@ def _candidates(text: Column) -> Column:
         return F.transform(match_spans(text, _GENERATORS[kind]), lambda match: match.withField("kind", F.lit(kind)))
 
     def describe(match: Column, points: Column) -> Column:
-        before = F.lower(excerpt(points, match["start"] - _CONTEXT, match["start"]))
-        after = F.lower(excerpt(points, match["end"], match["end"] + _CONTEXT))
-        features = let(before, lambda left: let(after, lambda right: _features(match["kind"], match["value"], left, right)))
-        return F.struct(*(match[name].alias(name) for name in ("kind", "start", "end")), features.alias("features"))
-
-    def describe_all(matches: Column) -> Column:
-        return _only_if(F.size(matches) > 0, let(code_points(text), lambda points: F.transform(matches, lambda m: describe(m, points))))
+        kind, start, end = match["kind"], match["start"], match["end"]
+        context = F.array(excerpt(points, start - _CONTEXT, start), excerpt(points, end, end + _CONTEXT))
+        features = let(F.transform(context, F.lower), lambda sides: _features(kind, match["value"], sides[0], sides[1]))
+        return record(kind=kind, start=start, end=end, features=features)
 
     spelled = functools.reduce(operator.or_, (text.contains(mark) for mark in _EMAIL_MARKS))
-    numbers = _only_if(text.rlike("[0-9]"), F.concat(*map(propose, KINDS[1:])))
-    return let(F.concat(_only_if(spelled, propose("email")), numbers), describe_all)
+    numbers = only_if(text.rlike("[0-9]"), F.concat(*map(propose, KINDS[1:])))
+    return map_excerpts(text, F.concat(only_if(spelled, propose("email")), numbers), describe)
 
 
 def _features(kind: Column, value: Column, before: Column, after: Column) -> Column:
@@ -207,7 +206,7 @@ def _features(kind: Column, value: Column, before: Column, after: Column) -> Col
         F.regexp_count(value, F.lit("[A-Za-z]")),
         F.regexp_count(value, F.lit("[ .:/-]")),
         F.size(F.array_distinct(F.split(value, ""))),
-        F.when(kind == "card", _passes_luhn(_digits(value))).when(kind == "iban", _passes_iban_check(value)).otherwise(False),
+        (kind == "card") & _passes_luhn(_digits(value)) | (kind == "iban") & _passes_iban_check(value),
         value.rlike(r"[\[(]"),
         value.startswith("0"),
         value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$|^[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$"),
@@ -222,18 +221,9 @@ def _features(kind: Column, value: Column, before: Column, after: Column) -> Col
     return F.array(*(feature.cast("double") for feature in features))
 
 
-def _only_if(condition: Column, items: Column) -> Column:
-    return F.when(condition, items).otherwise(F.array())
-
-
-def _all(conditions: list[Column]) -> Column:
-    return functools.reduce(operator.and_, conditions)
-
-
-def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest cut from 0.5 above which that share of the candidates is right; 1 if there is none."""
-    for cut in np.linspace(0.5, 0.99, 50):
-        above = labels[probabilities >= cut]
-        if above.sum() >= precision * len(above):
-            return float(cut)
-    return 1.0
+def _thresholds(scored: DataFrame, precision: float) -> dict[str, float]:
+    """For each kind the lowest cut from 0.5 above which that share of candidates is right, or else 1."""
+    cuts = scored.withColumn("percent", F.explode(F.sequence(F.lit(50), F.lit(99))))
+    right = F.avg(F.when(100 * F.col("p") >= F.col("percent"), F.col("label")))
+    precise = cuts.groupBy("kind", "percent").agg(right.alias("precision")).where(F.col("precision") >= precision)
+    return dict.fromkeys(KINDS, 1.0) | dict(precise.groupBy("kind").agg(F.min("percent") / 100).collect())

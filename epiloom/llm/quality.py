@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.cells import quote_name
-from epiloom.llm.frames import let, restore, set_aside, unused_name, whole_text, with_fields
+from epiloom.llm.frames import let, record, restore, set_aside, unused_name, whole_text, with_fields
 from epiloom.operators.scaling import checkpoint, join_lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -95,20 +95,18 @@ def _line_hash(line: Column) -> Column:
 
 
 def _without_lines(text: Column, boilerplate: Column, n_words: Column) -> Column:
-    def divide(lines: Column, removed: Column) -> Column:
-        gone = F.filter(lines, lambda line, i: removed[i])
-        return F.struct(
-            F.array_join(F.filter(lines, lambda line, i: ~removed[i]), "\n").alias("clean_text"),
-            F.size(gone).cast("long").alias("n_removed_lines"),
-            (n_words - F.regexp_count(F.array_join(gone, "\n"), F.lit(WORD))).alias("n_words_left"),
+    def judge(line: Column) -> Column:
+        return record(line=line, goes=F.coalesce(F.array_contains(boilerplate, _line_hash(line)), F.lit(False)))
+
+    def divide(lines: Column) -> Column:
+        gone, left = F.filter(lines, lambda line: line["goes"]), F.filter(lines, lambda line: ~line["goes"])
+        return record(
+            clean_text=F.array_join(left["line"], "\n"),
+            n_removed_lines=F.size(gone).cast("long"),
+            n_words_left=n_words - F.regexp_count(F.array_join(gone["line"], "\n"), F.lit(WORD)),
         )
 
-    def is_boilerplate(line: Column) -> Column:
-        return F.coalesce(F.array_contains(boilerplate, _line_hash(line)), F.lit(False))
-
-    return let(
-        F.split(text, "\n"), lambda lines: let(F.transform(lines, is_boilerplate), lambda removed: divide(lines, removed))
-    )
+    return let(F.transform(F.split(text, "\n"), judge), divide)
 
 
 def _measures(text: Column) -> Column:
@@ -129,16 +127,15 @@ def _measures(text: Column) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """The words in repeated runs of three, in linear time but for one sort of the runs' hashes."""
-    runs = F.transform(F.sequence(F.lit(2), F.size(words) - 1), lambda i: F.xxhash64(words[i - 2], words[i - 1], words[i]))
 
-    def covered(ordered: Column) -> Column:
-        hashes = ordered["hash"]
+    def run(start: Column) -> Column:
+        return record(hash=F.xxhash64(words[start], words[start + 1], words[start + 2]), start=start)
 
-        def repeated(bound: Column) -> Column:
-            return F.filter(ordered, lambda run, i: (run["hash"] == F.get(bound, i - 1)) | (run["hash"] == F.get(bound, i + 1)))
+    def covered(runs: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return (own["hash"] == F.get(runs, i - 1)["hash"]) | (own["hash"] == F.get(runs, i + 1)["hash"])
 
-        starts = let(hashes, repeated)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+        places = F.transform(F.filter(runs, has_twin)["start"], lambda start: F.sequence(start, start + 2))
+        return F.size(F.array_distinct(F.flatten(places)))
 
-    placed = F.transform(runs, lambda run, i: F.struct(run.alias("hash"), i.alias("start")))
-    return let(F.sort_array(placed), covered)
+    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run)), covered)

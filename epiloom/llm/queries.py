@@ -18,13 +18,18 @@ from epiloom.llm.repeated_strings import remove_repeated_strings
 from epiloom.llm.secret_scan import scan_secrets
 from epiloom.llm.token_matrices import write_token_matrices
 from epiloom.llm.tokens import Tokenization, tokenize
-from epiloom.operators.scaling import spread
-from epiloom.sources.dataset import read_named
+from epiloom.sources.dataset import read_named, table_path
+from epiloom.sources.files import Folder
 from epiloom.sources.scratch import scratch_path
 
+_SMALL_TABLE_BYTES = 16 << 20
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_named(spark, data_dir, "documents"))
+
+def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts. One too small to be split is dealt over all cores, as each row is much work."""
+    table = read_named(spark, data_dir, name)
+    is_small = Folder(spark, table_path(data_dir, name)).size() <= _SMALL_TABLE_BYTES
+    return table.repartition(spark.sparkContext.defaultParallelism) if is_small else table
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def token_matrix_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    pages = extract_main_text(spread(read_named(spark, data_dir, "pages")))
+    pages = extract_main_text(read_documents(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -109,4 +114,5 @@ def _of_kind(spans: Column, kind: str) -> Column:
 def _listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, by kind and then by start, joined by commas."""
     by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
-    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")

@@ -11,13 +11,13 @@ removal rests on a comparison of bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.llm import arrays
@@ -65,14 +65,16 @@ def remove_repeated_strings(
     # All three passes over the shards read this one shuffle.
     shards = texts.withColumn("shard", shard).repartition(n_buckets, "shard").groupBy("shard")
 
-    def by(blocks: DataFrame, key: str) -> GroupedData:
-        return blocks.repartition(n_buckets, key).groupBy(key)
+    def in_buckets(blocks: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return blocks.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(lambda own: step(own), _BLOCKS)
+
+    def in_shards(blocks: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], layout: str) -> DataFrame:
+        answers = blocks.repartition(n_buckets, "shard").groupBy("shard")
+        return shards.cogroup(answers).applyInArrow(lambda rows, own: step(rows, own), layout)
 
     counts = shards.applyInArrow(lambda rows: steps.count_anchors(rows), _BLOCKS)
-    shared = by(counts, "bucket").applyInArrow(lambda blocks: steps.find_shared_anchors(blocks), _BLOCKS)
-    passages = shards.cogroup(by(shared, "shard")).applyInArrow(lambda rows, blocks: steps.sort_shard(rows, blocks), _BLOCKS)
-    repeats = by(passages, "bucket").applyInArrow(lambda blocks: steps.merge_shards(blocks), _BLOCKS)
-    result = shards.cogroup(by(repeats, "shard")).applyInArrow(lambda rows, blocks: steps.cut(rows, blocks), _RESULT)
+    passages = in_shards(in_buckets(counts, steps.find_shared_anchors), steps.sort_shard, _BLOCKS)
+    result = in_shards(in_buckets(passages, steps.merge_shards), steps.cut, _RESULT)
     return result.select(
         "doc_id",
         "n_bytes",
@@ -290,5 +292,5 @@ def _expand(blocks: pa.ChunkedArray, layout: np.dtype) -> tuple[np.ndarray, np.n
 
 def _table(rows: Iterable[tuple]) -> pa.Table:
     """Rows of ``_BLOCKS``; columns that a row leaves out are null."""
-    schema = pa.schema({"shard": "int64", "bucket": "int64", "records": "binary", "text": "binary", "settled": "binary"})
+    schema = pa.schema(dict(shard="int64", bucket="int64", records="binary", text="binary", settled="binary"))
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from epiloom.functions.cells import quote_name
 from epiloom.llm.examples import secret_examples
-from epiloom.llm.frames import bounded_sample, let, whole_text
-from epiloom.llm.spans import code_points, excerpt, match_spans
+from epiloom.llm.frames import bounded_sample, record, whole_text
+from epiloom.llm.spans import excerpt, map_excerpts, match_spans
 from epiloom.operators.scaling import checkpoint
 from epiloom.sources.scratch import scratch_path
 
@@ -63,7 +63,9 @@ class SecretModel:
         return scored.select(*columns, vector_to_array("votes")[1].alias("probability"))
 
 
-def train_model(findings: DataFrame, dictionary: Sequence[str] = DICTIONARY, max_findings: int = 100_000) -> SecretModel:
+def train_model(
+    findings: DataFrame, dictionary: Sequence[str] = DICTIONARY, max_findings: int = 100_000
+) -> SecretModel:
     """Learn from at most ``max_findings`` reviewed findings: those of ``find_candidates`` with ``is_secret``."""
     labelled = findings.where(F.col("is_secret").isNotNull()).select("value", "before", "after", "path", "is_secret")
     sample = _described(bounded_sample(labelled, max_findings), dictionary)
@@ -71,7 +73,9 @@ def train_model(findings: DataFrame, dictionary: Sequence[str] = DICTIONARY, max
         CountVectorizer(inputCol="words", outputCol="word_counts", vocabSize=300, minDF=0.004, binary=True),
         VectorSizeHint(inputCol="measures", size=len(_measures(dictionary))),
         VectorAssembler(inputCols=["measures", "word_counts"], outputCol="features"),
-        RandomForestClassifier(numTrees=40, maxDepth=12, featureSubsetStrategy="onethird", probabilityCol="votes", seed=1),
+        RandomForestClassifier(
+            numTrees=40, maxDepth=12, featureSubsetStrategy="onethird", probabilityCol="votes", seed=1
+        ),
     ]
     training = checkpoint(sample.select("words", "measures", F.col("is_secret").cast("double").alias("label")))
     # A fresh forest keeps a summary that refers to the session, and tasks cannot carry that.
@@ -88,23 +92,13 @@ def default_model(spark: SparkSession) -> SecretModel:
 
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id``, ``path``, ``start``, ``end``, ``value`` and the text around it."""
-    text = whole_text()
 
     def with_context(match: Column, points: Column) -> Column:
-        start = match["start"] + F.length(F.regexp_extract(match["value"], f"^{_ASSIGNMENT}", 0))
-        return F.struct(
-            start.alias("start"),
-            match["end"].alias("end"),
-            excerpt(points, start, match["end"]).alias("value"),
-            excerpt(points, start - _CONTEXT, start).alias("before"),
-            excerpt(points, match["end"], match["end"] + _CONTEXT).alias("after"),
-        )
-
-    def describe(matches: Column) -> Column:
-        described = let(code_points(text), lambda points: F.transform(matches, lambda match: with_context(match, points)))
-        return F.when(F.size(matches) > 0, described)
-
-    candidates = let(match_spans(text, _CANDIDATE), describe)
+        start, end = match["start"] + F.length(F.regexp_extract(match["value"], f"^{_ASSIGNMENT}", 0)), match["end"]
+        before, after = excerpt(points, start - _CONTEXT, start), excerpt(points, end, end + _CONTEXT)
+        return record(start=start, end=end, value=excerpt(points, start, end), before=before, after=after)
+
+    candidates = map_excerpts(whole_text(), match_spans(whole_text(), _CANDIDATE), with_context)
     return documents.select("doc_id", F.col(quote_name(path)).cast("string").alias("path"), F.inline(candidates))
 
 

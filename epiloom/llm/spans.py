@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epiloom.llm.frames import let
+from epiloom.llm.frames import let, only_if, record
 
 
 def match_spans(text: Column, pattern: str) -> Column:
@@ -16,16 +16,13 @@ def match_spans(text: Column, pattern: str) -> Column:
     The text is cut at the matches, and the running length of gaps and matches gives their places.
     """
 
+    def span(value: Column, end: Column) -> Column:
+        return record(start=end - F.length(value), end=end, value=value)
+
     def place(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
-        return F.when(F.size(values) == 0, F.array()).otherwise(
-            F.zip_with(
-                values,
-                ends,
-                lambda value, end: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
-            )
-        )
+        return only_if(F.size(values) > 0, F.zip_with(values, ends, span))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
@@ -44,7 +41,10 @@ def _scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Colum
     def stride(so_far: Column, power: Column) -> Column:
         return F.transform(so_far, lambda item, i: combine(F.get(so_far, i - F.pow(2, power).cast("int")), item))
 
-    return let(numbers, lambda items: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, stride))
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, stride)
+
+    return let(numbers, scan)
 
 
 def code_points(text: Column) -> Column:
@@ -59,6 +59,16 @@ def excerpt(points: Column, start: Column, end: Column) -> Column:
     return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(points, 4 * start + 1, 4 * (end - start))), "UTF-32")
 
 
+def map_excerpts(text: Column, spans: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """``describe(span, points)`` for each span, with the text's ``code_points`` made once if there is any."""
+
+    def describe_all(found: Column) -> Column:
+        described = let(code_points(text), lambda points: F.transform(found, lambda span: describe(span, points)))
+        return only_if(F.size(found) > 0, described)
+
+    return let(spans, describe_all)
+
+
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """The text with each span replaced. Spans ascend by ``start``; overlapping ones go as the first."""
 
@@ -70,5 +80,6 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         rest = excerpt(points, F.array_max(reach), F.length(text))
         return F.concat(F.array_join(F.transform(spans, part), ""), rest)
 
-    rebuilt = let(code_points(text), lambda points: let(running_maxima(spans["end"]), lambda ends: rebuild(points, ends)))
+    reaches = running_maxima(spans["end"])
+    rebuilt = let(code_points(text), lambda points: let(reaches, lambda reach: rebuild(points, reach)))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)

@@ -35,7 +35,8 @@ def shingle(texts: pa.Array, size: int) -> Shingles:
     for shift in range(size):
         rolling *= np.uint64(0x9E3779B97F4A7C15)
         rolling += padded[shift : shift + len(rolling)]
-    keys = owner.astype(np.uint64) << np.uint64(_HASH_BITS) | arrays.mix(rolling.take(starts)) >> np.uint64(64 - _HASH_BITS)
+    keys = arrays.mix(rolling.take(starts)) >> np.uint64(64 - _HASH_BITS)
+    keys |= owner.astype(np.uint64) << np.uint64(_HASH_BITS)
     keys.sort()
     runs = arrays.run_offsets(keys)
     hashes = (keys.take(runs[:-1]) & np.uint64((1 << _HASH_BITS) - 1)).view(np.int64)
