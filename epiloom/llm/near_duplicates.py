@@ -44,6 +44,10 @@ class Similarity:
     band_size: int = 6
     tile_bytes: int = 2 << 20
 
+    def __post_init__(self) -> None:
+        if self.rare_share <= 0:
+            raise ValueError("rare_share must be above 0: it bounds the table of weights that tasks receive.")
+
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its ``doc_id``, its ``class_id`` and the ``class_size`` in rows.

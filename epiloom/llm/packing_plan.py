@@ -13,21 +13,20 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-# The share of a length's demand that one step may cover, and how far being ahead lowers its price.
-_STEP = 0.3
-_RATE = 0.5
-# Patterns within this share of the best value take part in a step.
-_TOLERANCE = 0.1
-_MAX_STEPS = 100
+# The share of a length's demand that one step may cover.
+_STEP = 0.2
+# How far covering its whole demand lowers a length's log price: at first, and once prices have settled.
+_FIRST_RATE, _LAST_RATE = 1.0, 0.2
+_SETTLING_STEPS, _BUYING_STEPS = 40, 100
 _MAX_ROUNDINGS = 4
 
 
 def plan_patterns(counts: np.ndarray) -> Counter[Pattern]:
     """Patterns and their numbers that hold exactly ``counts[length]`` pieces of each length.
 
-    The capacity is ``len(counts) - 1``. Rounding leaves some pieces over, for which the program is
-    solved again. Best fit places the last of them, after whichever rounding ends with the fewest
-    sequences.
+    The capacity is ``len(counts) - 1``. A solution is rounded twice: all its patterns, and only the
+    full ones, after which the program is solved again for the pieces left over. Best fit completes
+    each rounding, and the one with the fewest sequences is the plan.
     """
     capacity = len(counts) - 1
     left = counts.astype(np.int64)
@@ -35,15 +34,16 @@ def plan_patterns(counts: np.ndarray) -> Counter[Pattern]:
     fixed: Counter[Pattern] = Counter()
     best = None
     for _ in range(_MAX_ROUNDINGS):
-        rounded = round_solution(solve_configuration_lp(left), left)
-        for pattern, number in rounded.items():
-            np.subtract.at(left, list(pattern), number)
-        fixed += rounded
-        complete = best_fit(left, fixed)
-        if best is None or complete.total() < best.total():
-            best = complete
+        solution = solve_configuration_lp(left)
+        full = {pattern: amount for pattern, amount in solution.items() if sum(pattern) == capacity}
+        for chosen in (solution, full):
+            rounded, rest = round_solution(chosen, left)
+            complete = best_fit(rest, fixed + rounded)
+            if best is None or complete.total() < best.total():
+                best = complete
         if not rounded or best.total() == least:
             break
+        fixed, left = fixed + rounded, rest
     return best
 
 
@@ -52,32 +52,36 @@ def solve_configuration_lp(counts: np.ndarray) -> dict[Pattern, float]:
 
     A length's price is its size times a weight that falls exponentially as its demand is covered.
     Each step prices all patterns with one knapsack table and buys a little of the best, so all
-    lengths are used up evenly and none is left without partners.
+    lengths are used up evenly and none is left without partners. The first steps only let the
+    prices settle: what they buy is not kept.
     """
     capacity = len(counts) - 1
     sizes, demand = np.arange(capacity + 1), np.maximum(counts, 1)
     left, weights = counts.astype(float), np.ones(capacity + 1)
     solution: dict[Pattern, float] = defaultdict(float)
-    for _ in range(_MAX_STEPS):
+    rates = [*np.geomspace(_FIRST_RATE, _LAST_RATE, _SETTLING_STEPS), *[_LAST_RATE] * _BUYING_STEPS]
+    for step, rate in enumerate(rates):
         wanted = left > 1e-6 * demand
         if not wanted.any():
             break
-        patterns = best_patterns(sizes * weights * wanted)
+        # Values that differ by less than a step or two can move them count as equally good.
+        patterns = best_patterns(sizes * weights * wanted, tolerance=2 * rate * _STEP)
         uses = np.bincount(patterns.ravel(), minlength=capacity + 1)
         allowance = np.minimum(left, _STEP * demand) / np.maximum(uses, 1)
         allowance[0] = np.inf
         amounts = allowance[patterns].min(axis=1)
         covered = np.bincount(patterns.ravel(), np.repeat(amounts, patterns.shape[1]), capacity + 1)
         covered[0] = 0
-        left -= covered
-        weights *= np.exp(-_RATE * covered / demand)
-        for row, amount in zip(patterns.tolist(), amounts.tolist()):
-            solution[tuple(filter(None, row))] += amount
+        weights *= np.exp(-rate * covered / demand)
+        if step >= _SETTLING_STEPS:
+            left -= covered
+            for row, amount in zip(patterns.tolist(), amounts.tolist()):
+                solution[tuple(filter(None, row))] += amount
     return solution
 
 
-def best_patterns(prices: np.ndarray) -> np.ndarray:
-    """The most valuable pattern around each length, if it is near the best; rows padded with 0.
+def best_patterns(prices: np.ndarray, tolerance: float) -> np.ndarray:
+    """The most valuable pattern around each length, if within ``tolerance`` of the best, padded with 0.
 
     An unbounded knapsack table gives the best filling of every room at once.
     """
@@ -88,7 +92,7 @@ def best_patterns(prices: np.ndarray) -> np.ndarray:
         choice = options.argmax()
         value[room], last[room] = options[choice], choice + 1
     seeds = np.flatnonzero(prices)
-    seeds = seeds[prices[seeds] + value[capacity - seeds] >= (1 - _TOLERANCE) * value[capacity]]
+    seeds = seeds[prices[seeds] + value[capacity - seeds] >= (1 - tolerance) * value[capacity]]
     columns, rooms = [seeds], capacity - seeds
     while rooms.any():
         # A length without a price is empty space.
@@ -98,18 +102,15 @@ def best_patterns(prices: np.ndarray) -> np.ndarray:
     return patterns[:, : np.count_nonzero(patterns, axis=1).max()]
 
 
-def round_solution(solution: dict[Pattern, float], counts: np.ndarray) -> Counter[Pattern]:
-    """Whole numbers of the patterns that use no length more often than it occurs.
+def round_solution(solution: dict[Pattern, float], counts: np.ndarray) -> tuple[Counter[Pattern], np.ndarray]:
+    """Whole numbers of the patterns that use no length more often than it occurs, and the counts left.
 
-    Fractions are carried between the patterns of one longest piece. The pieces that the solution
-    packs loosely are left for the next round.
+    Fractions are carried between the patterns of one longest piece.
     """
-    capacity, left = len(counts) - 1, counts.tolist()
+    left = counts.tolist()
     rounded: Counter[Pattern] = Counter()
     carried: dict[int, float] = defaultdict(float)
     for pattern in sorted(solution, key=lambda pattern: (-pattern[0], -solution[pattern])):
-        if sum(pattern) < capacity:
-            continue
         carried[pattern[0]] += solution[pattern]
         number = min(int(carried[pattern[0]] + 1e-6), *(left[size] // pattern.count(size) for size in set(pattern)))
         if number:
@@ -117,7 +118,7 @@ def round_solution(solution: dict[Pattern, float], counts: np.ndarray) -> Counte
             carried[pattern[0]] -= number
             for size in pattern:
                 left[size] -= number
-    return rounded
+    return rounded, np.array(left)
 
 
 def best_fit(counts: np.ndarray, started: Counter[Pattern]) -> Counter[Pattern]:

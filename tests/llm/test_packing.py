@@ -73,10 +73,11 @@ def test_a_plan_holds_exactly_the_histogram(counts):
     assert Counter(size for pattern in plan.elements() for size in pattern) == +Counter(dict(enumerate(counts, 1)))
 
 
-def test_the_program_finds_packings_that_best_fit_misses():
+@pytest.mark.parametrize("scale, capacity", [(1, 100), (10, 1003)], ids=["full patterns", "no pattern is full"])
+def test_the_program_finds_packings_that_best_fit_misses(scale, capacity):
     """Johnson's example, on which best fit decreasing needs 11 sequences for every 9."""
-    counts = np.zeros(101, np.int64)
-    counts[[51, 27, 26, 23]] = 6000, 6000, 6000, 12_000
+    counts = np.zeros(capacity + 1, np.int64)
+    counts[scale * np.array([51, 27, 26, 23])] = 6000, 6000, 6000, 12_000
     assert packing_plan.best_fit(counts, Counter()).total() == 11_000
     assert packing_plan.plan_patterns(counts).total() <= 9100
 
