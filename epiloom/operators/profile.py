@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 from epiloom.functions.cells import cell_array, name_at, quote_name
 from epiloom.functions.dates import epoch_seconds
 from epiloom.functions.numbers import is_finite, nan_to_null, sum_or_zero
-from epiloom.operators.quantiles import QUARTILES, exact_quantiles
+from epiloom.operators.quantiles import QUARTILES, even_band, exact_quantiles, relative_band
 from epiloom.operators.scaling import checkpoint_measured, union_all
 from epiloom.sources.inline import inline_rows
 
@@ -88,11 +88,16 @@ def describe_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
         .select("position", "summary.*")
     )
     # A column with one value, as the audit times have after a load, needs no further pass.
-    varies = F.col("min_value") < F.col("max_value")
-    summary, found = checkpoint_measured(summary, varying=F.collect_list(F.when(varies, F.col("position"))))
-    varying = sorted(found["varying"]) or [0]
-    cells = numbers.select(F.posexplode(F.array(*(f"c{at}" for at in varying))).alias("at", "value"))
-    quartiles = exact_quantiles(cells, ["at"], "value").withColumn("position", F.get(F.lit(varying), "at"))
+    extremes = F.when(F.col("min_value") < F.col("max_value"), F.struct("position", "min_value", "max_value"))
+    summary, found = checkpoint_measured(summary, varying=F.collect_list(extremes))
+
+    def cell(position: int, low: float, high: float) -> Column:
+        value = F.col(f"c{position}")
+        band = even_band(value, F.lit(low), F.lit(high)) if names[position] in times else relative_band(value)
+        return F.struct(F.lit(position).alias("position"), value.alias("value"), band.alias("band"))
+
+    cells = numbers.select(F.inline(F.array(*(cell(*column) for column in found["varying"] or [(0, 0.0, 0.0)]))))
+    quartiles = exact_quantiles(cells, ["position"], "value", band=F.col("band"))
     return (
         summary.join(quartiles, "position", "left")
         .withColumns({name: F.coalesce(name, "min_value") for name in QUARTILES})
