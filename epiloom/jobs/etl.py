@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.errors import SourceError
 from epiloom.jobs.run_log import Run, StageEvent
 from epiloom.operators import changes, profile, reshape, validation
-from epiloom.operators.scaling import checkpoint_measured, spread
-from epiloom.schema import AUDIT_COLUMNS, FACT_COLUMNS, PERMITTED_USERS
+from epiloom.operators.scaling import checkpoint, checkpoint_measured, spread
+from epiloom.schema import AUDIT_COLUMNS, FACT_COLUMNS, IDENTIFIERS, PERMITTED_USERS
 from epiloom.sources.csv_files import read_csv, typed_snapshot
 from epiloom.sources.table import overwrite_table, read_table
 
@@ -53,8 +54,8 @@ def run_process(
     back the wide table too. Each starts from the files. ``summary`` reads the stored table
     and gives its ``profile`` and ``indicators``.
 
-    If no cell of the snapshot spans lines, turn ``multiline`` off: even one huge file is then
-    read by many tasks.
+    If no cell of the snapshot spans lines, turn ``multiline`` off: a huge file is then split
+    without first looking for the ends of its records.
     """
     if process not in PROCESSES:
         raise ValueError(f"Unknown process {process!r}; choose from {', '.join(PROCESSES)}.")
@@ -69,10 +70,10 @@ def run_process(
         return ProcessResult(summarize(run, table_path, table_format), run.events)
     if writes:
         authorize(run, permitted)
-    cells = extract(run, snapshot_path, multiline)
-    tables = {"wide": typed_snapshot(cells)} if process in ("extract", "etl") else {}
-    if process != "extract":
-        tables["facts"] = transform(run, cells)
+    if process == "extract":
+        return ProcessResult({"wide": typed_snapshot(extract(run, snapshot_path, multiline))}, run.events)
+    cells, facts = extract_and_transform(run, snapshot_path, multiline)
+    tables = {"wide": typed_snapshot(cells), "facts": facts} if process == "etl" else {"facts": facts}
     if writes:
         tables["stored"] = load(run, tables["facts"], table_path, permitted, table_format=table_format)
     return ProcessResult(tables, run.events)
@@ -87,22 +88,14 @@ def authorize(run: Run, permitted: Sequence[str] = PERMITTED_USERS) -> None:
 
 def validate(wide: DataFrame) -> validation.SnapshotCheck:
     """Check a snapshot and log what is found. Findings are warnings and stop nothing."""
-    check = validation.check_snapshot(wide)
-    for warning in check.warnings:
-        logger.warning("%s", warning)
-    return check
+    return _logged(validation.check_snapshot(wide))
 
 
 def extract(run: Run, snapshot_path: str, multiline: bool = True) -> DataFrame:
     """Read the snapshot as text, and validate all of it before anything is written."""
-    with run.stage("extract") as event:
+    with _extracting(run, snapshot_path) as event:
         wide = read_csv(run.spark, snapshot_path, multiline)
-        try:
-            check = validate(wide)
-        except (PySparkException, Py4JError) as error:
-            raise SourceError(f"The CSV files at {snapshot_path} are malformed.") from error
-        event.n_rows, event.n_cols = check.n_rows, check.n_cols
-        event.message = " ".join(check.warnings) or None
+        _note(validate(wide), event)
     return wide
 
 
@@ -114,9 +107,52 @@ def transform(run: Run, wide: DataFrame, indicators: Sequence[str] | None = None
     """
     with run.stage("transform") as event:
         names = reshape.indicator_columns(wide, indicators)
-        packed = reshape.cluster_packed(reshape.pack_facts(spread(wide), names))
-        packed, measured = checkpoint_measured(packed, facts=reshape.packed_count())
-        event.n_rows, event.n_cols = measured["facts"], len(FACT_COLUMNS)
+        return _distinct_facts(reshape.pack_facts(spread(wide), names), names, event)
+
+
+def extract_and_transform(run: Run, snapshot_path: str, multiline: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The results of both stages from one parse.
+
+    The rows are validated and packed as they are read, so packing counts as extraction. If tasks
+    of that pass are repeated after a lost executor, the logged number of rows includes the repeats.
+    """
+    with _extracting(run, snapshot_path) as event:
+        wide = read_csv(run.spark, snapshot_path, multiline)
+        if can_reshape := set(IDENTIFIERS) < set(wide.columns):
+            names, seen = reshape.indicator_columns(wide, None), Observation()
+            packed = checkpoint(reshape.pack_facts(spread(wide).observe(seen, *validation.row_counts(wide)), names))
+            _note(_logged(validation.SnapshotCheck(n_cols=len(wide.columns), absent_columns=(), **seen.get)), event)
+        else:
+            _note(validate(wide), event)
+    if not can_reshape:
+        return wide, transform(run, wide)
+    with run.stage("transform") as event:
+        return wide, _distinct_facts(packed, names, event)
+
+
+@contextmanager
+def _extracting(run: Run, snapshot_path: str) -> Iterator[StageEvent]:
+    with run.stage("extract") as event:
+        try:
+            yield event
+        except (PySparkException, Py4JError) as error:
+            raise SourceError(f"The CSV files at {snapshot_path} are malformed.") from error
+
+
+def _logged(check: validation.SnapshotCheck) -> validation.SnapshotCheck:
+    for warning in check.warnings:
+        logger.warning("%s", warning)
+    return check
+
+
+def _note(check: validation.SnapshotCheck, event: StageEvent) -> None:
+    event.n_rows, event.n_cols = check.n_rows, check.n_cols
+    event.message = " ".join(check.warnings) or None
+
+
+def _distinct_facts(packed: DataFrame, names: Sequence[str], event: StageEvent) -> DataFrame:
+    packed, measured = checkpoint_measured(reshape.cluster_packed(packed), facts=reshape.packed_count())
+    event.n_rows, event.n_cols = measured["facts"], len(FACT_COLUMNS)
     return reshape.unpack_facts(packed, names)
 
 

@@ -39,13 +39,14 @@ def is_incomplete(wide: DataFrame) -> Column:
     return F.exists(cell_array(wide.columns), is_missing)
 
 
+def row_counts(wide: DataFrame) -> list[Column]:
+    """Aggregates of the snapshot's rows, and of those that are incomplete."""
+    return [F.count("*").alias("n_rows"), F.count_if(is_incomplete(wide)).alias("n_incomplete_rows")]
+
+
 def completeness(wide: DataFrame) -> DataFrame:
     """One row with the snapshot's size and the number of its incomplete rows."""
-    return wide.agg(
-        F.count("*").alias("n_rows"),
-        F.lit(len(wide.columns)).alias("n_cols"),
-        F.count_if(is_incomplete(wide)).alias("n_incomplete_rows"),
-    )
+    return wide.agg(*row_counts(wide)).select("n_rows", F.lit(len(wide.columns)).alias("n_cols"), "n_incomplete_rows")
 
 
 def check_snapshot(wide: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> SnapshotCheck:

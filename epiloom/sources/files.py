@@ -35,6 +35,11 @@ class Folder:
         """The bytes of all files at or under the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def largest_file(self) -> int:
+        """The bytes of the largest file that the path, a pattern too, names or directly holds."""
+        listings = (self._fs.listStatus(match.getPath()) for match in self._fs.globStatus(self._path) or ())
+        return max((entry.getLen() for listing in listings for entry in listing), default=0)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import random
 import uuid
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from epiloom.sources.dataset import read_named
 from epiloom.sources.inline import inline_rows
 from epiloom.sources.scratch import scratch_path, shared_folder
 from epiloom.sources.table import Table, overwrite_table, read_table, replace_together
-from tests.comparing import rows
+from tests.comparing import plan_of, rows
 
 
 def numbers(spark, *values):
@@ -65,6 +66,23 @@ def test_short_rows_are_filled_up_and_long_ones_fail(spark, tmp_path, multiline)
             csv_files.read_csv(spark, str(tmp_path / f"{number}.csv"), multiline).select("a").collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, settings, tmp_path, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": 500})
+    rng = random.Random(3)
+    cells = ["", "plain", '5" disk', 'ends"', '"a,b"', '"two\nlines"', '"say ""hi""\n""\n"', '"\n\n,"', '"' + "long\n" * 300 + '"']
+    records = [",".join([str(n), *rng.choices(cells, [9] * 8 + [1], k=rng.choice((1, 2, 2)))]) for n in range(300)]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_bytes("\n".join(["\ufeffn,x,y", *records, "", "last"]).replace("\n", line_end).encode())
+    split = csv_files.read_csv(spark, str(tmp_path), split_bytes=1000)
+    assert "ExistingRDD" in plan_of(split) and rows(split) == rows(csv_files.read_csv(spark, str(tmp_path)))
+    assert split.count() == 602
+
+    (tmp_path / "c.csv").write_text("n,y,x\n1,2,3\n")
+    with pytest.raises(SourceError, match="different headers"):
+        csv_files.read_csv(spark, str(tmp_path), split_bytes=1000)
+
+
 def test_a_typed_snapshot_has_numbers_and_nulls(spark):
     wide = inline_rows(spark, [("NA", " 1e3", "n/a", "007"), ("xa", "junk", "2", "")], "location_key string, latitude string, `a.b` string, area_code string")
     typed = csv_files.typed_snapshot(wide)
