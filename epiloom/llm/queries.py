@@ -33,8 +33,8 @@ def read_documents(spark: SparkSession, data_dir: str, name: str = "documents")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of copies and near copies."""
-    return near_duplicate_classes(read_documents(spark, data_dir))
+    """Each document's class of copies and near copies, named by its least id."""
+    return near_duplicate_classes(read_documents(spark, data_dir)).select("doc_id", "class_id")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def benchmark(spark, items):
 def test_hits_are_those_of_a_plain_search(spark, options):
     random = Random(0)
     items = [(number, prose(random, size)) for number, size in enumerate([1, 3, 12, 13, 14, 40, 40, 60, 80, 30, 25])]
-    items += [(11, items[5][1]), (5, items[5][1]), (12, None), (13, "?!"), (None, prose(random, 15)), (14, "la " * 20), (15, "𝄞 ﻿ 語")]
+    items += [(11, items[5][1]), (5, items[5][1]), (12, None), (13, "?!"), (None, prose(random, 15)), (14, "la " * 20), (15, "𝄞 \ufeff 語")]
     quotes = [" ".join(text.split()[start : start + size]) for _, text in items if text for start in (0, 2) for size in (12, 13, 30)]
     rows = [
         (number, ", ".join(random.choice((quote, quote.upper())) + " " + prose(random, random.choice((0, 5, 300))) for quote in random.sample(quotes, 3)))

@@ -26,7 +26,7 @@ SHORT = Tokenization(sequence_length=64)
 def rows():
     random = Random(0)
     made = [(number, prose(random, random.randint(1, 60))) for number in range(150)]
-    tricky = "It's İ ΣΑΣ é ́x a b c\x1cd <|endoftext|> don'T 12,5\r\n"
+    tricky = "It's İ ΣΑΣ e\u0301 \u0301x a\u00a0b\u2003c\x1cd <|endoftext|> don'T 12,5\r\n"
     return [*made, *ODD_ROWS, (905, "a " * 63), (906, "a " * 64), (907, tricky), (908, prose(random, 5000))]
 
 

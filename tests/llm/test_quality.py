@@ -24,7 +24,7 @@ def brute_force(doc_id, text):
 
 def test_measures_match_plain_python(spark):
     random = Random(0)
-    parts = ["a", "b", "ab", "#|", "é𝄞", " ", " ", " ", " ", "\n", "\n", "\r\n", "\x0b", "\x1c"]
+    parts = ["a", "b", "ab", "#|", "é𝄞", "\u00a0", " ", " ", " ", "\n", "\n", "\r\n", "\x0b", "\x1c"]
     rows = [(number, "".join(random.choices(parts, k=random.choice((3, 12, 300))))) for number in range(200)]
     rows += [*ODD_ROWS, (905, "a a a"), (906, "a a a a"), (907, "x y z " * 40_000), (908, prose(random, 60_000))]
     assessed = assess_quality(documents(spark, rows, n_words="x", host_key=1, boilerplate=2))

@@ -55,7 +55,7 @@ def test_spans_and_text_are_worked_out_by_hand(spark):
     shared = "0123456789" * 5
     rows = [(1, f"{shared}é"), (2, f"<{shared}è>"), (3, shared[:49]), (4, shared[:25]), (5, shared[25:])]
     result = {row.doc_id: row for row in remove_repeated_strings(documents(spark, rows), shard_bytes=100).collect()}
-    assert [tuple(span) for span in result[2].spans] == [(1, 52)] and result[2].text == "<�>"
+    assert [tuple(span) for span in result[2].spans] == [(1, 52)] and result[2].text == "<\ufffd>"
     assert [result[doc_id].n_removed for doc_id in (1, 3, 4, 5)] == [0, 0, 0, 0]
 
 
