@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Nulls, empty and blank texts, repeated rows, a repeated id, and characters of every UTF-8 length.
 _LONG = "Ünï\x00cödé 𝄞 \ufeff 語 " * 8
-ODD_ROWS = [(900, None), (901, ""), (902, " \t\n"), (903, _LONG), (903, _LONG), (903, "other"), (None, _LONG), (None, None), (904, _LONG)]
+ODD_ROWS = [
+    (900, None),
+    (901, ""),
+    (902, " \t\n"),
+    (903, _LONG),
+    (903, _LONG),
+    (903, "other"),
+    (None, _LONG),
+    (None, None),
+    (904, _LONG),
+]
 
 
 def prose(random: Random, n_words: int) -> str:

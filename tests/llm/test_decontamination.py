@@ -28,7 +28,9 @@ def brute_force(rows, items):
                 if holders := phrases.get(tuple(words[at : at + size])):
                     hit |= set(range(at, at + size))
                     found |= holders
-        yield doc_id, len(words), len(hit), sorted(map(str, found - {None})), 0 < len(hit) and 20 * len(hit) >= len(words)
+        yield doc_id, len(words), len(hit), sorted(
+            map(str, found - {None})
+        ), 0 < len(hit) and 20 * len(hit) >= len(words)
 
 
 def benchmark(spark, items):
@@ -39,10 +41,30 @@ def benchmark(spark, items):
 def test_hits_are_those_of_a_plain_search(spark, options):
     random = Random(0)
     items = [(number, prose(random, size)) for number, size in enumerate([1, 3, 12, 13, 14, 40, 40, 60, 80, 30, 25])]
-    items += [(11, items[5][1]), (5, items[5][1]), (12, None), (13, "?!"), (None, prose(random, 15)), (14, "la " * 20), (15, "𝄞 \ufeff 語")]
-    quotes = [" ".join(text.split()[start : start + size]) for _, text in items if text for start in (0, 2) for size in (12, 13, 30)]
+    items += [
+        (11, items[5][1]),
+        (5, items[5][1]),
+        (12, None),
+        (13, "?!"),
+        (None, prose(random, 15)),
+        (14, "la " * 20),
+        (15, "𝄞 \ufeff 語"),
+    ]
+    quotes = [
+        " ".join(text.split()[start : start + size])
+        for _, text in items
+        if text
+        for start in (0, 2)
+        for size in (12, 13, 30)
+    ]
     rows = [
-        (number, ", ".join(random.choice((quote, quote.upper())) + " " + prose(random, random.choice((0, 5, 300))) for quote in random.sample(quotes, 3)))
+        (
+            number,
+            ", ".join(
+                random.choice((quote, quote.upper())) + " " + prose(random, random.choice((0, 5, 300)))
+                for quote in random.sample(quotes, 3)
+            ),
+        )
         for number in range(80)
     ]
     halves = items[3][1].split()
@@ -55,7 +77,9 @@ def test_contaminated_documents_go_and_small_hits_are_cut(spark):
     filler = "é " * 39
     rows = [(1, filler + "Two, WORDS."), (2, "é " * 38 + "two words"), (3, filler), (4, None)]
     kept = decontaminate(documents(spark, rows, n_chars=0, n_hit="mine"), benchmark(spark, [(1, "two words")]))
-    assert bag(kept) == bag([(1, filler + ".", "web", 79, "mine"), (3, filler, "web", 78, "mine"), (4, None, "web", None, "mine")])
+    assert bag(kept) == bag(
+        [(1, filler + ".", "web", 79, "mine"), (3, filler, "web", 78, "mine"), (4, None, "web", None, "mine")]
+    )
 
 
 def test_empty_tables(spark):

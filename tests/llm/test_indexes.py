@@ -43,11 +43,15 @@ def test_symbols_too_wide_to_pack_are_sorted_too():
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 4), max_size=150), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4), max_size=8))
+@given(
+    st.lists(st.integers(1, 4), max_size=150), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4), max_size=8)
+)
 def test_the_index_finds_every_occurrence(text, phrases):
     padded = np.array([phrase + [END] * (4 - len(phrase)) for phrase in phrases], np.int64).reshape(-1, 4)
     rows, starts = FmIndex(np.array(text, np.int64), 6, sample_every=5).find(padded)
-    expected = [(i, at) for i, phrase in enumerate(phrases) for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
+    expected = [
+        (i, at) for i, phrase in enumerate(phrases) for at in range(len(text)) if text[at : at + len(phrase)] == phrase
+    ]
     assert sorted(zip(rows.tolist(), starts.tolist())) == expected
 
 

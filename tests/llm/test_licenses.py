@@ -41,12 +41,16 @@ def test_own_notices_win_and_the_nearest_file_is_inherited(spark, no_broadcasts)
         (None, None, None, None),
     ]
     scanned = scan_licenses(files(spark, [row[:2] for row in tree]))
-    assert bag(scanned.select("path", "license", "license_path", "folder")) == bag((row[0], *row[2:], 1) for row in tree)
+    assert bag(scanned.select("path", "license", "license_path", "folder")) == bag(
+        (row[0], *row[2:], 1) for row in tree
+    )
 
 
 def test_a_file_at_the_top_covers_everything(spark):
     scanned = scan_licenses(files(spark, [("LICENSE", FULL_TEXT["ISC"]), ("x", ""), ("a/b/c", ""), (None, "")]))
-    assert dict(scanned.select("path", "license_origin").collect()) == {"LICENSE": "own", "x": "inherited", "a/b/c": "inherited", None: None}
+    assert dict(scanned.select("path", "license_origin").collect()) == {
+        "LICENSE": "own", "x": "inherited", "a/b/c": "inherited", None: None
+    }
 
 
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):

@@ -31,7 +31,9 @@ def losses(spark, monkeypatch) -> list[str]:
 
 def test_classes_and_places_survive(spark, losses):
     texts = [prose(Random(n), 100) for n in range(10)]
-    corpus = documents(spark, [(10 * copy + n, text + " more" * copy) for copy in range(3) for n, text in enumerate(texts)])
+    corpus = documents(
+        spark, [(10 * copy + n, text + " more" * copy) for copy in range(3) for n, text in enumerate(texts)]
+    )
     assert bag(near_duplicate_classes(corpus)) == bag((doc_id, doc_id % 10, 3) for doc_id in range(30))
 
     placed = place_documents(corpus, Tokenization(sequence_length=128))

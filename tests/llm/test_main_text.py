@@ -48,14 +48,45 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<a>", "<li>", "<td>", "<nav>", "<article>", "</b>", "<![", "<!", "&#", "x", " ", "<"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                "<p>",
+                "</p>",
+                "<div>",
+                "</div>",
+                "<a>",
+                "<li>",
+                "<td>",
+                "<nav>",
+                "<article>",
+                "</b>",
+                "<![",
+                "<!",
+                "&#",
+                "x",
+                " ",
+                "<",
+            ]
+        )
+    )
+)
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [(1, None, "old"), (2, "", "old"), (None, "plain words", "old"), (None, "plain words", "old"), (3, "<nav>x</nav>", "old")]
+    rows = [
+        (1, None, "old"),
+        (2, "", "old"),
+        (None, "plain words", "old"),
+        (None, "plain words", "old"),
+        (3, "<nav>x</nav>", "old"),
+    ]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
-    assert bag(extract_main_text(pages).select("page_id", "text")) == bag([(1, ""), (2, ""), (3, ""), *[(None, "plain words")] * 2])
+    assert bag(extract_main_text(pages).select("page_id", "text")) == bag(
+        [(1, ""), (2, ""), (3, ""), *[(None, "plain words")] * 2]
+    )
     assert extract_main_text(pages.limit(0)).count() == 0

@@ -34,12 +34,16 @@ def brute_force(rows, similarity):
     frequency = Counter(term for terms in counts.values() for term in terms)
     floor = max(similarity.rare_share * len(texts), similarity.rare_count)
     weights = {
-        text: Counter({t: (1 + math.log(n)) * math.log1p(len(texts) / max(frequency[t], floor)) for t, n in terms.items()})
+        text: Counter(
+            {t: (1 + math.log(n)) * math.log1p(len(texts) / max(frequency[t], floor)) for t, n in terms.items()}
+        )
         for text, terms in counts.items()
     }
     group = {text: {text} for text in texts}
     for a, b in itertools.combinations(texts, 2):
-        if not weights[a].keys().isdisjoint(weights[b]) and (weights[a] & weights[b]).total() >= 0.8 * (weights[a] | weights[b]).total():
+        if not weights[a].keys().isdisjoint(weights[b]) and (weights[a] & weights[b]).total() >= 0.8 * (
+            weights[a] | weights[b]
+        ).total():
             united = group[a] | group[b]
             group |= dict.fromkeys(united, united)
     for doc_id, text in rows:
@@ -57,22 +61,30 @@ def rows():
     texts += [f"{prose(random, random.randint(3, 40))} {footer}" for _ in range(40)]
     for n_words in (1, 4, 12, 30, 100, 400, 20_000):
         text = prose(random, n_words)
-        texts += [text, text, text.upper(), edited(random, text, n_words // 100), edited(random, text, 1 + n_words // 10)]
+        texts += [
+            text, text, text.upper(), edited(random, text, n_words // 100), edited(random, text, 1 + n_words // 10)
+        ]
     random.shuffle(texts)
     return [*enumerate(texts), *ODD_ROWS]
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(rare_count=10, tile_bytes=10_000)], ids=["defaults", "common shingles and tiles"]
+    "similarity", [Similarity(), Similarity(rare_count=10, tile_bytes=10_000)], ids=[
+        "defaults", "common shingles and tiles"
+    ]
 )
 def test_classes_are_those_of_all_pairs(spark, rows, similarity):
-    assert bag(near_duplicate_classes(documents(spark, rows, digest=1), similarity)) == bag(brute_force(rows, similarity))
+    assert bag(near_duplicate_classes(documents(spark, rows, digest=1), similarity)) == bag(
+        brute_force(rows, similarity)
+    )
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark, no_broadcasts):
     random = Random(1)
     text, other = prose(random, 300), prose(random, 300)
-    rows = [(7, text), (3, edited(random, text, 2)), (5, text), (8, other), (8, other), (None, "alone"), (9, None), (10, "")]
+    rows = [
+        (7, text), (3, edited(random, text, 2)), (5, text), (8, other), (8, other), (None, "alone"), (9, None), (10, "")
+    ]
     kept = drop_near_duplicates(documents(spark, rows, class_id="mine", digest=2))
     assert bag(kept) == bag((*rows[at], "web", "mine", 2) for at in (1, 3, 5, 6))
 

@@ -38,11 +38,15 @@ def expected_pieces(rows, tokenization):
             yield doc_id, piece, start, ids[start : start + size]
 
 
-@pytest.mark.parametrize("tokenization", [SHORT, Tokenization("byte_bpe_50k.json", 50256, 100)], ids=["by word", "by text"])
+@pytest.mark.parametrize(
+    "tokenization", [SHORT, Tokenization("byte_bpe_50k.json", 50256, 100)], ids=["by word", "by text"]
+)
 def test_pieces_hold_the_tokenizers_ids(spark, rows, tokenization):
     pieces = tokenize(documents(spark, rows, length="x"), tokenization).collect()
     assert all(4 * piece.length == len(piece.ids) for piece in pieces)
-    assert bag((*piece[:3], np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces) == bag(expected_pieces(rows, tokenization))
+    assert bag((*piece[:3], np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces) == bag(
+        expected_pieces(rows, tokenization)
+    )
 
 
 def test_sequences_are_gapless_and_nearly_full(spark, rows):
@@ -54,7 +58,9 @@ def test_sequences_are_gapless_and_nearly_full(spark, rows):
     for number, members in itertools.groupby(pieces, lambda piece: piece.sequence_id):
         members = list(members)
         assert [piece.offset for piece in members] == [0, *itertools.accumulate(piece.length for piece in members)][:-1]
-        assert sequences[number].ids == b"".join(piece.ids for piece in members) and len(sequences[number].ids) <= 4 * 64
+        assert sequences[number].ids == b"".join(piece.ids for piece in members) and len(
+            sequences[number].ids
+        ) <= 4 * 64
     assert len(sequences) <= sum(piece.length for piece in pieces) / 64 * 1.01 + 1
 
 
@@ -106,5 +112,7 @@ def test_matrices_give_back_every_document(spark, rows, tmp_path):
         found.append((*piece[:3], shard.ids[place].tolist()))
     assert bag(found) == bag(expected_pieces(rows, SHORT))
     for name, shard in shards.items():
-        assert shard.ids.dtype == np.uint16 and shard.row_lengths.sum() == sum(p.length for p in index if p.shard == name)
+        assert shard.ids.dtype == np.uint16 and shard.row_lengths.sum() == sum(
+            p.length for p in index if p.shard == name
+        )
         assert shard.cu_seqlens.tolist() == [*np.flatnonzero(shard.position_ids == 0), shard.ids.size]

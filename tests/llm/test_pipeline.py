@@ -47,4 +47,6 @@ def test_queries_match_their_sql(spark, small_dir, name):
     database = duckdb.connect()
     for table in ("documents", "benchmark"):
         database.read_parquet(f"{small_dir}/{table}.parquet").create_view(table)
-    assert bag(getattr(queries, name)(spark, small_dir)) == bag(database.sql(getattr(queries_sql, name.upper())).fetchall())
+    assert bag(getattr(queries, name)(spark, small_dir)) == bag(
+        database.sql(getattr(queries_sql, name.upper())).fetchall()
+    )

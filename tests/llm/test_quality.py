@@ -18,7 +18,9 @@ def brute_force(doc_id, text):
     runs = list(zip(words, words[1:], words[2:]))
     counts = Counter(runs)
     repeated = {at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
-    measures = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    measures = len(words), sum(map(len, words)), len(
+        re.findall("[#*$%&|<>]", text)
+    ), len(lines) - len(set(lines)), len(repeated)
     return doc_id, *measures, len(words) < 50 or 100 * len(repeated) > 50 * len(words)
 
 
@@ -49,7 +51,9 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark, no
 def test_a_line_must_also_be_in_a_share_of_the_host(spark):
     rows = [(n, f"{'menu' if n < 5 else ''}\n{prose(Random(n), 60)}") for n in range(20)]
     removed = [
-        assess_quality(documents(spark, rows), QualityRules(max_line_share=share)).groupBy().sum("n_removed_lines").first()[0]
+        assess_quality(
+            documents(spark, rows), QualityRules(max_line_share=share)
+        ).groupBy().sum("n_removed_lines").first()[0]
         for share in (0.24, 0.25)
     ]
     assert removed == [5, 0]

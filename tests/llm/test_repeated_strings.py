@@ -35,7 +35,12 @@ def rows():
     random = Random(0)
     passages = [prose(random, n) for n in (6, 9, 10, 12, 40, 200)] + ["ab" * 60, "é" * 70]
     made = [
-        (random.randint(-50, 800), "".join(random.choice(passages)[random.randint(0, 9) :] + prose(random, random.randint(0, 9)) for _ in range(4)))
+        (
+            random.randint(-50, 800),
+            "".join(
+                random.choice(passages)[random.randint(0, 9) :] + prose(random, random.randint(0, 9)) for _ in range(4)
+            ),
+        )
         for _ in range(120)
     ]
     return [*made, *ODD_ROWS, (905, "a" * 30_000), (906, prose(random, 20_000) + "a" * 50)]
