@@ -126,7 +126,12 @@ def test_short_series_are_projected_from_the_reports_they_have(spark):
     found = [fact(key, day(2 * n), value=value) for key, values in series.items() for n, value in enumerate(values)]
     projected = rows(forecast.project(stored(spark, found), days=2), "location_key", "n_reports", "predicted")
     assert projected == [
-        *[("falling", 2, 7.0)] * 2, *[("one", 1, 5.0)] * 2, ("six", 6, 11.0), ("six", 6, 12.0), ("two", 2, 16.0), ("two", 2, 18.0)
+        *[("falling", 2, 7.0)] * 2,
+        *[("one", 1, 5.0)] * 2,
+        ("six", 6, 11.0),
+        ("six", 6, 12.0),
+        ("two", 2, 16.0),
+        ("two", 2, 18.0),
     ]
 
 

@@ -30,7 +30,9 @@ def test_a_loaded_table_gives_the_results_of_plain_files(spark, awkward_dir, lak
     with pytest.raises(SourceError, match="No table"):
         query(spark, lake)
     for _ in range(2):
-        etl.load(Run(spark, "admin", "API"), read_named(spark, awkward_dir, "stored_facts"), table_path(lake, "stored_facts"))
+        etl.load(
+            Run(spark, "admin", "API"), read_named(spark, awkward_dir, "stored_facts"), table_path(lake, "stored_facts")
+        )
     loaded, plain = (query(spark, folder).drop("record_id").toArrow() for folder in (lake, awkward_dir))
     assert plain.num_rows
     assert_same_rows(loaded, plain)

@@ -126,15 +126,26 @@ def test_policies_can_honour_nested_groups(spark):
 
 
 def test_the_sql_view_filters_and_masks(spark):
-    members = [("ana", "gestor_b"), ("bo", "gestor_b"), ("bo", "gestor_a"), (spark.sql("SELECT current_user()").first()[0], "gestor_b")]
+    members = [
+        ("ana", "gestor_b"),
+        ("bo", "gestor_b"),
+        ("bo", "gestor_a"),
+        (spark.sql("SELECT current_user()").first()[0], "gestor_b"),
+    ]
     members = inline_rows(spark, members, LAYOUTS["group_members"])
-    inline_rows(spark, [("other", 5), ("population_male", 7)], "indicator string, value int").createOrReplaceTempView("plain")
+    inline_rows(
+        spark, [("other", 5), ("population_male", 7)], "indicator string, value int"
+    ).createOrReplaceTempView("plain")
     seen = {
-        principal: rows(spark.sql(f"SELECT * FROM {policies.create_secured_view('guarded', 'plain', members, 'b', principal)}"))
+        principal: rows(
+            spark.sql(f"SELECT * FROM {policies.create_secured_view('guarded', 'plain', members, 'b', principal)}")
+        )
         for principal in ("ana", "bo", "stranger", None)
     }
     masked = [("other", None), ("population_male", None)]
-    assert seen == {"ana": masked, None: masked, "bo": [("other", 5), ("population_male", 7)], "stranger": [("population_male", 7)]}
+    assert seen == {
+        "ana": masked, None: masked, "bo": [("other", 5), ("population_male", 7)], "stranger": [("population_male", 7)]
+    }
 
 
 def stored_values(folder: Path, column: str) -> set:
@@ -145,12 +156,16 @@ def stored_values(folder: Path, column: str) -> set:
 
 def test_no_file_of_a_new_table_holds_clear_text_or_a_retired_key(spark, tmp_path):
     # The texts are made up.
-    inline_rows(spark, [("SP", "private"), ("RJ", "public")], "region string, sensitive_data string").write.parquet(f"{tmp_path}/source")
+    inline_rows(spark, [("SP", "private"), ("RJ", "public")], "region string, sensitive_data string").write.parquet(
+        f"{tmp_path}/source"
+    )
     clear = Table(spark, tmp_path / "clear").adopt(f"{tmp_path}/source")
     sealed, rotated = Table(spark, tmp_path / "sealed"), Table(spark, tmp_path / "rotated")
     secrecy.encrypt_table(clear, KEYRING, "old", F.col("region") == "SP", into=sealed)
     secrecy.rotate_key(sealed, KEYRING, "old", "new", into=rotated)
-    assert stored_values(tmp_path / "sealed", "sensitive_data") == stored_values(tmp_path / "rotated", "sensitive_data") == {None, "public"}
+    assert stored_values(tmp_path / "sealed", "sensitive_data") == stored_values(
+        tmp_path / "rotated", "sensitive_data"
+    ) == {None, "public"}
     assert stored_values(tmp_path / "rotated", "key_name") == {None, "new"} and secrecy.remnants(rotated) == []
     with pytest.raises(LoadError, match="already"):
         secrecy.rotate_key(sealed, KEYRING, "old", "new", into=rotated)

@@ -59,7 +59,9 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 def test_short_rows_are_filled_up_and_long_ones_fail(spark, tmp_path, multiline):
     (tmp_path / "short.csv").write_bytes(b'a,b,c\r\n1\r\n2,3,4\r\n"5,x",6\r\n7')
     short = csv_files.read_csv(spark, str(tmp_path / "short.csv"), multiline)
-    assert rows(short) == [("1", None, None), ("2", "3", "4"), ("5,x", "6", None), ("7", None, None)] and short.count() == 4
+    assert rows(short) == [
+        ("1", None, None), ("2", "3", "4"), ("5,x", "6", None), ("7", None, None)
+    ] and short.count() == 4
     for number, row in enumerate(["1,2,3,4", "1,2,,", "1,,,4"]):
         (tmp_path / f"{number}.csv").write_text(f"a,b,c\n{row}\n")
         with pytest.raises(PySparkException, match="more fields"):
@@ -70,7 +72,17 @@ def test_short_rows_are_filled_up_and_long_ones_fail(spark, tmp_path, multiline)
 def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, settings, tmp_path, line_end):
     settings({"spark.sql.files.maxPartitionBytes": 500})
     rng = random.Random(3)
-    cells = ["", "plain", '5" disk', 'ends"', '"a,b"', '"two\nlines"', '"say ""hi""\n""\n"', '"\n\n,"', '"' + "long\n" * 300 + '"']
+    cells = [
+        "",
+        "plain",
+        '5" disk',
+        'ends"',
+        '"a,b"',
+        '"two\nlines"',
+        '"say ""hi""\n""\n"',
+        '"\n\n,"',
+        '"' + "long\n" * 300 + '"',
+    ]
     records = [",".join([str(n), *rng.choices(cells, [9] * 8 + [1], k=rng.choice((1, 2, 2)))]) for n in range(300)]
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_bytes("\n".join(["\ufeffn,x,y", *records, "", "last"]).replace("\n", line_end).encode())
@@ -84,7 +96,11 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, setti
 
 
 def test_a_typed_snapshot_has_numbers_and_nulls(spark):
-    wide = inline_rows(spark, [("NA", " 1e3", "n/a", "007"), ("xa", "junk", "2", "")], "location_key string, latitude string, `a.b` string, area_code string")
+    wide = inline_rows(
+        spark,
+        [("NA", " 1e3", "n/a", "007"), ("xa", "junk", "2", "")],
+        "location_key string, latitude string, `a.b` string, area_code string",
+    )
     typed = csv_files.typed_snapshot(wide)
     assert [kind for _, kind in typed.dtypes] == ["string", "double", "double", "string", "int"]
     assert rows(typed) == [(None, 1000.0, None, "007", 2), ("xa", None, 2.0, None, 3)]

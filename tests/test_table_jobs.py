@@ -94,7 +94,9 @@ def test_corrections_and_loads_leave_the_columns_as_they_were(spark, table):
     original = table.read()
     corrections.merge_upserts(table, feed(spark, CHANGES[:1]))
     assert table.read().columns == original.columns
-    assert rows(corrections.annotated(table), "location_key", "action") == [(None, "kept"), ("a", "updated"), ("b", "kept")]
+    assert rows(corrections.annotated(table), "location_key", "action") == [
+        (None, "kept"), ("a", "updated"), ("b", "kept")
+    ]
     corrections.apply_change_feed(table, feed(spark, CHANGES))
     assert table.read().columns == original.columns
     assert rows(corrections.annotated(table), "change_id") == [(None,), (1,), (3,), (6,)]

@@ -31,7 +31,9 @@ def run(spark, tmp_path):
     def query(name: str, facts: list[tuple] = (), loaded=LOADED, ordered: bool = False, **tables) -> list[tuple]:
         tables["stored_facts"] = [(n, *row, loaded, loaded, loaded, "admin", "API") for n, row in enumerate(facts)]
         for table, content in tables.items():
-            pq.write_table(content if isinstance(content, pa.Table) else as_arrow(table, content), tmp_path / f"{table}.parquet")
+            pq.write_table(
+                content if isinstance(content, pa.Table) else as_arrow(table, content), tmp_path / f"{table}.parquet"
+            )
         result = named_queries()[name](spark, str(tmp_path))
         times = [column for column, kind in result.dtypes if kind == "timestamp"]
         result = result.withColumns({column: (F.unix_seconds(column) - LOADED.timestamp()) / 60 for column in times})
@@ -55,8 +57,15 @@ def city(city_id: int, country: str, point=(1.0, 2.0)) -> tuple:
 
 
 def test_per_capita_rates(run):
-    facts = [*report("xa_r_1", 1, 20, 50), *series("xa_r_1", {1: 10}), *report("xa_r", 999), fact("xa_r_2", point=(9.0, 9.0))]
-    found = run("per_capita_rates", facts, gazetteer=[city(2, "B"), city(1, "A", (1.004, 1.996))], country_population=[("A", 200), ("B", 0)])
+    facts = [
+        *report("xa_r_1", 1, 20, 50), *series("xa_r_1", {1: 10}), *report("xa_r", 999), fact("xa_r_2", point=(9.0, 9.0))
+    ]
+    found = run(
+        "per_capita_rates",
+        facts,
+        gazetteer=[city(2, "B"), city(1, "A", (1.004, 1.996))],
+        country_population=[("A", 200), ("B", 0)],
+    )
     assert found == [("A", 200, 30, 50, 0.15, 0.25), ("B", 0, 0, 0, None, None)]
 
 
@@ -68,44 +77,70 @@ def test_daily_new_cases(run):
 
 
 def test_weekly_case_trend(run):
-    facts = [*series("xa_r_1", {0: 0, 1: 7, 7: 21, 8: 28}), *series("xa_r_2", {0: 1, 1: 8}), *series("xa", {0: 0, 1: 500})]
+    facts = [
+        *series("xa_r_1", {0: 0, 1: 7, 7: 21, 8: 28}), *series("xa_r_2", {0: 1, 1: 8}), *series("xa", {0: 0, 1: 500})
+    ]
     assert [row[2:] for row in run("weekly_case_trend", facts)] == [(on(1), 14, 2), (on(7), 14, 4), (on(8), 7, 3)]
 
 
 def test_carried_forward_totals(run):
     facts = [*series("xa_r_1", {0: 10, 2: 12}), *series("xa_r_2", {1: 5}), *series("xb_r_1", {3: 1})]
     assert [(row[0], *row[2:]) for row in run("carried_forward_totals", facts)] == [
-        ("xa", on(0), 10, 1, 1), ("xa", on(1), 15, 2, 1), ("xa", on(2), 17, 2, 1), ("xa", on(3), 17, 2, 0), ("xb", on(3), 1, 1, 1)
+        ("xa", on(0), 10, 1, 1),
+        ("xa", on(1), 15, 2, 1),
+        ("xa", on(2), 17, 2, 1),
+        ("xa", on(3), 17, 2, 0),
+        ("xb", on(3), 1, 1, 1),
     ]
 
 
 def test_case_rates_by_sex(run):
-    facts = [*report("xa_r_1", 10, 5, 0, 1000, 1000), *report("xb_r_1", 30, 45, 0, 1000, 1500), *report("xb_r_2", 7, 0, 0, 9, 9)]
-    assert run("case_rates_by_sex", facts) == [(None, 2, 2000, 2000, 1), ("xa", 1, 1000, 500, 2), ("xb", 1, 3000, 3000, 1)]
+    facts = [
+        *report("xa_r_1", 10, 5, 0, 1000, 1000),
+        *report("xb_r_1", 30, 45, 0, 1000, 1500),
+        *report("xb_r_2", 7, 0, 0, 9, 9),
+    ]
+    assert run("case_rates_by_sex", facts) == [
+        (None, 2, 2000, 2000, 1), ("xa", 1, 1000, 500, 2), ("xb", 1, 3000, 3000, 1)
+    ]
 
 
 def test_vaccination_case_correlation(run):
     # Case rates of 0.1, 0.2 and 0.3 against vaccination rates of 0.6, 0.2 and 0.4.
-    towns = {"xa_r_1": (5, 5, 60), "xa_r_2": (10, 10, 20), "xa_r_3": (15, 15, 40), "xa_r_4": (1, 1, 101), "xb_r_1": (1, 1, 1)}
+    towns = {
+        "xa_r_1": (5, 5, 60), "xa_r_2": (10, 10, 20), "xa_r_3": (15, 15, 40), "xa_r_4": (1, 1, 101), "xb_r_1": (1, 1, 1)
+    }
     facts = [row for key, values in towns.items() for row in report(key, *values, 50, 50)]
     assert run("vaccination_case_correlation", facts) == [("xa", 3, 0.2, 0.4, -0.5), ("xb", 1, 0.02, 0.01, None)]
 
 
 def test_top_locations_per_country(run):
-    facts = [row for n in range(11) for row in report(f"xa_r_{n:02d}", 1, -5)] + report("xa_r_99", 4, 5) + report("xa_r_0", 0)
+    facts = [
+        row for n in range(11) for row in report(f"xa_r_{n:02d}", 1, -5)
+    ] + report("xa_r_99", 4, 5) + report("xa_r_0", 0)
     expected = [("xa", 0, "xa_r_99", 9, 0.45), *(("xa", n + 1, f"xa_r_{n:02d}", 1, 0.05) for n in range(9))]
     assert run("top_locations_per_country", facts) == expected
 
 
 def test_hierarchy_reconciliation(run):
     facts = [*report("xa_r_1", 3), *report("xa_r_2", -1), *series("xa_r", {0: 1, 1: 10}), *report("xb", 7)]
-    assert run("hierarchy_reconciliation", facts) == [("xa", MALE_CASES, 1, 10, None, None), ("xa_r", MALE_CASES, 2, 2, 10, 8)]
+    assert run("hierarchy_reconciliation", facts) == [
+        ("xa", MALE_CASES, 1, 10, None, None), ("xa_r", MALE_CASES, 2, 2, 10, 8)
+    ]
 
 
 def test_indicator_coverage(run):
-    facts = [fact("xa", day(2), "a", 0.0), fact("xa_r", day(5), "a", None), fact("xb", "soon", "b", 1.0), fact(None, indicator="c")]
+    facts = [
+        fact("xa", day(2), "a", 0.0),
+        fact("xa_r", day(5), "a", None),
+        fact("xb", "soon", "b", 1.0),
+        fact(None, indicator="c"),
+    ]
     assert run("indicator_coverage", facts) == [
-        ("xa", "a", 2, 1, 0.5, on(2)), ("xa", "b", 2, 0, 0, None), ("xb", "a", 1, 0, 0, None), ("xb", "b", 1, 1, 1, None)
+        ("xa", "a", 2, 1, 0.5, on(2)),
+        ("xa", "b", 2, 0, 0, None),
+        ("xb", "a", 1, 0, 0, None),
+        ("xb", "b", 1, 1, 1, None),
     ]
 
 
@@ -133,23 +168,36 @@ def load_event(event_id: int, elapsed: float | None, n_rows: int | None, status:
 
 
 def test_stage_performance(run):
-    log = [load_event(1, 1.0, 100), *[load_event(2, 3.0, 300)] * 2, load_event(3, 11.0, None), load_event(4, 50.0, None, "failed")]
+    log = [
+        load_event(1, 1.0, 100),
+        *[load_event(2, 3.0, 300)] * 2,
+        load_event(3, 11.0, None),
+        load_event(4, 50.0, None, "failed"),
+    ]
     assert run("stage_performance", run_log=log) == [("load", on(0), 4, 1, 3, 10.2, 100)]
 
 
 def test_odd_sized_loads(run):
-    log = [load_event(number, 1.0, size) for number, size in enumerate([29, 30, 90, 270, 271])] + [load_event(9, 1.0, 1, "failed")]
-    assert run("odd_sized_loads", run_log=log) == [(0, 0, "API", 0, 29, 90, "too_small"), (4, 4, "API", 4, 271, 90, "too_large")]
+    log = [load_event(number, 1.0, size) for number, size in enumerate([29, 30, 90, 270, 271])] + [
+        load_event(9, 1.0, 1, "failed")
+    ]
+    assert run("odd_sized_loads", run_log=log) == [
+        (0, 0, "API", 0, 29, 90, "too_small"), (4, 4, "API", 4, 271, 90, "too_large")
+    ]
 
 
-def access(event_id: int, principal: str | None, secured_id: int | None, key: str | None = None, outcome: str = "granted") -> tuple:
+def access(
+    event_id: int, principal: str | None, secured_id: int | None, key: str | None = None, outcome: str = "granted"
+) -> tuple:
     return event_id, at(event_id), at(99), principal, "read", secured_id, key, outcome
 
 
 SECURITY = {
     "group_members": [("ana", "team"), ("ana", "team"), ("team", "chiefs")],
     "group_grants": [("team", "key", "k1"), ("team", "region", "SP"), ("chiefs", "region", "RJ")],
-    "secured_records": [(1, "SP", "a", 1, None), (2, "RJ", "a", 1, None), (2, "RJ", "b", 1, None), (3, "RJ", "a", 1, None)],
+    "secured_records": [
+        (1, "SP", "a", 1, None), (2, "RJ", "a", 1, None), (2, "RJ", "b", 1, None), (3, "RJ", "a", 1, None)
+    ],
     "access_log": [
         *[access(1, "ana", 1, "k1")] * 2,
         access(2, "ana", 2, "k2"),
@@ -187,7 +235,13 @@ def test_the_sorts_return_their_rows_in_order(run):
     facts = [
         fact(indicator=name, value=value, point=(float(n), 0.0))
         for n, size in enumerate(sizes.values())
-        for name, value in {VACCINATED: 10 - size, MALE_POPULATION: 1.0, MALE_CASES: size, FEMALE_POPULATION: 1.0, FEMALE_CASES: 10 - size}.items()
+        for name, value in {
+            VACCINATED: 10 - size,
+            MALE_POPULATION: 1.0,
+            MALE_CASES: size,
+            FEMALE_POPULATION: 1.0,
+            FEMALE_CASES: 10 - size,
+        }.items()
     ]
 
     def first_column(name: str) -> list[str]:
