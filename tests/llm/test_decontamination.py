@@ -28,9 +28,8 @@ def brute_force(rows, items):
                 if holders := phrases.get(tuple(words[at : at + size])):
                     hit |= set(range(at, at + size))
                     found |= holders
-        yield doc_id, len(words), len(hit), sorted(
-            map(str, found - {None})
-        ), 0 < len(hit) and 20 * len(hit) >= len(words)
+        contaminated = 0 < len(hit) and 20 * len(hit) >= len(words)
+        yield doc_id, len(words), len(hit), sorted(map(str, found - {None})), contaminated
 
 
 def benchmark(spark, items):

@@ -41,9 +41,8 @@ def brute_force(rows, similarity):
     }
     group = {text: {text} for text in texts}
     for a, b in itertools.combinations(texts, 2):
-        if not weights[a].keys().isdisjoint(weights[b]) and (weights[a] & weights[b]).total() >= 0.8 * (
-            weights[a] | weights[b]
-        ).total():
+        one, other = weights[a], weights[b]
+        if not one.keys().isdisjoint(other) and (one & other).total() >= 0.8 * (one | other).total():
             united = group[a] | group[b]
             group |= dict.fromkeys(united, united)
     for doc_id, text in rows:
@@ -69,9 +68,7 @@ def rows():
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(rare_count=10, tile_bytes=10_000)], ids=[
-        "defaults", "common shingles and tiles"
-    ]
+    "similarity", [Similarity(), Similarity(rare_count=10, tile_bytes=10_000)], ids=["defaults", "common and tiled"]
 )
 def test_classes_are_those_of_all_pairs(spark, rows, similarity):
     assert bag(near_duplicate_classes(documents(spark, rows, digest=1), similarity)) == bag(
