@@ -59,10 +59,22 @@ for more details."""
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+# The headings by which the long licences' own texts are known.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 # Pairs of a licence and one wording of it.
 TEMPLATES = (
     *((key, notice.format(name)) for key, names in _NAMES.items() for name in names for notice in _NOTICES),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
+    *_TITLES.items(),
     ("MIT", _MIT),
     ("ISC", _ISC),
     ("Apache-2.0", _APACHE),

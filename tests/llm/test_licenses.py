@@ -14,6 +14,10 @@ from epiloom.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpus import bag
 
 FULL_TEXT = {key: text for key, text in TEMPLATES if len(text) > 150}
+LESSER_GPL = """  GNU LESSER GENERAL PUBLIC LICENSE
+    Version 3, 29 June 2007
+
+It incorporates the terms and conditions of version 3 of the GNU General Public License."""
 
 
 def files(spark, rows):
@@ -28,6 +32,7 @@ def test_own_notices_win_and_the_nearest_file_is_inherited(spark, no_broadcasts)
         ("a/x.py", "print(1)", "MIT", "a/LICENSE"),
         ("/a//deep/er/y.py", None, "MIT", "a/LICENSE"),
         ("a/b/COPYING.txt", FULL_TEXT["GPL-2.0"], "GPL-2.0", "a/b/COPYING.txt"),
+        ("e/LICENSE", LESSER_GPL, "LGPL-3.0", "e/LICENSE"),
         ("a/b/c/z.py", "", "GPL-2.0", "a/b/COPYING.txt"),
         ("a/b/own.py", f"{header}\nimport os\n" + "x = 1\n" * 500, "BSD-3-Clause", "a/b/own.py"),
         ("a/bc/w.py", "She lost her driving licence last year.", "MIT", "a/LICENSE"),
