@@ -17,7 +17,7 @@ from epiloom.sources.inline import inline_rows
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.]+|\.(?:txt|md|rst|lesser))?$"
-_CUE = "licen[sc]|copyright|rights reserved|public domain|hereby granted|redistribution and use|under the (?:cc|gnu)"
+_CUE = "licen[sc]|copyright|rights reserved|public domain|hereby granted|redistribution and use|cc0|the gnu"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 # A version such as 2.0 is one word.
 _WORD = r"[a-z]++|[0-9]++(?:\.[0-9]++)?"
