@@ -28,7 +28,7 @@ from epiloom.errors import LoadError, SourceError
 from epiloom.functions.cells import quote_name
 from epiloom.sources.files import Folder
 
-_TOGETHER = "together"
+_AWAITS = "awaits"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Table:
         if number is not None:
             return self._numbered(number)
         newest = current = self._numbered(self._newest_number())
-        while (mark := current.notes.get(_TOGETHER)) and not self._has_landed(mark):
+        while (mark := current.notes.get(_AWAITS)) and not self._has_landed(mark):
             current = self._numbered(current.number - 1)
         return Version(newest.number, current.folders, current.schema, current.notes)
 
@@ -124,7 +124,7 @@ class Table:
 
         Its notes carry over, except those that ``notes`` sets anew or clears with ``None``.
         """
-        notes = {**base.notes, _TOGETHER: None, **(notes or {})}
+        notes = {**base.notes, _AWAITS: None, **(notes or {})}
         notes = {key: note for key, note in notes.items() if note is not None}
         manifest = {"folders": list(folders), "schema": schema.jsonValue(), "notes": notes}
         try:
@@ -161,8 +161,8 @@ class Table:
 
     def _has_landed(self, mark: dict) -> bool:
         """Whether the last table of a set that was replaced together was published too."""
-        last = Table(self.spark, mark["table"])
-        return last._newest_number() >= mark["version"] and last.version(mark["version"]).notes.get(_TOGETHER) == mark
+        last, number = Table(self.spark, mark["table"]), mark["version"]
+        return last._newest_number() >= number and mark["folder"] in last.version(number).folders
 
     def _newest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last of a stream's many versions."""
@@ -181,10 +181,14 @@ class Table:
 def replace_together(writes: Sequence[tuple[Table, DataFrame]]) -> None:
     """Replace several tables. Readers see the new rows of none until the last is published."""
     staged = [(table, table.version(), table.stage(df), df.schema) for table, df in writes]
-    last, last_base, _, _ = staged[-1]
-    mark = {"run": uuid.uuid4().hex, "table": Folder(last.spark, last.path).uri, "version": last_base.number + 1}
-    for table, base, folder, schema in staged:
-        table.publish(base, [folder], schema, {_TOGETHER: mark})
+    last, last_base, last_folder, last_schema = staged.pop()
+    mark = {"table": Folder(last.spark, last.path).uri, "version": last_base.number + 1, "folder": last_folder}
+    notes = {_AWAITS: mark}
+    waiting = [(table, table.publish(base, [folder], schema, notes)) for table, base, folder, schema in staged]
+    last.publish(last_base, [last_folder], last_schema)
+    # Once the mark is gone, each table can be read, moved or removed without the last.
+    for table, version in waiting:
+        table.publish(version, version.folders, version.schema)
 
 
 def read_table(spark: SparkSession, path: str, file_format: str = "parquet", layout: str | None = None) -> DataFrame:

@@ -167,8 +167,8 @@ def test_tables_replaced_together_change_together(spark, tmp_path, monkeypatch):
     for value, stopped, seen in [(2, False, 2), (3, True, 2), (4, True, 2), (5, False, 5)]:
         replace(value, stopped)
         assert rows(first.read()) == rows(last.read()) == [(seen,)]
-    last.append(numbers(spark, 6))
-    assert rows(first.read()) == [(5,)]
+    (tmp_path / "last").rename(tmp_path / "elsewhere")
+    assert rows(first.read()) == rows(read_table(spark, str(tmp_path / "elsewhere"))) == [(5,)]
 
 
 def test_a_write_based_on_an_outdated_version_is_refused(spark, tmp_path):
