@@ -10,7 +10,7 @@ from epiloom.errors import SourceError
 from epiloom.schema import LAYOUTS
 from epiloom.sources.files import Folder
 from epiloom.sources.scratch import scratch_path
-from epiloom.sources.table import Table, read_table
+from epiloom.sources.table import Table, is_versioned, read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,11 +34,11 @@ def stream_named(
     reader = spark.readStream.schema(LAYOUTS[name])
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    table = Table(spark, table_path(data_dir, name))
-    if table.exists() or Folder(spark, table.path).has("data"):
-        return reader.parquet(_published(table, follower))
+    path = table_path(data_dir, name)
+    if is_versioned(spark, path):
+        return reader.parquet(_published(Table(spark, path), follower))
     # As a pattern the path may name a single file; otherwise streams insist on a folder.
-    return reader.parquet(table.path.removesuffix("t") + "[t]")
+    return reader.parquet(path.removesuffix("t") + "[t]")
 
 
 def _published(table: Table, follower: str | None) -> str:

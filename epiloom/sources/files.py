@@ -16,7 +16,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        # By its whole name, a class takes one call into the JVM instead of one for each package.
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(path)
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)

@@ -191,15 +191,19 @@ def replace_together(writes: Sequence[tuple[Table, DataFrame]]) -> None:
         table.publish(version, version.folders, version.schema)
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a ``Table``'s, even one whose first load failed and left no manifest."""
+    folder = Folder(spark, path)
+    return folder.has("_versions") or folder.has("data")
+
+
 def read_table(spark: SparkSession, path: str, file_format: str = "parquet", layout: str | None = None) -> DataFrame:
     """Read a versioned table, or else plain files in any format that the session supports.
 
     For plain files, a known ``layout`` saves the job that would infer it.
     """
-    table = Table(spark, path)
-    # A first load that failed leaves folders but no manifest; that is no table, not an empty one.
-    if table.exists() or Folder(spark, path).has("data"):
-        return table.read()
+    if is_versioned(spark, path):
+        return Table(spark, path).read()
     try:
         return (spark.read.schema(layout) if layout else spark.read).format(file_format).load(path)
     except AnalysisException as error:
