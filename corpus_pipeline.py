@@ -9,17 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.llm.decontamination import decontaminate
-from epiloom.llm.frames import save
+from epiloom.llm.frames import save, spread_small
 from epiloom.llm.near_duplicates import drop_near_duplicates
 from epiloom.llm.personal_data import redact_personal_data
 from epiloom.llm.quality import filter_quality
-from epiloom.llm.queries import place_documents, read_documents
+from epiloom.llm.queries import place_documents
 from epiloom.sources.dataset import read_named
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and depleted documents, and the boilerplate lines of the others."""
-    return filter_quality(docs)
+    return filter_quality(spread_small(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result."""
-    docs = read_documents(spark, sf_dir)
+    docs = read_named(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs, _ = save(stage(spark, docs, sf_dir), name)
     return docs

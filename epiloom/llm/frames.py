@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.functions.cells import quote_name
+from epiloom.sources.files import Folder
 from epiloom.sources.scratch import scratch_path
 
 _ASIDE = "columns_set_aside"
+_SMALL_TABLE_BYTES = 16 << 20
 
 
 def whole_text(name: str = "text") -> Column:
@@ -101,6 +105,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_small(table: DataFrame) -> DataFrame:
+    """Deal a table of a few small files over all cores, as each text is much work. Others pass untouched."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = accumulate(Folder(spark, unquote(file)).size() for file in files)
+    is_small = 0 < len(files) < cores and all(size <= _SMALL_TABLE_BYTES for size in sizes)
+    return table.repartition(cores) if is_small else table
+
+
 def bounded_sample(df: DataFrame, n_rows: int) -> DataFrame:
     """At most ``n_rows``, chosen by a hash of their content, in one partition."""
     return df.orderBy(F.xxhash64(*map(quote_name, df.columns))).limit(n_rows)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.llm.decontamination import find_benchmark_passages
+from epiloom.llm.frames import spread_small
 from epiloom.llm.main_text import extract_main_text
 from epiloom.llm.near_duplicates import near_duplicate_classes
 from epiloom.llm.packing import pack_pieces
@@ -18,18 +19,13 @@ from epiloom.llm.repeated_strings import remove_repeated_strings
 from epiloom.llm.secret_scan import scan_secrets
 from epiloom.llm.token_matrices import write_token_matrices
 from epiloom.llm.tokens import Tokenization, tokenize
-from epiloom.sources.dataset import read_named, table_path
-from epiloom.sources.files import Folder
+from epiloom.sources.dataset import read_named
 from epiloom.sources.scratch import scratch_path
 
-_SMALL_TABLE_BYTES = 16 << 20
-
 
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of texts. One too small to be split is dealt over all cores, as each row is much work."""
-    table = read_named(spark, data_dir, name)
-    is_small = Folder(spark, table_path(data_dir, name)).size() <= _SMALL_TABLE_BYTES
-    return table.repartition(spark.sparkContext.defaultParallelism) if is_small else table
+    """A table of texts, on all cores even if it is too small to be split."""
+    return spread_small(read_named(spark, data_dir, name))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
