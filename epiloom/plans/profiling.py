@@ -8,8 +8,10 @@ from epiloom.functions.numbers import nan_to_null
 from epiloom.jobs import etl
 from epiloom.jobs.run_log import Run
 from epiloom.operators import profile, sketches
+from epiloom.operators.correlations import pairwise_correlations
 from epiloom.operators.ordering import first_rows
 from epiloom.operators.quantiles import QUARTILES
+from epiloom.operators.scaling import spread
 from epiloom.schema import FACT_KEY
 from epiloom.sources.dataset import read_named, table_path
 
@@ -55,3 +57,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that make up a hundredth or more of a text column."""
     facts = read_named(spark, data_dir, "stored_facts")
     return sketches.frequent_values(facts, profile.text_columns(facts))
+
+
+def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each two of the snapshot's indicators go together across localities, to choose variables by."""
+    return pairwise_correlations(spread(read_named(spark, data_dir, "snapshot_wide")))

@@ -1,6 +1,6 @@
 """The exact queries of ``profiling`` in DuckDB's SQL."""
 
-from epiloom.plans.common_sql import FACTS
+from epiloom.plans.common_sql import FACTS, IS_LOCALITY, SNAPSHOT
 
 
 def spread_of(value: str) -> str:
@@ -54,3 +54,20 @@ SELECT (row_number() OVER (
     record_id, location_key, date, indicator, value
 FROM _stored_facts ORDER BY position LIMIT 5
 """
+
+INDICATOR_CORRELATIONS = f"""
+WITH {SNAPSHOT},
+localities AS (
+    SELECT location_key, indicator, max(value) AS value FROM unpivoted
+    WHERE {IS_LOCALITY} AND isfinite(value) GROUP BY ALL),
+pairs AS (
+    SELECT a.indicator AS indicator_a, b.indicator AS indicator_b,
+        a.value / greatest(max(abs(a.value)) OVER pair, 1e-300) AS x,
+        b.value / greatest(max(abs(b.value)) OVER pair, 1e-300) AS y
+    FROM localities a JOIN localities b ON a.location_key = b.location_key AND a.indicator < b.indicator
+    WINDOW pair AS (PARTITION BY a.indicator, b.indicator))
+SELECT indicator_a, indicator_b, count(*) AS n_locations,
+    CASE WHEN count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y)
+        THEN CASE WHEN abs(corr(x, y)) < 1e-6 THEN 0 ELSE corr(x, y) END END AS correlation
+FROM pairs GROUP BY indicator_a, indicator_b
+"""
