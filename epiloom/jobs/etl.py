@@ -18,6 +18,7 @@ from epiloom.jobs.run_log import Run, StageEvent
 from epiloom.operators import changes, profile, reshape, validation
 from epiloom.operators.scaling import checkpoint, checkpoint_measured, spread
 from epiloom.schema import AUDIT_COLUMNS, FACT_COLUMNS, IDENTIFIERS, PERMITTED_USERS
+from epiloom.sources.column_types import with_inferred_types
 from epiloom.sources.csv_files import read_csv, typed_snapshot
 from epiloom.sources.table import overwrite_table, read_table
 
@@ -46,6 +47,7 @@ def run_process(
     permitted: Sequence[str] = PERMITTED_USERS,
     multiline: bool = True,
     table_format: str = "parquet",
+    infer_types: bool = False,
 ) -> ProcessResult:
     """Run one of ``PROCESSES`` by name.
 
@@ -55,7 +57,8 @@ def run_process(
     and gives its ``profile`` and ``indicators``.
 
     If no cell of the snapshot spans lines, turn ``multiline`` off: a huge file is then split
-    without first looking for the ends of its records.
+    without first looking for the ends of its records. With ``infer_types``, ``extract`` works out
+    each column's type from its cells, rather than taking all but the known texts as numbers.
     """
     if process not in PROCESSES:
         raise ValueError(f"Unknown process {process!r}; choose from {', '.join(PROCESSES)}.")
@@ -70,6 +73,8 @@ def run_process(
         return ProcessResult(summarize(run, table_path, table_format), run.events)
     if writes:
         authorize(run, permitted)
+    if process == "extract" and infer_types:
+        return ProcessResult({"wide": extract_inferring(run, snapshot_path, multiline)}, run.events)
     if process == "extract":
         return ProcessResult({"wide": typed_snapshot(extract(run, snapshot_path, multiline))}, run.events)
     cells, facts = extract_and_transform(run, snapshot_path, multiline)
@@ -99,6 +104,14 @@ def extract(run: Run, snapshot_path: str, multiline: bool = True) -> DataFrame:
     return wide
 
 
+def extract_inferring(run: Run, snapshot_path: str, multiline: bool = True) -> DataFrame:
+    """Read and validate a snapshot of unknown columns, and type them by their cells. It is parsed once."""
+    with _extracting(run, snapshot_path) as event:
+        cells = checkpoint(spread(read_csv(run.spark, snapshot_path, multiline)))
+        _note(validate(cells), event)
+        return with_inferred_types(cells)
+
+
 def transform(run: Run, wide: DataFrame, indicators: Sequence[str] | None = None) -> DataFrame:
     """Reshape a freshly read snapshot into distinct long facts.
 
