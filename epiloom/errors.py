@@ -15,3 +15,7 @@ class LoadError(EpiloomError):
 
 class BackupError(EpiloomError):
     """A backup does not hold the rows that it should."""
+
+
+class KeyUseError(EpiloomError):
+    """A key is used after it was retired, or is to be retired while rows still need it."""

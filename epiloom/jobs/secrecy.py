@@ -1,30 +1,36 @@
-"""Encrypting a stored table's sensitive column and rotating its keys.
+"""Encrypting a stored table's sensitive column, and rotating and retiring its keys.
 
-Both rewrite the table all or nothing, so a stopped run is simply started again. Written ``into``
+The first two rewrite the table all or nothing, so a stopped run is simply started again. Written ``into``
 a new table, the result lies in a folder that has never held the old content. Rewritten in place,
-the earlier versions keep it: the library deletes nothing, so remove what ``remnants`` lists before
-calling the text protected or the old key retired.
+the earlier versions keep it. ``purge`` removes those that this run wrote; what ``remnants`` lists
+after that is from other runs, and is for the table's owner to remove.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.errors import LoadError
-from epiloom.operators.encryption import SENSITIVE, Keyring, encrypt, rotate
+from epiloom.errors import KeyUseError, LoadError
+from epiloom.functions.numbers import sum_or_zero
+from epiloom.operators.encryption import SENSITIVE, Keyring, decrypt, encrypt, rotate
+from epiloom.sources.files import Folder
 from epiloom.sources.table import Table, Version
 
 logger = logging.getLogger(__name__)
 
+_RETIRED = "retired_keys"
+
 
 def encrypt_table(
     table: Table, keyring: Keyring, key_name: str, condition: Column, column: str = SENSITIVE, into: Table | None = None
 ) -> int:
     """Encrypt the clear texts of the rows that match; return how many there were."""
     base = table.version()
+    _refuse_retired(base, key_name)
     rows = table.read(base)
     matches = rows.where(condition & F.col(column).isNotNull()).count()
     if into or matches or "ciphertext" not in rows.columns:
@@ -36,6 +42,7 @@ def encrypt_table(
 def rotate_key(table: Table, keyring: Keyring, old: str, new: str, into: Table | None = None) -> int:
     """Move every row under key ``old`` to key ``new``; return how many there were."""
     base = table.version()
+    _refuse_retired(base, old, new)
     rows = table.read(base)
     matches = rows.where(F.col("key_name") == old).count()
     if into or matches or "rotated_from" not in rows.columns:
@@ -49,11 +56,61 @@ def remnants(table: Table) -> list[str]:
     return [*table.unused_folders(), *table.superseded_sources()]
 
 
+def purge(table: Table, keyring: Keyring, copies: Sequence[str] = (), column: str = SENSITIVE) -> list[str]:
+    """Remove the superseded content that was written through ``table``; return where some is left.
+
+    Nothing goes until the current rows have been read back and decrypted. A stopped purge is simply
+    called again. Folders of other runs, adopted sources and the ``copies`` that the caller knows
+    of, such as backups, are never touched, only reported.
+    """
+    decrypt(table.read(), keyring, column).write.format("noop").mode("append").save()
+    table.purge()
+    left = [*remnants(table), *copies]
+    if left:
+        logger.warning("Old content of %s is still kept in: %s", table.path, ", ".join(left))
+    return left
+
+
+def retire_key(table: Table, keyring: Keyring, name: str) -> None:
+    """Bar a key from the table and drop it from the ring, unless any of the table's files needs it."""
+    base = table.version()
+    if unfinished := [path for path in table.unused_folders() if Folder(table.spark, path).has("_temporary")]:
+        raise KeyUseError(f"Key {name} may be needed by unfinished writes: {', '.join(unfinished)}")
+    if not _kept_rows(table).where(F.col("key_name") == name).isEmpty():
+        raise KeyUseError(f"Key {name} is still needed by files of {table.path}.")
+    table.publish(base, base.folders, base.schema, {_RETIRED: sorted({*base.notes.get(_RETIRED, ()), name})})
+    keyring.forget(name)
+    logger.info("Retired key %s of %s", name, table.path)
+
+
+def inventory(table: Table, keyring: Keyring, by: Sequence[str] = (), column: str = SENSITIVE) -> DataFrame:
+    """What all files of an encrypted table hold, earlier versions included, per ``by`` and ``key_name``.
+
+    ``n_clear`` counts the rows with clear text, and ``n_chars`` the characters of the original texts.
+    """
+    rows = decrypt(_kept_rows(table), keyring, column, into="original")
+    return rows.groupBy(*by, "key_name").agg(
+        F.count("*").alias("n_rows"),
+        F.count(column).alias("n_clear"),
+        sum_or_zero(F.length("original")).alias("n_chars"),
+    )
+
+
+def _kept_rows(table: Table) -> DataFrame:
+    version = table.version()
+    return table.read_folders([*version.folders, *table.unused_folders()], version.schema)
+
+
+def _refuse_retired(version: Version, *names: str) -> None:
+    if retired := sorted(set(names) & set(version.notes.get(_RETIRED, ()))):
+        raise KeyUseError(f"These keys are retired: {', '.join(retired)}")
+
+
 def _store(rows: DataFrame, table: Table, base: Version, into: Table | None) -> None:
     if into and into.exists():
         raise LoadError(f"There is a table at {into.path} already.")
     if into:
-        into.replace(rows)
+        into.replace(rows, notes={_RETIRED: base.notes.get(_RETIRED)})
     else:
         table.replace(rows, base=base)
     left = [*remnants(table), *(table.locations() if into else [])]

@@ -41,6 +41,10 @@ class Keyring:
     def without(self, name: str) -> Keyring:
         return Keyring({other: key for other, key in self._keys.items() if other != name})
 
+    def forget(self, name: str) -> None:
+        """Drop a key, so that any later use of it through this ring fails."""
+        self._keys.pop(name, None)
+
     def attach(self, df: DataFrame, key_name: Column, alias: str) -> tuple[DataFrame, Column]:
         """Join the key that ``key_name`` names. Using an unknown one fails the job."""
         ring = inline_rows(df.sparkSession, self._keys.items(), f"ring_name string, {alias} binary")

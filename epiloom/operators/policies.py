@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiloom.functions.cells import quote_name
 from epiloom.functions.indicators import indicator_is
 from epiloom.operators.encryption import Keyring, decrypt
 from epiloom.operators.membership import entitlements, membership_flags
@@ -118,8 +119,26 @@ def register_policies(members: DataFrame) -> list[str]:
     They are ``policy_a(principal, indicator)``, ``policy_b`` and ``mask_value(principal, value)``.
     Defining them again replaces them.
     """
-    spark = members.sparkSession
     members.createOrReplaceTempView(MEMBERS_VIEW)
+    return _define_functions(members.sparkSession)
+
+
+def create_masked_view(spark: SparkSession, view: str, table: str, members: str, reader: str = "current_user()") -> str:
+    """Offer a catalog table under a name that always masks ``value``, and define both row policies.
+
+    ``members`` names a catalog table too. Each query reads it anew, so a change of membership needs
+    no new definition. ``reader`` is the SQL expression for who asks. Conditions and aggregates on
+    the view see only the masked value. Defining the view again replaces it; returns its name.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {MEMBERS_VIEW} AS SELECT principal, group_name FROM {members}")
+    _define_functions(spark)
+    masked = f"mask_value({reader}, value) AS value"
+    columns = ", ".join(masked if name == "value" else quote_name(name) for name in spark.table(table).columns)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {columns} FROM {table}")
+    return view
+
+
+def _define_functions(spark: SparkSession) -> list[str]:
     for name, (group, for_members) in _POLICIES.items():
         spark.sql(
             f"""

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiloom.jobs.secrecy import encrypt_table
+from epiloom.jobs import secrecy
 from epiloom.operators import audits, membership, policies
 from epiloom.operators.encryption import SENSITIVE, Keyring, decrypt
-from epiloom.operators.scaling import union_all
+from epiloom.operators.scaling import checkpoint, union_all
 from epiloom.sources import catalog
-from epiloom.sources.dataset import read_named, working_copy
+from epiloom.sources.dataset import read_named, table_path, working_copy
 from epiloom.sources.scratch import scratch_path
 from epiloom.sources.table import Table
 
@@ -96,12 +96,36 @@ def encrypt_column(
     """
     keyring = keyring or Keyring.generate(key_name)
     clear, table = working_copy(spark, data_dir, "secured_records"), Table(spark, scratch_path(spark, "encrypted"))
-    encrypt_table(clear, keyring, key_name, F.col("region") == region, into=table)
+    secrecy.encrypt_table(clear, keyring, key_name, F.col("region") == region, into=table)
     return decrypt(table.read(), keyring, into="recovered").select(
         "id", "region", "key_name", "ciphertext", F.col(SENSITIVE).alias("clear_text"), "recovered"
     )
 
 
+def retire_key(spark: SparkSession, data_dir: str, keyring: Keyring | None = None) -> DataFrame:
+    """What storage holds once a clear copy is encrypted by region, and again once a key is retired.
+
+    SP goes under ``key_old`` and RJ under ``key_lab``; then ``key_old`` gives way to ``key_new``.
+    Each phase ends with a purge. Without a ``keyring`` the keys are random.
+    """
+    keyring = keyring or Keyring.generate("key_old", "key_lab", "key_new")
+    table, source = Table(spark, scratch_path(spark, "retiring")), table_path(data_dir, "secured_records")
+
+    def kept(phase: str) -> DataFrame:
+        return checkpoint(secrecy.inventory(table, keyring, ["region"]).select(F.lit(phase).alias("phase"), "*"))
+
+    table.replace(read_named(spark, data_dir, "secured_records"))
+    for region, key_name in (("SP", "key_old"), ("RJ", "key_lab")):
+        secrecy.encrypt_table(table, keyring, key_name, F.col("region") == region)
+    secrecy.purge(table, keyring, [source])
+    encrypted = kept("encrypted")
+
+    secrecy.rotate_key(table, keyring, "key_old", "key_new")
+    secrecy.purge(table, keyring, [source])
+    secrecy.retire_key(table, keyring, "key_old")
+    return encrypted.unionByName(kept("retired"))
+
+
 def key_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who used which key, and which uses no grant covers."""
     tables = ("access_log", "group_members", "group_grants")

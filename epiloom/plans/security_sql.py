@@ -90,3 +90,12 @@ SELECT principal, grant_type, target, depth, via_group, count(event_id) AS n_use
 FROM held LEFT JOIN (SELECT * FROM uses WHERE outcome = 'granted') USING (principal, grant_type, target)
 GROUP BY ALL
 """
+
+RETIRE_KEY = """
+SELECT phase, region,
+    CASE WHEN sensitive_data IS NOT NULL THEN CASE region WHEN 'SP' THEN sp_key WHEN 'RJ' THEN 'key_lab' END END
+        AS key_name,
+    count(*) AS n_rows, count(sensitive_data) FILTER (coalesce(region, '') NOT IN ('SP', 'RJ')) AS n_clear,
+    coalesce(sum(length(sensitive_data)), 0)::BIGINT AS n_chars
+FROM secured_records, (VALUES ('encrypted', 'key_old'), ('retired', 'key_new')) phases(phase, sp_key) GROUP BY ALL
+"""

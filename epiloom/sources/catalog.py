@@ -34,5 +34,12 @@ def insert_rows(df: DataFrame, name: str) -> None:
     df.select(*map(quote_name, df.sparkSession.table(name).columns)).write.insertInto(name)
 
 
+def replace_rows(df: DataFrame, name: str, location: str) -> None:
+    """Write the table's new rows to a new folder and then point it there. The old files stay."""
+    df.select(*map(quote_name, df.sparkSession.table(name).columns)).write.parquet(location)
+    df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
+    df.sparkSession.catalog.refreshTable(name)
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

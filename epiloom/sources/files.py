@@ -1,7 +1,6 @@
 """Small file operations on any file system that Spark can reach.
 
-Only listings and short manifests pass through here. Data is read and written by Spark,
-and nothing is ever deleted.
+Only listings and short manifests pass through here. Data is read and written by Spark.
 """
 
 from __future__ import annotations
@@ -64,5 +63,10 @@ class Folder:
         if not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry that this run has made, with all that it holds. An absent one is no error."""
+        if not self._fs.delete(self._child(name), True) and self.has(name):
+            raise OSError(f"Cannot remove {self.uri}/{name}")
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

@@ -7,8 +7,8 @@ it is complete does a small numbered manifest make it the current version::
     <path>/data/<id>/part-*.parquet
     <path>/_versions/0000000007.json     the folders, schema and notes of version 7
 
-Readers follow the newest manifest. Nothing is deleted; ``unused_folders`` tells a retention
-job what may go.
+Readers follow the newest manifest. Old versions stay: ``unused_folders`` tells a retention
+job what may go, and ``purge`` removes only what the same ``Table`` object wrote.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from py4j.protocol import Py4JError
 from pyspark.errors import AnalysisException, PySparkException
@@ -48,6 +49,7 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._manifests = Folder(spark, f"{self.path}/_versions")
+        self._written: list[str] = []
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one with that number.
@@ -108,6 +110,7 @@ class Table:
     def stage(self, df: DataFrame) -> str:
         """Write rows to a new folder that no reader sees until it is published."""
         folder = f"data/{uuid.uuid4().hex}"
+        self._written.append(folder)
         try:
             df.write.parquet(self._locate(folder))
         except (PySparkException, Py4JError) as error:
@@ -141,6 +144,16 @@ class Table:
         folders = [f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()]
         return [self._locate(folder) for folder in folders if folder not in current]
 
+    def purge(self) -> None:
+        """Remove the unused folders that this object wrote, failed writes included, and no others.
+
+        Call it while no write is under way. The versions that read those folders are gone for good.
+        """
+        current, root = self.version().folders, Folder(self.spark, self.path)
+        for folder in [folder for folder in self._written if folder not in current]:
+            root.remove(folder)
+            self._written.remove(folder)
+
     def superseded_sources(self) -> list[str]:
         """Adopted folders that the table no longer reads. They are not its own, but hold its old rows."""
         adopted = self._numbered(1).folders if self.exists() else ()
@@ -178,17 +191,31 @@ class Table:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
 
+class Staged(NamedTuple):
+    """A table's next version, written but not yet published."""
+
+    table: Table
+    base: Version
+    folders: Sequence[str]
+    schema: StructType
+    notes: dict
+
+
 def replace_together(writes: Sequence[tuple[Table, DataFrame]]) -> None:
     """Replace several tables. Readers see the new rows of none until the last is published."""
-    staged = [(table, table.version(), table.stage(df), df.schema) for table, df in writes]
-    last, last_base, last_folder, last_schema = staged.pop()
-    mark = {"table": Folder(last.spark, last.path).uri, "version": last_base.number + 1, "folder": last_folder}
-    notes = {_AWAITS: mark}
-    waiting = [(table, table.publish(base, [folder], schema, notes)) for table, base, folder, schema in staged]
-    last.publish(last_base, [last_folder], last_schema)
+    publish_together([Staged(table, table.version(), [table.stage(df)], df.schema, {}) for table, df in writes])
+
+
+def publish_together(staged: Sequence[Staged]) -> None:
+    """Publish versions of several tables so that all appear with the last."""
+    *others, last = staged
+    uri = Folder(last.table.spark, last.table.path).uri
+    mark = {_AWAITS: {"table": uri, "version": last.base.number + 1, "folder": last.folders[-1]}}
+    waiting = [one.table.publish(one.base, one.folders, one.schema, {**one.notes, **mark}) for one in others]
+    last.table.publish(last.base, last.folders, last.schema, last.notes)
     # Once the mark is gone, each table can be read, moved or removed without the last.
-    for table, version in waiting:
-        table.publish(version, version.folders, version.schema)
+    for one, version in zip(others, waiting):
+        one.table.publish(version, version.folders, version.schema)
 
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
