@@ -40,11 +40,11 @@ def merge_upserts(table: Table, changes: DataFrame) -> MergeCounts:
     stored = table.read(base)
     upserts = changes.where(F.col("op") == "upsert")
     winners, measured = checkpoint_measured(winning_changes(upserts))
-    touched, untouched = _split(stored, winners, measured["bytes"])
+    touched, untouched = split_addressed(stored, winners, measured["bytes"])
 
     counted = Observation()
     actions = [F.count_if(F.col("action") == name).alias(name) for name in ("updated", "inserted")]
-    changed = changed_facts(touched, winners, _first_free_id(stored))
+    changed = changed_facts(touched, winners, next_record_id(stored))
     kept = untouched.withColumn("action", F.lit("kept"))
     merged = kept.unionByName(changed, allowMissingColumns=True).observe(counted, *actions)
     table.publish(base, [table.stage(merged)], base.schema)
@@ -85,8 +85,8 @@ def apply_change_feed(
     history = join_lookup(history, keys, _KEY, "left_semi", measured["bytes"])
 
     stored = annotated(table, base).drop("action")
-    first_free_id = _first_free_id(stored)
-    touched, untouched = _split(stored, keys, measured["bytes"])
+    first_free_id = next_record_id(stored)
+    touched, untouched = split_addressed(stored, keys, measured["bytes"])
     untouched_folder = table.stage(untouched)
 
     for month in pending:
@@ -117,7 +117,7 @@ def annotated(table: Table, version: Version | None = None) -> DataFrame:
     return table.read_folders(version.folders, StructType([*own, *_ANNOTATIONS]))
 
 
-def _split(stored: DataFrame, changes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+def split_addressed(stored: DataFrame, changes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """The stored rows that the changes address, and all the others."""
     touched, untouched = (
         join_lookup(stored, changes.select(*_KEY), _KEY, how, size).select(*stored.columns)
@@ -126,7 +126,7 @@ def _split(stored: DataFrame, changes: DataFrame, size: int) -> tuple[DataFrame,
     return touched, untouched
 
 
-def _first_free_id(stored: DataFrame) -> int:
+def next_record_id(stored: DataFrame) -> int:
     return (stored.agg(F.max("record_id")).first()[0] or 0) + 1
 
 

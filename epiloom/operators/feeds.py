@@ -48,12 +48,32 @@ class Drops:
             .distinct()
         )
 
-    def rejects(self) -> DataFrame:
-        """Bad lines, and every line of an unusable file, each with the ``reason``."""
+    def keyed_facts(self) -> DataFrame:
+        """Each number of the good lines that have a key and a valid date, which is given in full.
+
+        A fact comes with its ``file_name``, ``line_no`` and the ``arrived_at`` of its file's header.
+        """
+        origin = "file_name", "line_no", "arrived_at"
+        lines = self._good_lines(self._lines.drop("arrived_at"), "arrived_at").where(_key_problem().isNull())
+        cells = (
+            lines.select(*origin, *typed_identifiers(_cell), "fields", "columns")
+            .withColumn("date", valid_day(F.col("date")).cast("string"))
+            .select(*origin, *IDENTIFIERS, "fields", F.posexplode("columns").alias("at", "indicator"))
+            .where(~F.col("indicator").isin(*IDENTIFIERS))
+        )
+        value = cell_number(F.get("fields", F.col("at"))).alias("value")
+        return cells.select(*origin, *IDENTIFIERS, "indicator", value).where(F.col("value").isNotNull())
+
+    def rejects(self, need_key: bool = False) -> DataFrame:
+        """Bad lines, and every line of an unusable file, each with the ``reason``.
+
+        With ``need_key``, also the good lines that ``keyed_facts`` leaves out.
+        """
         lines = self._lines.where((F.col("line_no") == 1) | (F.col("line") != ""))
+        reason = F.coalesce("file_problem", "problem", F.when(F.lit(need_key) & _is_data(), _key_problem()))
         return (
             self._parsed(lines)
-            .select("file_name", "line_no", "line", F.coalesce("file_problem", "problem").alias("reason"))
+            .select("file_name", "line_no", "line", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
             .distinct()
         )
@@ -116,20 +136,21 @@ class Drops:
             )
         )
 
-    def _parsed(self, lines: DataFrame) -> DataFrame:
+    def _parsed(self, lines: DataFrame, *from_header: str) -> DataFrame:
+        headers = self.headers.select("file_name", "columns", "file_problem", *from_header)
         problem = F.when(F.col("fields").isNull(), "broken_quoting").when(
             F.size("fields") > F.size("columns"), "too_many_fields"
         )
         no_header = F.when(F.col("columns").isNull(), "no_header")
         return (
-            join_lookup(lines, self.headers.drop("arrived_at", "line"), ["file_name"], "left", self._header_bytes)
+            join_lookup(lines, headers, ["file_name"], "left", self._header_bytes)
             # As a generator's output the split is evaluated once, however often it is used.
             .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
             .withColumns({"problem": problem, "file_problem": F.coalesce("file_problem", no_header)})
         )
 
-    def _good_lines(self, lines: DataFrame) -> DataFrame:
-        parsed = self._parsed(lines.where(_is_data()))
+    def _good_lines(self, lines: DataFrame, *from_header: str) -> DataFrame:
+        parsed = self._parsed(lines.where(_is_data()), *from_header)
         return parsed.where(F.col("file_problem").isNull() & F.col("problem").isNull())
 
 
@@ -153,6 +174,11 @@ def _is_data() -> Column:
     return (F.col("line_no") != 1) & (F.col("line") != "")
 
 
+def _key_problem() -> Column:
+    no_key = F.when(is_missing(_cell("location_key")), "no_location_key")
+    return no_key.when(valid_day(_cell("date")).isNull(), "no_valid_date")
+
+
 def _cell(name: str) -> Column:
     """The text that a parsed line has under the named column; null if the line is short."""
     return F.get("fields", (F.array_position("columns", name) - 1).cast("int"))

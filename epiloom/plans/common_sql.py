@@ -124,7 +124,7 @@ usable AS (
     WHERE line_no = 1 AND list_unique(fields) = len(fields)
         AND list_has_all(fields, ['location_key', 'date', 'latitude', 'longitude'])),
 data_lines AS (
-    SELECT file_name, header, fields, coalesce(len(fields) <= len(header), false) AS good,
+    SELECT file_name, line_no, header, fields, coalesce(len(fields) <= len(header), false) AS good,
         fields[list_position(header, 'location_key')] AS location_key,
         fields[list_position(header, 'date')] AS date,
         fields[list_position(header, 'latitude')] AS latitude,

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from epiloom.functions.cells import cell_text
 from epiloom.jobs import etl
 from epiloom.jobs.drops import load_drops
+from epiloom.jobs.incremental import load_new_drops
 from epiloom.jobs.run_log import Run
 from epiloom.operators import coverage, validation
+from epiloom.operators.changes import without_nan
 from epiloom.operators.feeds import Drops
 from epiloom.operators.scaling import checkpoint, spread
-from epiloom.sources.dataset import read_named
+from epiloom.schema import FACT_COLUMNS
+from epiloom.sources.dataset import read_named, working_copy
 from epiloom.sources.scratch import scratch_path
 from epiloom.sources.table import Table
 
@@ -61,6 +64,13 @@ def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.read()
 
 
+def incremental_load(spark: SparkSession, data_dir: str, user_id: str = "user_123") -> DataFrame:
+    """A copy of the stored facts after the drops have been folded into it, month by month."""
+    table = working_copy(spark, data_dir, "stored_facts")
+    load_new_drops(table, read_named(spark, data_dir, "feed_lines"), user_id, scratch_path(spark, "run-log"))
+    return without_nan(table.read()).select(*FACT_COLUMNS, "source")
+
+
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the drops that a load sets aside, each with the reason, to send back."""
     return Drops(read_named(spark, data_dir, "feed_lines")).rejects()

@@ -1,6 +1,17 @@
 """The queries of ``loading`` in DuckDB's SQL."""
 
-from epiloom.plans.common_sql import FEED, LATEST, SNAPSHOT, SNAPSHOT_COLUMNS, day, missing, number, text
+from epiloom.plans.common_sql import (
+    FACTS,
+    FEED,
+    LATEST,
+    SNAPSHOT,
+    SNAPSHOT_COLUMNS,
+    TYPED_FACT,
+    day,
+    missing,
+    number,
+    text,
+)
 
 TRANSFORM_WIDE_TO_LONG = f"WITH {SNAPSHOT} SELECT * FROM long_facts"
 
@@ -55,6 +66,22 @@ FROM latest FULL JOIN incoming USING (location_key, indicator) WHERE value IS DI
 
 PARSE_FEED_FILES = f"WITH {FEED} SELECT DISTINCT * EXCLUDE (file_name) FROM file_facts"
 
+INCREMENTAL_LOAD = f"""
+WITH {FEED}, {FACTS},
+numbers AS (
+    SELECT file_name, line_no, arrived_at, {TYPED_FACT} FROM feed_cells JOIN usable USING (file_name)
+    WHERE indicator NOT IN ('location_key', 'date', 'latitude', 'longitude')),
+winners AS (
+    SELECT location_key, day, latitude, longitude, indicator, value, file_name
+    FROM (SELECT *, {day("date")} AS day FROM numbers)
+    WHERE location_key IS NOT NULL AND day IS NOT NULL AND value IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY location_key, day, indicator ORDER BY arrived_at DESC, file_name DESC, line_no DESC) = 1)
+SELECT location_key, date, latitude, longitude, indicator, value, source
+FROM (SELECT *, {day("date")} AS day FROM _stored_facts) ANTI JOIN winners USING (location_key, day, indicator)
+UNION ALL SELECT * REPLACE (day::VARCHAR AS day) FROM winners
+"""
+
 REJECTED_FEED_LINES = f"""
 WITH {FEED}
 SELECT file_name, l.line_no, l.line, CASE
