@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.schema import FACT_COLUMNS
-from epiloom.sources.dataset import read_named, stream_named
+from epiloom.sources.dataset import read_named, stream_named, working_copy
 from epiloom.sources.scratch import scratch_path
+from epiloom.sources.table import Table
 from epiloom.streaming import views
+from epiloom.streaming.corrected import CorrectedReport
 from epiloom.streaming.ingest import DropIngest
 
 
@@ -43,6 +45,13 @@ def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.country_totals(facts, read_named(spark, data_dir, "gazetteer"), path).catch_up()
 
 
+def stream_corrected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases and vaccinations per country, kept right while corrections stream into a copy of the facts."""
+    changes, path = _followed(spark, data_dir, "fact_changes")
+    table, gazetteer = working_copy(spark, data_dir, "stored_facts"), read_named(spark, data_dir, "gazetteer")
+    return CorrectedReport(table, Table(spark, path), gazetteer).catch_up(changes)
+
+
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live state of every load run."""
     return views.run_states(*_followed(spark, data_dir, "run_log")).catch_up()

@@ -1,6 +1,18 @@
 """What the tables of ``live`` hold once they have caught up, in DuckDB's SQL."""
 
-from epiloom.plans.common_sql import ACCESSES, APPLICABLE, CHANGES, FEED, MATCHED, NEWEST_CHANGE, RUNS, day
+from epiloom.plans.common_sql import (
+    ACCESSES,
+    APPLICABLE,
+    CHANGES,
+    CITIES,
+    FACTS,
+    FEED,
+    MATCHED,
+    NEWEST_CHANGE,
+    REPORTED,
+    RUNS,
+    day,
+)
 
 STREAM_FEED_INGEST = f"WITH {FEED} SELECT * FROM file_facts"
 
@@ -33,6 +45,18 @@ SELECT country, day AS date, indicator, count(*) AS n_facts, sum(value) AS total
 FROM (SELECT *, {day("date")} AS day FROM counted) WHERE country IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 """
 
+STREAM_CORRECTED_REPORTS = f"""
+WITH {APPLICABLE}, {FACTS}, {CITIES},
+winners AS (SELECT * FROM applicable QUALIFY {NEWEST_CHANGE}),
+corrected AS (
+    SELECT latitude, longitude, indicator, value
+    FROM _stored_facts ANTI JOIN winners USING (location_key, date, indicator)
+    UNION ALL SELECT latitude, longitude, indicator, value FROM winners WHERE op = 'upsert')
+SELECT country, indicator, count(*) AS n_facts, sum(value) AS total, avg(value) AS mean
+FROM corrected JOIN cities ON latitude = lat AND longitude = lng
+WHERE value > 0 AND indicator IN ({REPORTED}) AND country IS NOT NULL GROUP BY ALL
+"""
+
 STREAM_RUN_STATUS = f"""
 WITH {RUNS},
 runs AS (
