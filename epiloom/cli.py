@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.errors import EpiloomError
-from epiloom.jobs import backup, corrections, etl, maintenance, reporting, secrecy
+from epiloom.jobs import backup, corrections, etl, incremental, maintenance, reporting, secrecy
 from epiloom.operators.encryption import Keyring
 from epiloom.operators.geo import Matching
 from epiloom.plans import named_queries
 from epiloom.session import build_session
-from epiloom.sources.csv_files import read_population
+from epiloom.sources.csv_files import read_drop_lines, read_population
 from epiloom.sources.dataset import read_named, stream_named, table_path
 from epiloom.sources.table import Table, read_table
 from epiloom.streaming import views
+from epiloom.streaming.corrected import CorrectedReport
 from epiloom.streaming.ingest import DropIngest
 
 _SHOWN_COLUMNS = 12
@@ -73,7 +74,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     paths = {"snapshot_path": args.snapshot, "table_path": args.table, "log_path": args.log}
-    formats = {"multiline": not args.single_line, "table_format": args.format}
+    formats = {"multiline": not args.single_line, "table_format": args.format, "infer_types": args.infer_types}
     return etl.run_process(spark, args.command, args.user, args.source, **paths, **formats).tables
 
 
@@ -90,6 +91,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.follow_folder(args.folder, args.every).awaitTermination()
 
 
+def _load_drops(spark: SparkSession, args: argparse.Namespace) -> None:
+    incremental.load_new_drops(Table(spark, args.table), read_drop_lines(spark, args.folder), args.user, args.log)
+
+
+def _follow_corrections(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+    cities = read_named(spark, args.data, "gazetteer")
+    job = CorrectedReport(Table(spark, args.table), Table(spark, args.output), cities)
+    return {"report": job.catch_up(stream_named(spark, args.data, "fact_changes", follower=args.output))}
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame] | None:
     source, make_view = _LIVE[args.name]
     cities = [read_named(spark, args.data, "gazetteer")] if args.name == "totals" else []
@@ -174,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print of each result")
     parser.set_defaults(snapshot=None, table=None, user=None, source=None, single_line=False, format="parquet")
+    parser.set_defaults(infer_types=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, purpose: str, run: Callable | None, *required: str) -> argparse.ArgumentParser:
@@ -195,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--log", help="folder of the run log")
         if "snapshot" in required:
             sub.add_argument("--single-line", action="store_true", help="no cell spans lines, so split large files")
+        if name == "extract":
+            sub.add_argument("--infer-types", action="store_true", help="work out each column's type from its cells")
         if "table" in required:
             sub.add_argument("--format", default="parquet", help="of the table: parquet, or delta with its connector")
 
@@ -207,6 +221,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("ingest", "load CSV drops as they arrive", _ingest, "folder", "output", "user", "source")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
+    sub = command("load-drops", "fold the new CSV drops into the table", _load_drops, "folder", "table", "user")
+    sub.add_argument("--log", help="folder of the run log")
+    purpose = "apply the corrections that have arrived, and renew the country report"
+    command("follow-corrections", purpose, _follow_corrections, "data", "table", "output")
+
     sub = command("watch", "keep a live table current", _watch, "data", "output")
     sub.add_argument("name", choices=_LIVE)
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")

@@ -44,6 +44,20 @@ def test_updating_deleting_and_merging_adopted_files(spark, run, tmp_path, capsy
     assert run(f"adopt {table} --parquet {tmp_path}/plain") == 1
 
 
+def test_loading_drops_and_following_corrections(spark, run, awkward_dir, tmp_path):
+    table, drops = tmp_path / "facts", tmp_path / "drops"
+    assert run(f"adopt --table {table} --parquet {awkward_dir}/stored_facts.parquet") == 0
+    assert run(f"follow-corrections --data {awkward_dir} --table {table} --output {tmp_path}/report") == 0
+    expected = duck(awkward_dir).sql(live_sql.STREAM_CORRECTED_REPORTS).to_arrow_table()
+    assert_same_rows(read_table(spark, f"{tmp_path}/report").toArrow(), expected)
+
+    drops.mkdir()
+    (drops / "one.csv").write_text("location_key,date,latitude,longitude,beds\nXZ,2021-3-2,1,2,30\n")
+    assert run(f"load-drops --folder {drops} --table {table} --user admin") == 0
+    beds = read_table(spark, str(table)).where("indicator = 'beds'")
+    assert rows(beds, "location_key", "date", "value") == [("xz", "2021-03-02", 30.0)]
+
+
 def test_encrypting_and_rotating_with_keys_from_a_folder(spark, run, awkward_dir, tmp_path, capsys):
     # Made-up keys.
     (tmp_path / "first.key").write_text("01" * 32 + "\n")
