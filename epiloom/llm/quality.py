@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.functions.cells import quote_name
-from epiloom.llm.frames import let, record, restore, set_aside, unused_name, whole_text, with_fields
-from epiloom.operators.scaling import checkpoint, join_lookup
+from epiloom.llm.frames import let, record, restore, save, set_aside, unused_name, whole_text, with_fields
+from epiloom.operators.scaling import checkpoint, checkpoint_measured, join_lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -25,15 +25,16 @@ class QualityRules:
     A text fails outright with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in runs of three that it repeats.
 
-    A line is boilerplate if more than ``max_line_documents`` documents of a host hold it, and also
-    more than ``max_line_share`` of them. A document is depleted if removing such lines leaves
-    fewer than ``min_words_left`` words, or less than ``min_share_left`` of them.
+    A line is boilerplate if more than ``max_line_documents`` documents of a host hold it, however
+    large the host. A ``max_line_share`` above 0 spares the lines in at most that share of them.
+    A document is depleted if removing such lines leaves fewer than ``min_words_left`` words, or
+    less than ``min_share_left`` of them.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 4
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_words_left: int = 20
     min_share_left: float = 0.25
 
@@ -56,11 +57,22 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), h
     A null text is empty and fails. Rows with a null ``host`` form one host. Repeated rows get a row
     each, an empty table stays empty, and columns with the new names are replaced.
     """
-    key, boilerplate = unused_name(documents, "host_key"), unused_name(documents, "boilerplate")
-    rows = documents.withColumn(key, F.xxhash64(quote_name(host)))
-    lookup = _boilerplate(rows.select(F.col(key).alias("host"), "text"), rules).toDF(key, boilerplate)
-    rows = join_lookup(with_fields(rows, _measures(whole_text())), lookup, [key], "left")
-    rows = with_fields(rows, _without_lines(whole_text(), F.col(boilerplate), F.col("n_words"))).drop(key, boilerplate)
+    names = "host_key", "text_key", "boilerplate", "measures"
+    host_key, text_key, boilerplate, measures = (unused_name(documents, name) for name in names)
+    rows = documents.withColumns({host_key: F.xxhash64(quote_name(host)), text_key: F.xxhash64(whole_text())})
+    lookup = _boilerplate(rows.select(host_key, text_key, "text").toDF("host", "document", "text"), rules)
+    lookup, measured = checkpoint_measured(lookup.toDF(host_key, text_key, boilerplate))
+    # Only ``clean_text`` needs the text after this join, so verdicts alone shuffle no text.
+    rows = rows.withColumn(measures, _measures(whole_text()))
+    rows = with_fields(join_lookup(rows, lookup, [host_key, text_key], "left", measured["bytes"]), F.col(measures))
+    gone = F.coalesce(F.col(boilerplate), F.array())
+    n_words_gone = F.aggregate(gone["n_words"], F.lit(0).cast("long"), lambda total, n: total + n)
+    cleaned = {
+        "clean_text": _without_lines(whole_text(), gone["place"]),
+        "n_removed_lines": F.size(gone).cast("long"),
+        "n_words_left": F.col("n_words") - n_words_gone,
+    }
+    rows = rows.withColumns(cleaned).drop(host_key, text_key, boilerplate, measures)
 
     n_words, left = F.col("n_words"), F.col("n_words_left")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -75,18 +87,29 @@ def filter_quality(documents: DataFrame, rules: QualityRules = QualityRules(), h
 
 
 def _boilerplate(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each host's boilerplate hashes: at most the lines of its average text over ``max_line_share``."""
-    lines = F.array_compact(F.transform(F.split(whole_text(), "\n"), _line_hash))
-    # Every document also holds the null line, whose count is thus the size of the host.
-    held = documents.select("host", F.xxhash64(whole_text()).alias("document"), lines.alias("lines")).select(
-        "host", "document", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line")
-    )
-    counts = held.groupBy("host", "line").agg(F.count_distinct("document").alias("n_documents"))
-    counts = checkpoint(counts.where(F.col("n_documents") > rules.max_line_documents))
-    hosts = counts.where(F.col("line").isNull()).select("host", F.col("n_documents").alias("host_size"))
-    frequent = counts.where(F.col("line").isNotNull()).join(hosts, "host")
-    frequent = frequent.where(F.col("n_documents") > rules.max_line_share * F.col("host_size"))
-    return checkpoint(frequent.groupBy("host").agg(F.collect_list("line")))
+    """For each text of a host that has boilerplate, the ``place`` and ``n_words`` of each such line.
+
+    Lines meet the frequent ones in a join, so no row grows with the size of its host.
+    """
+
+    def describe(line: Column) -> Column:
+        return record(line=_line_hash(line), n_words=F.regexp_count(line, F.lit(WORD)))
+
+    lines = F.transform(F.split(whole_text(), "\n"), describe)
+    texts, _ = save(documents.select("host", "document", lines.alias("lines")), "lines")
+    held = texts.select("host", "document", F.posexplode("lines").alias("place", "held"))
+    held = held.select("host", "document", "place", "held.*").where(F.col("line").isNotNull())
+
+    n_documents = F.count_distinct("document")
+    frequent = held.groupBy("host", "line").agg(n_documents.alias("n_documents"))
+    frequent = frequent.where(F.col("n_documents") > rules.max_line_documents)
+    if rules.max_line_share > 0:
+        hosts = checkpoint(texts.groupBy("host").agg(n_documents.alias("host_size")))
+        frequent = join_lookup(checkpoint(frequent), hosts, ["host"])
+        frequent = frequent.where(F.col("n_documents") > rules.max_line_share * F.col("host_size"))
+    frequent, measured = checkpoint_measured(frequent.select("host", "line"))
+    gone = join_lookup(held, frequent, ["host", "line"], size=measured["bytes"])
+    return gone.groupBy("host", "document").agg(F.collect_set(F.struct("place", "n_words")))
 
 
 def _line_hash(line: Column) -> Column:
@@ -94,19 +117,12 @@ def _line_hash(line: Column) -> Column:
     return let(letters, lambda normal: F.when(normal != "", F.xxhash64(normal)))
 
 
-def _without_lines(text: Column, boilerplate: Column, n_words: Column) -> Column:
-    def judge(line: Column) -> Column:
-        return record(line=line, goes=F.coalesce(F.array_contains(boilerplate, _line_hash(line)), F.lit(False)))
-
-    def divide(lines: Column) -> Column:
-        gone, left = F.filter(lines, lambda line: line["goes"]), F.filter(lines, lambda line: ~line["goes"])
-        return record(
-            clean_text=F.array_join(left["line"], "\n"),
-            n_removed_lines=F.size(gone).cast("long"),
-            n_words_left=n_words - F.regexp_count(F.array_join(gone["line"], "\n"), F.lit(WORD)),
-        )
+def _without_lines(text: Column, places: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda place: lines[place]), "\n")
 
-    return let(F.transform(F.split(text, "\n"), judge), divide)
+    return F.when(F.size(places) > 0, let(F.split(text, "\n"), rest)).otherwise(text)
 
 
 def _measures(text: Column) -> Column:

@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from random import Random
 
+import pytest
+
 from epiloom.llm.quality import QualityRules, assess_quality, filter_quality
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, runs_python
 
@@ -59,5 +61,17 @@ def test_a_line_must_also_be_in_a_share_of_the_host(spark):
     assert removed == [5, 0]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_a_large_host_loses_the_same_lines_as_a_small_one(spark, settings, broadcast_bytes):
+    settings({"spark.epiloom.broadcastBytes": broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": -1})
+    bodies, passage = [prose(Random(n), 60) for n in range(1000)], prose(Random(1000), 70)
+    cases = [(f"sign in\n{body}\n\nSign in!", f"{body}\n", 2, 60, True) for body in bodies[:5]]
+    cases += [(f"{passage}\n{body[:2]}", body[:2], 1, 1, False) for body in bodies[5:10]]
+    cases += [(f"rare\n{body}", f"rare\n{body}", 0, 61, True) for body in bodies[10:14]]
+    cases += [(body, body, 0, 60, True) for body in bodies[14:]] + cases[:1] * 3
+    assessed = assess_quality(documents(spark, enumerate(case[0] for case in cases)))
+    assert bag(assessed.select("text", "clean_text", "n_removed_lines", "n_words_left", "kept")) == bag(cases)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert filter_quality(documents(spark, [])).count() == 0
