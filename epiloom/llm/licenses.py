@@ -5,11 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.cells import quote_name
-from epiloom.llm.frames import let, only_if, record, unused_name, whole_text, with_fields
+from epiloom.llm import arrays
+from epiloom.llm.arrays import Batches
+from epiloom.llm.frames import let, only_if, record, share, unused_name, whole_text, with_fields
 from epiloom.llm.license_templates import PROPRIETARY, TEMPLATES
 from epiloom.operators.scaling import checkpoint, checkpoint_lookup, join_lookup
 from epiloom.sources.inline import inline_rows
@@ -17,10 +22,11 @@ from epiloom.sources.inline import inline_rows
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.]+|\.(?:txt|md|rst|lesser))?$"
-_CUE = "licen[sc]|copyright|rights reserved|public domain|hereby granted|redistribution and use|cc0|the gnu"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 # A version such as 2.0 is one word.
 _WORD = r"[a-z]++|[0-9]++(?:\.[0-9]++)?"
+_BATCH_BYTES = 1 << 20
+_DECIMALS = 6
 
 
 def scan_licenses(
@@ -28,7 +34,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add to each file its ``license``, the ``license_similarity``, and where the licence comes from.
 
-    The lines, paragraphs and comment blocks that speak of licensing, anywhere in a text, are
+    All lines, paragraphs and comment blocks, whatever their wording and anywhere in a text, are
     compared with the ``templates`` by the cosine of their TF-IDF vectors of words and word pairs;
     a file named like LICENSE or COPYING also as a whole. The best match from ``threshold`` wins,
     but a bare reservation of rights only if no licence matches. Ties go to the later identifier.
@@ -76,18 +82,21 @@ def _passages(is_license_file: Column) -> Column:
     def of(text: Column) -> Column:
         lines, paragraphs = F.split(text, "\n"), F.split(text, r"\n[ \t\r]*+\n")
         parts = F.concat(lines, paragraphs, F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
-        notices = only_if(text.rlike(_CUE), F.filter(parts, lambda part: part.rlike(_CUE)))
-        return F.array_distinct(F.concat(notices, only_if(is_license_file, F.array(text))))
+        return F.array_distinct(F.concat(parts, only_if(is_license_file, F.array(text))))
 
     return let(F.lower(whole_text()), of)
 
 
+def _words(passage: Column) -> Column:
+    return F.regexp_extract_all(F.lower(passage), F.lit(_WORD), 0)
+
+
 def _terms(passage: Column) -> Column:
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, i: F.concat(F.get(words, i - 1), F.lit(" "), word))
         return F.concat(words, F.array_compact(pairs))
 
-    return let(F.regexp_extract_all(F.lower(passage), F.lit(_WORD), 0), with_pairs)
+    return let(_words(passage), with_pairs)
 
 
 def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -111,7 +120,7 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
 
 def _best_matches(passages: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
     """Each text's best ``match``. A passage that many texts share is scored once."""
-    passages = checkpoint(passages.withColumn("passage_key", F.xxhash64("passage")))
+    passages = checkpoint(_within_reach(passages, postings, threshold).withColumn("passage_key", F.xxhash64("passage")))
     scored = _cosines(passages.dropDuplicates(["passage_key"]), postings).where(F.col("similarity") >= threshold)
     match = F.struct((F.col("license") != PROPRIETARY).alias("grants"), "similarity", "license")
     best = checkpoint(scored.groupBy("passage_key").agg(F.max(match).alias("match")))
@@ -119,6 +128,48 @@ def _best_matches(passages: DataFrame, postings: DataFrame, threshold: float) ->
     return matched.groupBy("text_key").agg(F.max("match").alias("match"))
 
 
+def _within_reach(passages: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
+    """The passages whose similarity to a template can reach the threshold. The others need no shuffle."""
+    peak = F.array_max(F.col("postings")["weight"]).alias("peak")
+    known = share(passages.sparkSession, postings.select("term", "idf", peak).toArrow())
+    least = threshold - 10.0**-_DECIMALS
+
+    def sift(batches: Batches) -> Batches:
+        for batch in arrays.bounded(batches, "passage", _BATCH_BYTES):
+            yield batch.drop_columns("words").filter(_ceilings(batch["words"], known.value) >= least)
+
+    return passages.withColumn("words", _words(F.col("passage"))).mapInArrow(sift, passages.schema)
+
+
+def _ceilings(passages: pa.Array, known: pa.Table) -> np.ndarray:
+    """For each list of words, a similarity that it exceeds with no template.
+
+    A product with a template is at most that with every term's ``peak`` weight in any template. By
+    Cauchy and Schwarz it is also at most the length of the passage's vector over the ``known`` terms.
+    """
+    words = passages.flatten()
+    if not len(words):
+        return np.zeros(len(passages))
+    owner = np.repeat(np.arange(len(passages)), passages.value_lengths().to_numpy())
+    follows = owner[1:] == owner[:-1]
+    pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type)).filter(follows)
+    terms = pa.concat_arrays([words, pairs]).dictionary_encode()
+    keys = np.concatenate([owner, owner[1:][follows]]) << 32 | terms.indices.to_numpy()
+    keys, counts = np.unique(keys, return_counts=True)
+    owner = keys >> 32
+    # The place -1, after those of the known terms, stands for all others.
+    places = pc.index_in(terms.dictionary, known["term"]).fill_null(-1).to_numpy()[keys & 0xFFFFFFFF]
+    weights = (1 + np.log(counts)) * np.append(known["idf"].to_numpy(), 1.0)[places]
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owner, values, len(passages))
+
+    by_peaks = total(weights * np.append(known["peak"].to_numpy(), 0.0)[places])
+    by_length = np.sqrt(total(weights**2 * (places >= 0)))
+    norms = np.sqrt(total(weights**2))
+    return np.divide(np.minimum(by_peaks, by_length), norms, out=np.zeros(len(passages)), where=norms > 0)
+
+
 def _cosines(passages: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``similarity`` of each passage to each template with which it shares a term."""
     terms = passages.select("passage_key", F.explode(_terms(F.col("passage"))).alias("term"))
@@ -133,7 +184,8 @@ def _cosines(passages: DataFrame, postings: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("own") * F.col("weight")).alias("dot"))
     )
     squared_norm = F.min_by("dot", "template").over(Window.partitionBy("passage_key"))
-    return products.withColumn("similarity", F.round(F.col("dot") / F.sqrt(squared_norm), 6)).where("template >= 0")
+    similarity = F.round(F.col("dot") / F.sqrt(squared_norm), _DECIMALS)
+    return products.withColumn("similarity", similarity).where("template >= 0")
 
 
 def _nearest(folders: DataFrame, license_files: DataFrame) -> DataFrame:

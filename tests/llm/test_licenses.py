@@ -6,6 +6,7 @@ import math
 import re
 import textwrap
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -76,5 +77,39 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert (found.license, found.license_similarity) == ("A", pytest.approx(cosine, abs=1e-6))
 
 
+def test_every_template_is_recognised_as_a_line_of_an_ordinary_file(spark):
+    rows = [(f"a/{n}.txt", f"Notes\n{' '.join(text.split())}\nThe end") for n, (_, text) in enumerate(TEMPLATES)]
+    scanned = scan_licenses(files(spark, [*rows, ("a/LICENSE", FULL_TEXT["MIT"])])).where("path != 'a/LICENSE'")
+    assert bag(scanned.select("path", "license", "license_similarity", "license_origin")) == bag(
+        (f"a/{n}.txt", key, 1.0, "own") for n, (key, _) in enumerate(TEMPLATES)
+    )
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7])
+def test_no_passage_that_reaches_the_threshold_with_own_templates_is_skipped(spark, threshold):
+    # The terms of use are made up for the test.
+    templates = [("A", "nur für den den internen gebrauch"), ("B", "frei für jeden gebrauch 2.0")]
+    random, parts = Random(0), ["nur für den", "internen gebrauch", "frei", "jeden gebrauch", "2.0", "den", "x", "y z"]
+    lines = {" ".join(random.choices(parts, k=random.randint(0, 6))) for _ in range(400)}
+
+    def terms(text):
+        words = re.findall(r"[a-z]+|[0-9.]+", text)
+        return Counter(words + list(zip(words, words[1:])))
+
+    def vector(text):
+        frequency = Counter(term for _, template in templates for term in terms(template))
+        weights = {term: (1 + math.log(n)) * math.log1p(2 / max(frequency[term], 1)) for term, n in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def best(line):
+        own = vector(line)
+        return max(sum(weight * own.get(term, 0) for term, weight in vector(text).items()) for _, text in templates)
+
+    expected = {line: best(line) for line in lines if round(best(line), 6) >= threshold}
+    scanned = scan_licenses(files(spark, [("x", line) for line in lines]), templates, threshold).dropna()
+    assert dict(scanned.select("text", "license_similarity").collect()) == pytest.approx(expected, abs=1e-6)
+    assert 0 < len(expected) < len(lines)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(files(spark, [])).count() == 0
