@@ -8,7 +8,6 @@ decides. Scanning is one projection of built-in column expressions, without a sh
 from __future__ import annotations
 
 import functools
-import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,8 +39,6 @@ _GENERATORS = {
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
     "birth": r"(?<!\d)(?:\d{1,2}[./-]\d{1,2}[./-](?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d)(?!\d)",
 }
-# A spelled-out address has one of these; every other candidate has a digit.
-_EMAIL_MARKS = ("[at]", "(at)", "[AT]", "(AT)", " dot ", " DOT ", " @ ")
 
 # Words that announce each kind, and words that announce numbers of no person.
 _CUES = {
@@ -189,9 +186,8 @@ def _candidates(text: Column) -> Column:
         features = let(F.transform(context, F.lower), lambda sides: _features(kind, match["value"], sides[0], sides[1]))
         return record(kind=kind, start=start, end=end, features=features)
 
-    spelled = functools.reduce(operator.or_, (text.contains(mark) for mark in _EMAIL_MARKS))
     numbers = only_if(text.rlike("[0-9]"), F.concat(*map(propose, KINDS[1:])))
-    return map_excerpts(text, F.concat(only_if(spelled, propose("email")), numbers), describe)
+    return map_excerpts(text, F.concat(propose("email"), numbers), describe)
 
 
 def _features(kind: Column, value: Column, before: Column, after: Column) -> Column:
