@@ -19,6 +19,7 @@ from epiloom.operators.geo import Matching
 from epiloom.plans import named_queries
 from epiloom.session import build_session
 from epiloom.sources.csv_files import read_drop_lines, read_population
+from epiloom.sources.csv_ranges import SPLIT_BYTES
 from epiloom.sources.dataset import read_named, stream_named, table_path
 from epiloom.sources.table import Table, read_table
 from epiloom.streaming import views
@@ -74,8 +75,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     paths = {"snapshot_path": args.snapshot, "table_path": args.table, "log_path": args.log}
-    formats = {"multiline": not args.single_line, "table_format": args.format, "infer_types": args.infer_types}
-    return etl.run_process(spark, args.command, args.user, args.source, **paths, **formats).tables
+    reading = {"multiline": not args.single_line, "split_bytes": args.split_bytes, "infer_types": args.infer_types}
+    done = etl.run_process(spark, args.command, args.user, args.source, table_format=args.format, **paths, **reading)
+    return done.tables
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
@@ -185,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print of each result")
     parser.set_defaults(snapshot=None, table=None, user=None, source=None, single_line=False, format="parquet")
-    parser.set_defaults(infer_types=False)
+    parser.set_defaults(infer_types=False, split_bytes=SPLIT_BYTES)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, purpose: str, run: Callable | None, *required: str) -> argparse.ArgumentParser:
@@ -206,7 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         sub = command(name, purpose, _process, *required)
         sub.add_argument("--log", help="folder of the run log")
         if "snapshot" in required:
-            sub.add_argument("--single-line", action="store_true", help="no cell spans lines, so split large files")
+            sub.add_argument("--single-line", action="store_true", help="no cell spans lines, which saves a scan")
+            sub.add_argument("--split-bytes", type=int, default=SPLIT_BYTES, help="the most of a file per task")
         if name == "extract":
             sub.add_argument("--infer-types", action="store_true", help="work out each column's type from its cells")
         if "table" in required:

@@ -22,11 +22,6 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def ends_in_quotes(line: Column) -> Column:
-    """Whether the line's last field opens a quote and does not close it."""
-    return line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
-
-
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

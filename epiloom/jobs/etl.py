@@ -10,16 +10,18 @@ from datetime import datetime
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.errors import SourceError
+from epiloom.functions.numbers import sum_or_zero
 from epiloom.jobs.run_log import Run, StageEvent
 from epiloom.operators import changes, profile, reshape, validation
 from epiloom.operators.scaling import checkpoint, checkpoint_measured, spread
 from epiloom.schema import AUDIT_COLUMNS, FACT_COLUMNS, IDENTIFIERS, PERMITTED_USERS
 from epiloom.sources.column_types import with_inferred_types
 from epiloom.sources.csv_files import read_csv, typed_snapshot
+from epiloom.sources.csv_ranges import SPLIT_BYTES
 from epiloom.sources.table import overwrite_table, read_table
 
 logger = logging.getLogger(__name__)
@@ -46,6 +48,7 @@ def run_process(
     log_path: str | None = None,
     permitted: Sequence[str] = PERMITTED_USERS,
     multiline: bool = True,
+    split_bytes: int = SPLIT_BYTES,
     table_format: str = "parquet",
     infer_types: bool = False,
 ) -> ProcessResult:
@@ -56,9 +59,8 @@ def run_process(
     back the wide table too. Each starts from the files. ``summary`` reads the stored table
     and gives its ``profile`` and ``indicators``.
 
-    If no cell of the snapshot spans lines, turn ``multiline`` off: a huge file is then split
-    without first looking for the ends of its records. With ``infer_types``, ``extract`` works out
-    each column's type from its cells, rather than taking all but the known texts as numbers.
+    ``multiline`` and ``split_bytes`` are those of ``read_csv``. With ``infer_types``, ``extract`` works
+    out each column's type from its cells, rather than taking all but the known texts as numbers.
     """
     if process not in PROCESSES:
         raise ValueError(f"Unknown process {process!r}; choose from {', '.join(PROCESSES)}.")
@@ -73,11 +75,11 @@ def run_process(
         return ProcessResult(summarize(run, table_path, table_format), run.events)
     if writes:
         authorize(run, permitted)
-    if process == "extract" and infer_types:
-        return ProcessResult({"wide": extract_inferring(run, snapshot_path, multiline)}, run.events)
+    files = (snapshot_path, multiline, split_bytes)
     if process == "extract":
-        return ProcessResult({"wide": typed_snapshot(extract(run, snapshot_path, multiline))}, run.events)
-    cells, facts = extract_and_transform(run, snapshot_path, multiline)
+        wide = extract_inferring(run, *files) if infer_types else typed_snapshot(extract(run, *files))
+        return ProcessResult({"wide": wide}, run.events)
+    cells, facts = extract_and_transform(run, *files)
     tables = {"wide": typed_snapshot(cells), "facts": facts} if process == "etl" else {"facts": facts}
     if writes:
         tables["stored"] = load(run, tables["facts"], table_path, permitted, table_format=table_format)
@@ -96,18 +98,20 @@ def validate(wide: DataFrame) -> validation.SnapshotCheck:
     return _logged(validation.check_snapshot(wide))
 
 
-def extract(run: Run, snapshot_path: str, multiline: bool = True) -> DataFrame:
+def extract(run: Run, snapshot_path: str, multiline: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the snapshot as text, and validate all of it before anything is written."""
     with _extracting(run, snapshot_path) as event:
-        wide = read_csv(run.spark, snapshot_path, multiline)
+        wide = read_csv(run.spark, snapshot_path, multiline, split_bytes)
         _note(validate(wide), event)
     return wide
 
 
-def extract_inferring(run: Run, snapshot_path: str, multiline: bool = True) -> DataFrame:
+def extract_inferring(
+    run: Run, snapshot_path: str, multiline: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Read and validate a snapshot of unknown columns, and type them by their cells. It is parsed once."""
     with _extracting(run, snapshot_path) as event:
-        cells = checkpoint(spread(read_csv(run.spark, snapshot_path, multiline)))
+        cells = checkpoint(spread(read_csv(run.spark, snapshot_path, multiline, split_bytes)))
         _note(validate(cells), event)
         return with_inferred_types(cells)
 
@@ -120,27 +124,32 @@ def transform(run: Run, wide: DataFrame, indicators: Sequence[str] | None = None
     """
     with run.stage("transform") as event:
         names = reshape.indicator_columns(wide, indicators)
-        return _distinct_facts(reshape.pack_facts(spread(wide), names), names, event)
+        packed, counts = _pack(spread(wide), names)
+        event.n_rows, event.n_cols = counts.n_facts, len(FACT_COLUMNS)
+        return reshape.unpack_facts(packed, names)
 
 
-def extract_and_transform(run: Run, snapshot_path: str, multiline: bool = True) -> tuple[DataFrame, DataFrame]:
+def extract_and_transform(
+    run: Run, snapshot_path: str, multiline: bool = True, split_bytes: int = SPLIT_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """The results of both stages from one parse.
 
-    The rows are validated and packed as they are read, so packing counts as extraction. If tasks
-    of that pass are repeated after a lost executor, the logged number of rows includes the repeats.
+    The task that reads a range of a file also parses, validates and packs it, so only packed facts
+    are shuffled, and packing counts as extraction.
     """
     with _extracting(run, snapshot_path) as event:
-        wide = read_csv(run.spark, snapshot_path, multiline)
+        wide = read_csv(run.spark, snapshot_path, multiline, split_bytes)
         if can_reshape := set(IDENTIFIERS) < set(wide.columns):
-            names, seen = reshape.indicator_columns(wide, None), Observation()
-            packed = checkpoint(reshape.pack_facts(spread(wide).observe(seen, *validation.row_counts(wide)), names))
-            _note(_logged(validation.SnapshotCheck(n_cols=len(wide.columns), absent_columns=(), **seen.get)), event)
+            names = reshape.indicator_columns(wide, None)
+            packed, counts = _pack(wide, names, n_rows=F.lit(True), n_incomplete=validation.is_incomplete(wide))
+            _note(_logged(validation.SnapshotCheck(counts.n_rows, len(wide.columns), counts.n_incomplete, ())), event)
         else:
             _note(validate(wide), event)
     if not can_reshape:
         return wide, transform(run, wide)
     with run.stage("transform") as event:
-        return wide, _distinct_facts(packed, names, event)
+        event.n_rows, event.n_cols = counts.n_facts, len(FACT_COLUMNS)
+        return wide, reshape.unpack_facts(packed, names)
 
 
 @contextmanager
@@ -163,10 +172,15 @@ def _note(check: validation.SnapshotCheck, event: StageEvent) -> None:
     event.message = " ".join(check.warnings) or None
 
 
-def _distinct_facts(packed: DataFrame, names: Sequence[str], event: StageEvent) -> DataFrame:
-    packed, measured = checkpoint_measured(reshape.cluster_packed(packed), facts=reshape.packed_count())
-    event.n_rows, event.n_cols = measured["facts"], len(FACT_COLUMNS)
-    return reshape.unpack_facts(packed, names)
+def _pack(wide: DataFrame, names: Sequence[str], **tallies: Column) -> tuple[DataFrame, Row]:
+    """Checkpoint the packed facts, and count them and the tallied rows.
+
+    The counts are read from what was stored. Metrics of the running tasks would count twice
+    whatever is repeated after a lost executor.
+    """
+    packed = checkpoint(reshape.cluster_packed(reshape.pack_facts(wide, names, **tallies)))
+    totals = (sum_or_zero(name).alias(name) for name in tallies)
+    return packed, packed.agg(reshape.packed_count().alias("n_facts"), *totals).first()
 
 
 def stamp(

@@ -57,13 +57,16 @@ def unpivot(
     return numbered_cells(wide, names).select(*IDENTIFIERS, name, "value")
 
 
-def pack_facts(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+def pack_facts(wide: DataFrame, names: Sequence[str], **tallies: Column) -> DataFrame:
     """The distinct facts in compact form: per report and value, a bit for each indicator.
 
     Snapshots are mostly empty. Each block of a row's empty cells therefore travels as one
     bit mask, a filled cell as a mask with one bit, and OR-ing the masks removes repeats. The
     shuffle is about as large as the filled cells. It is keyed on the value as well and
     combines on the map side, so neither a hot location nor a mass of copies piles up.
+
+    Each of the ``tallies`` is a condition on a wide row, and gives a column whose sum is the number
+    of rows that meet it. Being part of the result, it stays exact however often a task is run.
     """
     blocks = [names[start : start + _BLOCK] for start in range(0, len(names), _BLOCK)]
     gaps = ", ".join(
@@ -75,18 +78,21 @@ def pack_facts(wide: DataFrame, names: Sequence[str]) -> DataFrame:
         # After the cells comes one empty text per block, to carry that block's gaps.
         F.concat(cell_array(names), F.array_repeat(F.lit(""), len(blocks))).alias("cells"),
         F.expr(f"CAST(array({gaps}) AS ARRAY<BIGINT>)").alias("gaps"),
+        *(condition.alias(name) for name, condition in tallies.items()),
     )
     extra = f"position - {len(names)}"
     return (
-        rows.select(*IDENTIFIERS, "gaps", F.posexplode("cells").alias("position", "cell"))
+        rows.select(*IDENTIFIERS, "gaps", *tallies, F.posexplode("cells").alias("position", "cell"))
         .where(F.col("cell").isNotNull())
         .groupBy(
             *IDENTIFIERS,
             F.expr(f"IF({extra} < 0, CAST(position DIV {_BLOCK} AS INT), {extra})").alias("block"),
             cell_number(F.col("cell")).alias("value"),
         )
-        .agg(F.expr(f"bit_or(IF({extra} < 0, shiftleft(1L, position % {_BLOCK}), gaps[{extra}]))").alias("mask"))
-        .where(F.col("mask") != 0)
+        .agg(
+            F.expr(f"bit_or(IF({extra} < 0, shiftleft(1L, position % {_BLOCK}), gaps[{extra}]))").alias("mask"),
+            *(F.count_if(F.expr(f"{extra} = 0") & F.col(name)).alias(name) for name in tallies),
+        )
     )
 
 
@@ -109,7 +115,8 @@ def unpack_facts(packed: DataFrame, names: Sequence[str]) -> DataFrame:
     lowest = F.bit_count(mask.bitwiseXOR(mask - 1)) - 1
     highest = F.when(F.bit_count(mask) == 1, lowest).otherwise(_BLOCK - 1)
     return (
-        packed.withColumn("bit", F.explode(F.sequence(lowest, highest)))
+        packed.where(mask != 0)
+        .withColumn("bit", F.explode(F.sequence(lowest, highest)))
         .where(F.bit_get(mask, F.col("bit")) == 1)
         .select(
             *IDENTIFIERS,

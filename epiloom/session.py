@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Keep the state of streams on disk instead of the heap, and checkpoint only its changes.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -36,3 +36,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def copy_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
+    """A new session on the same catalog, with this one's settings but none of its temporary objects."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (changed | (settings or {})).items():
+        session.conf.set(key, value)
+    return session
+
+
+def moved_to(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A DataFrame of another session as one of ``spark``. Its names stay resolved as they were."""
+    return spark.range(1).select().limit(0).unionByName(df, allowMissingColumns=True)

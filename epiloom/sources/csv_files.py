@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from epiloom.errors import SourceError
-from epiloom.functions.cells import MISSING_TOKENS, cell_array, cell_number, cell_text, quote_name
-from epiloom.functions.csv_lines import split_fields
-from epiloom.operators.scaling import checkpoint
+from epiloom.functions.cells import MISSING_TOKENS, cell_array, cell_number, cell_text
 from epiloom.schema import SNAPSHOT_TEXTS
-from epiloom.sources.csv_records import read_records
-from epiloom.sources.files import Folder
+from epiloom.sources.csv_ranges import SPLIT_BYTES, read_ranges
 
 # Quotes are doubled inside a field, as in RFC 4180. Spark's default escape is a backslash.
 _DIALECT = {"header": True, "escape": '"'}
-_UNEVEN = "_uneven_row"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -27,42 +21,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True, split_bytes: int = 256 << 20) -> DataFrame:
-    """Read headed files as text, whatever columns they have. Empty cells are null.
+def read_csv(spark: SparkSession, path: str, multiline: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Read headed UTF-8 files as text, whatever columns they have. Empty cells are null.
 
-    A short row is filled up with nulls. A row with too many fields fails the job, and so do files
-    whose headers disagree, rather than being matched by position. With ``multiline`` a quoted cell
-    may span lines. If a file is then larger than ``split_bytes``, the records are first cut out by
-    many tasks, into the shared folder; without ``multiline`` Spark splits files by itself.
+    Lines may end with LF, CRLF or CR. Empty lines and a byte order mark are skipped, and a quoted
+    cell keeps every CR and LF. A short row is filled up with nulls. Too many fields or broken
+    quoting fail the job, and so do files whose headers disagree, rather than being matched by position.
+
+    Tasks read ranges of at most ``split_bytes``, which has no effect on the rows. A file of several
+    ranges is scanned twice. If no cell spans lines, turn ``multiline`` off to save the first scan.
     """
-    # With pruned columns the parser would not see how many fields a row has.
-    reader = spark.read.options(multiLine=multiline, enforceSchema=False, columnPruning=False, **_DIALECT)
-    try:
-        header = reader.csv(path).schema
-    except AnalysisException as error:
-        raise SourceError(f"Cannot read CSV files at {path}: {error.getCondition()}") from error
-    if not header.names:
-        raise SourceError(f"The CSV files at {path} have no header.")
-    layout = StructType([*header, StructField(_UNEVEN, StringType())])
-    if multiline and Folder(spark, path).largest_file() > split_bytes:
-        rows = _parse_records(read_records(spark, path), layout)
-    else:
-        rows = reader.csv(path, layout, columnNameOfCorruptRecord=_UNEVEN)
-    # The parser keeps the text of each row whose number of fields is not the header's.
-    fields = split_fields(F.btrim(_UNEVEN, F.lit("\r\n")))
-    is_short = F.col(quote_name(header.names[-1])).isNull() & (F.size(fields) < len(header))
-    failure = F.raise_error(f"A row in {path} has broken quoting or more fields than its header.").isNull()
-    return rows.where(F.when(F.col(_UNEVEN).isNull() | is_short, True).otherwise(failure)).drop(_UNEVEN)
-
-
-def _parse_records(records: DataFrame, layout: StructType) -> DataFrame:
-    """Parse as the file reader does, and check each file's header against the layout."""
-    records, names = checkpoint(records), layout.names[:-1]
-    headers = records.where("is_header").select(split_fields(F.ltrim("record", F.lit("\ufeff"))).alias("names"))
-    if not headers.where(~F.col("names").eqNullSafe(F.lit(names))).isEmpty():
-        raise SourceError("The CSV files have different headers, or name a column twice or not at all.")
-    options = {"escape": _DIALECT["escape"], "columnNameOfCorruptRecord": _UNEVEN}
-    return records.where(~F.col("is_header")).select(F.inline(F.array(F.from_csv("record", layout.toDDL(), options))))
+    return read_ranges(spark, path, multiline, split_bytes)
 
 
 def typed_snapshot(wide: DataFrame, text_columns: Sequence[str] = SNAPSHOT_TEXTS) -> DataFrame:

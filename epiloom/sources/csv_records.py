@@ -1,82 +1,125 @@
-"""The records of large CSV files whose quoted cells may span lines, read by many tasks.
+"""What a task does with the bytes of a CSV range: find where records end, and cut them into cells.
 
-Spark gives such a file to one task, as a block cannot know whether it begins inside a quote. But
-each line, and so each block, maps that state at its start to the state at its end. A first pass
-over the lines with quotes chains the blocks' maps; a second joins the lines of each record.
+A cell that starts with a quote is quoted, with inner quotes doubled; elsewhere a quote is plain text.
+Outside quotes a comma ends a cell, and a CR or an LF ends a record. Empty records are skipped, which
+also takes care of CRLF. All bytes given to this module are whole lines: they end with a line break.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from epiloom.functions.csv_lines import ends_in_quotes
-
-_BLOCK = ["file", "block"]
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each non-empty ``record`` as text, and whether it ``is_header``, the first of its file."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    line = F.col("line")
-    lines = lines.withColumn("from_outside", line.contains('"') & ends_in_quotes(line))
-    lines = lines.withColumn("from_inside", ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line)))
-
-    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
-    lines = lines.join(_block_starts(lines, in_block), _BLOCK)
-    lines = _with_flips(lines, in_block).withColumn("is_open", _state_after(in_block, F.col("start")))
-    lines = lines.withColumn("begins", ~F.coalesce(F.lag("is_open").over(in_block), F.col("start")))
-    is_first = F.lag("place").over(in_block).isNull() & (F.col("block") == 0)
-    parts = _joined(lines.withColumn("is_first", is_first), _BLOCK)
-
-    # At most two parts of a block belong to records that cross its edges.
-    is_whole = F.col("begins") & ~F.col("is_open")
-    crossing = _joined(parts.where(~is_whole).withColumn("place", F.struct("block", "place")), ["file"])
-    records = parts.where(is_whole).select("line", "is_first").union(crossing.select("line", "is_first"))
-    return records.where(line != "").toDF("record", "is_header")
-
-
-def _block_starts(lines: DataFrame, in_block: WindowSpec) -> DataFrame:
-    """Whether each block begins inside a quote."""
-    turns = lines.where(F.col("from_outside") | ~F.col("from_inside")).drop("line")
-    ends = {"from_outside": _state_after(in_block, F.lit(False)), "from_inside": _state_after(in_block, F.lit(True))}
-    turns = _with_flips(turns, in_block).withColumns(ends)
-    chained = turns.groupBy(*_BLOCK).agg(*(F.max_by(name, "place").alias(name) for name in ends))
-    blocks = lines.select(*_BLOCK).distinct().join(chained, _BLOCK, "left")
-    blocks = blocks.fillna({"from_outside": False, "from_inside": True})
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = _with_flips(blocks, in_file).withColumn("end", _state_after(in_file, F.lit(False)))
-    return blocks.select(*_BLOCK, F.lag("end", 1, False).over(in_file).alias("start"))
-
-
-def _state_after(window: WindowSpec, start: Column) -> Column:
-    """The state after each row of ``_with_flips``. A row keeps it, flips it, or sets it whatever it was."""
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    anchor = F.last(F.when(outside == inside, outside != F.col("flipped")), ignorenulls=True).over(window)
-    return F.coalesce(anchor, start) != F.col("flipped")
-
-
-def _with_flips(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    flips = F.count_if(F.col("from_outside") & ~F.col("from_inside")).over(window)
-    return rows.withColumn("flipped", flips % 2 == 1)
-
-
-def _joined(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each line to the last one before it that begins a record."""
-    number = F.count_if("begins").over(Window.partitionBy(*keys).orderBy("place"))
-    return (
-        lines.withColumn("number", number)
-        .groupBy(*keys, "number")
-        .agg(
-            F.min("place").alias("place"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"),
-            F.max("begins").alias("begins"),
-            F.max("is_first").alias("is_first"),
-            F.max_by("is_open", "place").alias("is_open"),
-        )
-    )
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks carry this code with them, so executors need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+_BATCH_CELLS = 1 << 20
+
+
+class RecordCutter:
+    """Gathers the lines of a range into whole records.
+
+    If the range ``starts_inside`` a quoted cell, the rest of that record goes to ``head``. A record
+    that is not finished yet waits in ``tail``. Of both, only the first ``limit`` bytes are held.
+    """
+
+    def __init__(self, starts_inside: bool = False, limit: int = sys.maxsize):
+        self.is_inside = self._is_in_head = starts_inside
+        self.head, self.tail = bytearray(), bytearray()
+        self.has_records = False
+        self._limit = limit
+
+    def feed(self, lines: bytes) -> bytes:
+        """The records that these lines finish."""
+        data = np.frombuffer(lines, np.uint8)
+        breaks = np.flatnonzero(_is_break(data))
+        ends = breaks[~_QuoteRuns(data, self.is_inside).cover(breaks)] + 1
+        if len(ends):
+            first, last = ends[0] if self._is_in_head else 0, ends[-1]
+            records = bytes(self.tail) + lines[first:last]
+            self.head += lines[:first]
+            self.tail[:] = lines[last:]
+            self.is_inside, self._is_in_head = bool(self.tail), False
+            self.has_records = self.has_records or bool(records.strip(b"\r\n"))
+        else:
+            records, self.is_inside = b"", True
+            (self.head if self._is_in_head else self.tail).extend(lines)
+        del self.head[self._limit :], self.tail[self._limit :]
+        return records
+
+
+def split_cells(records: bytes) -> pa.ListArray:
+    """The texts of each record that is not empty. Bytes that are no UTF-8 become U+FFFD."""
+    data = np.frombuffer(records if records.isascii() else records.decode(errors="replace").encode(), np.uint8)
+    quotes, is_break = _QuoteRuns(data, False), _is_break(data)
+    separators = np.flatnonzero(is_break | (data == _COMMA))
+    separators = separators[~quotes.cover(separators)]
+    is_text = np.ones(len(data), bool)
+    is_text[separators] = is_text[quotes.markup()] = False
+
+    cell_ends = separators[~(is_break[separators] & is_break[separators - 1])]
+    offsets = np.insert(np.cumsum(is_text, dtype=np.int32)[cell_ends], 0, 0)
+    cells = pa.StringArray.from_buffers(len(cell_ends), pa.py_buffer(offsets), pa.py_buffer(data[is_text]))
+    return pa.ListArray.from_arrays(np.insert(np.flatnonzero(is_break[cell_ends]) + 1, 0, 0), cells)
+
+
+def as_columns(rows: pa.ListArray, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of cells under their header. Empty cells, and those that a short row lacks, are null."""
+    offsets, cells = rows.offsets.to_numpy(), rows.values
+    if np.diff(offsets).max(initial=0) > len(names):
+        raise ValueError("A row has more fields than its header.")
+    is_filled = np.diff(np.frombuffer(cells.buffers()[1], np.int32)) > 0
+    step = _BATCH_CELLS // len(names) + 1
+    for first in range(0, len(rows), step):
+        bounds = offsets[first : first + step + 1]
+        n_rows, filled = len(bounds) - 1, bounds[0] + np.flatnonzero(is_filled[bounds[0] : bounds[-1]])
+        row = np.searchsorted(bounds, filled, "right") - 1
+        sources = np.full(len(names) * n_rows, -1, np.int32)
+        sources[(filled - bounds[row]) * n_rows + row] = filled
+        by_column = cells.take(pa.array(sources, mask=sources < 0))
+        yield pa.record_batch([by_column.slice(at * n_rows, n_rows) for at in range(len(names))], list(names))
+
+
+class _QuoteRuns:
+    """The runs of quotes in some lines, and whether the bytes between them lie in a quoted cell.
+
+    A run of even length never changes that state. An odd one flips it if it follows a comma or a
+    line break, and otherwise leaves it outside, so all states follow from two running totals.
+    """
+
+    def __init__(self, data: np.ndarray, starts_inside: bool):
+        self._data, self._quotes = data, np.flatnonzero(data == _QUOTE)
+        firsts = np.flatnonzero(np.diff(self._quotes, prepend=-2) > 1)
+        self._starts, self._lengths = self._quotes[firsts], np.diff(firsts, append=len(self._quotes))
+        # Before the first byte this finds the last one, which is a line break too.
+        self._leads = _is_separator(data[self._starts - 1])
+        is_odd = self._lengths % 2 == 1
+        flips = np.cumsum(is_odd & self._leads) + starts_inside
+        undone = np.maximum.accumulate(np.where(is_odd & ~self._leads, flips, 0))
+        self._states = np.insert((flips - undone) % 2 == 1, 0, starts_inside)
+
+    def cover(self, places: np.ndarray) -> np.ndarray:
+        """Whether each of the ascending places lies in a quoted cell."""
+        return np.repeat(self._states, np.diff(np.searchsorted(places, self._starts), prepend=0, append=len(places)))
+
+    def markup(self) -> np.ndarray:
+        """The places of the quotes that are no text: those around a cell, and one of each doubled pair."""
+        before, after = self._states[:-1], self._states[1:]
+        is_quoted = before | self._leads
+        if not _is_separator(self._data[(self._starts + self._lengths)[is_quoted & ~after]]).all():
+            raise ValueError("A row has broken quoting: text follows a closing quote.")
+        n_text = np.where(is_quoted, (self._lengths - ~before - ~after) // 2, self._lengths)
+        return self._quotes[self._quotes >= np.repeat(self._starts + n_text, self._lengths)]
+
+
+def _is_break(data: np.ndarray) -> np.ndarray:
+    return (data == _LF) | (data == _CR)
+
+
+def _is_separator(data: np.ndarray) -> np.ndarray:
+    return _is_break(data) | (data == _COMMA)

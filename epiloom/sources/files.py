@@ -1,6 +1,6 @@
 """Small file operations on any file system that Spark can reach.
 
-Only listings and short manifests pass through here. Data is read and written by Spark.
+Only listings, headers and short manifests pass through here. Data is read and written by Spark.
 """
 
 from __future__ import annotations
@@ -35,11 +35,6 @@ class Folder:
         """The bytes of all files at or under the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def largest_file(self) -> int:
-        """The bytes of the largest file that the path, a pattern too, names or directly holds."""
-        listings = (self._fs.listStatus(match.getPath()) for match in self._fs.globStatus(self._path) or ())
-        return max((entry.getLen() for listing in listings for entry in listing), default=0)
-
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -50,6 +45,17 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, name: str, n_bytes: int) -> bytes:
+        """The first bytes of a file, unpacked if its suffix names a codec. ``name`` may be a whole path."""
+        path = self._child(name)
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+        codec, stream = codecs.getCodec(path), self._fs.open(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content, or raise if the name is taken."""
         if self.has(name):

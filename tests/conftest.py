@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward_tables
+from tests.comparing import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +54,21 @@ def no_broadcasts(settings) -> None:
     settings({"spark.epiloom.broadcastBytes": -1, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of everything that is collected, checkpointed or written from now on."""
+    plans = []
+    actions = [(type(spark.range(0)), name) for name in ("collect", "count", "isEmpty", "toArrow", "checkpoint")]
+    for owner, name in (*actions, (DataFrameWriter, "parquet")):
+
+        def noting(self, *args, action=getattr(owner, name), **kwargs):
+            plans.append(plan_of(self._df if isinstance(self, DataFrameWriter) else self))
+            return action(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, noting)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return _sample("sf0.001")
