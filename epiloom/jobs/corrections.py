@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epiloom.functions.dates import utc_month
+from epiloom.operators.bloom import split_matching
 from epiloom.operators.changes import changed_facts, has_key, is_applicable, winning_changes
 from epiloom.operators.scaling import checkpoint_measured, join_lookup
 from epiloom.schema import FACT_KEY
@@ -19,6 +20,7 @@ from epiloom.sources.table import Table, Version
 logger = logging.getLogger(__name__)
 
 _KEY = list(FACT_KEY)
+_NEXT_ID = "next_record_id"
 _ANNOTATIONS = StructType().add("change_id", "long").add("action", "string")
 
 
@@ -33,8 +35,8 @@ def merge_upserts(table: Table, changes: DataFrame) -> MergeCounts:
     """Merge the upserts of ``changes`` by key; the newest one of a fact replaces its rows.
 
     Upserts with an incomplete key are rejected. The table keeps its columns; ``annotated``
-    tells what the merge did to each row. Unless the corrections are too many to broadcast their
-    keys, the rows that they do not touch are never shuffled.
+    tells what the merge did to each row. The rows that no correction touches are not shuffled,
+    but for the few that slip through a Bloom filter when the keys are too many to broadcast.
     """
     base = table.version()
     stored = table.read(base)
@@ -44,13 +46,14 @@ def merge_upserts(table: Table, changes: DataFrame) -> MergeCounts:
 
     counted = Observation()
     actions = [F.count_if(F.col("action") == name).alias(name) for name in ("updated", "inserted")]
-    changed = changed_facts(touched, winners, next_record_id(stored))
+    first_free_id = next_record_id(table, base)
     kept = untouched.withColumn("action", F.lit("kept"))
-    merged = kept.unionByName(changed, allowMissingColumns=True).observe(counted, *actions)
-    table.publish(base, [table.stage(merged)], base.schema)
+    merged = kept.unionByName(changed_facts(touched, winners, first_free_id), allowMissingColumns=True)
+    folders = [table.stage(merged.observe(counted, F.max("record_id").alias("id"), *actions))]
+    table.publish(base, folders, base.schema, id_note(folders, first_free_id, counted.get["id"]))
 
     rejected = upserts.where(~has_key()).select("change_id").distinct().count()
-    counts = MergeCounts(**counted.get, rejected=rejected)
+    counts = MergeCounts(counted.get["updated"], counted.get["inserted"], rejected)
     logger.info("Merged into %s: %s", table.path, counts)
     return counts
 
@@ -85,21 +88,22 @@ def apply_change_feed(
     history = join_lookup(history, keys, _KEY, "left_semi", measured["bytes"])
 
     stored = annotated(table, base).drop("action")
-    first_free_id = next_record_id(stored)
     touched, untouched = split_addressed(stored, keys, measured["bytes"])
     untouched_folder = table.stage(untouched)
 
     for month in pending:
         done = {**done, month: digests[month]}
         winners = winning_changes(history.where(F.col("month").isin(list(done))))
+        first_free_id = next_record_id(table, base)
         changed = changed_facts(touched, winners, first_free_id)
         waiting = join_lookup(touched, winners.select(*_KEY), _KEY, "left_anti", measured["bytes"])
         rows = waiting.unionByName(changed, allowMissingColumns=True)
         written = Observation()
         folder = table.stage(rows.select(*stored.columns).observe(written, F.max("record_id").alias("id")))
-        base = table.publish(base, [untouched_folder, folder], base.schema, {"months": done})
+        folders = [untouched_folder, folder]
+        notes = {"months": done, **id_note(folders, first_free_id, written.get["id"])}
+        base = table.publish(base, folders, base.schema, notes)
         touched = table.read_folders([folder], stored.schema)
-        first_free_id = max(first_free_id, (written.get["id"] or 0) + 1)
         logger.info("Applied the changes received in %s to %s", month, table.path)
         if after_load:
             after_load(month)
@@ -119,15 +123,20 @@ def annotated(table: Table, version: Version | None = None) -> DataFrame:
 
 def split_addressed(stored: DataFrame, changes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """The stored rows that the changes address, and all the others."""
-    touched, untouched = (
-        join_lookup(stored, changes.select(*_KEY), _KEY, how, size).select(*stored.columns)
-        for how in ("left_semi", "left_anti")
-    )
-    return touched, untouched
+    return split_matching(stored, changes, _KEY, size)
+
+
+def next_record_id(table: Table, version: Version) -> int:
+    """An id above all of the version's. The ids are scanned only if its manifest does not tell."""
+    note = version.notes.get(_NEXT_ID, {})
+    if note.get("of") == list(version.folders):
+        return note["id"]
+    return (table.read(version).agg(F.max("record_id")).first()[0] or 0) + 1
 
 
-def next_record_id(stored: DataFrame) -> int:
-    return (stored.agg(F.max("record_id")).first()[0] or 0) + 1
+def id_note(folders: Sequence[str], first_free_id: int, greatest_written: int | None) -> dict:
+    """The manifest's note for ``next_record_id``. It holds only while the table has just these folders."""
+    return {_NEXT_ID: {"of": list(folders), "id": max(first_free_id, (greatest_written or 0) + 1)}}
 
 
 def _month_digests(feed: DataFrame) -> dict[str, list[int]]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from epiloom.functions.dates import utc_month, valid_day
-from epiloom.jobs.corrections import next_record_id, split_addressed
+from epiloom.jobs.corrections import id_note, next_record_id, split_addressed
 from epiloom.jobs.etl import authorize
 from epiloom.jobs.run_log import Run
 from epiloom.operators.changes import changed_facts, without_nan
@@ -71,9 +71,8 @@ def load_new_drops(
     stored = without_nan(table.read(base))
     facts = _newest_of_each_month(drops)
     facts, measured = checkpoint_measured(_not_outdated(facts, stored, loaded) if finished_runs(table) else facts)
-    touched, untouched = _split_by_day(stored, facts, measured["bytes"])
+    touched, untouched = map(_as_stored, split_addressed(_by_day(stored), facts, measured["bytes"]))
     untouched_folder, touched = table.stage(untouched), checkpoint(touched)
-    first_free_id = next_record_id(stored)
 
     runs = []
     for month, n_files in months:
@@ -81,16 +80,16 @@ def load_new_drops(
         with run.stage("load") as event:
             named = files.where(F.col("month") == month).withColumn("run_id", F.lit(run.run_id).cast("bigint"))
             _side_table(table, "files").append(named.drop("month"))
-            arrived = facts.where(F.col("month") == month)
+            arrived, first_free_id = facts.where(F.col("month") == month), next_record_id(table, base)
             rows, seen = _merged(touched, arrived, user_id, first_free_id, measured["bytes"])
             folder = table.stage(rows)
             done = DropRun(run.run_id, user_id, month, n_files, seen.get["inserted"], seen.get["updated"])
             notes = {_RUNS: [*base.notes.get(_RUNS, []), asdict(done)]}
+            notes |= id_note([untouched_folder, folder], first_free_id, seen.get["last_id"])
             base = table.publish(base, [untouched_folder, folder], base.schema, notes)
             event.n_rows, event.n_cols = done.inserted + done.replaced, len(stored.columns)
             event.message = f"{n_files} files of {month}: {done.inserted} facts inserted, {done.replaced} replaced."
         touched = table.read_folders([folder], base.schema)
-        first_free_id = max(first_free_id, (seen.get["last_id"] or 0) + 1)
         runs.append(done)
         if after_run:
             after_run(done)
@@ -139,10 +138,8 @@ def _by_day(stored: DataFrame) -> DataFrame:
     return stored.withColumns({"stored_date": F.col("date"), "date": valid_day(F.col("date")).cast("string")})
 
 
-def _split_by_day(stored: DataFrame, facts: DataFrame, size: int) -> list[DataFrame]:
-    """The stored rows that the facts address by their calendar day, and all the others."""
-    parts = split_addressed(_by_day(stored), facts, size)
-    return [part.withColumn("date", F.col("stored_date")).drop("stored_date") for part in parts]
+def _as_stored(by_day: DataFrame) -> DataFrame:
+    return by_day.withColumn("date", F.col("stored_date")).drop("stored_date")
 
 
 def _merged(
@@ -151,7 +148,7 @@ def _merged(
     """The rows with the facts put in, and what writing them will count."""
     upserts = facts.withColumnsRenamed({"arrived_at": "changed_at", "file_name": "source", "line_no": "change_id"})
     upserts = upserts.withColumns({"op": F.lit("upsert"), "user_id": F.lit(user_id)})
-    _, waiting = _split_by_day(touched, facts, size)
+    waiting = _as_stored(join_lookup(_by_day(touched), facts.select(*_KEY), _KEY, "left_anti", size))
     rows = waiting.unionByName(changed_facts(_by_day(touched), upserts, first_free_id), allowMissingColumns=True)
     seen = Observation()
     counts = [F.count_if(F.col("action") == name).alias(name) for name in ("inserted", "updated")]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from epiloom.errors import SourceError
-from epiloom.jobs.corrections import next_record_id, split_addressed
+from epiloom.jobs.corrections import id_note, next_record_id, split_addressed
 from epiloom.operators.changes import CHANGE_ORDER, applicable_changes, changed_facts, winning_changes
 from epiloom.operators.geo import Matching
 from epiloom.operators.reports import report_totals
@@ -30,7 +30,7 @@ class CorrectedReport:
     corrected rows: subtracting what was replaced would let rounding errors pile up.
 
     Each batch writes the whole table, like any merge, so let batches be large. Rows that it does
-    not address are not shuffled, unless its keys are too many to broadcast.
+    not address are not shuffled.
     """
 
     def __init__(self, table: Table, report: Table, gazetteer: DataFrame, matching: Matching = Matching()):
@@ -72,8 +72,10 @@ class CorrectedReport:
         base = self.table.version()
         stored = self.table.read(base)
         touched, untouched = split_addressed(stored, keys, measured["bytes"])
-        rows = untouched.unionByName(changed_facts(touched, winners, next_record_id(stored)), allowMissingColumns=True)
-        self._publish(base, [self.table.stage(rows.select(*stored.columns))], {BATCH: batch_id})
+        first_free_id, written = next_record_id(self.table, base), Observation()
+        rows = untouched.unionByName(changed_facts(touched, winners, first_free_id), allowMissingColumns=True)
+        folders = [self.table.stage(rows.select(*stored.columns).observe(written, F.max("record_id").alias("id")))]
+        self._publish(base, folders, {BATCH: batch_id, **id_note(folders, first_free_id, written.get["id"])})
 
     def _publish(self, base: Version, folders: Sequence[str], notes: dict) -> None:
         facts = self.table.read_folders(folders, base.schema)
