@@ -17,7 +17,7 @@ from epiloom.errors import SourceError
 from epiloom.functions.numbers import sum_or_zero
 from epiloom.jobs.run_log import Run, StageEvent
 from epiloom.operators import changes, profile, reshape, validation
-from epiloom.operators.scaling import checkpoint, checkpoint_measured, spread
+from epiloom.operators.scaling import checkpoint, spread
 from epiloom.schema import AUDIT_COLUMNS, FACT_COLUMNS, IDENTIFIERS, PERMITTED_USERS
 from epiloom.sources.column_types import with_inferred_types
 from epiloom.sources.csv_files import read_csv, typed_snapshot
@@ -215,7 +215,6 @@ def load(
 def summarize(run: Run, table_path: str, table_format: str = "parquet") -> dict[str, DataFrame]:
     """The ``profile`` of every column of the stored table, and statistics of its ``indicators``."""
     with run.stage("summary") as event:
-        stored = read_table(run.spark, table_path, table_format)
-        indicators, measured = checkpoint_measured(profile.indicator_stats(stored), n=F.count("*"))
-        event.n_rows, event.n_cols = measured["n"], len(indicators.columns)
-        return {"profile": profile.describe(stored), "indicators": indicators.orderBy("indicator")}
+        described, indicators = profile.describe_facts(read_table(run.spark, table_path, table_format))
+        event.n_rows, event.n_cols = indicators.count(), len(indicators.columns)
+        return {"profile": described, "indicators": indicators.orderBy("indicator")}

@@ -11,14 +11,14 @@ from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 from epiloom.functions.cells import cell_array, name_at, quote_name
 from epiloom.functions.dates import epoch_seconds
 from epiloom.functions.numbers import is_finite, nan_to_null, sum_or_zero
-from epiloom.operators.quantiles import QUARTILES, even_band, exact_quantiles, relative_band
-from epiloom.operators.scaling import checkpoint_measured, union_all
+from epiloom.operators.quantiles import QUARTILES, exact_quantiles
+from epiloom.operators.scaling import checkpoint, union_all
+from epiloom.operators.selection import bracket_ends, select_quantiles, with_few_partitions
 from epiloom.sources.inline import inline_rows
 
 SPREAD_COLUMNS = ("mean", "std", "min_value", *QUARTILES, "max_value")
-_SUMMARY_LAYOUT = "column_name string, n bigint, n_distinct bigint, top string, freq bigint, " + (
-    ", ".join(f"{name} double" for name in SPREAD_COLUMNS)
-)
+_SPREAD_LAYOUT = ", ".join(f"{name} double" for name in SPREAD_COLUMNS)
+_SUMMARY_LAYOUT = f"column_name string, n bigint, n_distinct bigint, top string, freq bigint, {_SPREAD_LAYOUT}"
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -38,39 +38,63 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def describe(df: DataFrame) -> DataFrame:
     """One row per column: counts and commonest value for text, spread for the rest."""
-    parts = [inline_rows(df.sparkSession, [], _SUMMARY_LAYOUT)]
-    if texts := text_columns(df):
-        parts.append(describe_text(df, texts))
-    if measures := [*numeric_columns(df), *timestamp_columns(df)]:
-        parts.append(describe_numbers(df, measures))
-    return union_all(parts)
+    texts = text_columns(df)
+    return _with_numbers(df, [describe_text(df, texts)] if texts else [])
+
+
+def describe_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``describe`` and ``indicator_stats`` in three passes: one over the texts and two over the numbers.
+
+    The pass that counts each column's texts also sums the values, which gives the indicators' figures.
+    """
+    names, sums = text_columns(facts), ("total", "n_values")
+    counts = _text_counts(facts, names, nan_to_null("value"), total=F.sum("value"), n_values=F.count("value"))
+    indicator = F.when(F.col("position") == names.index("indicator"), F.col("text")).alias("indicator")
+    parts = counts.groupBy("position", indicator).agg(*_text_totals(), *(sum_or_zero(n).alias(n) for n in sums))
+    parts = checkpoint(parts)
+    indicators = parts.select("indicator", F.try_divide(*sums).alias("mean"), *sums).dropna(subset="indicator")
+    return _with_numbers(facts, [_text_summary(parts, names)]), indicators
 
 
 def describe_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count, distinct count, and the commonest value, the smallest one on a tie."""
-    counts = (
-        df.select(F.posexplode(cell_array(names)).alias("position", "text"))
+    return _text_summary(_text_counts(df, names), names)
+
+
+def _with_numbers(df: DataFrame, described: list[DataFrame]) -> DataFrame:
+    measures = [*numeric_columns(df), *timestamp_columns(df)]
+    numbers = [describe_numbers(df, measures)] if measures else []
+    return union_all([inline_rows(df.sparkSession, [], _SUMMARY_LAYOUT), *described, *numbers])
+
+
+def _text_counts(df: DataFrame, names: Sequence[str], *carried: Column, **aggregates: Column) -> DataFrame:
+    """A row per column and text, with further ``aggregates`` of the ``carried`` columns."""
+    return (
+        df.select(F.posexplode(cell_array(names)).alias("position", "text"), *carried)
         .where(F.col("text").isNotNull())
         .groupBy("position", "text")
-        .count()
+        .agg(F.count("*").alias("n"), *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumns({"n_distinct": F.lit(1), "commonest": F.struct((-F.col("n")).alias("minus_n"), "text")})
     )
+
+
+def _text_totals() -> list[Column]:
+    return [*(sum_or_zero(name).alias(name) for name in ("n", "n_distinct")), F.min("commonest").alias("commonest")]
+
+
+def _text_summary(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     # A row per column, so that one without values is reported as well.
-    columns = df.sparkSession.range(len(names), numPartitions=1).toDF("position")
-    commonest = F.min(F.when(F.col("text").isNotNull(), F.struct(-F.col("count"), "text")))
+    columns = counts.sparkSession.range(len(names), numPartitions=1).toDF("position")
     return (
         counts.unionByName(columns, allowMissingColumns=True)
         .groupBy(name_at(names, F.col("position").cast("int")).alias("column_name"))
-        .agg(
-            sum_or_zero("count").alias("n"),
-            F.count("text").alias("n_distinct"),
-            commonest["text"].alias("top"),
-            F.max("count").alias("freq"),
-        )
+        .agg(*_text_totals())
+        .selectExpr("column_name", "n", "n_distinct", "commonest.text AS top", "-commonest.minus_n AS freq")
     )
 
 
 def describe_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles; NaN counts as null.
+    """Count, mean, sample deviation, extremes and exact quartiles, in two passes; NaN counts as null.
 
     Timestamps are described in seconds since 1970, without a deviation.
     """
@@ -81,30 +105,16 @@ def describe_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
     ).toDF(*(f"c{position}" for position in range(len(names))))
     numbers = numbers.select(*map(nan_to_null, numbers.columns))
 
-    per_column = [F.struct(F.count(c).alias("n"), *moments(F.col(c))) for c in numbers.columns]
-    summary = (
-        numbers.agg(F.array(*per_column).alias("columns"))
-        .select(F.posexplode("columns").alias("position", "summary"))
-        .select("position", "summary.*")
-    )
-    # A column with one value, as the audit times have after a load, needs no further pass.
-    extremes = F.when(F.col("min_value") < F.col("max_value"), F.struct("position", "min_value", "max_value"))
-    summary, found = checkpoint_measured(summary, varying=F.collect_list(extremes))
-
-    def cell(position: int, low: float, high: float) -> Column:
-        value = F.col(f"c{position}")
-        band = even_band(value, F.lit(low), F.lit(high)) if names[position] in times else relative_band(value)
-        return F.struct(F.lit(position).alias("position"), value.alias("value"), band.alias("band"))
-
-    cells = numbers.select(F.inline(F.array(*(cell(*column) for column in found["varying"] or [(0, 0.0, 0.0)]))))
-    quartiles = exact_quantiles(cells, ["position"], "value", band=F.col("band"))
-    return (
-        summary.join(quartiles, "position", "left")
-        .withColumns({name: F.coalesce(name, "min_value") for name in QUARTILES})
-        .withColumn("column_name", name_at(names, F.col("position")))
-        .withColumn("std", F.when(~F.col("column_name").isin(times), F.col("std")))
-        .select("column_name", "n", *SPREAD_COLUMNS)
-    )
+    per_column = [F.struct(bracket_ends(c), F.count(c), *moments(F.col(c))) for c in numbers.columns]
+    found = dict(zip(numbers.columns, with_few_partitions(numbers).agg(F.array(*per_column)).first()[0]))
+    # A column with one value, as the audit times have after a load, needs no second pass.
+    brackets = {column: ends for column, (ends, n, _, _, least, most) in found.items() if n and least < most}
+    quartiles = select_quantiles(numbers, brackets)
+    rows = [
+        (name, n, mean, None if name in times else std, least, *quartiles.get(column, [least] * len(QUARTILES)), most)
+        for name, (column, (_, n, mean, std, least, most)) in zip(names, found.items())
+    ]
+    return inline_rows(df.sparkSession, rows, f"column_name string, n bigint, {_SPREAD_LAYOUT}")
 
 
 def moments(value: Column) -> list[Column]:

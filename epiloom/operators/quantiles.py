@@ -34,13 +34,11 @@ def exact_quantiles(
     fractions: Mapping[str, float] = QUARTILES,
     weight: str | None = None,
     task_rows: int = 1_000_000,
-    band: Column | None = None,
 ) -> DataFrame:
     """One row per group that has values, with one column per entry of ``fractions``.
 
     Quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly.
-    Null and NaN are skipped. A row counts ``weight`` times if that column is named. ``band``
-    replaces the first ranges: whole numbers that never fall as a group's values grow.
+    Null and NaN are skipped. A row counts ``weight`` times if that column is named.
     """
     v = F.col("v")
     values = (
@@ -48,7 +46,7 @@ def exact_quantiles(
             *keys,
             F.col(value).cast("double").alias("v"),
             (F.col(weight) if weight else F.lit(1)).alias("w"),
-            F.coalesce(relative_band(F.col(value).cast("double")) if band is None else band, F.lit(0)).alias("band"),
+            F.coalesce(relative_band(F.col(value).cast("double")), F.lit(0)).alias("band"),
         )
         .where(v.isNotNull() & ~F.isnan(v))
     )
@@ -90,11 +88,6 @@ def relative_band(v: Column) -> Column:
     return (F.signum(v) * F.least(root, F.lit(17.0)) * _BANDS_PER_UNIT).cast("int")
 
 
-def even_band(v: Column, low: Column, high: Column) -> Column:
-    """Equal steps between finite extremes, for values such as times that lie close together."""
-    return (F.try_divide(v - low, high - low) * _SPLITS).cast("int")
-
-
 def _range_summary() -> list[Column]:
     return [F.sum("w").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")]
 
