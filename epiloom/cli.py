@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from epiloom.errors import EpiloomError
 from epiloom.jobs import backup, corrections, etl, incremental, maintenance, reporting, secrecy
+from epiloom.jobs.guarded_reads import answer_requests
+from epiloom.jobs.sql_access import PolicySchema
 from epiloom.operators.encryption import Keyring
 from epiloom.operators.geo import Matching
+from epiloom.operators.policies import POLICY_NAMES
 from epiloom.plans import named_queries
 from epiloom.session import build_session
 from epiloom.sources.csv_files import read_drop_lines, read_population
@@ -42,6 +45,11 @@ _OPTIONS = {
     "keys": "a local folder with a <name>.key in hexadecimal for each key",
     "key": "name of the key to encrypt with",
     "old-key": "name of the key to retire",
+    "schema": "name of a schema in the catalog",
+    "location": "a lasting folder for the schema",
+    "members": "Parquet files of principal and group_name",
+    "requests": "Parquet files of access events",
+    "audit-log": "the table that records every request",
     "parquet": "existing Parquet files, which are never changed",
 }
 # The live tables by name: the table of the data folder that each follows, and its view.
@@ -164,6 +172,30 @@ def _rotate_key(spark: SparkSession, args: argparse.Namespace) -> None:
     secrecy.rotate_key(table, Keyring.from_folder(args.keys), args.old_key, args.key, into)
 
 
+def _retire_key(spark: SparkSession, args: argparse.Namespace) -> None:
+    secrecy.retire_key(Table(spark, args.table), Keyring({}), args.old_key)
+
+
+def _keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = Table(spark, args.table)
+    for held in secrecy.key_holders(table).orderBy("state", "folder", "key_name").collect():
+        print(held.state, held.key_name or "(clear)", held.n_rows, held.folder, sep="\t")
+    for name in secrecy.retired_keys(table.version()):
+        print("retired", name, sep="\t")
+
+
+def _install_policies(spark: SparkSession, args: argparse.Namespace) -> None:
+    schema = PolicySchema(spark, args.schema, args.location).install(read_table(spark, args.members))
+    for name, table in args.offer:
+        print(schema.offer(name, table, args.policy))
+
+
+def _answer(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+    requests, table, log = read_table(spark, args.requests), Table(spark, args.table), Table(spark, args.audit_log)
+    members, grants = (read_named(spark, args.data, name) for name in ("group_members", "group_grants"))
+    return {"answers": answer_requests(requests, table, members, grants, Keyring.from_folder(args.keys), log)}
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     queries = named_queries()
     if args.name not in queries:
@@ -251,6 +283,16 @@ def _parser() -> argparse.ArgumentParser:
     ):
         sub.add_argument("--into", help="write a new table, which then holds none of the old content")
 
+    command("retire-key", "bar a key that no file of the table needs any more", _retire_key, "table", "old-key")
+    command("keys", "list which folders hold rows under which key, and the retired keys", _keys, "table")
+
+    purpose = "put the policies and the mask into the catalog, bound to a stored membership"
+    sub = command("install-policies", purpose, _install_policies, "schema", "location", "members")
+    sub.add_argument("--offer", nargs=2, action="append", default=[], metavar=("VIEW", "TABLE"), help="mask a table")
+    sub.add_argument("--policy", choices=POLICY_NAMES, help="let the views filter their rows too")
+    purpose = "answer requests for secured records by the grants, and log them"
+    command("answer", purpose, _answer, "requests", "table", "data", "keys", "audit-log")
+
     command("queries", "list the named queries", None)
     sub = command("query", "run a named query", _query, "data")
     sub.add_argument("name")

@@ -14,15 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.errors import KeyUseError, LoadError
+from epiloom.errors import KeyUseError, LoadError, SourceError
 from epiloom.functions.numbers import sum_or_zero
 from epiloom.operators.encryption import SENSITIVE, Keyring, decrypt, encrypt, rotate
+from epiloom.operators.scaling import union_all
 from epiloom.sources.files import Folder
 from epiloom.sources.table import Table, Version
 
 logger = logging.getLogger(__name__)
 
 _RETIRED = "retired_keys"
+_HELD = ("folder", "state", "key_name")
+_REMEDIES = {"current": "rotate them to another key", "superseded": "the table's owner may remove the folder"}
 
 
 def encrypt_table(
@@ -72,15 +75,47 @@ def purge(table: Table, keyring: Keyring, copies: Sequence[str] = (), column: st
 
 
 def retire_key(table: Table, keyring: Keyring, name: str) -> None:
-    """Bar a key from the table and drop it from the ring, unless any of the table's files needs it."""
+    """Bar a key from the table for all later runs, and drop it from the ring. Doing so again changes nothing.
+
+    While any file of the table needs the key, superseded ones included, the error names their folders.
+    """
     base = table.version()
     if unfinished := [path for path in table.unused_folders() if Folder(table.spark, path).has("_temporary")]:
         raise KeyUseError(f"Key {name} may be needed by unfinished writes: {', '.join(unfinished)}")
-    if not _kept_rows(table).where(F.col("key_name") == name).isEmpty():
-        raise KeyUseError(f"Key {name} is still needed by files of {table.path}.")
-    table.publish(base, base.folders, base.schema, {_RETIRED: sorted({*base.notes.get(_RETIRED, ()), name})})
+    if holders := sorted(key_holders(table).where(F.col("key_name") == name).collect()):
+        lines = [f"{held.folder}: {held.n_rows} {held.state} rows; {_REMEDIES[held.state]}" for held in holders]
+        raise KeyUseError("\n  ".join([f"Key {name} is still needed by these folders:", *lines]))
+    if name not in retired_keys(base):
+        table.publish(base, base.folders, base.schema, {_RETIRED: sorted([*retired_keys(base), name])})
     keyring.forget(name)
     logger.info("Retired key %s of %s", name, table.path)
+    if sources := table.superseded_sources():
+        logger.warning("These adopted files are not the table's own and were not examined: %s", ", ".join(sources))
+
+
+def key_holders(table: Table) -> DataFrame:
+    """The rows per ``folder`` and ``key_name`` (null for clear ones), with the folder's ``state``.
+
+    The state is ``current`` or ``superseded``. Only the names of keys are read, so none is needed.
+    """
+    if not table.exists():
+        raise SourceError(f"No table has been written at {table.path}.")
+    folder = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    rows = union_all(
+        table.spark.read.schema("key_name string").parquet(*paths).select(folder, F.lit(state), "key_name").toDF(*_HELD)
+        for state, paths in (("current", table.locations()), ("superseded", table.unused_folders()))
+        if paths
+    )
+    return rows.groupBy(*_HELD).agg(F.count("*").alias("n_rows"))
+
+
+def retired_keys(version: Version) -> list[str]:
+    return version.notes.get(_RETIRED, [])
+
+
+def usable_keys(version: Version, keyring: Keyring) -> Keyring:
+    """The ring without the keys that the table has retired."""
+    return keyring.without(*retired_keys(version))
 
 
 def inventory(table: Table, keyring: Keyring, by: Sequence[str] = (), column: str = SENSITIVE) -> DataFrame:
@@ -102,7 +137,7 @@ def _kept_rows(table: Table) -> DataFrame:
 
 
 def _refuse_retired(version: Version, *names: str) -> None:
-    if retired := sorted(set(names) & set(version.notes.get(_RETIRED, ()))):
+    if retired := sorted(set(names) & set(retired_keys(version))):
         raise KeyUseError(f"These keys are retired: {', '.join(retired)}")
 
 

@@ -38,8 +38,8 @@ class Keyring:
         """The keys in a local folder, such as a mounted secret: a ``<name>.key`` in hexadecimal for each."""
         return cls({file.stem: bytes.fromhex(file.read_text()) for file in Path(folder).glob("*.key")})
 
-    def without(self, name: str) -> Keyring:
-        return Keyring({other: key for other, key in self._keys.items() if other != name})
+    def without(self, *names: str) -> Keyring:
+        return Keyring({name: key for name, key in self._keys.items() if name not in names})
 
     def forget(self, name: str) -> None:
         """Drop a key, so that any later use of it through this ring fails."""

@@ -7,20 +7,19 @@ on the storage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.functions.cells import quote_name
-from epiloom.functions.indicators import indicator_is
 from epiloom.operators.encryption import Keyring, decrypt
 from epiloom.operators.membership import entitlements, membership_flags
 from epiloom.operators.scaling import checkpoint_lookup
 from epiloom.schema import FEMALE_POPULATION, GROUP_A, GROUP_B, MALE_POPULATION
 
 IN_A, IN_B = f"in_{GROUP_A}", f"in_{GROUP_B}"
-MEMBERS_VIEW = "policy_members"
+# Gives the SQL for whether the reader is in the named group.
+MemberTest = Callable[[str], str]
 
 # Each policy as SQL: the group that it tests, and what a member of that group sees.
 # Everyone else sees the male population only.
@@ -28,21 +27,37 @@ _POLICIES = {
     "a": (GROUP_A, f"indicator = '{FEMALE_POPULATION}'"),
     "b": (GROUP_B, "TRUE"),
 }
+POLICY_NAMES = tuple(_POLICIES)
 
 
 def policy_a() -> Column:
     """Group A sees only the female population, everyone else only the male one."""
-    return _policy("a")
+    return F.expr(policy_sql("a", _flag))
 
 
 def policy_b() -> Column:
     """Group B sees every row, everyone else only the male population."""
-    return _policy("b")
+    return F.expr(policy_sql("b", _flag))
 
 
-def _policy(name: str) -> Column:
+def may_see() -> Column:
+    """Masked columns are hidden from the members of group B who are not also in group A."""
+    return F.expr(may_see_sql(_flag))
+
+
+def policy_sql(name: str, is_member: MemberTest) -> str:
+    if name not in _POLICIES:
+        raise ValueError(f"Unknown policy {name!r}; choose from {', '.join(_POLICIES)}.")
     group, for_members = _POLICIES[name]
-    return F.when(F.col(f"in_{group}"), F.expr(for_members)).otherwise(indicator_is(MALE_POPULATION))
+    return f"IF({is_member(group)}, {for_members}, indicator = '{MALE_POPULATION}')"
+
+
+def may_see_sql(is_member: MemberTest) -> str:
+    return f"({is_member(GROUP_A)} OR NOT {is_member(GROUP_B)})"
+
+
+def _flag(group: str) -> str:
+    return f"in_{group}"
 
 
 def read_as(
@@ -70,8 +85,7 @@ def read_as(
         seen = records.select(F.inline(F.array(*(F.struct(*reader) for reader in readers))), "*")
     if policy is not None:
         seen = seen.where(policy)
-    may_see = F.col(IN_A) | ~F.col(IN_B)
-    return seen.withColumns({name: F.when(may_see, F.col(name)) for name in masked}).drop(IN_A, IN_B)
+    return seen.withColumns({name: F.when(may_see(), F.col(name)) for name in masked}).drop(IN_A, IN_B)
 
 
 def read_granted_regions(
@@ -113,73 +127,12 @@ def region_totals(seen: DataFrame) -> DataFrame:
     )
 
 
-def register_policies(members: DataFrame) -> list[str]:
-    """Define the row policies and the mask for SQL in this session, and return their names.
-
-    They are ``policy_a(principal, indicator)``, ``policy_b`` and ``mask_value(principal, value)``.
-    Defining them again replaces them.
-    """
-    members.createOrReplaceTempView(MEMBERS_VIEW)
-    return _define_functions(members.sparkSession)
-
-
-def create_masked_view(spark: SparkSession, view: str, table: str, members: str, reader: str = "current_user()") -> str:
-    """Offer a catalog table under a name that always masks ``value``, and define both row policies.
-
-    ``members`` names a catalog table too. Each query reads it anew, so a change of membership needs
-    no new definition. ``reader`` is the SQL expression for who asks. Conditions and aggregates on
-    the view see only the masked value. Defining the view again replaces it; returns its name.
-    """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {MEMBERS_VIEW} AS SELECT principal, group_name FROM {members}")
-    _define_functions(spark)
-    masked = f"mask_value({reader}, value) AS value"
-    columns = ", ".join(masked if name == "value" else quote_name(name) for name in spark.table(table).columns)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {columns} FROM {table}")
-    return view
-
-
-def _define_functions(spark: SparkSession) -> list[str]:
-    for name, (group, for_members) in _POLICIES.items():
-        spark.sql(
-            f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION policy_{name}(reader STRING, indicator STRING)
-            RETURNS BOOLEAN
-            RETURN IF({_reader_is_in(group)}, {for_members}, indicator = '{MALE_POPULATION}')
-            """
-        )
-    spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION mask_value(reader STRING, value INT)
-        RETURNS INT
-        RETURN IF({_reader_is_in(GROUP_A)} OR NOT {_reader_is_in(GROUP_B)}, value, NULL)
-        """
-    )
-    return [*(f"policy_{name}" for name in _POLICIES), "mask_value"]
-
-
-def _reader_is_in(group: str) -> str:
-    return f"(SELECT count(*) > 0 FROM {MEMBERS_VIEW} WHERE principal = reader AND group_name = '{group}')"
-
-
-def create_secured_view(view: str, table: str, members: DataFrame, policy: str, principal: str | None = None) -> str:
-    """Define a view of the named table under policy ``a`` or ``b`` and the mask; return its name.
-
-    It shows what ``principal`` may see, by default the session's user.
-    """
-    register_policies(members)
-    reader = F.current_user() if principal is None else F.lit(principal)
-    seen = members.sparkSession.table(table).where(F.call_function(f"policy_{policy}", reader, F.col("indicator")))
-    seen.withColumn("value", F.call_function("mask_value", reader, F.col("value"))).createOrReplaceTempView(view)
-    return view
-
-
-def policy_reach(records: DataFrame, members: DataFrame) -> DataFrame:
-    """How many rows, and what total, every principal would see under each SQL policy.
+def policy_reach(records: DataFrame, members: DataFrame, functions: Mapping[str, str]) -> DataFrame:
+    """How many rows, and what total, every principal would see under each policy's SQL function.
 
-    Principals with the same two flags see the same, so the registered functions are asked
-    about one principal of each of the four kinds, over the records summed per indicator.
+    Principals with the same two flags see the same, so the ``functions`` are asked about one
+    principal of each of the four kinds, over the records summed per indicator.
     """
-    register_policies(members)
     principals = membership_flags(members).select("principal", IN_A, IN_B)
     kinds = principals.groupBy(IN_A, IN_B).agg(F.min("principal").alias("reader"))
     per_indicator = records.groupBy("indicator").agg(
@@ -187,7 +140,7 @@ def policy_reach(records: DataFrame, members: DataFrame) -> DataFrame:
     )
     both = F.array(F.lit(False), F.lit(True))
     per_kind = per_indicator.withColumn(IN_A, F.explode(both)).withColumn(IN_B, F.explode(both))
-    verdicts = {name: F.expr(f"policy_{name}(reader, indicator)") for name in _POLICIES}
+    verdicts = {name: F.expr(f"{function}(reader, indicator)") for name, function in functions.items()}
     reach = (
         kinds.join(per_kind, [IN_A, IN_B], "left")
         .withColumns(verdicts)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.jobs import secrecy
+from epiloom.jobs.sql_access import PolicySchema
 from epiloom.operators import audits, membership, policies
 from epiloom.operators.encryption import SENSITIVE, Keyring, decrypt
 from epiloom.operators.scaling import checkpoint, union_all
@@ -68,19 +69,17 @@ def secured_region_report(
 
 
 def sql_policy_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register both policies for SQL, and count what every principal would see under them."""
-    return policies.policy_reach(*_secured(spark, data_dir))
+    """Install both policies as SQL functions, and count what every principal would see under them."""
+    schema = _installed(spark, data_dir)
+    functions = {name: schema.qualified(f"policy_{name}") for name in policies.POLICY_NAMES}
+    return policies.policy_reach(read_named(spark, data_dir, "secured_records"), schema.members(), functions)
 
 
 def secured_view(spark: SparkSession, data_dir: str, principals: Sequence[str] = PROBE_ACCOUNTS) -> DataFrame:
     """What each principal reads from the SQL view that puts the second policy and the mask over the table."""
-    table, members = _catalogued(spark, data_dir), read_named(spark, data_dir, "group_members")
-
-    def read(principal: str) -> DataFrame:
-        view = policies.create_secured_view(f"secured_{uuid.uuid4().hex}", table, members, "b", principal)
-        return spark.table(view).select(F.lit(principal).alias("principal"), "*")
-
-    return union_all(map(read, principals))
+    schema, table = _installed(spark, data_dir), _catalogued(spark, data_dir)
+    views = {one: schema.offer(f"records_{at}", table, "b", principal=one) for at, one in enumerate(principals)}
+    return union_all(spark.table(view).select(F.lit(one).alias("principal"), "*") for one, view in views.items())
 
 
 def encrypt_column(
@@ -152,6 +151,12 @@ def _catalogued(spark: SparkSession, data_dir: str) -> str:
     return catalog.ensure_table(spark, table, location)
 
 
+def _installed(spark: SparkSession, data_dir: str) -> PolicySchema:
+    """The policies for the folder's memberships, in a new schema, so that no installed one changes."""
+    schema = PolicySchema(spark, f"policies_{uuid.uuid4().hex}", scratch_path(spark, "policies"))
+    return schema.install(read_named(spark, data_dir, "group_members"))
+
+
 def _secured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The records without their sensitive text, and the memberships."""
     records = read_named(spark, data_dir, "secured_records").drop(SENSITIVE)

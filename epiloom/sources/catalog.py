@@ -11,6 +11,10 @@ SECURITY_SCHEMA = "security"
 SECURED_LAYOUT = "id bigint, region string, indicator string, value int"
 
 
+def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)} LOCATION {quote_text(location)}")
+
+
 def ensure_table(
     spark: SparkSession,
     table: str,
@@ -21,10 +25,10 @@ def ensure_table(
     """Create the schema and the table under ``location`` if absent; return the full name."""
     name = f"{quote_name(schema)}.{quote_name(table)}"
     columns = StructType.fromDDL(layout).toDDL()
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)} LOCATION {_text(location)}")
+    ensure_schema(spark, schema, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
-        f" LOCATION {_text(f'{location}/{table}')}"
+        f" LOCATION {quote_text(f'{location}/{table}')}"
     )
     return name
 
@@ -34,12 +38,6 @@ def insert_rows(df: DataFrame, name: str) -> None:
     df.select(*map(quote_name, df.sparkSession.table(name).columns)).write.insertInto(name)
 
 
-def replace_rows(df: DataFrame, name: str, location: str) -> None:
-    """Write the table's new rows to a new folder and then point it there. The old files stay."""
-    df.select(*map(quote_name, df.sparkSession.table(name).columns)).write.parquet(location)
-    df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
-    df.sparkSession.catalog.refreshTable(name)
-
-
-def _text(value: str) -> str:
+def quote_text(value: str) -> str:
+    """A text as an SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

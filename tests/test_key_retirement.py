@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import secrets
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +12,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from epiloom import cli
 from epiloom.errors import KeyUseError
 from epiloom.jobs import secrecy
-from epiloom.operators.encryption import Keyring
+from epiloom.operators.encryption import Keyring, decrypt
 from epiloom.sources.files import Folder
 from epiloom.sources.inline import inline_rows
 from epiloom.sources.table import Table
+from tests.comparing import rows
 
 
 @pytest.fixture
@@ -64,3 +69,35 @@ def test_nothing_is_purged_unless_the_new_rows_can_be_decrypted(table):
 def test_folders_of_another_run_are_reported_and_kept(spark, table, keyring):
     assert secrecy.purge(Table(spark, table.path), keyring) == table.unused_folders() != []
     assert "hidden" in on_disk(table, "sensitive_data")
+
+
+def test_separate_commands_rotate_a_key_and_retire_it(spark, tmp_path, capsys):
+    table, keys = Table(spark, tmp_path / "a+b c"), {name: secrets.token_hex(16) for name in ("old", "new")}
+    table.replace(inline_rows(spark, [("SP", "hidden"), ("MG", "open")], "region string, sensitive_data string"))
+    for name, key in keys.items():
+        (tmp_path / f"{name}.key").write_text(key)
+
+    def run(*command: str) -> tuple[int, str]:
+        status = cli.main([*command, "--table", table.path], spark)
+        return status, "".join(capsys.readouterr())
+
+    encrypt = ("encrypt", "--keys", str(tmp_path), "--key", "old", "--where", "region = 'SP'")
+    retire = ("retire-key", "--old-key", "old")
+    assert run(*encrypt)[0] == 0
+    status, said = run(*retire)
+    assert status == 1 and f"{table.locations()[0]}: 1 current rows" in said
+
+    assert run("rotate-key", "--keys", str(tmp_path), "--old-key", "old", "--key", "new")[0] == 0
+    status, said = run(*retire)
+    assert status == 1 and table.version().number == 3
+    # The owner removes what the refusal lists.
+    (listed,) = re.findall(r"file:(.*): 1 superseded rows", said)
+    shutil.rmtree(tmp_path / Path(listed).relative_to(tmp_path))
+
+    assert run(*retire)[0] == run(*retire)[0] == 0 and on_disk(table, "key_name") == ["new"]
+    status, said = run(*encrypt)
+    assert status == 1 and "retired: old" in said and table.version().number == 4
+    listing = [line.split("\t")[:2] for line in run("keys")[1].splitlines()]
+    assert listing == [["current", "(clear)"], ["current", "new"], ["superseded", "(clear)"], ["retired", "old"]]
+    opened = decrypt(table.read(), Keyring.from_folder(str(tmp_path)).without("old"))
+    assert rows(opened, "sensitive_data") == [("hidden",), ("open",)]

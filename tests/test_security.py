@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from epiloom.errors import LoadError
 from epiloom.jobs import secrecy
+from epiloom.jobs.sql_access import PolicySchema
 from epiloom.operators import policies
 from epiloom.operators.encryption import Keyring, decrypt, encrypt
 from epiloom.operators.membership import nested_memberships
@@ -100,11 +101,12 @@ def test_encrypting_a_whole_table_round_trips(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("principal", [*PROBE_ACCOUNTS, "stranger"])
-def test_sql_functions_agree_with_the_policies(spark, awkward_dir, principal):
+def test_sql_functions_agree_with_the_policies(spark, awkward_dir, tmp_path, principal):
     records, members = (read_named(spark, awkward_dir, name) for name in ("secured_records", "group_members"))
-    # Registered twice, to show that the second definition replaces the first.
-    policies.register_policies(members.limit(0))
-    for name, policy in zip(policies.register_policies(members), (policies.policy_a(), policies.policy_b())):
+    # Installed twice, to show that the second definition replaces the first.
+    schema = PolicySchema(spark, "agreeing", tmp_path).install(members.limit(0)).install(members)
+    names = map(schema.qualified, ("policy_a", "policy_b"))
+    for name, policy in zip(names, (policies.policy_a(), policies.policy_b())):
         by_sql = spark.sql(f"SELECT * FROM {{t}} WHERE {name}(:who, indicator)", {"who": principal}, t=records)
         assert rows(by_sql) == rows(policies.read_as(records, members, [principal], policy).drop("principal"))
 
@@ -125,7 +127,7 @@ def test_policies_can_honour_nested_groups(spark):
     assert seen(members) == [] and seen(nested_memberships(members)) == [("ana", "other", None)]
 
 
-def test_the_sql_view_filters_and_masks(spark):
+def test_the_sql_view_filters_and_masks(spark, tmp_path):
     members = [
         ("ana", "gestor_b"),
         ("bo", "gestor_b"),
@@ -135,11 +137,10 @@ def test_the_sql_view_filters_and_masks(spark):
     members = inline_rows(spark, members, LAYOUTS["group_members"])
     inline_rows(
         spark, [("other", 5), ("population_male", 7)], "indicator string, value int"
-    ).createOrReplaceTempView("plain")
+    ).write.saveAsTable("plain")
+    schema = PolicySchema(spark, "filtering", tmp_path).install(members)
     seen = {
-        principal: rows(
-            spark.sql(f"SELECT * FROM {policies.create_secured_view('guarded', 'plain', members, 'b', principal)}")
-        )
+        principal: rows(spark.sql(f"SELECT * FROM {schema.offer('guarded', 'plain', 'b', principal=principal)}"))
         for principal in ("ana", "bo", "stranger", None)
     }
     masked = [("other", None), ("population_male", None)]
