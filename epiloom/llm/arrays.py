@@ -108,3 +108,21 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, column: str, max_b
         held.append(batch.slice(last_begins))
     if held:
         yield pa.concat_batches(held)
+
+
+def to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def from_rows(rows: Iterable[tuple], schema: pa.Schema, max_bytes: int) -> Batches:
+    """The rows in batches that hold about ``max_bytes`` of binary values, plus one row at most."""
+    held, n_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        n_bytes += _ROW_BYTES + sum(len(cell) for cell in row if isinstance(cell, bytes))
+        if n_bytes >= max_bytes:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=schema)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.llm.decontamination import find_benchmark_passages
+from epiloom.llm.exact_duplicates import find_exact_duplicates
 from epiloom.llm.frames import spread_small
 from epiloom.llm.main_text import extract_main_text
 from epiloom.llm.near_duplicates import near_duplicate_classes
@@ -28,6 +29,11 @@ def read_documents(spark: SparkSession, data_dir: str, name: str = "documents")
     return spread_small(read_named(spark, data_dir, name))
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those with its text, white space aside."""
+    return find_exact_duplicates(read_named(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, named by its least id."""
     return near_duplicate_classes(read_documents(spark, data_dir)).select("doc_id", "class_id")

@@ -1,5 +1,12 @@
 """The fixed columns of corpus queries, stated independently in DuckDB's SQL for the tests."""
 
+EXACT_DUPLICATES = r"""
+WITH texts AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    row_number() OVER (equal ORDER BY doc_id) = 1 AS kept, sha256(text) AS text_sha256
+FROM texts WINDOW equal AS (PARTITION BY text)
+"""
+
 REPEATED_STRINGS = """
 WITH texts AS (SELECT row_number() OVER () AS row, doc_id, hex(encode(coalesce(text, ''))) AS bytes FROM documents),
 places AS (SELECT row, doc_id, bytes, unnest(range(length(bytes) // 2)) AS place FROM texts),
