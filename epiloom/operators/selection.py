@@ -49,10 +49,13 @@ def select_quantiles(
     """
     if not brackets:
         return {}
-    cells = F.array(*(_placed(position, F.col(name), ends) for position, (name, ends) in enumerate(brackets.items())))
-    cells = numbers.select(F.inline(cells)).where(F.col("value").isNotNull())
-    extremes = [F.min("value").alias("low"), F.max("value").alias("high")]
-    ranges = checkpoint(cells.groupBy("position", "zone", "bracketed").agg(F.count("*").alias("n"), *extremes))
+    cells = numbers.select(F.posexplode(F.array(*brackets)).alias("position", "value"))
+    cells, is_bracketed = cells.where(F.col("value").isNotNull()), F.col("zone") % 2 == 1
+    ranges = checkpoint(
+        cells.withColumn("zone", _zone(list(brackets.values())))
+        .groupBy("position", "zone", F.when(is_bracketed, F.col("value")).otherwise(0.0).alias("bracketed"))
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
     in_gap = F.max(F.when(F.col("low") < F.col("high"), F.col("n")).otherwise(0))
     zones = ranges.groupBy("position", "zone").agg(F.sum("n").alias("n"), in_gap.alias("in_gap"), F.count("*"))
     zones = sorted(zones.collect())
@@ -72,19 +75,25 @@ def select_quantiles(
     return {name: found[position] for position, name in enumerate(brackets)}
 
 
-def _placed(position: int, value: Column, ends: Sequence[float]) -> Column:
-    """A value with its ``zone``, the number of brackets below it, and itself again if it is ``bracketed``."""
-    pairs = list(zip(ends[::2], ends[1::2]))
-    return F.struct(
-        F.lit(position).alias("position"),
-        value.alias("value"),
-        sum((value > high).cast("int") for _, high in pairs).alias("zone"),
-        F.coalesce(*(F.when(value.between(low, high), value) for low, high in pairs)).alias("bracketed"),
-    )
+def _zone(brackets: Sequence[Sequence[float]]) -> Column:
+    """How many ends of its column's brackets a value has passed: an odd number inside one, even in a gap."""
+    n_ends, value = len(brackets[0]), F.col("value")
+    ends = F.lit([end for of_column in brackets for end in _without_overlaps(of_column)])
+    own = [F.get(ends, F.col("position") * n_ends + at) for at in range(n_ends)]
+    return sum((value > end if at % 2 else value >= end).cast("int") for at, end in enumerate(own))
+
+
+def _without_overlaps(ends: Sequence[float]) -> list[float]:
+    """Join the brackets that touch. The ends between them become NaN, which no value passes."""
+    ends = list(ends)
+    for at in range(1, len(ends) - 1, 2):
+        if ends[at] >= ends[at + 1]:
+            ends[at] = ends[at + 1] = math.nan
+    return ends
 
 
 def _misses(zones: Sequence[Row], fractions: Iterable[float]) -> bool:
-    """Whether a wanted rank lies between the ends of a gap. Each zone begins with its gap."""
+    """Whether a wanted rank lies between the ends of a gap."""
     last = sum(zone.n for zone in zones) - 1
     ranks, below = [side(last * fraction) for fraction in fractions for side in (math.floor, math.ceil)], 0
     for zone in zones:
