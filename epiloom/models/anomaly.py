@@ -14,6 +14,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,18 @@ logger = logging.getLogger(__name__)
 THRESHOLD = 6.0
 # Variance added on the log scale: about a tenth of disagreement is always tolerated.
 _NOISE = 0.01
-# Each refit leaves out the reports that score above this.
+# Each refit leaves out the reports that are further off than this, as a whole or in one indicator.
 _TRIM_SCORES = (3.0, 3.0)
-# An indicator is left out if it would leave less than this share of the reports to learn from.
-_LEAST_SHARE = 0.01
+# Among fewer reports than this, a wrong value bends the fit too far to stand out from it.
+_LEAST_REPORTS = 20
+
+
+class _Moments(NamedTuple):
+    """Of the logarithms in some reports: their number, their sums and the sums of their products."""
+
+    n: int
+    sums: np.ndarray
+    products: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -49,8 +58,8 @@ class ReportModel:
     def score(self, reports: DataFrame) -> DataFrame:
         """Add ``score``, and the ``suspect`` indicator with its ``observed`` and ``expected`` value.
 
-        The score is the distance expressed in standard normal deviations (Wilson and
-        Hilferty), so that reports with few and with many indicators compare.
+        ``deviations`` tells how far these two are apart. The score is the distance in standard normal
+        deviations (Wilson and Hilferty), so that reports with few and with many indicators compare.
         """
         size = len(self.indicators)
         indices = range(size)
@@ -84,6 +93,7 @@ class ReportModel:
             name_at(self.indicators, F.col("worst.position")).alias("suspect"),
             "worst.observed",
             "worst.expected",
+            F.sqrt("worst.weight").alias("deviations"),
         )
 
     def _precisions(self) -> list[list[float]]:
@@ -107,68 +117,80 @@ def daily_reports(facts: DataFrame, indicators: Sequence[str] = NAMED_INDICATORS
 
 
 def fit(reports: DataFrame, indicators: Sequence[str] = NAMED_INDICATORS) -> ReportModel | None:
-    """Learn the most indicators that enough reports hold together, all above 0; one pass per refit.
+    """Learn each indicator from the reports that hold it above 0, however small their share; one pass per refit.
 
-    Indicators that are left out are logged. Returns ``None`` if not even one can be learned.
+    Indicators with too few such reports are logged. Returns ``None`` if not even one can be learned.
     """
-    learned = _learnable(reports, indicators)
-    if left_out := [name for name in indicators if name not in learned]:
+    patterns = _moments_by_pattern(reports, indicators)
+    holders = [sum(moments.n for held, moments in patterns.items() if at in held) for at in range(len(indicators))]
+    order = sorted((at for at, n in enumerate(holders) if n >= _LEAST_REPORTS), key=lambda at: -holders[at])
+    if left_out := [name for at, name in enumerate(indicators) if at not in order]:
         logger.warning("Too few reports to learn these indicators from: %s", ", ".join(left_out))
-    if not learned:
+    if not order:
         return None
-    complete = reports.where(F.array_min(F.array(*(F.coalesce(name, F.lit(0.0)) for name in learned))) > 0)
-    model = _gaussian(complete, learned)
+    model = _gaussian(patterns, indicators, order)
     for limit in _TRIM_SCORES:
-        model = _gaussian(model.score(complete).where(F.col("score") <= limit), learned) or model
+        likely = model.score(reports).where(F.greatest("score", "deviations") <= limit)
+        model = _gaussian(_moments_by_pattern(likely, indicators), indicators, order) or model
     return model
 
 
 def score_reports(facts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every daily report with its score, and ``is_anomaly`` if that is above ``threshold``.
 
-    Both are null for a report that holds none of the learned indicators: it is not called normal.
+    A report that holds an indicator which could not be learned is never called normal: unless its
+    other indicators make it an anomaly, ``is_anomaly`` is null. So is the score if it has no others.
     """
     reports = checkpoint(daily_reports(facts))
     if model := fit(reports):
-        scored = model.score(reports)
+        scored = model.score(reports).drop("deviations")
     else:
         unknown = {"score": "double", "suspect": "string", "observed": "double", "expected": "double"}
         scored = reports.withColumns({"n_indicators": F.lit(0), **{n: F.lit(None).cast(t) for n, t in unknown.items()}})
-    return scored.drop(*NAMED_INDICATORS).withColumn("is_anomaly", F.col("score") > threshold)
-
-
-def _learnable(reports: DataFrame, indicators: Sequence[str]) -> tuple[str, ...]:
-    """The largest set of indicators that enough reports hold; of several, the one that most do."""
-    present = F.array_compact(F.array(*(F.when(F.col(name) > 0, name) for name in indicators)))
-    patterns = [(set(names), n) for names, n in reports.groupBy(present).count().collect()]
-    n_reports = sum(n for _, n in patterns)
-    for size in range(len(indicators), 0, -1):
-        holders, best = max(
-            (sum(n for names, n in patterns if names.issuperset(chosen)), chosen)
-            for chosen in itertools.combinations(indicators, size)
-        )
-        if holders > size and holders >= _LEAST_SHARE * n_reports:
-            return best
-    return ()
-
-
-def _gaussian(reports: DataFrame, indicators: Sequence[str]) -> ReportModel | None:
-    size = len(indicators)
-    logs = reports.select(*(_log(F.col(name)).alias(name) for name in indicators))
-    pairs = list(itertools.combinations_with_replacement(range(size), 2))
-    n, *moments = logs.agg(
-        F.count("*"),
-        *map(F.avg, indicators),
-        *(F.covar_pop(indicators[i], indicators[j]) for i, j in pairs),
-    ).first()
-    if n <= size:
-        return None
-    # Rounding removes what the order of summing leaves open.
-    moments = np.round(moments, 8)
-    covariance = np.zeros((size, size))
-    for (i, j), value in zip(pairs, moments[size:]):
-        covariance[i, j] = covariance[j, i] = value
-    return ReportModel(tuple(indicators), moments[:size], covariance + _NOISE * np.eye(size))
+    is_fully_scored = F.col("n_indicators") == F.size(F.array_compact(F.array(*NAMED_INDICATORS)))
+    verdict = F.when(F.col("score") > threshold, True).when(is_fully_scored, False)
+    return scored.withColumn("is_anomaly", verdict).drop(*NAMED_INDICATORS)
+
+
+def _moments_by_pattern(reports: DataFrame, indicators: Sequence[str]) -> dict[frozenset[int], _Moments]:
+    """One entry for each set of indicators, by their positions, that some report holds above 0."""
+    held = F.array_compact(F.array(*(F.when(F.col(name) > 0, at) for at, name in enumerate(indicators))))
+    logs = reports.select(held.alias("held"), *(_log(F.greatest(name, F.lit(0.0))).alias(name) for name in indicators))
+    products = ", ".join(f"sum(`{a}` * `{b}`)" for a in indicators for b in indicators)
+    found = logs.groupBy("held").agg(F.count("*"), F.array(*map(F.sum, indicators)), F.expr(f"array({products})"))
+    return {
+        frozenset(held): _Moments(n, np.array(sums), np.reshape(products, (len(sums), -1)))
+        for held, n, sums, products in sorted(found.collect())
+    }
+
+
+def _gaussian(
+    patterns: dict[frozenset[int], _Moments], indicators: Sequence[str], order: Sequence[int]
+) -> ReportModel | None:
+    """Regress each indicator on commoner ones, over the reports that hold them together, and join the fits.
+
+    That is a proper Gaussian even if a rare indicator is only known for places of one size.
+    """
+
+    def pooled(wanted: Sequence[int]) -> _Moments:
+        parts = [moments for held, moments in patterns.items() if held.issuperset(wanted)]
+        return _Moments(*map(sum, zip((0, 0, 0), *parts)))
+
+    mean, covariance = np.zeros(len(indicators)), np.zeros((len(indicators),) * 2)
+    for rank, at in enumerate(order):
+        choices = (list(some) for size in range(rank, 0, -1) for some in itertools.combinations(order[:rank], size))
+        given = next((some for some in choices if pooled([*some, at]).n >= _LEAST_REPORTS // 2), [])
+        n, sums, products = pooled([*given, at])
+        if not n:
+            return None
+        # Rounding removes what the order of summing leaves open.
+        centre, spread = np.round(sums / n, 8), np.round(products / n - np.outer(sums, sums) / n**2, 8)
+        spread += _NOISE * np.eye(len(indicators))
+        slopes = np.linalg.solve(spread[np.ix_(given, given)], spread[given, at])
+        mean[at] = centre[at] + slopes @ (mean - centre)[given]
+        covariance[at] = covariance[:, at] = slopes @ covariance[given]
+        covariance[at, at] = spread[at, at] + slopes @ (covariance[given, at] - spread[given, at])
+    return ReportModel(tuple(indicators[at] for at in order), mean[order], covariance[np.ix_(order, order)])
 
 
 def _log(value: Column) -> Column:

@@ -1,8 +1,8 @@
 """Estimating a location's male cases from its female cases and its population.
 
 The model is ``male = female * men per woman * relative risk``. The risk is the median over
-other locations of the same country, or of all countries if those are few; medians shrug
-off the occasional value that is off by orders of magnitude.
+other locations of the same country, drawn towards that of all countries the fewer they are; medians
+shrug off the occasional value that is off by orders of magnitude.
 
 Locations are dealt into folds by a hash of their key, and each fold is predicted from the
 others only. So no location sees its own male count, and the error against ``actual`` is an
@@ -37,8 +37,11 @@ _PLAUSIBLE_LOG_RATIO = math.log(2)
 _RISK_DECIMALS = 3
 
 
-def impute_male_cases(facts: DataFrame, folds: int = 5, least_examples: int = 20) -> DataFrame:
-    """``actual`` and ``predicted`` male cases of each location that has female cases."""
+def impute_male_cases(facts: DataFrame, folds: int = 5, prior_examples: int = 10) -> DataFrame:
+    """``actual`` and ``predicted`` male cases of each location that has female cases.
+
+    Each country's median is taken as if it had ``prior_examples`` further locations with the overall risk.
+    """
     sex_ratio = F.log(MALE_POPULATION) - F.log(FEMALE_POPULATION)
     locations = checkpoint(
         latest_wide(facts, (*CASE_INDICATORS, *POPULATION_INDICATORS))
@@ -54,7 +57,7 @@ def impute_male_cases(facts: DataFrame, folds: int = 5, least_examples: int = 20
             ).alias("log_expected"),
         )
     )
-    risks = checkpoint_lookup(_held_out_risks(locations, folds, least_examples))
+    risks = checkpoint_lookup(_held_out_risks(locations, folds, prior_examples))
     overall = risks.where(F.col("country_code").isNull()).select("fold", F.col("risk").alias("overall"))
     predicted = F.exp(F.col("log_expected") + F.coalesce("risk", "overall", F.lit(0)))
     return (
@@ -64,19 +67,21 @@ def impute_male_cases(facts: DataFrame, folds: int = 5, least_examples: int = 20
     )
 
 
-def _held_out_risks(locations: DataFrame, folds: int, least_examples: int) -> DataFrame:
+def _held_out_risks(locations: DataFrame, folds: int, prior_examples: int) -> DataFrame:
     """Median log risk in all the other folds, per fold and country; overall under null."""
     risk = F.round(F.log("actual") - F.col("log_expected"), _RISK_DECIMALS)
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     keys = ["country_code", "fold"]
-    counts = (
+    counts = checkpoint(
         locations.withColumn("risk", risk)
         .where(is_finite("risk"))
-        .withColumn("country_code", F.explode(F.array("country_code", F.lit(None))))
         .withColumn("fold", F.explode(other_folds))
         .groupBy(*keys, "risk")
         .count()
-        .withColumn("examples", F.sum("count").over(Window.partitionBy(*keys)))
-        .where(F.col("country_code").isNull() | (F.col("examples") >= least_examples))
     )
-    return exact_quantiles(checkpoint(counts), keys, "risk", {"risk": 0.5}, weight="count")
+    # Risks are binned, so a fold has few distinct ones.
+    overall = counts.groupBy("fold").agg(F.percentile("risk", 0.5, F.col("count")).alias("risk"))
+    by_country = counts.dropna(subset="country_code")
+    priors = by_country.select(*keys).distinct().join(overall, "fold").withColumn("count", F.lit(prior_examples))
+    medians = exact_quantiles(checkpoint(by_country.unionByName(priors)), keys, "risk", {"risk": 0.5}, weight="count")
+    return medians.unionByName(overall, allowMissingColumns=True)

@@ -164,6 +164,17 @@ def test_reports_that_cannot_be_scored_are_not_called_normal(spark):
     assert rows(anomaly.score_reports(stored(spark, alone + common)), "is_anomaly") == [(None,), *[(False,)] * 20]
 
 
+@pytest.mark.parametrize(("n_holders", "wrong", "right"), [(25, True, False), (3, None, None)])
+def test_an_error_in_a_rare_indicator_is_not_called_normal(spark, n_holders, wrong, right):
+    rng, found = random.Random(3), []
+    for n in range(5000):
+        cases, names = 10 ** rng.uniform(2, 6), (MALE_CASES, FEMALE_CASES, VACCINATED)[: 2 + (n < n_holders)]
+        sizes = (cases, cases, cases * (1000 if n == 0 else 20))
+        found += [fact(f"k{n}", indicator=name, value=size * rng.gauss(1, 0.04)) for name, size in zip(names, sizes)]
+    verdicts = dict(rows(anomaly.score_reports(stored(spark, found)), "location_key", "is_anomaly"))
+    assert verdicts == {f"k{n}": right if n < n_holders else False for n in range(5000)} | {"k0": wrong}
+
+
 def test_held_out_reports_are_flagged_when_corrupted_and_seldom_otherwise(spark, medium_dir):
     reports = anomaly.daily_reports(read_named(spark, medium_dir, "stored_facts"))
     is_held_out = F.hash("location_key") % 2 == 0
