@@ -25,8 +25,9 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     the executors: it gives a plan with one slot per piece, and the pieces of a length take that
     length's slots in turn. Other columns travel along, so leave out ``ids`` if you need only places.
 
-    Repeated rows get a place each, an empty table stays empty, and columns with the two new names
-    are replaced. A length that is null or outside 1 to ``sequence_length`` raises ``ValueError``.
+    Pieces of one length tie, and take its slots in no set order. Repeated rows get a place each, an
+    empty table stays empty, and columns with the two new names are replaced. A length that is null
+    or outside 1 to ``sequence_length`` raises ``ValueError``.
     """
     row, part, before = (unused_name(pieces, name) for name in ("row", "part", "before"))
     numbered, _ = save(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")

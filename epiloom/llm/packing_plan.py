@@ -7,99 +7,126 @@ then rounded. The work depends on the length of a sequence, not on the number of
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import numpy as np
 
 Pattern = tuple[int, ...]
 
-# The share of a length's demand that one step may cover.
-_STEP = 0.2
-# How far covering its whole demand lowers a length's log price: at first, and once prices have settled.
-_FIRST_RATE, _LAST_RATE = 1.0, 0.2
-_SETTLING_STEPS, _BUYING_STEPS = 40, 100
-_MAX_ROUNDINGS = 4
+# The share of a length's demand that one purchase may cover.
+_STEP = 0.25
+# How far covering its whole demand lowers a length's log price. Patterns this close count as equally good.
+_RATE = 0.002
+# The first prices lean this much towards long pieces, which have the fewest partners.
+_LEAN = 1.004
+# The share of its lower bound that a solution may exceed it by.
+_GAP = 1e-4
+# So many covers in a row must fail to narrow the gap before the prices count as settled.
+_PATIENCE = 3
+
+
+class Solution(NamedTuple):
+    """Fractional ``amounts`` of patterns that cover all counts, and a ``bound`` that no solution is below."""
+
+    amounts: dict[Pattern, float]
+    bound: float
 
 
 def plan_patterns(counts: np.ndarray) -> Counter[Pattern]:
     """Patterns and their numbers that hold exactly ``counts[length]`` pieces of each length.
 
-    The capacity is ``len(counts) - 1``. A solution is rounded twice: all its patterns, and only the
-    full ones, after which the program is solved again for the pieces left over. Best fit completes
-    each rounding, and the one with the fewest sequences is the plan.
+    The capacity is ``len(counts) - 1``. Best fit places the few pieces that rounding leaves.
     """
-    capacity = len(counts) - 1
-    left = counts.astype(np.int64)
-    least = -(-int(left @ np.arange(capacity + 1)) // capacity)
-    fixed: Counter[Pattern] = Counter()
-    best = None
-    for _ in range(_MAX_ROUNDINGS):
-        solution = solve_configuration_lp(left)
-        full = {pattern: amount for pattern, amount in solution.items() if sum(pattern) == capacity}
-        for chosen in (solution, full):
+    rounded, rest = round_program(counts)
+    return best_fit(rest, rounded)
+
+
+def round_program(counts: np.ndarray) -> tuple[Counter[Pattern], np.ndarray]:
+    """The best rounding of the program's solution, and the counts that it leaves.
+
+    A solution is rounded twice: all its patterns, and only the full ones. For as long as that saves
+    sequences, the program is solved again for the pieces that the latter leaves.
+    """
+    capacity, left = len(counts) - 1, counts.astype(np.int64)
+    amounts, bound = solve_configuration_lp(left)
+    fixed, fewest = Counter(), math.inf
+    while True:
+        before, full = fewest, {pattern: amount for pattern, amount in amounts.items() if sum(pattern) == capacity}
+        for chosen in (amounts, full):
             rounded, rest = round_solution(chosen, left)
-            complete = best_fit(rest, fixed + rounded)
-            if best is None or complete.total() < best.total():
-                best = complete
-        if not rounded or best.total() == least:
-            break
+            if (n_sequences := best_fit(rest, fixed + rounded).total()) < fewest:
+                fewest, best = n_sequences, (fixed + rounded, rest)
+        if not rounded or fewest == before or fewest <= math.ceil(bound * (1 + _GAP / 10)):
+            return best
         fixed, left = fixed + rounded, rest
-    return best
+        amounts = solve_configuration_lp(left).amounts
 
 
-def solve_configuration_lp(counts: np.ndarray) -> dict[Pattern, float]:
-    """Fractional numbers of patterns that cover the counts, or most of them if the steps run out.
+def solve_configuration_lp(counts: np.ndarray) -> Solution:
+    """Cover all counts again and again under better prices, until the duality gap closes or stops narrowing.
 
-    A length's price is its size times a weight that falls exponentially as its demand is covered.
-    Each step prices all patterns with one knapsack table and buys a little of the best, so all
-    lengths are used up evenly and none is left without partners. The first steps only let the
-    prices settle: what they buy is not kept.
+    At the optimum every pattern in use is worth one sequence. After each cover, a length's price is
+    therefore multiplied by how much its patterns fell short of that. Scaled so that no pattern is
+    worth more, any prices solve the dual program, which gives the bound.
     """
-    capacity = len(counts) - 1
-    sizes, demand = np.arange(capacity + 1), np.maximum(counts, 1)
-    left, weights = counts.astype(float), np.ones(capacity + 1)
-    solution: dict[Pattern, float] = defaultdict(float)
-    rates = [*np.geomspace(_FIRST_RATE, _LAST_RATE, _SETTLING_STEPS), *[_LAST_RATE] * _BUYING_STEPS]
-    for step, rate in enumerate(rates):
-        wanted = left > 1e-6 * demand
-        if not wanted.any():
-            break
-        # Values that differ by less than a step or two can move them count as equally good.
-        patterns = best_patterns(sizes * weights * wanted, tolerance=2 * rate * _STEP)
-        uses = np.bincount(patterns.ravel(), minlength=capacity + 1)
-        allowance = np.minimum(left, _STEP * demand) / np.maximum(uses, 1)
-        allowance[0] = np.inf
-        amounts = allowance[patterns].min(axis=1)
-        covered = np.bincount(patterns.ravel(), np.repeat(amounts, patterns.shape[1]), capacity + 1)
-        covered[0] = 0
-        weights *= np.exp(-rate * covered / demand)
-        if step >= _SETTLING_STEPS:
-            left -= covered
-            for row, amount in zip(patterns.tolist(), amounts.tolist()):
-                solution[tuple(filter(None, row))] += amount
-    return solution
-
-
-def best_patterns(prices: np.ndarray, tolerance: float) -> np.ndarray:
-    """The most valuable pattern around each length, if within ``tolerance`` of the best, padded with 0.
-
-    An unbounded knapsack table gives the best filling of every room at once.
+    sizes = np.arange(len(counts)) / max(len(counts) - 1, 1)
+    prices, bound = sizes**_LEAN * (counts > 0), counts @ sizes
+    fewest, n_covers, n_idle = math.inf, 0, 0
+    while fewest > bound * (1 + _GAP) + 0.5 and n_idle < _PATIENCE:
+        gap, amounts = fewest - bound, _cover(counts, prices)
+        if sum(amounts.values()) < fewest:
+            fewest, best = sum(amounts.values()), amounts
+        shortfalls = np.zeros(len(counts))
+        for pattern, amount in amounts.items():
+            np.add.at(shortfalls, list(pattern), amount / prices.take(pattern).sum())
+        n_covers += 1
+        prices *= (shortfalls / np.maximum(counts, 1)) ** (0.5 / math.sqrt(n_covers))
+        bound = max(bound, counts @ prices / (_knapsack(prices)[-1] or 1))
+        n_idle = 0 if fewest - bound < 0.99 * gap else n_idle + 1
+    return Solution(best, bound)
+
+
+def _cover(counts: np.ndarray, prices: np.ndarray) -> dict[Pattern, float]:
+    """Buy the most valuable patterns, a little at a time, until all demand is covered.
+
+    A length's price falls exponentially as it is covered, so that lengths are used up evenly. As prices
+    only fall, one knapsack table guides all purchases until none comes close to its best value.
     """
-    capacity = len(prices) - 1
-    value, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        options = prices[1 : room + 1] + value[room - 1 :: -1]
-        choice = options.argmax()
-        value[room], last[room] = options[choice], choice + 1
-    seeds = np.flatnonzero(prices)
-    seeds = seeds[prices[seeds] + value[capacity - seeds] >= (1 - tolerance) * value[capacity]]
-    columns, rooms = [seeds], capacity - seeds
-    while rooms.any():
-        # A length without a price is empty space.
-        columns.append(last[rooms] * (prices[last[rooms]] > 0))
-        rooms = rooms - last[rooms]
-    patterns = -np.sort(-np.column_stack(columns), axis=1)
-    return patterns[:, : np.count_nonzero(patterns, axis=1).max()]
+    left, prices, amounts = counts.astype(float), prices.copy(), defaultdict(float)
+    while prices.any():
+        values = _knapsack(prices)
+        good = (1 - _RATE) * values[-1]
+        for seed in np.flatnonzero(prices + values[::-1] >= good)[::-1].tolist():
+            while prices[seed] and prices.take(pattern := _fill(seed, prices, values)).sum() >= good:
+                uses = Counter(pattern).items()
+                amount = min(min(left[size] / n, max(_STEP * counts[size] / n, 1)) for size, n in uses)
+                # Whole sequences where possible, so that rounding loses little.
+                amount = int(amount) or amount
+                amounts[pattern] += amount
+                for size, n in uses:
+                    left[size] -= amount * n
+                    prices[size] *= math.exp(-_RATE * amount * n / counts[size]) if left[size] > 1e-6 else 0
+    return amounts
+
+
+def _knapsack(prices: np.ndarray) -> np.ndarray:
+    """For every room, the most that pieces which fit it are worth."""
+    values = np.zeros(len(prices))
+    for room in range(1, len(prices)):
+        values[room] = (prices[room:0:-1] + values[:room]).max()
+    return values
+
+
+def _fill(seed: int, prices: np.ndarray, values: np.ndarray) -> Pattern:
+    """The pattern that the knapsack table suggests around one piece, of lengths that still have a price."""
+    pattern, room = [seed], len(prices) - 1 - seed
+    while (fitting := prices[room:0:-1]).any():
+        rest = int(np.where(fitting > 0, fitting + values[:room], 0).argmax())
+        pattern.append(room - rest)
+        room = rest
+    return tuple(sorted(pattern, reverse=True))
 
 
 def round_solution(solution: dict[Pattern, float], counts: np.ndarray) -> tuple[Counter[Pattern], np.ndarray]:

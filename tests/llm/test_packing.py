@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import zlib
 from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -88,6 +90,36 @@ def test_the_program_finds_packings_that_best_fit_misses(scale, capacity):
     assert packing_plan.plan_patterns(counts).total() <= 9100
 
 
+def test_the_program_covers_real_lengths_and_leaves_little_to_best_fit(small_dir):
+    texts = pq.read_table(f"{small_dir}/../sf0.1/documents.parquet")["text"].fill_null("").to_pylist()
+    encodings = Tokenizer.from_str(Tokenization().definition()).encode_batch_fast(texts, add_special_tokens=False)
+    n_full, last = np.divmod(list(map(len, encodings)), 2048)
+    counts = np.bincount(np.append(last + 1, [2048] * n_full.sum()))
+    for scale, most_left in ((1, 0.1), (10_000, 0.001)):
+        amounts, bound = packing_plan.solve_configuration_lp(scale * counts)
+        covered = sum(amount * np.bincount(pattern, minlength=2049) for pattern, amount in amounts.items())
+        assert covered == pytest.approx(scale * counts) and bound <= sum(amounts.values()) <= 1.0002 * bound
+        assert packing_plan.round_program(scale * counts)[1].sum() < most_left * scale * counts.sum()
+
+
+def test_small_plans_against_the_exhaustive_optimum():
+    @functools.cache
+    def fewest(lengths: tuple[int, ...], room: int) -> int:
+        def placing(at: int) -> int:
+            rest, is_new = lengths[:at] + lengths[at + 1 :], lengths[at] > room
+            return is_new + fewest(rest, (20 if is_new else room) - lengths[at])
+
+        return min(map(placing, range(len(lengths))), default=0)
+
+    random, excess = Random(0), Counter()
+    for _ in range(200):
+        lengths = tuple(sorted(random.choices(range(2, 15), k=9)))
+        counts = np.bincount(lengths, minlength=21)
+        assert packing_plan.solve_configuration_lp(counts).bound <= fewest(lengths, 0) + 1e-9
+        excess[packing_plan.plan_patterns(counts).total() - fewest(lengths, 0)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 190
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 32), max_size=60))
 def test_the_segment_tree_picks_the_tightest_row(lengths):
