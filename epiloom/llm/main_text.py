@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ _BLOCKS = _PARAGRAPHS | set(
     """article aside blockquote body center details dialog div dl fieldset figure footer form header hgroup hr html
     main menu nav ol section table tbody td tfoot th thead tr ul""".split()
 )
+# Stands for all of them among the open elements; no tag has this name.
+_ANY_BLOCK = {"<block>"}
 # An opening tag ends these open elements, unless one of the others lies between.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -28,22 +31,35 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
-    "a": ({"a"}, _BLOCKS),
+    "a": ({"a"}, _ANY_BLOCK),
 }
 _UNSEEN = set("title script style noscript template iframe object svg canvas button select textarea dialog".split())
-_FURNITURE = set("nav aside header footer form menu".split())
+_FURNITURE = set("nav aside header footer menu".split())
 _FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
-# Words in a class or an id that mark page furniture, and those that mark content.
-_FURNITURE_NAMES = set(
-    """ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
+# Words in a class or an id: those that mark what is never the article, those that mark furniture but also
+# occur on its wrappers, those that mark content, and those that add nothing to the others.
+_FOREIGN_NAMES = set(
+    """ad ads adv advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie
+    cookies disqus gdpr navbar newsletter pager pagination popup promo replies signup sponsor sponsored
+    subscribe""".split()
+)
+_LAYOUT_NAMES = set(
+    """banner footer header masthead menu modal nav navigation notice related reply share sharing sidebar social
     toolbar widget""".split()
 )
 _CONTENT_NAMES = set("article body content entry main post story text".split())
+_PLAIN_NAMES = (_FOREIGN_NAMES | _LAYOUT_NAMES | _CONTENT_NAMES).union(
+    """area articles bar block bottom box buttons col column container global inner items left links list page posts
+    primary right secondary section site stories top wrap wrapper""".split()
+)
+# What follows one of these in a name, as in has-sidebar, does not say what the element is.
+_QUALIFIERS = set("category has no tag with without".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# What the points inside an element count for if its name is plainly furniture's, or only hints at that.
+_UNLIKELY, _DOUBTFUL = 0.001, 0.2
+_LITTLE_CHARS = 100
 _CONTENT_FACTOR = 1.5
 _SIBLING_SHARE = 0.2
 
@@ -55,7 +71,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and ``<br>`` ends a
     block. Broken markup is closed much as a browser would.
 
-    A null or empty page, or one without content, gives the empty text. Repeated rows get a row
+    A null or empty page, or one without content, gives the empty text. A page of any length or depth is
+    read whole, in linear time. Of containers that tie, the first wins. Repeated rows get a row
     each, an empty table stays empty, and a column named ``text`` is replaced.
     """
 
@@ -69,15 +86,26 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(markup: str) -> str:
     """The best container of one page with its worthy siblings, as text."""
     page = _Page(markup)
-    _drop_furniture(page)
-    blocks = [block for block in page.blocks if not block.element.dropped]
-    if not blocks:
-        return ""
-    _score(page.elements, blocks)
-    chosen = _with_siblings(max(page.elements, key=lambda element: element.score), page.elements)
+    blocks = _article(page, trusts_names=True)
+    if sum(len(block.text) for block in blocks if block.element.tag not in _HEADINGS) < _LITTLE_CHARS:
+        # The names may have misled. Without them, an article that the page declares can grow but not be replaced.
+        again = _article(page, trusts_names=False)
+        if {block for block in blocks if block.element.in_article} <= set(again):
+            blocks = max(blocks, again, key=lambda found: sum(len(block.text) for block in found))
+    return "\n".join(block.text for block in blocks)
+
+
+def _article(page: _Page, trusts_names: bool) -> list[_Block]:
+    blocks = _without_furniture(page, trusts_names)
+    chosen = _with_siblings(_best_container(page.elements, blocks), page.elements)
+    for element in page.elements:
+        element.kept = element in chosen or element.parent.kept
+    prose = [block.element.place for block in blocks if block.element.kept and 4 * block.link_chars < len(block.text)]
+    first, last = min(prose, default=0), max(prose, default=0)
     for element in page.elements:
-        element.kept = (element in chosen or element.parent.kept) and not _is_link_list(element)
-    return "\n".join(block.text for block in blocks if block.element.kept)
+        is_menu = _is_link_list(element) and not element.in_article and not first < element.place < last
+        element.kept = (element in chosen or element.parent.kept) and not is_menu
+    return [block for block in blocks if block.element.kept]
 
 
 @dataclass(eq=False, slots=True)
@@ -85,24 +113,26 @@ class _Element:
     tag: str
     parent: _Element | None = field(default=None, repr=False)
     unseen: bool = False
-    is_furniture: bool = False
     is_content: bool = False
+    place: int = 0
+    # By the element's own tag and names, and with those of its ancestors.
+    weight: float = 1.0
+    factor: float = 1.0
     in_link: bool = False
     in_article: bool = False
     holds_main: bool = False
-    dropped: bool = False
     kept: bool = False
-    chars: int = 0
-    link_chars: int = 0
+    chars: float = 0
+    link_chars: float = 0
     n_links: int = 0
     score: float = 0.0
 
     @property
     def link_density(self) -> float:
-        return min(self.link_chars / max(self.chars, 1), 1.0)
+        return min(self.link_chars / (self.chars or 1), 1.0)
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class _Block:
     element: _Element
     text: str
@@ -117,7 +147,8 @@ class _Page(HTMLParser):
         super().__init__()
         root = _Element("root", _Element("none"))
         self.elements, self.blocks = [root], []
-        self._open, self._open_tags = [root], Counter()
+        # The open elements, and for each tag the depths at which it is open.
+        self._open, self._depths = [root], defaultdict(lambda: [0])
         self._containers, self._parts, self._link_chars, self._n_links = [root], [], 0, 0
         # Browsers read a marked section as a comment; some versions of the parser raise on it.
         self.feed(markup.replace("<![", "<!-["))
@@ -128,21 +159,24 @@ class _Page(HTMLParser):
         if tag in _BLOCKS or tag == "br":
             self._end_block()
         if tag in _BLOCKS:
-            self._close({"p"}, _BLOCKS)
+            self._close({"p"}, _ANY_BLOCK)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if tag not in _VOID:
             element = _describe(tag, dict(attrs), self._open[-1])
+            element.place = len(self.elements)
             self.elements.append(element)
+            for name in _stack_names(tag):
+                self._depths[name].append(len(self._open))
             self._open.append(element)
-            self._open_tags[tag] += 1
             self._n_links += tag == "a"
             if tag in _BLOCKS:
                 self._containers.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("body", "html"):
-            self._close(_HEADINGS if tag in _HEADINGS else {tag}, set() if tag in _BLOCKS | _UNSEEN else _BLOCKS)
+            barriers = set() if tag in _BLOCKS or tag in _UNSEEN else _ANY_BLOCK
+            self._close(_HEADINGS if tag in _HEADINGS else {tag}, barriers)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -152,16 +186,13 @@ class _Page(HTMLParser):
 
     def _close(self, tags: set[str], barriers: set[str]) -> None:
         """End the innermost open element with one of the tags, and all inside it."""
-        if not any(self._open_tags[tag] for tag in tags):
+        depth = max(self._depths[tag][-1] for tag in tags)
+        if not depth or any(self._depths[barrier][-1] > depth for barrier in barriers):
             return
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                break
-            if self._open[depth].tag in barriers:
-                return
         while len(self._open) > depth:
             element = self._open.pop()
-            self._open_tags[element.tag] -= 1
+            for name in _stack_names(element.tag):
+                self._depths[name].pop()
             if element.tag in _BLOCKS:
                 self._end_block()
                 self._containers.pop()
@@ -172,35 +203,78 @@ class _Page(HTMLParser):
         self._parts, self._link_chars, self._n_links = [], 0, 0
 
 
+def _stack_names(tag: str) -> tuple[str, ...]:
+    return (tag, *_ANY_BLOCK) if tag in _BLOCKS else (tag,)
+
+
 def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.unseen or tag in _UNSEEN, tag in _FURNITURE, tag in ("article", "main"))
+    element = _Element(tag, parent, parent.unseen or tag in _UNSEEN, tag in ("article", "main"))
     element.in_link, element.in_article = parent.in_link or tag == "a", parent.in_article or tag == "article"
-    element.holds_main = tag in ("main", "h1")
+    element.holds_main = tag in ("main", "h1") or (tag in _HEADINGS and parent.tag == "header" and parent.in_article)
+    if tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES:
+        element.weight = 0.0
+    elif tag == "form":
+        element.weight = _UNLIKELY
     if attributes.keys() - {"href"} and tag not in ("html", "body"):
-        labels = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        names = {name.lower() for name in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels)}
+        for label in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+            words = map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", label))
+            names = set(takewhile(lambda word: word not in _QUALIFIERS, words))
+            element.weight = min(element.weight, _weight_of(tag, names))
+            element.is_content |= bool(names & _CONTENT_NAMES)
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        element.is_furniture |= attributes.get("role") in _FURNITURE_ROLES or bool(names & _FURNITURE_NAMES)
-        element.is_content |= attributes.get("role") == "main" or bool(names & _CONTENT_NAMES)
+        element.is_content |= attributes.get("role") == "main"
         element.unseen |= hidden or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-        element.unseen |= element.is_furniture and tag not in _BLOCKS and tag != "a"
+        element.unseen |= element.weight < _DOUBTFUL and tag not in _BLOCKS and tag != "a"
     return element
 
 
-def _drop_furniture(page: _Page) -> None:
-    """Drop what is named as furniture, unless it wraps the page's content or an article's title."""
+def _weight_of(tag: str, names: set[str]) -> float:
+    """By the words of one class or id. Those of sections and headings are often made from their titles."""
+    is_plain, is_titled = names <= _PLAIN_NAMES, tag == "section" or tag in _HEADINGS
+    if names & _FOREIGN_NAMES:
+        return _DOUBTFUL if is_titled and not is_plain and not names & {"comment", "comments"} else 0.0
+    if names & _LAYOUT_NAMES:
+        return _UNLIKELY if is_plain and tag not in _HEADINGS else _DOUBTFUL
+    return 1.0
+
+
+def _without_furniture(page: _Page, trusts_names: bool) -> list[_Block]:
+    """The blocks that can belong to the article.
+
+    The page is scored with every element's points weighted by its name. What wraps the best container is
+    no furniture, whatever it is called. Other doubtful elements stay if they are prose and either
+    lie in the article, or the page gives such names to its content too. Unless one ``trusts_names``,
+    only a weight of zero counts.
+    """
+    for element in page.elements:
+        element.factor = 1.0
     _measure(page.elements, page.blocks)
     for element in page.elements:
-        wraps = element.holds_main and (element.in_article or 2 * element.chars > page.elements[0].chars)
-        element.dropped = element.parent.dropped or (element.is_furniture and not wraps)
+        if element.holds_main and (element.in_article or 2 * element.chars > page.elements[0].chars):
+            element.weight = 1.0
+        element.factor = element.parent.factor * (element.weight if trusts_names else element.weight > 0)
+    if any(0 < element.weight < 1 for element in page.elements):
+        best = wrapper = _best_container(page.elements, page.blocks)
+        chosen, wrappers = _with_siblings(best, page.elements), set()
+        while wrapper:
+            wrappers.add(wrapper)
+            wrapper = wrapper.parent
+        usual = min(wrapper.weight for wrapper in wrappers) if trusts_names else _UNLIKELY
+        for element in page.elements:
+            element.kept = element.parent.kept or (element in chosen and element.weight == 1)
+            tolerated = min(usual, _DOUBTFUL) if element.parent.kept else usual
+            stays = element in wrappers or element.weight == 1
+            stays |= element.weight >= tolerated and element.link_density < 0.25
+            element.factor = element.parent.factor * stays
+    return [block for block in page.blocks if block.element.factor]
 
 
 def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements:
-        element.chars = element.link_chars = element.n_links = 0
+        element.chars = element.link_chars = element.n_links = element.score = 0
     for block in blocks:
-        block.element.chars += len(block.text)
-        block.element.link_chars += block.link_chars
+        block.element.chars += len(block.text) * block.element.factor
+        block.element.link_chars += block.link_chars * block.element.factor
         block.element.n_links += block.n_links
     for element in reversed(elements):
         element.parent.chars += element.chars
@@ -209,7 +283,7 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.holds_main |= element.holds_main
 
 
-def _score(elements: list[_Element], blocks: list[_Block]) -> None:
+def _best_container(elements: list[_Element], blocks: list[_Block]) -> _Element:
     """Each block passes points for its length and commas to its ancestors; links discount them."""
     _measure(elements, blocks)
     for block in blocks:
@@ -219,10 +293,11 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
         for share in _ANCESTOR_SHARES:
             if holder.parent is None:
                 break
-            holder.score += points * share
+            holder.score += points * share * block.element.factor
             holder = holder.parent
     for element in elements:
         element.score *= (1 - 0.99 * element.link_density) * (_CONTENT_FACTOR if element.is_content else 1)
+    return max(elements, key=lambda element: element.score)
 
 
 def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:

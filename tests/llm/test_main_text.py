@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +36,93 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == f"Title\n{ONE}\n{TWO}"
 
 
+BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+AROUND = f'<nav>{LINKS}</nav>{{}}<div class="sidebar">{TALK}</div><div class="user-comments-x">{TALK}</div><p>Legal</p>'
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        f'<article class="post category-social tag-menu"><h2>Title</h2>{BODY}</article>',
+        f'<article><header><h2>Title</h2></header><div class="content has-sidebar">{BODY}</div></article>',
+        f'<article><h1>Title</h1><div class="elementor-widget-container">{BODY}</div></article>',
+        f'<article><h1>Title</h1><p>{ONE}</p><section id="related-work"><p>{TWO}</p></section></article>',
+        f'<article><h2 id="cookie-recipes">Title</h2>{BODY}<div class="related-posts">{TALK}</div></article>',
+        f'<article><h2>Title</h2>{BODY}<form>{TALK}</form><ul class="share-this">{LINKS}</ul></article>',
+    ],
+)
+def test_a_furniture_word_in_a_name_loses_no_article(article):
+    assert main_text(article) == main_text(AROUND.format(article)) == f"Title\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><h2>Title</h2>{BODY}</form><div>Legal</div>",
+        f'<div class="sidebar"><div><h2>Title</h2>{BODY}</div></div><div class="ad">{TALK}</div><div>Legal</div>',
+        f'<article><h1>Title</h1><div class="widget">{ONE}</div><div class="widget">{TWO}</div></article>',
+    ],
+)
+def test_names_are_set_aside_if_they_leave_little_text(page):
+    assert main_text(page) == f"Title\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_a_list_of_links_inside_the_article_stays(container):
+    sources = "".join(f'<li><a href="/{name}">{name}</a>' for name in "abc")
+    assert main_text(f"<{container}><p>{ONE}</p><ul>{sources}</ul><p>{TWO}</p>") == f"{ONE}\na\nb\nc\n{TWO}"
+
+
+def test_stray_closing_tags_take_linear_time():
+    started = time.process_time()
+    assert main_text("<b><div>" + "<i>" * 30_000 + "</b>" * 30_000 + ONE) == ONE
+    assert time.process_time() - started < 5
+
+
+def test_generated_trees_against_a_recursive_scorer():
+    """A tree is a list of subtrees, and a leaf is a paragraph of some plain text and some linked text."""
+    random = Random(0)
+
+    def grow(depth: int) -> list | tuple:
+        if depth and random.random() < depth / 6:
+            return "x" * random.randint(1, 400) + "," * random.randint(0, 4), "y" * random.choice((0, 0, 40))
+        return [grow(depth + 1) for _ in range(random.randint(1, 3))]
+
+    def leaves(tree, depth: int = 0) -> list[tuple]:
+        return [(*tree, depth)] if isinstance(tree, tuple) else [x for part in tree for x in leaves(part, depth + 1)]
+
+    def markup(tree) -> str:
+        if isinstance(tree, tuple):
+            return f"<p>{tree[0]}{tree[1] and f'<a>{tree[1]}</a>'}</p>"
+        return f"<div>{''.join(map(markup, tree))}</div>"
+
+    def density(tree) -> float:
+        return sum(len(link) for _, link, _ in leaves(tree)) / sum(len(text + link) for text, link, _ in leaves(tree))
+
+    def score(tree) -> float:
+        shares, total = {1: 1, 2: 1 / 2, 3: 1 / 6, 4: 1 / 9, 5: 1 / 12}, 0
+        for text, link, depth in leaves(tree):
+            length = len(text + link)
+            total += (min(length / 25, 1) + text.count(",") + min(length / 100, 3)) * shares.get(depth, 0)
+        return total * (1 - 0.99 * density(tree))
+
+    def lineages(tree, above: tuple = ()) -> list[tuple]:
+        own = (*above, tree)
+        return [] if isinstance(tree, tuple) else [own, *(x for part in tree for x in lineages(part, own))]
+
+    for page in (grow(0) for _ in range(300)):
+        *above, best = max(lineages(page), key=lambda lineage: score(lineage[-1]))
+        least = 0.2 * score(best)
+        while above and len(above[-1]) == 1:
+            best = above.pop()
+        kept = [
+            tree
+            for tree in (above[-1] if above else [best])
+            if tree is best or (density(tree) < 0.25 and (isinstance(tree, tuple) or score(tree) >= least))
+        ]
+        assert main_text("".join(map(markup, page))) == "\n".join(text + link for text, link, _ in leaves(kept))
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;b\n\t<i>c</i>d&nbsp; &lt;p&gt; &#x1D11E; </p><p> </p><p><a href=x>link</a></p><ul><li>e<li>f</ul></article>"
     assert main_text(page) == "a&b cd <p> 𝄞\nlink\ne\nf"
