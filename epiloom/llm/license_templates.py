@@ -4,6 +4,16 @@ from __future__ import annotations
 
 PROPRIETARY = "LicenseRef-Proprietary"
 
+# The Creative Commons licences, by the short and the long names of their conditions.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # The names by which notices call each licence.
 _NAMES = {
     "MIT": ("MIT License",),
@@ -18,9 +28,10 @@ _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    **{
+        f"CC-{short}-4.0": (f"CC {short} 4.0", f"Creative Commons {long} 4.0 International License")
+        for short, long in _COMMONS.items()
+    },
 }
 _NOTICES = (
     "Licensed under the {}",
@@ -71,6 +82,38 @@ _TITLES = {
     "CC0-1.0": "CC0 1.0 Universal",
 }
 
+
+def _versioned(name: str, version: str) -> str:
+    return rf"\b(?:{name})\b\D{{0,100}}{version}(?:\.0)?(?![.\d])"
+
+
+_GPL = "(?<!lesser )(?<!library )(?<!affero )general public|gpl"
+
+# What names each licence, as a pattern over a passage's words in lower case with a space between them.
+# A wording that names its licence matches only passages that do so too: "version 2.0" alone names none.
+NAMING = {
+    **{
+        key: rf"\b(?:{key.lower()} licen[sc]e|(?:identifier|licen[sc]e|under|under the) {key.lower()})\b"
+        for key in ("MIT", "ISC")
+    },
+    "Apache-2.0": _versioned("apache", "2"),
+    "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD-3-Clause": "bsd 3 clause|3 clause bsd|new bsd",
+    "GPL-2.0": _versioned(_GPL, "2"),
+    "GPL-3.0": _versioned(_GPL, "3"),
+    "LGPL-2.1": _versioned("lesser general public|lgpl", r"2\.1"),
+    "LGPL-3.0": _versioned("lesser general public|lgpl", "3"),
+    "AGPL-3.0": _versioned("affero general public|agpl", "3"),
+    "MPL-2.0": _versioned("mozilla public|mpl", "2"),
+    "CC0-1.0": r"\bcc 0\b",
+    **{
+        f"CC-{short}-4.0": rf"\b(?:cc {short}|commons {long}) 4\.0".lower().replace("-", " ")
+        for short, long in _COMMONS.items()
+    },
+    "Unlicense": "unencumbered",
+    PROPRIETARY: "rights reserved|proprietary",
+}
+
 # Pairs of a licence and one wording of it.
 TEMPLATES = (
     *((key, notice.format(name)) for key, names in _NAMES.items() for name in names for notice in _NOTICES),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,7 +16,7 @@ from epiloom.functions.cells import quote_name
 from epiloom.llm import arrays
 from epiloom.llm.arrays import Batches
 from epiloom.llm.frames import let, only_if, record, share, unused_name, whole_text, with_fields
-from epiloom.llm.license_templates import PROPRIETARY, TEMPLATES
+from epiloom.llm.license_templates import NAMING, PROPRIETARY, TEMPLATES
 from epiloom.operators.scaling import checkpoint, checkpoint_lookup, join_lookup
 from epiloom.sources.inline import inline_rows
 
@@ -23,8 +24,19 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.]+|\.(?:txt|md|rst|lesser))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
+# Wording by which a file states terms of its own, whichever they are.
+_ANY_NOTICE = "|".join(
+    (
+        "spdx-license-identifier",
+        r"licen[sc]ed under\b",
+        r"(?:released|distributed|available|provided) under\b[^.\n]{0,80}(?:licen[sc]e|\bcc[ -]by)",
+        "(?:commercial|proprietary) licen[sc]e",
+        "unauthori[sz]ed (?:copying|distribution|reproduction)",
+    )
+)
 # A version such as 2.0 is one word.
 _WORD = r"[a-z]++|[0-9]++(?:\.[0-9]++)?"
+_TEMPLATE = ("template", "license", "needs_name")
 _BATCH_BYTES = 1 << 20
 _DECIMALS = 6
 
@@ -38,15 +50,17 @@ def scan_licenses(
     compared with the ``templates`` by the cosine of their TF-IDF vectors of words and word pairs;
     a file named like LICENSE or COPYING also as a whole. The best match from ``threshold`` wins,
     but a bare reservation of rights only if no licence matches. Ties go to the later identifier.
+    A template that names a licence of ``NAMING`` matches only passages that name the same one.
 
     ``license_origin`` is ``own``, or ``inherited`` from the licence file at ``license_path`` in
-    the nearest folder above. A licence file that matches nothing gives ``NOASSERTION``, and still
-    hides those further up. All four columns are null for a file without any licence.
+    the nearest folder above. A licence file or a notice that matches nothing gives ``NOASSERTION``,
+    and still hides the licences further up. All four columns are null for a file without any licence.
 
-    A null text is empty, and a file without a path inherits nothing. Repeated rows and paths get a
-    row each, an empty table stays empty, and columns with the new names are replaced.
+    A null text is empty, a very long one is read whole, and a file without a path inherits nothing.
+    Repeated rows and paths get a row each, an empty table stays empty, and columns with the new names are replaced.
     """
-    key, folder, own, inherited = (unused_name(files, name) for name in ("text_key", "folder", "own", "inherited"))
+    names = "text_key", "folder", "own", "inherited", "states_terms"
+    key, folder, own, inherited, states_terms = (unused_name(files, name) for name in names)
     location = F.col(quote_name(path))
     is_license_file = F.coalesce(location.rlike(_LICENSE_FILE), F.lit(False))
     rows = files.withColumns({key: F.xxhash64(is_license_file, whole_text()), folder: _folder_of(location)})
@@ -59,9 +73,10 @@ def scan_licenses(
     license_files = license_files.withColumn("match", F.coalesce("match", unrecognised))
     nearest = checkpoint(_nearest(rows.select(F.col(folder).alias("folder")), license_files))
 
+    rows = rows.withColumn(states_terms, is_license_file | whole_text().rlike(f"(?i)(?<![a-z])(?:{_ANY_NOTICE})"))
     rows = join_lookup(rows, matches.toDF(key, own), [key], "left")
     rows = join_lookup(rows, nearest.toDF(folder, inherited), [folder], "left")
-    own_match = F.coalesce(F.col(own), F.when(is_license_file, unrecognised))
+    own_match = F.coalesce(F.col(own), F.when(F.col(states_terms), unrecognised))
     match = F.coalesce(own_match, F.col(inherited)["match"])
     verdict = record(
         license=match["license"],
@@ -69,7 +84,7 @@ def scan_licenses(
         license_origin=F.when(own_match.isNotNull(), "own").when(match.isNotNull(), "inherited"),
         license_path=F.when(own_match.isNotNull(), location).otherwise(F.col(inherited)["path"]),
     )
-    return with_fields(rows, verdict).drop(key, folder, own, inherited)
+    return with_fields(rows, verdict).drop(key, folder, own, inherited, states_terms)
 
 
 def _folder_of(path: Column) -> Column:
@@ -105,19 +120,30 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
     A term's frequency counts licences, so wording that all notices share weighs little. The scale
     is that of a term that no template has, whose ``idf`` is 1.
     """
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    table = inline_rows(spark, numbered, "template int, license string, text string")
-    terms = table.select("template", "license", F.explode(_terms(F.col("text"))).alias("term"))
+    numbered = [(number, key, _names(key, text), text) for number, (key, text) in enumerate(templates)]
+    table = inline_rows(spark, numbered, "template int, license string, needs_name boolean, text string")
+    terms = table.select(*_TEMPLATE, F.explode(_terms(F.col("text"))).alias("term"))
     n_licenses = len({key for key, _ in templates})
     frequency = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     idf = F.log1p(n_licenses / frequency) / math.log1p(n_licenses)
     weight = (1 + F.log("count")) * F.col("idf")
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    weighted = terms.groupBy("template", "license", "term").count().withColumn("idf", idf)
-    postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
+    weighted = terms.groupBy(*_TEMPLATE, "term").count().withColumn("idf", idf)
+    postings = F.collect_list(F.struct(*_TEMPLATE, "weight")).alias("postings")
     return checkpoint_lookup(weighted.withColumn("weight", weight / norm).groupBy("term", "idf").agg(postings))
 
 
+def _names(key: str, text: str) -> bool:
+    return key in NAMING and bool(re.search(NAMING[key], " ".join(re.findall(_WORD, text.lower()))))
+
+
+def _named_licenses(passage: Column) -> Column:
+    def named(words: Column) -> Column:
+        return F.array_compact(F.array(*(F.when(words.rlike(pattern), key) for key, pattern in NAMING.items())))
+
+    return let(F.array_join(_words(passage), " "), named)
+
+
 def _best_matches(passages: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
     """Each text's best ``match``. A passage that many texts share is scored once."""
     passages = checkpoint(_within_reach(passages, postings, threshold).withColumn("passage_key", F.xxhash64("passage")))
@@ -171,15 +197,17 @@ def _ceilings(passages: pa.Array, known: pa.Table) -> np.ndarray:
 
 
 def _cosines(passages: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``similarity`` of each passage to each template with which it shares a term."""
-    terms = passages.select("passage_key", F.explode(_terms(F.col("passage"))).alias("term"))
-    terms = terms.groupBy("passage_key", "term").count().join(postings, "term", "left")
+    """The ``similarity`` of each passage to each template with which it shares a term and, if need be, a name."""
+    named = passages.withColumn("named", _named_licenses(F.col("passage")))
+    terms = named.select("passage_key", "named", F.explode(_terms(F.col("passage"))).alias("term"))
+    terms = terms.groupBy("passage_key", "named", "term").count().join(postings, "term", "left")
     own = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
     # The passage's product with itself comes along as that with the template -1.
-    itself = record(template=F.lit(-1), license=F.lit(""), weight=own)
+    itself = record(template=F.lit(-1), license=F.lit(""), needs_name=F.lit(False), weight=own)
     partners = F.inline(F.array_append(F.coalesce("postings", F.array()), itself))
     products = (
-        terms.select("passage_key", own.alias("own"), partners)
+        terms.select("passage_key", "named", own.alias("own"), partners)
+        .where(~F.col("needs_name") | F.array_contains("named", F.col("license")))
         .groupBy("passage_key", "template", "license")
         .agg(F.sum(F.col("own") * F.col("weight")).alias("dot"))
     )

@@ -41,7 +41,7 @@ def test_own_notices_win_and_the_nearest_file_is_inherited(spark, no_broadcasts)
         ("a/v/u.py", "pass", UNRECOGNISED, "a/v/license.md"),
         ("d/end.txt", "word " * 50_000 + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "d/end.txt"),
         ("d/closed.txt", "Text.\nAll rights reserved.", PROPRIETARY, "d/closed.txt"),
-        ("d/unknown.txt", "Licensed under the Frobnicator Community License.", None, None),
+        ("d/unknown.txt", "Licensed under the Frobnicator Community License.", UNRECOGNISED, "d/unknown.txt"),
         ("ab/none.txt", "Nothing here.", None, None),
         (None, "// SPDX-License-Identifier: Apache-2.0", "Apache-2.0", None),
         (None, None, None, None),
@@ -52,6 +52,38 @@ def test_own_notices_win_and_the_nearest_file_is_inherited(spark, no_broadcasts)
     )
 
 
+def test_a_licence_must_be_named_and_an_unknown_notice_inherits_nothing(spark):
+    # The notices are made up for the test.
+    cases = {
+        "Changes\nVersion 2.0\nFaster.": "MIT",
+        "version 3": "MIT",
+        "// SPDX-License-Identifier: BUSL-1.1": UNRECOGNISED,
+        "// SPDX-License-Identifier: EPL-2.0": UNRECOGNISED,
+        "Use requires a commercial license from Acme.": UNRECOGNISED,
+        "Licensed under the Mozilla Public License, version 1.1": UNRECOGNISED,
+        "Released under CC BY-NC 3.0": UNRECOGNISED,
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "Licensed under the ISC License\nLicensed under the BSD 3-Clause License": "ISC",
+    }
+    tree = files(spark, [("a/LICENSE", FULL_TEXT["MIT"]), *(("a/file", text) for text in cases)])
+    assert dict(scan_licenses(tree).where("path = 'a/file'").select("text", "license").collect()) == cases
+
+
+def test_inheritance_against_a_walk_up_the_folders(spark):
+    random = Random(0)
+    folders = sorted({tuple(random.choices(["a", "ab", "b"], k=random.randint(1, 5))) for _ in range(300)})
+    licensed = {folder: random.choice(sorted(FULL_TEXT)) for folder in random.sample(folders, 25)}
+    rows = [("/".join([*folder, "LICENSE"]), FULL_TEXT[key]) for folder, key in licensed.items()]
+    expected = {}
+    for folder in folders:
+        above = (folder[:depth] for depth in range(len(folder), 0, -1))
+        expected["/".join([*folder, "x"])] = next((licensed[one] for one in above if one in licensed), None)
+    scanned = scan_licenses(files(spark, rows + [(path, "") for path in expected])).where("text = ''")
+    assert dict(scanned.select("path", "license").collect()) == expected
+
+
 def test_a_file_at_the_top_covers_everything(spark):
     scanned = scan_licenses(files(spark, [("LICENSE", FULL_TEXT["ISC"]), ("x", ""), ("a/b/c", ""), (None, "")]))
     assert dict(scanned.select("path", "license_origin").collect()) == {
