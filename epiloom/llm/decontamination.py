@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from epiloom.llm import arrays
 from epiloom.llm.fm_index import FmIndex
 from epiloom.llm.frames import restore, save, set_aside, share, whole_text, with_fields
 from epiloom.llm.spans import replace_spans
-from epiloom.llm.words import split_words, windows
+from epiloom.llm.words import Words, split_words, windows
 from epiloom.operators.scaling import checkpoint, total_bytes
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
@@ -31,6 +31,7 @@ def find_benchmark_passages(
     contaminated_percent: int = 5,
     shard_bytes: int = 2 << 20,
     block_bytes: int = 4 << 20,
+    pass_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Add to each document what it shares with the items (``item_id``, ``text``) of a benchmark.
 
@@ -43,18 +44,19 @@ def find_benchmark_passages(
     - ``contaminated``, if there are hits and they are ``contaminated_percent`` of the words or more.
 
     Each ``shard_bytes`` of text get an FM-index, in which all phrases are searched; documents are
-    not shuffled. The benchmark is measured and sent out in blocks of about ``block_bytes``, with
-    one pass over the documents for each.
+    not shuffled. Each index is built once and searched for one block of about ``block_bytes`` of the
+    benchmark after another. The benchmark is measured, and no more than about ``pass_bytes`` of it are
+    broadcast at a time, taking three times that in memory: a larger one needs further passes.
 
-    A null or empty text has no words, in either table. An item with a null id causes hits but is
-    not listed, and items with one id are listed once. Repeated documents get a row each, and
-    columns with the new names are replaced.
+    A null or empty text has no words, in either table, and a very long one is searched whole. An item
+    with a null id causes hits but is not listed, and items with one id are listed once. Repeated
+    documents get a row each, an empty table stays empty, and columns with the new names are replaced.
     """
     no_hits = F.struct(F.array().cast(_SPANS).alias("hit_spans"), F.array().cast("array<string>").alias("items"))
     found = with_fields(documents, no_hits)
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
+    for number, blocks in enumerate(_passes(benchmark, min(block_bytes, pass_bytes), pass_bytes)):
         found = checkpoint(found) if number else found
-        found = with_fields(found, _search(documents, _Phrases.of(block, window), shard_bytes))
+        found = with_fields(found, _search(documents, _Pass.of(blocks, window), shard_bytes))
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= contaminated_percent * F.col("n_words"))
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
@@ -66,33 +68,55 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, **options: int) ->
     return restore(kept, documents, replace_spans(F.col("text"), F.col("hit_spans"), lambda span: F.lit("")))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _passes(benchmark: DataFrame, block_bytes: int, pass_bytes: int) -> Iterator[Iterator[pa.Table]]:
+    """For each pass over the documents, its blocks of items."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     items, measured = save(items, "benchmark", bytes=total_bytes(items))
-    n_blocks = measured["bytes"] // block_bytes + 1
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+    numbers, per_pass = range(measured["bytes"] // block_bytes + 1), pass_bytes // block_bytes
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(len(numbers)))
+    for first in numbers[::per_pass]:
+        yield (items.where(block == number).toArrow() for number in numbers[first : first + per_pass])
 
 
 class _Phrases(NamedTuple):
-    vocabulary: pa.Array
-    symbols: np.ndarray  # one distinct phrase per row
+    """The distinct phrases of a block, as windows over its items' symbols."""
+
+    symbols: np.ndarray
+    starts: np.ndarray
     item_offsets: np.ndarray  # between the phrases, in ``items``
     items: np.ndarray  # indexes into ``item_ids``
     item_ids: pa.Array
 
-    @classmethod
-    def of(cls, block: pa.Table, window: int) -> _Phrases:
-        words = split_words(*arrays.unpack(block["text"]))
-        padded, starts, items = windows(words.codes + _OTHER + 1, words.offsets, window)
-        symbols, phrases = np.unique(padded[starts[:, None] + np.arange(window)], axis=0, return_inverse=True)
-        pairs = np.unique(np.column_stack([phrases.ravel(), items]), axis=0)
-        item_offsets = np.searchsorted(pairs[:, 0], np.arange(len(symbols) + 1))
-        return cls(words.vocabulary, symbols, item_offsets, pairs[:, 1], block["item_id"].combine_chunks())
 
+class _Pass(NamedTuple):
+    """Blocks whose symbols share one vocabulary, so that one index serves them all."""
+
+    vocabulary: pa.Array
+    window: int
+    blocks: list[_Phrases]
 
-def _search(documents: DataFrame, phrases: _Phrases, shard_bytes: int) -> Column:
-    """The hits so far, with those of one more block."""
+    @classmethod
+    def of(cls, tables: Iterable[pa.Table], window: int) -> _Pass:
+        vocabularies, blocks = [], []
+        for table in tables:
+            words = split_words(*arrays.unpack(table["text"]))
+            vocabularies = [pa.concat_arrays([*vocabularies, words.vocabulary]).unique()]
+            padded, starts, items = windows(_symbols(words, vocabularies[0]), words.offsets, window)
+            spelled = padded[starts[:, None] + np.arange(window)]
+            _, firsts, phrases = np.unique(spelled, axis=0, return_index=True, return_inverse=True)
+            pairs = np.unique(np.column_stack([phrases.ravel(), items]), axis=0)
+            item_offsets = np.searchsorted(pairs[:, 0], np.arange(len(firsts) + 1))
+            compact = (column.astype(np.int32) for column in (padded, starts[firsts], item_offsets, pairs[:, 1]))
+            blocks.append(_Phrases(*compact, table["item_id"].combine_chunks()))
+        return cls(vocabularies[0], window, blocks)
+
+
+def _symbols(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    return (pc.index_in(words.vocabulary, value_set=vocabulary).fill_null(-1).to_numpy() + _OTHER + 1)[words.codes]
+
+
+def _search(documents: DataFrame, phrases: _Pass, shard_bytes: int) -> Column:
+    """The hits so far, with those of one more pass."""
     shared = share(documents.sparkSession, phrases)
 
     @F.arrow_udf(_HITS)
@@ -104,33 +128,30 @@ def _search(documents: DataFrame, phrases: _Phrases, shard_bytes: int) -> Column
     return search(whole_text(), "hit_spans", "items")
 
 
-def _search_shard(shard: pa.RecordBatch, phrases: _Phrases) -> pa.StructArray:
+def _search_shard(shard: pa.RecordBatch, phrases: _Pass) -> pa.StructArray:
     data, text_offsets = arrays.unpack(shard["text"])
     words = split_words(data, text_offsets)
-    symbol_of = pc.index_in(words.vocabulary, value_set=phrases.vocabulary).fill_null(-1).to_numpy() + _OTHER + 1
-    symbols = np.insert(symbol_of[words.codes], words.offsets[1:], _OTHER)
-    phrase, place = FmIndex(symbols, len(phrases.vocabulary) + _OTHER + 1).find(phrases.symbols)
-    document = np.searchsorted(words.offsets + np.arange(len(words.offsets)), place, "right") - 1
-    first_word, n_words = place - document, np.count_nonzero(phrases.symbols[phrase], axis=1)
-
-    earlier, earlier_document = shard["spans"].flatten(), _parents(shard["spans"])
-    first_word = np.append(first_word, words.offsets[earlier_document] + earlier.field("first_word").to_numpy())
-    n_words = np.append(n_words, earlier.field("n_words").to_numpy())
-    first, end, owner = arrays.merge_spans(first_word, first_word + n_words, np.append(document, earlier_document))
+    symbols = np.insert(_symbols(words, phrases.vocabulary), words.offsets[1:], _OTHER)
+    index = FmIndex(symbols, len(phrases.vocabulary) + _OTHER + 1)
+
+    earlier, owner = shard["spans"].flatten(), _parents(shard["spans"])
+    first = words.offsets[owner] + earlier.field("first_word").to_numpy()
+    end, items = first + earlier.field("n_words").to_numpy(), shard["items"]
+    for block in phrases.blocks:
+        spelled = block.symbols[block.starts[:, None] + np.arange(phrases.window)]
+        phrase, place = index.find(spelled)
+        document = np.searchsorted(words.offsets + np.arange(len(words.offsets)), place, "right") - 1
+        found = place - document, place - document + np.count_nonzero(spelled[phrase], axis=1), document
+        first, end, owner = arrays.merge_spans(*map(np.append, (first, end, owner), found))
+        items = _items(items, block, document, phrase)
 
     continuations = np.flatnonzero((data & 0xC0) == 0x80)
     byte_places = np.stack([text_offsets[owner], words.starts[first], words.ends[end - 1]])
     origin, start, stop = byte_places - np.searchsorted(continuations, byte_places)
     fields = np.stack([start - origin, stop - origin, first - words.offsets[owner], end - first]).astype(np.int32)
     spans = pa.StructArray.from_arrays(list(fields), ["start", "end", "first_word", "n_words"])
-    return pa.StructArray.from_arrays(
-        [
-            np.diff(words.offsets),
-            arrays.lists(spans, np.searchsorted(owner, np.arange(len(shard) + 1))),
-            _items(shard["items"], phrases, document, phrase),
-        ],
-        ["n_words", "hit_spans", "items"],
-    )
+    spans = arrays.lists(spans, np.searchsorted(owner, np.arange(len(shard) + 1)))
+    return pa.StructArray.from_arrays([np.diff(words.offsets), spans, items], ["n_words", "hit_spans", "items"])
 
 
 def _items(earlier: pa.Array, phrases: _Phrases, document: np.ndarray, phrase: np.ndarray) -> pa.Array:

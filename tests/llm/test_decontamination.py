@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from epiloom.llm.decontamination import decontaminate, find_benchmark_passages
+from tests.comparing import plan_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 
@@ -36,7 +37,17 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_bytes": 2000, "block_bytes": 1500}], ids=["one block", "many blocks"])
+def test_many_blocks_take_one_pass_over_the_documents(spark):
+    benchmark = spark.createDataFrame([(n, prose(Random(n), 40)) for n in range(30)], "item_id long, text string")
+    plan = plan_of(find_benchmark_passages(documents(spark, [(1, "text")]), benchmark, block_bytes=1000))
+    assert plan.count(") ArrowEvalPython") == 1 and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"shard_bytes": 2000, "block_bytes": 1500}, {"block_bytes": 700, "pass_bytes": 1500}],
+    ids=["one block", "many blocks", "many passes"],
+)
 def test_hits_are_those_of_a_plain_search(spark, options):
     random = Random(0)
     items = [(number, prose(random, size)) for number, size in enumerate([1, 3, 12, 13, 14, 40, 40, 60, 80, 30, 25])]
