@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from epiloom.sources.inline import inline_rows
 
 _FILLER = "the of and to in is that for with as we it on this from are was by please see our new".split()
-_NAMES = "anna ben carla david elena farid greta hugo ines jon kim lena".split()
+# Common given names and role accounts, which are likely names of mailboxes.
+MAILBOXES = tuple(
+    """adam ahmed alex alice ana andrea andrew anna anne ben bob carla carlos chris daniel david elena emily emma eric
+    farid fatima george greta hans hugo ines ivan james jane jean jim joe john jon jose juan julia kate kim laura lena
+    li linda lisa luis maria marie martin mary michael mike mohammed olga paul pedro peter pierre priya raj robert sam
+    sara sarah sofia steve susan thomas tom wei admin hello info postmaster webmaster""".split()
+)
+# Words that often stand before "at" and the name of a site, and name no mailbox.
+PROSE_WORDS = tuple(
+    """us me them him her it you here there now today online directly available more details information form page
+    team staff work works worked working found hosted located published live look shop jobs account""".split()
+)
 _SPELLINGS = ("{} [at] {} [dot] {}", "{}(at){}.{}", "{}[at]{}[dot]{}", "{} at {} dot {}", "{} @ {}.{}")
 _ALPHANUMERIC = string.ascii_letters + string.digits
 
@@ -30,6 +41,7 @@ _PERSONAL_LEADS = {
     "ssn": ("SSN ", "social security number ", "ssn: ", "taxpayer no. "),
     "iban": ("IBAN ", "bank account ", "transfer to ", "Konto: "),
     "birth": ("born ", "born on ", "date of birth: ", "DOB ", "geboren am ", "birthday "),
+    "secret": ('token = "', "api_key=", "password: ", "SECRET_KEY='", '"access_token": "', "secret = "),
 }
 _IMPERSONAL_LEADS = (
     *("order ", "Order no. ", "invoice #", "serial number ", "ISBN ", "version ", "build ", "SKU ", "part "),
@@ -47,13 +59,14 @@ _SAMPLE_PATHS = ("tests/test_client.py", "docs/example.md", "test/fixtures/user.
 _IDENTIFIER_WORDS = "get set user name request response handler manager config value client server data list".split()
 
 
-def personal_data_examples(spark: SparkSession, n_examples: int = 5000, seed: int = 1) -> DataFrame:
+def personal_data_examples(spark: SparkSession, n_examples: int = 7000, seed: int = 1) -> DataFrame:
     """Short texts with the ``spans`` of their personal data; about half hold only a look-alike."""
     random = Random(seed)
     rows = []
     for _ in range(n_examples):
-        kind = random.choice(list(_PERSONAL_LEADS))
-        lead, value, is_personal = _personal_case(random, kind)
+        is_bare = random.random() < 0.15
+        kind = "email" if is_bare else random.choice(list(_PERSONAL_LEADS))
+        lead, value, is_personal = _word_at_domain(random) if is_bare else _personal_case(random, kind)
         before = _prose(random) + lead
         text = before + value + random.choice((" ", ". ", ", ", "\n")) + _prose(random)
         rows.append((text, [(kind, len(before), len(before) + len(value))] * is_personal))
@@ -67,11 +80,31 @@ def _personal_case(random: Random, kind: str) -> tuple[str, str, bool]:
     cases = [(lead, evident or doubtful, True), (lead, doubtful, True)]
     cases += [("", harmless, False), (impersonal, harmless, False)]
     cases += [("", evident, True)] * 2 if evident else [("", doubtful, False)]
-    if kind not in ("email", "ip"):
+    if kind == "secret":
+        cases += [(lead, harmless, False)] * 3 + [(lead, doubtful, True)]
+    elif kind not in ("email", "ip"):
         cases += [("", doubtful, False), (impersonal, doubtful, False)]
     return random.choice(cases)
 
 
+def _word_at_domain(random: Random) -> tuple[str, str, bool]:
+    """With nothing disguised this is prose, unless the word looks like a mailbox or is announced as one."""
+    lead, name, word = random.choice(_PERSONAL_LEADS["email"]), random.choice(MAILBOXES), _word(random)
+    mailbox = random.choice((name, name, f"{word}{random.randint(1, 99)}", f"{word}{random.choice('._')}{name}"))
+    anyhow, figure = random.choice(("", lead)), random.choice(("19.99", "2020", "v2.1", "50%"))
+    lead, local_part, is_address = random.choice(
+        [
+            *[(anyhow, mailbox, True)] * 2,
+            (lead, word, True),
+            *[(anyhow, random.choice(PROSE_WORDS), False)] * 2,
+            ("", random.choice((word, word.title(), f"{word}ing", figure)), False),
+            (f"{anyhow}{_word(random)} ", word, False),
+        ]
+    )
+    domain = random.choice(("", "", "www.", "docs.")) + _word(random) + random.choice((".com", ".org", ".de", ".io"))
+    return lead, f"{local_part} at {domain}", is_address
+
+
 def _personal_values(random: Random, kind: str) -> tuple[str | None, str, str]:
     def digits(*shapes: str) -> str:
         return "".join(random.choice(string.digits) if mark == "#" else mark for mark in random.choice(shapes))
@@ -80,8 +113,9 @@ def _personal_values(random: Random, kind: str) -> tuple[str | None, str, str]:
         return random.choice(separators).join(text[at : at + 4] for at in range(0, len(text), 4))
 
     if kind == "email":
-        user, top = random.choice(_NAMES) + digits("", "##", ".k"), random.choice(("com", "org", "de", "net"))
-        address = random.choice(_SPELLINGS).format(user, _word(random), top)
+        user = random.choice((random.choice(MAILBOXES), _word(random) + _word(random))) + digits("", "##", ".k")
+        top = random.choice(("com", "org", "de", "net"))
+        address = random.choice(_SPELLINGS).format(user, _word(random) + random.choice(("", _word(random))), top)
         return address, address, f"{_word(random)} at {random.choice(_FILLER)} dot {_word(random)}"
     if kind == "ip":
         groups = [f"{random.getrandbits(16):x}" for _ in range(random.choice((2, 4, 6)))]
@@ -97,6 +131,13 @@ def _personal_values(random: Random, kind: str) -> tuple[str | None, str, str]:
         doubtful = digits("##########", "### ### ###", "0### #######", "###-####", "### ### ####")
         harmless = digits("19##-20##", "##.##", "###.###.###", "## ### ###", "##-##", "###.###.##.###", "1#########")
         return evident, doubtful, harmless
+    if kind == "secret":
+        alphabet = random.choice(("0123456789abcdef", _ALPHANUMERIC + string.digits))
+        opaque = "".join(random.choices(alphabet, k=random.choice((12, 16, 24, 32, 40))))
+        prefix = random.choice(("AKIA", random.choice(_KEY_PREFIXES)))
+        alphabet, length = (string.ascii_uppercase + string.digits, 16) if prefix == "AKIA" else (_ALPHANUMERIC, 36)
+        harmless = (*_PLACEHOLDERS, *(joint.join(random.sample(_IDENTIFIER_WORDS, 3)) for joint in ("_", "_", "-", "")))
+        return prefix + "".join(random.choices(alphabet, k=length)), opaque, random.choice(harmless)
     if kind == "ssn":
         return digits("###-##-####"), digits("#########", "### ## ####"), digits("#########")
     if kind == "iban":

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiloom.llm.boosted_trees import BoostedTrees
-from epiloom.llm.examples import personal_data_examples
+from epiloom.llm.examples import MAILBOXES, PROSE_WORDS, personal_data_examples
 from epiloom.llm.frames import bounded_sample, let, only_if, record, restore, set_aside, whole_text, with_fields
 from epiloom.llm.spans import excerpt, map_excerpts, match_spans, replace_spans, running_maxima
 from epiloom.operators.scaling import checkpoint
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birth")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "birth", "secret")
 BASE_KINDS = KINDS[:4]
 
 # Possessive repeats and look-behinds keep these linear, and off the stack, on very long runs.
@@ -30,6 +30,10 @@ _BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+# How the keys of well-known services begin, and what stands between a name and its value.
+_BRANDS = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|sk_live_|sk-|xox[abprs]-"
+_ASSIGNS = r"""[:=] {0,3}+["']?+"""
+_ASSIGNED = rf"""(?=[:=])(?<=(?i:password|passwd|pwd|secret|token|key)["']? {{0,3}}){_ASSIGNS}"""
 _GENERATORS = {
     "email": rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{2,63}}+){{1,4}}+",
     "ip": r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}+:){2,7}+[0-9a-f]{1,4}+(?![\w:])",
@@ -38,6 +42,7 @@ _GENERATORS = {
     "ssn": r"(?<!\d)\d{3}[ -]?\d\d[ -]?\d{4}(?!\d)",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
     "birth": r"(?<!\d)(?:\d{1,2}[./-]\d{1,2}[./-](?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d)(?!\d)",
+    "secret": rf"{_ASSIGNED}[\w+/=!#%@$~-]{{8,}}+(?:\.[\w-]{{8,}}+)*+|(?<![\w-])(?:{_BRANDS})[\w-]{{16,}}+",
 }
 
 # Words that announce each kind, and words that announce numbers of no person.
@@ -49,8 +54,10 @@ _CUES = {
     "ssn": "ssn|social security|taxpayer|national id",
     "iban": "iban|account|bank|transfer|konto|compte|cuenta",
     "birth": "born|birth|birthday|dob|geboren|née?|nacid[oa]",
+    "secret": "password|passwd|pwd|secret|token|key",
 }
 _IMPERSONAL = "order|invoice|serial|isbn|version|build|sku|part|tracking|ticket|total|pages|released|published|updated"
+_TOP_LEVELS = "com|org|net|edu|gov|io|de|fr|es|uk"
 _CONTEXT = 32
 
 
@@ -76,7 +83,7 @@ def train_model(labelled: DataFrame, precision: float = 0.98, max_candidates: in
     is_marked = F.exists("spans", lambda span: _place(span) == _place(F.col("candidate")))
     label = F.coalesce(is_marked, F.lit(False)).cast("double").alias("label")
     sample = checkpoint(bounded_sample(proposals.select("held_out", "candidate.*", label), max_candidates))
-    trees = BoostedTrees.fit(sample.where(~F.col("held_out")), sample.where("held_out"))
+    trees = BoostedTrees.fit(sample.where(~F.col("held_out")), sample.where("held_out"), depth=7)
 
     scored = sample.where("held_out").select("kind", "label", trees.probability(F.col("features")).alias("p"))
     return PersonalDataModel(trees, _thresholds(scored, precision))
@@ -96,8 +103,11 @@ def find_personal_data(documents: DataFrame, model: PersonalDataModel | None = N
     digits that pass Luhn's check, or an international phone number of 9 to 15 digits. Spans ascend
     by start. A proposed span inside another span is left out; overlapping ones are redacted as one.
 
-    A null text has no spans and stays null. Repeated rows get a row each, an empty table stays
-    empty, and columns with the two new names are replaced.
+    Proposals are disguised addresses, further kinds of numbers, dates of birth, and keys and passwords.
+    A plain "word at example.com" counts as prose unless the word looks like a mailbox or is announced as one.
+
+    A null text has no spans and stays null, and a very long one is scanned whole. Repeated rows get a row
+    each, an empty table stays empty, and columns with the two new names are replaced.
     """
     model = model or default_model(documents.sparkSession)
     found = with_fields(documents, record(pii_spans=_spans(whole_text(), model)))
@@ -178,7 +188,11 @@ def _candidates(text: Column) -> Column:
     """What the generators propose, as ``kind``, ``start``, ``end`` and ``features``."""
 
     def propose(kind: str) -> Column:
-        return F.transform(match_spans(text, _GENERATORS[kind]), lambda match: match.withField("kind", F.lit(kind)))
+        def proposal(match: Column) -> Column:
+            value = F.regexp_replace(match["value"], f"^{_ASSIGNS}", "") if kind == "secret" else match["value"]
+            return record(start=match["end"] - F.length(value), end=match["end"], value=value, kind=F.lit(kind))
+
+        return F.transform(match_spans(text, _GENERATORS[kind]), proposal)
 
     def describe(match: Column, points: Column) -> Column:
         kind, start, end = match["kind"], match["start"], match["end"]
@@ -186,8 +200,8 @@ def _candidates(text: Column) -> Column:
         features = let(F.transform(context, F.lower), lambda sides: _features(kind, match["value"], sides[0], sides[1]))
         return record(kind=kind, start=start, end=end, features=features)
 
-    numbers = only_if(text.rlike("[0-9]"), F.concat(*map(propose, KINDS[1:])))
-    return map_excerpts(text, F.concat(propose("email"), numbers), describe)
+    numbers = only_if(text.rlike("[0-9]"), F.concat(*map(propose, KINDS[1:-1])))
+    return map_excerpts(text, F.concat(propose("email"), numbers, propose("secret")), describe)
 
 
 def _features(kind: Column, value: Column, before: Column, after: Column) -> Column:
@@ -206,7 +220,13 @@ def _features(kind: Column, value: Column, before: Column, after: Column) -> Col
         value.rlike(r"[\[(]"),
         value.startswith("0"),
         value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$|^[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$"),
-        value.rlike(r"(?i)[. \])](?:com|org|net|edu|gov|io|de|fr|es|uk)$"),
+        value.rlike(rf"(?i)[. \])](?:{_TOP_LEVELS})$"),
+        value.rlike(r"(?i)^\S++ at [\w.-]++$"),
+        value.rlike(rf"(?i)[\[(](?:at|dot)[\])]| @ | dot (?:{_TOP_LEVELS})$"),
+        value.rlike(rf"(?i)^(?:(?:{'|'.join(MAILBOXES)}) |[a-z]{{2,}}+[0-9]|[a-z]++[._+][a-z])"),
+        value.rlike(rf"(?i)^(?:{'|'.join(PROSE_WORDS)}) "),
+        value.rlike(f"^(?:{_BRANDS})"),
+        before.rlike(r"(?:mail|(?:write|mail) to|(?:mail|contact|reach me) ?:) $"),
         has_cue(before, word),
         has_cue(before, word + r"[^0-9\n]{{0,14}}$"),
         has_cue(after, r"^[^0-9\n]{{0,14}}" + word),
