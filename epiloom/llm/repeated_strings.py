@@ -11,27 +11,27 @@ removal rests on a comparison of bytes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiloom.llm import arrays
 from epiloom.llm.frames import ids_and_texts, shuffle_partitions
+from epiloom.llm.routes import BLOCKS, Route
 from epiloom.llm.suffix_arrays import common_prefixes, eight_bytes, suffix_array
 from epiloom.operators.scaling import measure
 
-# Shards and buckets exchange compressed blocks of records, one row for each pair with any.
-_BLOCKS = "shard long, bucket long, records binary, text binary, settled binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-_COUNT = np.dtype([("tag", "<u4"), ("n_strings", "<u4")])
-_SHARED = np.dtype([("tag", "<u4"), ("hot", "?")])
-_PASSAGE = np.dtype([("doc_id", "<i8"), ("place", "<i4"), ("n_strings", "<i4"), ("tag", "<u4")])
-_RUN = np.dtype([("place", "<i4"), ("n_strings", "<i4")])
+# What shards send to buckets and get back, in turn. A passage without bytes is one that its shard has settled.
+_COUNT = np.dtype([("to", "<i4"), ("shard", "<i4"), ("tag", "<u4"), ("n_strings", "<u4")])
+_SHARED = np.dtype([("to", "<i4"), ("bucket", "<i4"), ("tag", "<u4"), ("hot", "?")])
+_RUN = np.dtype([("to", "<i4"), ("place", "<i4"), ("n_strings", "<i4")])
+_PASSAGE = np.dtype([*_RUN.descr, ("shard", "<i4"), ("doc_id", "<i8"), ("tag", "<u4"), ("n_bytes", "<i4")])
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -41,6 +41,7 @@ def remove_repeated_strings(
     shard_bytes: int = 1 << 20,
     bucket_bytes: int = 16 << 20,
     hot_strings: int = 200_000,
+    fan_out: int = 1024,
 ) -> DataFrame:
     """Remove each byte in a string of ``length`` UTF-8 bytes that a document with a smaller id holds too.
 
@@ -50,31 +51,34 @@ def remove_repeated_strings(
 
     A task needs about 60 bytes of memory for each of a shard's ``shard_bytes``, or of a longer
     document's bytes. There is a merge bucket for each ``bucket_bytes`` of the corpus. An anchor of
-    more than ``hot_strings`` strings has them dealt out singly. None of these changes the result.
+    more than ``hot_strings`` strings has them dealt out singly. A shard or bucket sends at most
+    ``fan_out`` blocks, however large the corpus. None of these changes the result.
 
     A null text is empty. Rows with one id do not remove from each other, and a row without an id
     neither loses nor removes anything. Other columns are ignored, and an empty table stays empty.
     """
-    if length < 8:
-        raise ValueError("Repeated strings must be at least 8 bytes long.")
+    if length < 8 or fan_out < 2:
+        raise ValueError("Repeated strings must be at least 8 bytes long, and the fan-out at least 2.")
     texts = ids_and_texts(documents)
     size = measure(texts)
     n_buckets = max(shuffle_partitions(texts), size // bucket_bytes)
-    steps = _Steps(length, n_buckets, hot_strings)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // shard_bytes + 1).cast("long"))
+    n_shards = size // shard_bytes + 1
+    ways = (_COUNT, n_buckets), (_SHARED, n_shards), (_PASSAGE, n_buckets), (_RUN, n_shards)
+    steps = _Steps(length, n_buckets, hot_strings, *(Route(*way, fan_out) for way in ways))
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards).cast("long"))
     # All three passes over the shards read this one shuffle.
     shards = texts.withColumn("shard", shard).repartition(n_buckets, "shard").groupBy("shard")
 
-    def in_buckets(blocks: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        return blocks.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(lambda own: step(own), _BLOCKS)
+    def in_buckets(blocks: DataFrame, route: Route, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return route.deliver(blocks, n_buckets).applyInArrow(lambda own: step(own), BLOCKS)
 
-    def in_shards(blocks: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], layout: str) -> DataFrame:
-        answers = blocks.repartition(n_buckets, "shard").groupBy("shard")
-        return shards.cogroup(answers).applyInArrow(lambda rows, own: step(rows, own), layout)
+    def in_shards(blocks: DataFrame, route: Route, step: Callable[..., pa.Table], layout: str) -> DataFrame:
+        return shards.cogroup(route.deliver(blocks, n_buckets)).applyInArrow(lambda rows, own: step(rows, own), layout)
 
-    counts = shards.applyInArrow(lambda rows: steps.count_anchors(rows), _BLOCKS)
-    passages = in_shards(in_buckets(counts, steps.find_shared_anchors), steps.sort_shard, _BLOCKS)
-    result = in_shards(in_buckets(passages, steps.merge_shards), steps.cut, _RESULT)
+    counts = shards.applyInArrow(lambda rows: steps.count_anchors(rows), BLOCKS)
+    shared = in_buckets(counts, steps.counts, steps.find_shared_anchors)
+    passages = in_shards(shared, steps.shared, steps.sort_shard, BLOCKS)
+    result = in_shards(in_buckets(passages, steps.passages, steps.merge_shards), steps.repeats, steps.cut, _RESULT)
     return result.select(
         "doc_id",
         "n_bytes",
@@ -121,39 +125,41 @@ class _Shard:
 
 @dataclass(frozen=True)
 class _Steps:
-    """The five steps, each a function of one shard or one bucket."""
+    """The five steps, each a function of one shard or one bucket, and the four routes between them."""
 
     length: int
     n_buckets: int
     hot_strings: int
+    counts: Route
+    shared: Route
+    passages: Route
+    repeats: Route
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
         shard = _Shard(rows, self.length)
         runs, anchors = shard.anchor_runs(shard.places())
         addresses, run_address = np.unique(self._address(anchors), return_inverse=True)
-        records = _records(_COUNT, addresses, np.bincount(run_address, np.diff(runs), len(addresses)))
-        return _table((shard.number, bucket, _squeeze(records[part])) for bucket, part in _parts(addresses >> 32))
+        n_strings = np.bincount(run_address, np.diff(runs), len(addresses))
+        return self.counts.send(self.counts.records(addresses >> 32, shard.number, addresses, n_strings))
 
     def find_shared_anchors(self, blocks: pa.Table) -> pa.Table:
         """Tell each shard which of its anchors another shard has too."""
-        records, block = _expand(blocks["records"], _COUNT)
+        records, _ = self.counts.receive(blocks)
         _, anchor, n_shards = np.unique(records["tag"], return_inverse=True, return_counts=True)
         hot = np.bincount(anchor, records["n_strings"]) > self.hot_strings
-        shared = np.flatnonzero(n_shards[anchor] > 1)
-        answers = _records(_SHARED, records["tag"][shared], hot[anchor[shared]])
-        bucket, shards = blocks["bucket"][0].as_py(), blocks["shard"].to_numpy()
-        return _table((shard, bucket, _squeeze(answers[part])) for shard, part in _parts(shards[block[shared]]))
+        answers = self.shared.records(records["shard"], records["to"], records["tag"], hot[anchor])
+        return self.shared.send(answers[n_shards[anchor] > 1])
 
     def sort_shard(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         """Settle the shard's own repeats, and address to buckets what it may share with others."""
         shard = _Shard(rows, self.length)
         places, ids = shard.places(), shard.id_of_places()
         repeated = ids > self._first_holders(shard.data, places, ids)
-        settled = _squeeze(_runs(places[repeated]))
+        settled = self.passages.records(shard.number % self.n_buckets, *_runs(places[repeated]), shard.number, 0, 0, 0)
 
         runs, anchors = shard.anchor_runs(places)
-        answers, block = _expand(shared["records"], _SHARED)
-        answered = shared["bucket"].to_numpy()[block] << 32 | answers["tag"]
+        answers, _ = self.shared.receive(shared)
+        answered = answers["bucket"].astype(np.int64) << 32 | answers["tag"]
         addresses = self._address(anchors)
         is_hot = np.isin(addresses, answered[answers["hot"]])
         is_open = np.diff(arrays.offsets_of(~repeated)[runs]) > 0
@@ -163,46 +169,33 @@ class _Steps:
         starts = np.append(runs[whole], single)
         counts = np.append(np.diff(runs)[whole], np.ones_like(single))
         addresses = np.append(addresses[whole], self._address(self._hash_strings(shard.data, places[single])))
-        order = np.argsort(addresses >> 32, kind="stable")
-        starts, counts, addresses = starts[order], counts[order], addresses[order]
-        records = _records(_PASSAGE, ids[starts], places[starts], counts, addresses)
-        sizes = counts + self.length - 1
-        text, cuts = shard.data.take(arrays.ranges(places[starts], sizes)), arrays.offsets_of(sizes)
-        blocks = [
-            (shard.number, bucket, _squeeze(records[part]), _squeeze(text[cuts[part.start] : cuts[part.stop]]))
-            for bucket, part in _parts(addresses >> 32)
-        ]
-        return _table([*blocks, (shard.number, shard.number % self.n_buckets, None, None, settled)])
+        fields = places[starts], counts, shard.number, ids[starts], addresses, counts + self.length - 1
+        records = np.append(settled, self.passages.records(addresses >> 32, *fields))
+        records = records[np.argsort(records["to"], kind="stable")]
+        return self.passages.send(records, shard.data.take(arrays.ranges(records["place"], records["n_bytes"])))
 
     def merge_shards(self, blocks: pa.Table) -> pa.Table:
         """Tell each shard which of the strings that it sent another shard has in an earlier document."""
-        sent, settled = blocks.filter(blocks["records"].is_valid()), blocks.filter(blocks["settled"].is_valid())
-        passages, block = _expand(sent["records"], _PASSAGE)
-        text = np.frombuffer(b"".join(map(zstandard.decompress, sent["text"].to_pylist())), np.uint8)
-        cuts = arrays.offsets_of(passages["n_strings"] + self.length - 1)
+        passages, text = self.passages.receive(blocks)
+        cuts = arrays.offsets_of(passages["n_bytes"])
 
         # A passage that an earlier document holds whole needs no search.
         variant = arrays.pack(text, cuts).dictionary_encode().indices.to_numpy()
-        copied = passages["doc_id"] > _least_by(variant, passages["doc_id"])[variant]
-        owners, runs = [np.flatnonzero(copied)], [_records(_RUN, passages["place"], passages["n_strings"])[copied]]
+        copied = (passages["n_bytes"] == 0) | (passages["doc_id"] > _least_by(variant, passages["doc_id"])[variant])
+        runs = [self.repeats.records(passages["shard"], passages["place"], passages["n_strings"])[copied]]
         for some in self._rivals(passages, np.flatnonzero(~copied)):
             counts = passages["n_strings"][some]
             owner, within = np.repeat(some, counts), arrays.ranges(np.zeros_like(counts), counts)
             later = self._has_earlier(text, cuts[owner] + within, passages["doc_id"][owner])
             owner, within = owner[later], within[later]
             bounds = arrays.run_offsets(owner, within - np.arange(len(within)))
-            owners.append(owner[bounds[:-1]])
-            runs.append(_records(_RUN, passages["place"][owners[-1]] + within[bounds[:-1]], np.diff(bounds)))
-
-        shards = sent["shard"].to_numpy()[block[np.concatenate(owners)]]
-        order = np.argsort(shards, kind="stable")
-        found = np.concatenate(runs)[order]
-        answers = _table((shard, 0, None, None, _squeeze(found[part])) for shard, part in _parts(shards[order]))
-        return pa.concat_tables([answers, settled.cast(answers.schema)])
+            holders = passages[owner[bounds[:-1]]]
+            runs.append(self.repeats.records(holders["shard"], holders["place"] + within[bounds[:-1]], np.diff(bounds)))
+        return self.repeats.send(np.concatenate(runs))
 
     def cut(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         shard = _Shard(rows, self.length)
-        runs, _ = _expand(repeats["settled"], _RUN)
+        runs, _ = self.repeats.receive(repeats)
         starts = runs["place"].astype(np.int64)
         document = np.searchsorted(shard.offsets, starts, "right") - 1
         starts, ends, document = arrays.merge_spans(starts, starts + runs["n_strings"] + self.length - 1, document)
@@ -234,8 +227,8 @@ class _Steps:
         sizes = np.diff(arrays.run_offsets(passages["tag"][distinct]))
         rivals, sizes = distinct[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
         strings_before = arrays.offsets_of(passages["n_strings"][rivals])[arrays.offsets_of(sizes)[:-1]]
-        for _, part in _parts(np.repeat(strings_before // max(self.hot_strings, 1), sizes)):
-            yield rivals[part]
+        for start, end in pairwise(arrays.run_offsets(np.repeat(strings_before // max(self.hot_strings, 1), sizes))):
+            yield rivals[start:end]
 
     def _has_earlier(self, text: np.ndarray, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Merge the shards' strings into one sorted table, and find each one's first holder by binary search."""
@@ -262,35 +255,7 @@ def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
-def _runs(places: np.ndarray) -> np.ndarray:
+def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place and the length of each run of consecutive places."""
     bounds = arrays.run_offsets(places - np.arange(len(places)))
-    return _records(_RUN, places[bounds[:-1]], np.diff(bounds))
-
-
-def _records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    records = np.empty(len(columns[0]), layout)
-    for name, column in zip(layout.names, columns):
-        records[name] = column
-    return records
-
-
-def _parts(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    bounds = arrays.run_offsets(keys).tolist()
-    return ((int(keys[start]), slice(start, end)) for start, end in zip(bounds, bounds[1:]))
-
-
-def _squeeze(records: np.ndarray) -> bytes:
-    return zstandard.compress(records.tobytes(), 1)
-
-
-def _expand(blocks: pa.ChunkedArray, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all blocks, and the block of each."""
-    parts = [zstandard.decompress(block) for block in blocks.to_pylist()]
-    counts = [len(part) // layout.itemsize for part in parts]
-    return np.frombuffer(b"".join(parts), layout), arrays.owners(arrays.offsets_of(counts))
-
-
-def _table(rows: Iterable[tuple]) -> pa.Table:
-    """Rows of ``_BLOCKS``; columns that a row leaves out are null."""
-    schema = pa.schema(dict(shard="int64", bucket="int64", records="binary", text="binary", settled="binary"))
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return places[bounds[:-1]], np.diff(bounds)

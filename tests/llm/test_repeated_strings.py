@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 from random import Random
 
+import numpy as np
 import pytest
 
 from epiloom.llm.repeated_strings import remove_repeated_strings
+from epiloom.llm.routes import Route
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 
@@ -48,8 +50,14 @@ def rows():
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"shard_bytes": 3000}, {"shard_bytes": 3000, "hot_strings": 20}, {"shard_bytes": 9000, "length": 13}],
-    ids=["one shard", "many shards", "hot anchors", "short strings"],
+    [
+        {},
+        {"shard_bytes": 3000},
+        {"shard_bytes": 3000, "hot_strings": 20},
+        {"shard_bytes": 9000, "length": 13},
+        {"shard_bytes": 3000, "fan_out": 5},
+    ],
+    ids=["one shard", "many shards", "hot anchors", "short strings", "relayed"],
 )
 def test_exactly_the_later_strings_go(spark, rows, options):
     result = remove_repeated_strings(documents(spark, rows, shard="x", kept=1), **options)
@@ -64,5 +72,13 @@ def test_spans_and_text_are_worked_out_by_hand(spark):
     assert [result[doc_id].n_removed for doc_id in (1, 3, 4, 5)] == [0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("n_targets", [1, 1024, 65_536, 100_000_000])
+def test_a_task_sends_few_blocks_however_many_targets_there_are(n_targets):
+    route = Route(np.dtype([("to", "<i4"), ("n", "<i8")]), n_targets, fan_out=1024)
+    records = route.records(np.random.default_rng(0).integers(n_targets, size=70_000), np.arange(70_000))
+    blocks = route.send(records)
+    assert len(blocks) <= 1024 and (np.sort(route.receive(blocks)[0], order="n") == records).all()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_strings(documents(spark, [])).count() == 0
