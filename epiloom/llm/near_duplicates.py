@@ -7,19 +7,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiloom.functions.numbers import sum_or_zero
 from epiloom.llm import arrays
 from epiloom.llm.arrays import Batches
 from epiloom.llm.components import connected_components
 from epiloom.llm.frames import ids_and_texts, restore, save, set_aside, share, shuffle_partitions, whole_text
-from epiloom.llm.weighted_minhash import HashTable, TfIdf, band_keys, shingle, spanning_links
-from epiloom.operators.scaling import broadcast_if_small, checkpoint, checkpoint_measured, join_lookup
+from epiloom.llm.weighted_minhash import HASH_BITS, TfIdf, band_keys, shingle, spanning_links
+from epiloom.operators.bloom import might_contain
+from epiloom.operators.scaling import broadcast_if_small, checkpoint, checkpoint_measured, is_small, join_lookup
 
 _BATCH_BYTES = 2 << 20
 _TASK_BYTES = 16 << 20
+# What a task's table of weights takes for each common shingle.
+_ENTRY_BYTES = 32
+# Gives the weights for a batch of rows of the texts.
+Weighting = Callable[[pa.RecordBatch], TfIdf]
 
 
 @dataclass(frozen=True)
@@ -28,9 +33,11 @@ class Similarity:
 
     Texts are linked if the weighted Jaccard similarity of their shingles reaches ``threshold``.
     A shingle weighs ``(1 + ln tf) * ln(1 + N / df)``, counted over all ``N`` distinct texts, so
-    boilerplate counts for little. ``df`` is raised to ``rare_share * N``, and at least to
-    ``rare_count``. Without that floor the shingles that an edit makes, being the rarest, would
-    outweigh the shared ones, and the more copies a text had the less alike they would look.
+    boilerplate counts for little. ``df`` is exact, but counts as at least ``rare_count``: otherwise
+    the shingles that an edit makes, being the rarest, would outweigh those that two copies share.
+
+    In a larger group of near copies the shared shingles still weigh less than the edits. To link
+    such groups by their plain overlap, let ``rare_share`` raise the floor to that share of ``N``.
 
     With the default bands, a pair at the threshold is compared with a probability of 0.999.
     A bucket is compared in tiles of about ``tile_bytes``, which changes no result.
@@ -38,16 +45,12 @@ class Similarity:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    rare_share: float = 0.02
+    rare_share: float = 0.0
     rare_count: int = 50
     n_bands: int = 24
     band_size: int = 6
     tile_bytes: int = 2 << 20
 
-    def __post_init__(self) -> None:
-        if self.rare_share <= 0:
-            raise ValueError("rare_share must be above 0: it bounds the table of weights that tasks receive.")
-
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row its ``doc_id``, its ``class_id`` and the ``class_size`` in rows.
@@ -55,8 +58,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     A class is a connected set of equal or linked texts, named by its least ``doc_id``.
 
     A null text is empty. Texts without a word are classed only with equal ones, and a text shorter
-    than a shingle is one shingle. Repeated rows get a row each. Rows without an id are classed like
-    others; a class of only such rows has a null id. Other columns are ignored.
+    than a shingle is one shingle; a very long one is compared whole. Repeated rows get a row each. Rows
+    without an id are classed like others; a class of only such rows has a null id. Other columns are
+    ignored, and an empty table stays empty.
     """
     rows = ids_and_texts(documents).select("doc_id", _digest().alias("digest"))
     return join_lookup(rows, _classes(documents, similarity), ["digest"], "left").select(
@@ -86,9 +90,9 @@ def _digest() -> Column:
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The class of each text, by its digest, for the classes of more than one row."""
-    texts, measured = save(_distinct_texts(documents), "texts", n_texts=F.count("*"))
-    weighting = share(texts.sparkSession, _tf_idf(texts, measured["n_texts"], similarity))
-    roots = _roots(texts, weighting, similarity)
+    sizes = {"n_texts": F.count("*"), "n_bytes": sum_or_zero(F.octet_length("text"))}
+    texts, measured = save(_distinct_texts(documents), "texts", **sizes)
+    roots = _roots(*_weighted(texts.select("node", "text"), similarity, **measured), similarity)
     members = texts.drop("text").join(roots, "node", "left").where(F.col("root").isNotNull() | (F.col("n_rows") > 1))
     members = checkpoint(members.withColumn("root", F.coalesce("root", "node")))
     leader = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
@@ -123,41 +127,58 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
     return once.withColumn("node", F.monotonically_increasing_id())
 
 
-def _tf_idf(texts: DataFrame, n_texts: int, similarity: Similarity) -> TfIdf:
-    """Exact frequencies of the common shingles, without shuffling the others.
+def _weighted(texts: DataFrame, similarity: Similarity, n_texts: int, n_bytes: int) -> tuple[DataFrame, Weighting]:
+    """The texts, and how tasks get the frequencies of their common shingles.
 
-    A batch reports the shingles in more than half the rare share of its texts. What batches leave
-    unreported adds up to half the limit at most, so a common shingle's reports exceed the other
-    half. The candidates are then counted exactly. They number at most twice the shingles of an
-    average text over ``rare_share``, whatever the size of the corpus.
+    A small table of them is broadcast. A larger one is joined to the shingles that pass its Bloom
+    filter, and each text then carries its own entries.
     """
-    limit, size = max(similarity.rare_share * n_texts, similarity.rare_count), similarity.shingle_words
-
-    def report(batches: Batches) -> Batches:
+    blank = TfIdf(max(n_texts, 1), max(similarity.rare_share * n_texts, similarity.rare_count, 1))
+    common = _common_shingles(texts, similarity.shingle_words, blank.rare_limit, n_bytes)
+    common, measured = save(common, "common-shingles", n=F.count("*"))
+    if is_small(common, size := _ENTRY_BYTES * measured["n"]):
+        shared = share(texts.sparkSession, blank.listing(*common.toArrow().columns))
+        return texts, lambda batch: shared.value
+
+    def list_shingles(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
-            hashes, counts = np.unique(shingle(batch["text"], size).hashes, return_counts=True)
-            frequent = counts > len(batch) * limit / n_texts / 2
-            yield pa.record_batch({"hash": hashes[frequent], "texts": counts[frequent]})
+            shingles = shingle(batch["text"], similarity.shingle_words)
+            yield pa.record_batch({"node": batch["node"], "hashes": arrays.lists(shingles.hashes, shingles.offsets)})
 
-    def above(counter: Callable[[Batches], Batches], least: float) -> pa.Table:
-        counts = texts.select("text").mapInArrow(counter, "hash long, texts long")
-        totals = counts.groupBy("hash").agg(F.sum("texts").alias("texts"))
-        return totals.where(F.col("texts") > least).toArrow().sort_by("hash")
+    held = texts.mapInArrow(list_shingles, "node long, hashes array<long>").selectExpr("node", "explode(hashes) hash")
+    held, _ = save(held.where(might_contain(common, ["hash"], measured["n"])), "held-shingles")
+    entries = F.collect_list(F.struct("hash", "texts")).alias("common")
+    own = join_lookup(held, common, ["hash"], size=size).groupBy("node").agg(entries)
+    texts, _ = save(texts.join(own, "node", "left"), "weighted-texts")
+    return texts, lambda batch: blank.listing(*batch["common"].flatten().flatten())
 
-    candidates = share(texts.sparkSession, HashTable(above(report, limit / 2)["hash"].to_numpy()))
+
+def _common_shingles(texts: DataFrame, n_words: int, limit: float, n_bytes: int) -> DataFrame:
+    """The ``hash`` of each shingle that more than ``limit`` texts hold, and the exact number of those ``texts``.
+
+    A batch counts its own shingles first, and sends them to each range of hashes as one list.
+    """
+    n_ranges = max(shuffle_partitions(texts), n_bytes // (_TASK_BYTES // 2))
+    width = (1 << HASH_BITS) // n_ranges + 1
 
     def count(batches: Batches) -> Batches:
-        table = candidates.value
-        counts = np.zeros(len(table.hashes), np.int64)
         for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
-            counts += np.bincount(table.find(shingle(batch["text"], size).hashes)[1], minlength=len(counts))
-        yield pa.record_batch({"hash": table.hashes[counts > 0], "texts": counts[counts > 0]})
+            hashes, counts = np.unique(shingle(batch["text"], n_words).hashes, return_counts=True)
+            cuts = arrays.run_offsets(hashes // width)
+            lists = {"hashes": arrays.lists(hashes, cuts), "counts": arrays.lists(counts.astype(np.int32), cuts)}
+            yield pa.record_batch({"range": hashes[cuts[:-1]] // width, **lists})
+
+    def total(lists: pa.Table) -> pa.Table:
+        hashes, counts = (lists[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "counts"))
+        hashes, places = np.unique(hashes, return_inverse=True)
+        totals = np.bincount(places, counts).astype(np.int64)
+        return pa.table({"hash": hashes, "texts": totals}).filter(totals > limit)
 
-    common = above(count, limit)
-    return TfIdf(HashTable(common["hash"].to_numpy()), common["texts"].to_numpy(), max(n_texts, 1), limit)
+    counted = texts.select("text").mapInArrow(count, "range long, hashes array<long>, counts array<int>")
+    return counted.repartition(n_ranges, "range").groupBy("range").applyInArrow(total, "hash long, texts long")
 
 
-def _roots(texts: DataFrame, weighting: Broadcast, similarity: Similarity) -> DataFrame:
+def _roots(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> DataFrame:
     """The components of the links between all texts that share a bucket.
 
     A large bucket is cut into blocks, each compared within itself and with the bucket's leader.
@@ -184,20 +205,20 @@ def _roots(texts: DataFrame, weighting: Broadcast, similarity: Similarity) -> Da
     return connected_components(_verify(texts, tiles, weighting, similarity).union(roots))
 
 
-def _bucket_members(texts: DataFrame, weighting: Broadcast, similarity: Similarity) -> DataFrame:
+def _bucket_members(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> DataFrame:
     """The members of each bucket of two or more texts. Buckets with the same members count once."""
 
     def sign(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, "text", _BATCH_BYTES // 4):
             shingles = shingle(batch["text"], similarity.shingle_words)
-            keys = band_keys(shingles, weighting.value.weights(shingles), similarity.n_bands, similarity.band_size)
+            keys = band_keys(shingles, weighting(batch).weights(shingles), similarity.n_bands, similarity.band_size)
             buckets = arrays.lists(keys.ravel(), np.arange(len(keys) + 1) * similarity.n_bands)
             signed = pa.record_batch({"node": batch["node"], "bytes": batch["bytes"], "buckets": buckets})
             yield signed.filter(np.diff(shingles.offsets) > 0)
 
     # Comparing short texts costs more than their bytes suggest.
     size = F.greatest(F.octet_length("text"), F.lit(2048)).cast("long").alias("bytes")
-    signed = texts.select("node", size, "text").mapInArrow(sign, "node long, bytes long, buckets array<long>")
+    signed = texts.select("*", size).mapInArrow(sign, "node long, bytes long, buckets array<long>")
     members = save(signed, "bands")[0].select("node", "bytes", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.min("node").alias("leader"),
@@ -222,13 +243,13 @@ def _all_blocks(n_blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(n_blocks) - 1)
 
 
-def _verify(texts: DataFrame, tiles: DataFrame, weighting: Broadcast, similarity: Similarity) -> DataFrame:
+def _verify(texts: DataFrame, tiles: DataFrame, weighting: Weighting, similarity: Similarity) -> DataFrame:
     """Links by exact weighted Jaccard similarity that connect the linked texts of each tile."""
 
     def link(batches: Batches) -> Batches:
         for batch in arrays.whole_groups(batches, "tile", "text", _BATCH_BYTES // 2):
             shingles = shingle(batch["text"], similarity.shingle_words)
-            weights, bounds = weighting.value.weights(shingles), arrays.run_offsets(batch["tile"].to_numpy())
+            weights, bounds = weighting(batch).weights(shingles), arrays.run_offsets(batch["tile"].to_numpy())
             pairs = []
             for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
                 offsets = shingles.offsets[first : end + 1]
@@ -240,6 +261,6 @@ def _verify(texts: DataFrame, tiles: DataFrame, weighting: Broadcast, similarity
 
     tiles = tiles.select("node", "bytes", F.xxhash64("bucket", "block").alias("tile"))
     tiles, measured = checkpoint_measured(tiles, text_bytes=F.sum("bytes"))
-    wanted = texts.join(broadcast_if_small(tiles, measured["bytes"]), "node").select("tile", "node", "text")
+    wanted = texts.join(broadcast_if_small(tiles, measured["bytes"]), "node").select("tile", *texts.columns)
     n_tasks = max(shuffle_partitions(texts), (measured["text_bytes"] or 0) // _TASK_BYTES)
     return wanted.repartition(n_tasks, "tile").sortWithinPartitions("tile", "node").mapInArrow(link, "a long, b long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +13,7 @@ from epiloom.llm import arrays
 from epiloom.llm.words import split_words, windows
 
 # A shingle is a hash of so many bits; the rest of a machine word numbers its text for sorting.
-_HASH_BITS = 48
-_SIEVE_SIZE = 1 << 20
+HASH_BITS = 48
 # So many bands share one evaluation of each shingle.
 _BANDS_PER_DRAW = 4
 _NO_SAMPLE = np.iinfo(np.uint64).max
@@ -35,11 +35,11 @@ def shingle(texts: pa.Array, size: int) -> Shingles:
     for shift in range(size):
         rolling *= np.uint64(0x9E3779B97F4A7C15)
         rolling += padded[shift : shift + len(rolling)]
-    keys = arrays.mix(rolling.take(starts)) >> np.uint64(64 - _HASH_BITS)
-    keys |= owner.astype(np.uint64) << np.uint64(_HASH_BITS)
+    keys = arrays.mix(rolling.take(starts)) >> np.uint64(64 - HASH_BITS)
+    keys |= owner.astype(np.uint64) << np.uint64(HASH_BITS)
     keys.sort()
     runs = arrays.run_offsets(keys)
-    hashes = (keys.take(runs[:-1]) & np.uint64((1 << _HASH_BITS) - 1)).view(np.int64)
+    hashes = (keys.take(runs[:-1]) & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
     return Shingles(hashes, np.diff(runs), np.searchsorted(owner.take(runs[:-1]), np.arange(len(texts) + 1)))
 
 
@@ -49,11 +49,15 @@ class HashTable:
     def __init__(self, hashes: np.ndarray):
         self.hashes = np.sort(hashes)
 
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        sieve = np.zeros(8 << len(self.hashes).bit_length(), bool)
+        sieve[self.hashes % len(sieve)] = True
+        return sieve
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the ``hashes`` that are in the table, and their places in it."""
-        sieve = np.zeros(_SIEVE_SIZE, bool)
-        sieve[self.hashes % _SIEVE_SIZE] = True
-        maybe = np.flatnonzero(sieve.take(hashes & (_SIEVE_SIZE - 1)))
+        maybe = np.flatnonzero(self._sieve.take(hashes & (len(self._sieve) - 1)))
         places = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
         found = self.hashes[places] == hashes[maybe]
         return maybe[found], places[found]
@@ -65,10 +69,15 @@ class TfIdf(NamedTuple):
     Only shingles in more than ``rare_limit`` texts are listed; the others count as in that many.
     """
 
-    common: HashTable
-    frequencies: np.ndarray
     n_texts: int
     rare_limit: float
+    common: HashTable | None = None
+    frequencies: np.ndarray | None = None
+
+    def listing(self, hashes: pa.Array, frequencies: pa.Array) -> TfIdf:
+        """The same weighting with these common shingles, which may be given repeatedly."""
+        hashes, firsts = np.unique(hashes.to_numpy(), return_index=True)
+        return self._replace(common=HashTable(hashes), frequencies=frequencies.to_numpy()[firsts])
 
     def weights(self, shingles: Shingles) -> np.ndarray:
         weights = 1 + np.log(shingles.counts, dtype=np.float32)
@@ -97,7 +106,7 @@ def _sample(shingles: Shingles, owner: np.ndarray, log_weights: np.ndarray, n_bi
     Dealing the shingles into bins gives ``n_bins`` samples for one evaluation of each (Li, Li and
     Zhang, 2019). An empty bin borrows from another, in an order that all texts share.
     """
-    first = arrays.mix(shingles.hashes.view(np.uint64) + np.uint64((draw + 1) << _HASH_BITS))
+    first = arrays.mix(shingles.hashes.view(np.uint64) + np.uint64((draw + 1) << HASH_BITS))
     second = arrays.mix(first)
     r = -np.log(_uniform(first, 0) * _uniform(first, 1))
     c = -np.log(_uniform(first, 2) * _uniform(second, 0))

@@ -76,6 +76,19 @@ def test_classes_are_those_of_all_pairs(spark, rows, similarity):
     )
 
 
+@pytest.mark.parametrize("rare_count", [1, 10])
+def test_frequencies_that_are_too_many_to_broadcast_are_joined(spark, rows, no_broadcasts, rare_count):
+    similarity = Similarity(rare_count=rare_count)
+    assert bag(near_duplicate_classes(documents(spark, rows), similarity)) == bag(brute_force(rows, similarity))
+
+
+def test_a_footer_weighs_little_however_small_its_share_of_the_corpus(spark):
+    random = Random(2)
+    footer = prose(random, 170)
+    texts = [f"{prose(random, 20)} {footer}" for _ in range(300)] + [prose(random, 6) for _ in range(20_000)]
+    assert near_duplicate_classes(documents(spark, enumerate(texts))).where("class_size > 1").isEmpty()
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark, no_broadcasts):
     random = Random(1)
     text, other = prose(random, 300), prose(random, 300)
