@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiloom.functions.cells import quote_name
@@ -29,6 +29,9 @@ class QualityRules:
     large the host. A ``max_line_share`` above 0 spares the lines in at most that share of them.
     A document is depleted if removing such lines leaves fewer than ``min_words_left`` words, or
     less than ``min_share_left`` of them.
+
+    Near copies of one text deplete each other. With ``spare_one_copy``, a line that only depleted
+    documents hold stays in one of them, so that such a group is not lost altogether.
     """
 
     min_words: int = 50
@@ -37,6 +40,10 @@ class QualityRules:
     max_line_share: float = 0.0
     min_words_left: int = 20
     min_share_left: float = 0.25
+    spare_one_copy: bool = False
+
+    def is_depleted(self, n_words: Column, n_left: Column) -> Column:
+        return (n_left < n_words) & ((n_left < self.min_words_left) | (n_left < self.min_share_left * n_words))
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -76,8 +83,7 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), h
 
     n_words, left = F.col("n_words"), F.col("n_words_left")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    depleted = (left < n_words) & ((left < rules.min_words_left) | (left < rules.min_share_left * n_words))
-    return rows.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
+    return rows.withColumns({"base_failed": failed, "kept": ~failed & ~rules.is_depleted(n_words, left)})
 
 
 def filter_quality(documents: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -109,9 +115,22 @@ def _boilerplate(documents: DataFrame, rules: QualityRules) -> DataFrame:
         frequent = frequent.where(F.col("n_documents") > rules.max_line_share * F.col("host_size"))
     frequent, measured = checkpoint_measured(frequent.select("host", "line"))
     gone = join_lookup(held, frequent, ["host", "line"], size=measured["bytes"])
+    if rules.spare_one_copy:
+        gone = _without_spared(gone, texts, rules)
     return gone.groupBy("host", "document").agg(F.collect_set(F.struct("place", "n_words")))
 
 
+def _without_spared(gone: DataFrame, texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Take each line whose holders are all depleted out of ``gone`` for the holder with the least key."""
+    text = ["host", "document"]
+    n_all = F.aggregate("lines.n_words", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_all")
+    gone = gone.distinct().join(texts.select(*text, n_all).distinct().hint("shuffle_hash"), text)
+    n_left = F.col("n_all") - F.sum("n_words").over(Window.partitionBy(*text))
+    gone = checkpoint(gone.withColumn("depleted", rules.is_depleted(F.col("n_all"), n_left)))
+    lines = gone.groupBy("host", "line").agg(F.bool_and("depleted").alias("lost"), F.min("document").alias("document"))
+    return gone.join(lines.where("lost"), [*text, "line"], "left_anti")
+
+
 def _line_hash(line: Column) -> Column:
     letters = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]{2,}+|[^\p{L}\p{M} ]", " "))
     return let(letters, lambda normal: F.when(normal != "", F.xxhash64(normal)))
