@@ -2,44 +2,66 @@
 
 Each stage takes what the one before it kept. Its result is written to the shared folder and read
 again, so a lost executor repeats part of one stage at most.
+
+All stages read texts of any length whole, and give no rows for an empty table. All but the last keep
+the columns that they are given, whatever their names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiloom.llm.decontamination import decontaminate
 from epiloom.llm.frames import save, spread_small
 from epiloom.llm.near_duplicates import drop_near_duplicates
+from epiloom.llm.packing import pack_pieces
 from epiloom.llm.personal_data import redact_personal_data
-from epiloom.llm.quality import filter_quality
-from epiloom.llm.queries import place_documents
+from epiloom.llm.quality import QualityRules, filter_quality
+from epiloom.llm.tokens import tokenize
 from epiloom.sources.dataset import read_named
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, and the boilerplate lines of the others."""
-    return filter_quality(spread_small(docs))
+    """Drop short, repetitive and depleted documents, and the boilerplate lines of the others.
+
+    Null and empty texts go, null sources are one host, and repeated rows share a verdict. Of near
+    copies that only deplete each other, the one with the least hash stays whole.
+    """
+    return filter_quality(spread_small(docs), QualityRules(spare_one_copy=True))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of copies and near copies, keep the document with the least id."""
+    """Of each class of copies and near copies, keep the document with the least id.
+
+    Null and empty texts are copies of each other. A null id comes last, and of rows that tie one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the folder's benchmark contaminates, and cut its passages from the others."""
+    """Drop the documents that the folder's benchmark contaminates, and cut its passages from the others.
+
+    Each row is judged alone, so ids and repeats play no part. Null and empty texts stay as they are.
+    """
     return decontaminate(docs, read_named(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. No document goes."""
+    """Replace personal data, keys and passwords by tags; overlapping ones get the tag of the first.
+
+    No row goes, and null and empty texts stay as they are.
+    """
     return redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2,048 tokens."""
-    return place_documents(docs)
+    """Cut the documents into pieces of token ``ids``, each with its place in a sequence of 2,048 tokens.
+
+    ``assemble_sequences`` joins them for training. A null or empty text is the end token alone, and
+    repeated rows get a place each. Pieces of one length take that length's places in no set order.
+    """
+    return pack_pieces(tokenize(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
