@@ -5,10 +5,14 @@ from __future__ import annotations
 from random import Random
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from epiloom.llm import queries, queries_sql
+from epiloom.llm.packing import assemble_sequences
+from epiloom.llm.tokens import Tokenization
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 
@@ -37,8 +41,27 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()) == ids[-1]
 
 
-def test_a_corpus_of_which_nothing_is_kept_gives_no_pieces(spark, tmp_path):
-    write_folder(spark, tmp_path, ODD_ROWS, "a question")
+def test_the_result_holds_the_ids_of_the_cleaned_texts(spark, tmp_path):
+    random = Random(1)
+    copied, long, leaky = "\n".join(prose(random, 40) for _ in range(8)), prose(random, 30_000), prose(random, 80)
+    texts = [f"{copied}\n{prose(random, 2)}" for _ in range(5)]
+    # The key is made up.
+    texts += [long, f'{leaky} token = "3f9a1c0be47d25a86b3f9a1c0be47d25"']
+    write_folder(spark, tmp_path, enumerate(texts), "a question")
+    placed, found = corpus_pipeline.run(spark, str(tmp_path)), {}
+    for piece in placed.orderBy("piece").collect():
+        found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+
+    tokenizer, survivor = Tokenizer.from_str(Tokenization().definition()), min(found)
+    cleaned = {survivor: texts[survivor], 5: long, 6: f'{leaky} token = "<SECRET>"'}
+    assert survivor < 5
+    assert found == {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for key, text in cleaned.items()}
+    assert sum(len(row.ids) for row in assemble_sequences(placed).collect()) == 4 * sum(map(len, found.values()))
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "empty table"])
+def test_a_corpus_of_which_nothing_is_kept_gives_no_pieces(spark, tmp_path, rows):
+    write_folder(spark, tmp_path, rows, "a question")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
