@@ -61,8 +61,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), h
     Lines are compared by their letters alone, in lower case; a line without letters always stays.
     Equal texts count as one document, so a much copied text is not its own boilerplate.
 
-    A null text is empty and fails. Rows with a null ``host`` form one host. Repeated rows get a row
-    each, an empty table stays empty, and columns with the new names are replaced.
+    A null text is empty and fails, and a very long one is measured whole. Rows with a null ``host`` form
+    one host. Repeated rows get a row each, an empty table stays empty, and columns with the new names are replaced.
     """
     names = "host_key", "text_key", "boilerplate", "measures"
     host_key, text_key, boilerplate, measures = (unused_name(documents, name) for name in names)

@@ -111,8 +111,8 @@ def scan_secrets(
     ``is_secret``, and a ``preview`` of at most four characters. ``path`` names the column that
     holds the document's path or origin.
 
-    A null or empty text has no candidates, and a null path no words. Repeated rows repeat their
-    findings, other columns are ignored, and an empty table gives no rows.
+    A null or empty text has no candidates, a very long one is scanned whole, and a null path has no words.
+    Repeated rows repeat their findings, other columns are ignored, and an empty table gives no rows.
     """
     scored = (model or default_model(documents.sparkSession)).score(find_candidates(documents, path))
     preview = F.left("value", F.least(F.lit(4), (F.length("value") / 5).cast("int"))).alias("preview")

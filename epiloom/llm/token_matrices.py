@@ -36,12 +36,19 @@ def write_token_matrices(
     A shard is two files: ``<shard>.ids.npy``, of 16-bit ids if the vocabulary allows, and
     ``<shard>.segments.npz`` with the other arrays of ``Shard``. ``<path>/index`` is a Parquet table
     with each piece's shard, row, offset and checksum. It is committed last and names no file of a
-    failed attempt, so read the shards that it names. Arrow must be able to write to ``path``.
+    failed attempt, so read the shards that it names. Arrow writes them, without Spark's Hadoop
+    settings: a ``path`` that it cannot open raises ``ValueError`` before anything is tokenized.
 
-    Overlong documents, null or empty texts and repeated rows are treated as by ``tokenize``. An
-    empty table gives an empty index and no shard.
+    Overlong documents, null or empty texts and repeated rows are treated as by ``tokenize``. Pieces
+    of equal length are placed in the order in which they are read. An empty table gives an empty index
+    and no shard.
     """
     spark, folder = documents.sparkSession, path.rstrip("/")
+    try:
+        files, shards = fs.FileSystem.from_uri(f"{folder}/shards")
+        files.get_file_info(shards)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"Arrow cannot write to {path}; give an absolute path or a scheme that it knows.") from error
     cut = piece_cutter(spark, tokenization)
     id_type = np.uint16 if tokenization.largest_id() < 1 << 16 else np.uint32
 

@@ -69,6 +69,8 @@ def test_sequences_are_gapless_and_nearly_full(spark, rows):
 def test_empty_tables_and_impossible_lengths(spark, tmp_path):
     assert pack_pieces(tokenize(documents(spark, []))).count() == 0
     assert write_token_matrices(documents(spark, []), str(tmp_path / "none")).count() == 0
+    with pytest.raises(ValueError, match="Arrow cannot write"):
+        write_token_matrices(documents(spark, []), "s3a://made-up-bucket/matrices")
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(0,), (None,), (9,), (8,)], "length int"), 8)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -73,5 +73,30 @@ def test_a_large_host_loses_the_same_lines_as_a_small_one(spark, settings, broad
     assert bag(assessed.select("text", "clean_text", "n_removed_lines", "n_words_left", "kept")) == bag(cases)
 
 
+@pytest.mark.parametrize("spare_one_copy", [False, True])
+def test_line_removal_against_plain_counting(spark, spare_one_copy):
+    random = Random(4)
+    pool, family = [prose(random, 25) for _ in range(60)], [prose(random, 40) for _ in range(4)]
+    texts = [[*random.choices(pool, k=4), prose(random, random.choice((1, 60)))] for _ in range(150)]
+    texts += [[*family, prose(random, 2)] for _ in range(20)]
+    rows = [(n, "\n".join(lines), random.choice(["web", None])) for n, lines in enumerate(texts)]
+    holders = defaultdict(set)
+    for (doc_id, _, host), lines in zip(rows, texts):
+        for line in lines:
+            holders[host, line].add(doc_id)
+
+    def verdict(doc_id: int, spared: dict) -> tuple[str, bool]:
+        _, text, host = rows[doc_id]
+        left = [line for line in texts[doc_id] if len(holders[host, line]) <= 4 or spared.get((host, line)) == doc_id]
+        return "\n".join(left), sum(len(line.split()) for line in left) >= max(20, len(text.split()) / 4)
+
+    assessed = assess_quality(documents(spark, rows), QualityRules(spare_one_copy=spare_one_copy))
+    found = {row[0]: row[1:] for row in assessed.selectExpr("doc_id", "xxhash64(text)", "clean_text", "kept").collect()}
+    lost = [key for key, ids in holders.items() if spare_one_copy and not any(verdict(one, {})[1] for one in ids)]
+    spared = {key: min(holders[key], key=found.get) for key in lost}
+    assert {doc_id: row[1:] for doc_id, row in found.items()} == {row[0]: verdict(row[0], spared) for row in rows}
+    assert sum(found[doc_id][2] for doc_id in range(150, 170)) == 2 * spare_one_copy
+
+
 def test_an_empty_table_stays_empty(spark):
     assert filter_quality(documents(spark, [])).count() == 0
