@@ -28,8 +28,9 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True, split_bytes
     cell keeps every CR and LF. A short row is filled up with nulls. Too many fields or broken
     quoting fail the job, and so do files whose headers disagree, rather than being matched by position.
 
-    Tasks read ranges of at most ``split_bytes``, which has no effect on the rows. A file of several
-    ranges is scanned twice. If no cell spans lines, turn ``multiline`` off to save the first scan.
+    Tasks read ranges of at most ``split_bytes`` and ``spark.sql.files.maxPartitionBytes``, which have no
+    effect on the rows. A file of several ranges is scanned twice. If no cell spans lines, turn ``multiline``
+    off to save the first scan.
     """
     return read_ranges(spark, path, multiline, split_bytes)
 

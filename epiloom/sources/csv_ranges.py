@@ -73,8 +73,7 @@ def read_ranges(spark: SparkSession, path: str, multiline: bool, split_bytes: in
     if split_bytes < 1:
         raise ValueError("The split size must be at least one byte.")
     files = _list_files(spark, path)
-    even_share = sum(file.size + _OPEN_BYTES for file in files) // spark.sparkContext.defaultParallelism
-    split_bytes = min(split_bytes, max(even_share, _OPEN_BYTES))
+    split_bytes = min(split_bytes, _usual_split(spark, files))
     large = [file for file in files if file.size > split_bytes]
     names, cr_files = _read_headers(spark, path, files, large)
 
@@ -96,6 +95,13 @@ def _list_files(spark: SparkSession, path: str) -> list[Row]:
     return sorted(listing.selectExpr("path", "_metadata.file_path AS uri", "length AS size").collect())
 
 
+def _usual_split(spark: SparkSession, files: Sequence[Row]) -> int:
+    """As for any scan: the session's limit, or less if that would leave cores idle."""
+    as_bytes = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    even_share = sum(file.size + _OPEN_BYTES for file in files) // spark.sparkContext.defaultParallelism
+    return min(as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")), max(even_share, _OPEN_BYTES))
+
+
 def _read_headers(
     spark: SparkSession, path: str, files: Sequence[Row], large: Sequence[Row]
 ) -> tuple[list[str], list[str]]:
