@@ -7,9 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from epiloom.llm.conversation_repair import repair_conversations, repair_report
+from epiloom.llm.exact_duplicates import find_exact_duplicates
 from epiloom.llm.near_duplicates import near_duplicate_classes
+from epiloom.llm.prefix_trie import build_prefix_trie, with_end_digests
 from epiloom.llm.queries import place_documents
 from epiloom.llm.tokens import Tokenization
+from tests.llm import chats
 from tests.llm.corpus import bag, documents, prose
 from tests.test_lost_executors import lose_executors
 
@@ -40,3 +44,18 @@ def test_classes_and_places_survive(spark, losses):
     before = bag(placed)
     lose_executors(spark)
     assert bag(placed.select("*")) == before and {"checkpoint", "parquet"} <= set(losses)
+
+
+def test_owners_survive_between_the_passes_of_spilled_tries(spark, losses):
+    corpus = documents(spark, [(n, prose(Random(n % 30), 50)) for n in range(90)])
+    found = find_exact_duplicates(corpus, trie_bytes=2500).select("doc_id", "keep_id", "group_size")
+    assert bag(found) == bag((n, n % 30, 3) for n in range(90)) and losses.count("parquet") > 1
+
+
+def test_repairs_and_tries_of_divided_conversations_survive(spark, losses):
+    # The turns are made up.
+    rows = chats.random_turns(5, [2, 4, 9] * 4, ["user", "assistant"], ["Yes.", "No", "Why not?"])
+    turns, conversations = chats.turns_table(spark, rows), chats.by_conversation(rows)
+    reports = [chats.expected_report(*conversation) for conversation in conversations.items()]
+    assert bag(repair_report(repair_conversations(turns, segment_turns=4))) == bag(reports)
+    assert bag(with_end_digests(build_prefix_trie(turns, segment_turns=4))) == bag(chats.expected_nodes(conversations))
