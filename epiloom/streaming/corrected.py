@@ -13,8 +13,8 @@ from epiloom.errors import SourceError
 from epiloom.jobs.corrections import id_note, next_record_id, split_addressed
 from epiloom.operators.changes import CHANGE_ORDER, applicable_changes, changed_facts, winning_changes
 from epiloom.operators.geo import Matching
-from epiloom.operators.reports import report_totals
-from epiloom.operators.scaling import checkpoint_measured, join_lookup
+from epiloom.operators.revisable import PARTS, country_figures, matching_digest, revise_figures
+from epiloom.operators.scaling import checkpoint, checkpoint_measured, join_lookup
 from epiloom.schema import FACT_KEY
 from epiloom.sources.table import Staged, Table, Version, publish_together
 from epiloom.streaming.live_table import BATCH, LiveTable, has_batch, start
@@ -26,8 +26,9 @@ class CorrectedReport:
     """Applies a stream of upserts and deletes to ``table``, and keeps its figures in ``report``.
 
     A ledger inside the table holds each fact's newest correction, deletes included, so arrival
-    order and batches do not matter and the stream has no state. The report is summed anew from the
-    corrected rows: subtracting what was replaced would let rounding errors pile up.
+    order and batches do not matter and the stream has no state. The report keeps exact sums beside
+    its columns, so a batch revises it from the replaced and the new rows alone. All rows are summed
+    only at first, and after another job has changed them or the cities have changed.
 
     Each batch writes the whole table, like any merge, so let batches be large. Rows that it does
     not address are not shuffled.
@@ -50,7 +51,7 @@ class CorrectedReport:
         self.follow(changes).awaitTermination()
         base = self.table.version()
         if not self._has_report(base):
-            self._publish(base, base.folders, {})
+            self._publish(base, base.folders, {}, None)
         return self.read()[1]
 
     def read(self) -> tuple[DataFrame, DataFrame]:
@@ -58,8 +59,7 @@ class CorrectedReport:
         version = self.table.version()
         if not self._has_report(version):
             raise SourceError(f"No report has been made of the current rows of {self.table.path}.")
-        note = version.notes[_REPORT]
-        return self.table.read(version), self.report.read_folders([note["folder"]], StructType.fromJson(note["schema"]))
+        return self.table.read(version), self._figures(version).drop(PARTS)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         if has_batch(self.table, batch_id):
@@ -72,24 +72,35 @@ class CorrectedReport:
         base = self.table.version()
         stored = self.table.read(base)
         touched, untouched = split_addressed(stored, keys, measured["bytes"])
-        first_free_id, written = next_record_id(self.table, base), Observation()
-        rows = untouched.unionByName(changed_facts(touched, winners, first_free_id), allowMissingColumns=True)
+        touched, first_free_id, written = checkpoint(touched), next_record_id(self.table, base), Observation()
+        changed = checkpoint(changed_facts(touched, winners, first_free_id))
+        rows = untouched.unionByName(changed, allowMissingColumns=True)
         folders = [self.table.stage(rows.select(*stored.columns).observe(written, F.max("record_id").alias("id")))]
-        self._publish(base, folders, {BATCH: batch_id, **id_note(folders, first_free_id, written.get["id"])})
-
-    def _publish(self, base: Version, folders: Sequence[str], notes: dict) -> None:
-        facts = self.table.read_folders(folders, base.schema)
-        totals = report_totals(facts, self._gazetteer, by_date=False, matching=self._matching)
-        report = totals.where(F.col("country").isNotNull()).withColumn("mean", F.col("total") / F.col("n_facts"))
-        folder = self.report.stage(report)
-        note = {"of": list(folders), "folder": folder, "schema": report.schema.jsonValue()}
+        notes = {BATCH: batch_id, **id_note(folders, first_free_id, written.get["id"])}
+        self._publish(base, folders, notes, (touched, changed))
+
+    def _publish(
+        self, base: Version, folders: Sequence[str], notes: dict, revision: tuple[DataFrame, DataFrame] | None
+    ) -> None:
+        """Publish the folders with their report. ``revision`` has the rows of ``base`` that went, and those that came."""
+        cities = matching_digest(self._gazetteer, self._matching)
+        if revision and self._has_report(base) and base.notes[_REPORT].get("cities") == cities:
+            figures = revise_figures(self._figures(base), *revision, self._gazetteer, self._matching)
+        else:
+            figures = country_figures(self.table.read_folders(folders, base.schema), self._gazetteer, self._matching)
+        folder = self.report.stage(figures)
+        note = {"of": list(folders), "cities": cities, "folder": folder, "schema": figures.schema.jsonValue()}
         publish_together(
             [
-                Staged(self.report, self.report.version(), [folder], report.schema, notes),
+                Staged(self.report, self.report.version(), [folder], figures.drop(PARTS).schema, notes),
                 Staged(self.table, base, folders, base.schema, {**notes, _REPORT: note}),
             ]
         )
 
+    def _figures(self, version: Version) -> DataFrame:
+        note = version.notes[_REPORT]
+        return self.report.read_folders([note["folder"]], StructType.fromJson(note["schema"]))
+
     @staticmethod
     def _has_report(version: Version) -> bool:
         """False also if another job has changed the rows since the last batch."""
