@@ -6,7 +6,8 @@ inside it, and leave only each string's first holder to be merged with the other
 Sending every string would shuffle the corpus fifty times over. So each string has an anchor, the
 least hash of its half-length substrings, which equal strings share. Shards first exchange anchors,
 and then send only the passages whose anchors occur elsewhere. Anchors only rule strings out; every
-removal rests on a comparison of bytes.
+removal rests on a comparison of bytes. A passage travels with the order that its strings have in the
+shard's suffix array, so the passages of one anchor are sorted runs, which are merged by binary search.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from epiloom.llm import arrays
 from epiloom.llm.frames import ids_and_texts, shuffle_partitions
 from epiloom.llm.routes import BLOCKS, Route
-from epiloom.llm.suffix_arrays import common_prefixes, eight_bytes, suffix_array
+from epiloom.llm.sorted_runs import Strings, first_equals
+from epiloom.llm.suffix_arrays import common_prefixes, eight_bytes, order_within, suffix_array
 from epiloom.operators.scaling import measure
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -31,7 +33,11 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>
 _COUNT = np.dtype([("to", "<i4"), ("shard", "<i4"), ("tag", "<u4"), ("n_strings", "<u4")])
 _SHARED = np.dtype([("to", "<i4"), ("bucket", "<i4"), ("tag", "<u4"), ("hot", "?")])
 _RUN = np.dtype([("to", "<i4"), ("place", "<i4"), ("n_strings", "<i4")])
-_PASSAGE = np.dtype([*_RUN.descr, ("shard", "<i4"), ("doc_id", "<i8"), ("tag", "<u4"), ("n_bytes", "<i4")])
+_PASSAGE = np.dtype(
+    [*_RUN.descr, ("shard", "<i4"), ("doc_id", "<i8"), ("tag", "<u4"), ("n_bytes", "<i4"), ("n_ordered", "u1")]
+)
+# The most strings of one passage, so that their order takes a byte each.
+_PASSAGE_STRINGS = 255
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -107,7 +113,7 @@ class _Shard:
         return np.repeat(self.ids.fill_null(_NO_ID).to_numpy(), self._n_strings)
 
     def anchor_runs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets in ``places`` between runs of strings with one anchor, and each run's anchor."""
+        """The offsets in ``places`` between short runs of strings with one anchor, and each run's anchor."""
         n_words = max(self._length // 16, 1)
         words = eight_bytes(self.data, self._length)
         least = np.zeros(len(words) - 8 * n_words, np.uint64)
@@ -120,6 +126,10 @@ class _Shard:
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         anchors = least.take(places)
         runs = arrays.run_offsets(anchors, places - np.arange(len(places)))
+        n_cuts = (np.diff(runs) - 1) // _PASSAGE_STRINGS
+        if n_cuts.any():
+            cuts = np.repeat(runs[:-1], n_cuts) + _PASSAGE_STRINGS * arrays.ranges(np.ones_like(n_cuts), n_cuts)
+            runs = np.union1d(runs, cuts)
         return runs, arrays.mix(anchors[runs[:-1]])
 
 
@@ -144,7 +154,7 @@ class _Steps:
 
     def find_shared_anchors(self, blocks: pa.Table) -> pa.Table:
         """Tell each shard which of its anchors another shard has too."""
-        records, _ = self.counts.receive(blocks)
+        records = self.counts.receive(blocks)[0]
         _, anchor, n_shards = np.unique(records["tag"], return_inverse=True, return_counts=True)
         hot = np.bincount(anchor, records["n_strings"]) > self.hot_strings
         answers = self.shared.records(records["shard"], records["to"], records["tag"], hot[anchor])
@@ -154,11 +164,14 @@ class _Steps:
         """Settle the shard's own repeats, and address to buckets what it may share with others."""
         shard = _Shard(rows, self.length)
         places, ids = shard.places(), shard.id_of_places()
-        repeated = ids > self._first_holders(shard.data, places, ids)
-        settled = self.passages.records(shard.number % self.n_buckets, *_runs(places[repeated]), shard.number, 0, 0, 0)
+        ranks = self._rank_strings(shard.data)
+        strings = ranks.take(places)
+        repeated = ids > _least_by(strings, ids).take(strings)
+        own_bucket = shard.number % self.n_buckets
+        settled = self.passages.records(own_bucket, *_runs(places[repeated]), shard.number, 0, 0, 0, 0)
 
         runs, anchors = shard.anchor_runs(places)
-        answers, _ = self.shared.receive(shared)
+        answers = self.shared.receive(shared)[0]
         answered = answers["bucket"].astype(np.int64) << 32 | answers["tag"]
         addresses = self._address(anchors)
         is_hot = np.isin(addresses, answered[answers["hot"]])
@@ -169,15 +182,16 @@ class _Steps:
         starts = np.append(runs[whole], single)
         counts = np.append(np.diff(runs)[whole], np.ones_like(single))
         addresses = np.append(addresses[whole], self._address(self._hash_strings(shard.data, places[single])))
-        fields = places[starts], counts, shard.number, ids[starts], addresses, counts + self.length - 1
+        fields = places[starts], counts, shard.number, ids[starts], addresses, counts + self.length - 1, counts
         records = np.append(settled, self.passages.records(addresses >> 32, *fields))
         records = records[np.argsort(records["to"], kind="stable")]
-        return self.passages.send(records, shard.data.take(arrays.ranges(records["place"], records["n_bytes"])))
+        text = shard.data.take(arrays.ranges(records["place"], records["n_bytes"]))
+        return self.passages.send(records, text, order_within(ranks, records["place"], records["n_ordered"]))
 
     def merge_shards(self, blocks: pa.Table) -> pa.Table:
         """Tell each shard which of the strings that it sent another shard has in an earlier document."""
-        passages, text = self.passages.receive(blocks)
-        cuts = arrays.offsets_of(passages["n_bytes"])
+        passages, text, order = self.passages.receive(blocks)
+        cuts, order_cuts = arrays.offsets_of(passages["n_bytes"]), arrays.offsets_of(passages["n_ordered"])
 
         # A passage that an earlier document holds whole needs no search.
         variant = arrays.pack(text, cuts).dictionary_encode().indices.to_numpy()
@@ -186,7 +200,8 @@ class _Steps:
         for some in self._rivals(passages, np.flatnonzero(~copied)):
             counts = passages["n_strings"][some]
             owner, within = np.repeat(some, counts), arrays.ranges(np.zeros_like(counts), counts)
-            later = self._has_earlier(text, cuts[owner] + within, passages["doc_id"][owner])
+            own_order = order.take(arrays.ranges(order_cuts[some], counts))
+            later = self._has_earlier(passages[some], text, cuts[some], own_order)
             owner, within = owner[later], within[later]
             bounds = arrays.run_offsets(owner, within - np.arange(len(within)))
             holders = passages[owner[bounds[:-1]]]
@@ -195,7 +210,7 @@ class _Steps:
 
     def cut(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         shard = _Shard(rows, self.length)
-        runs, _ = self.repeats.receive(repeats)
+        runs = self.repeats.receive(repeats)[0]
         starts = runs["place"].astype(np.int64)
         document = np.searchsorted(shard.offsets, starts, "right") - 1
         starts, ends, document = arrays.merge_spans(starts, starts + runs["n_strings"] + self.length - 1, document)
@@ -213,29 +228,31 @@ class _Steps:
             }
         )
 
-    def _first_holders(self, data: np.ndarray, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """For the string at each of the places, the least id of the documents that hold it."""
+    def _rank_strings(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, the rank in suffix order of the string that begins there. Equal strings share one."""
         order = suffix_array(data)
-        string_at = np.empty(len(data), np.int32)
-        string_at[order] = np.cumsum(common_prefixes(data, order, self.length) < self.length, dtype=np.int32)
-        strings = string_at.take(places)
-        return _least_by(strings, ids).take(strings)
+        ranks = np.empty(len(data), np.int32)
+        ranks[order] = np.cumsum(common_prefixes(data, order, self.length) < self.length, dtype=np.int32)
+        return ranks
 
     def _rivals(self, passages: np.ndarray, distinct: np.ndarray) -> Iterator[np.ndarray]:
-        """Those of the passages that share their anchor with another, in bounded sets of whole anchors."""
-        distinct = distinct[np.argsort(passages["tag"][distinct], kind="stable")]
+        """Those of the passages that share their anchor with another, by id, in bounded sets of whole anchors."""
+        distinct = distinct[np.lexsort((passages["doc_id"][distinct], passages["tag"][distinct]))]
         sizes = np.diff(arrays.run_offsets(passages["tag"][distinct]))
         rivals, sizes = distinct[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
         strings_before = arrays.offsets_of(passages["n_strings"][rivals])[arrays.offsets_of(sizes)[:-1]]
         for start, end in pairwise(arrays.run_offsets(np.repeat(strings_before // max(self.hot_strings, 1), sizes))):
             yield rivals[start:end]
 
-    def _has_earlier(self, text: np.ndarray, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Merge the shards' strings into one sorted table, and find each one's first holder by binary search."""
-        strings = np.ndarray(len(text) - self.length + 1, f"S{self.length}", text, strides=(1,))[places]
-        by_id = np.argsort(ids, kind="stable")
-        merged = by_id[np.argsort(strings[by_id], kind="stable")]
-        return ids > ids[merged[np.searchsorted(strings[merged], strings)]]
+    def _has_earlier(self, passages: np.ndarray, text: np.ndarray, cuts: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """For the passages' strings in text order, whether an earlier document has each. ``order`` is their shards'."""
+        counts = passages["n_strings"].astype(np.int64)
+        strings = Strings(text, np.repeat(cuts, counts) + order, self.length)
+        ids = np.repeat(passages["doc_id"], counts)
+        in_text_order = np.repeat(arrays.offsets_of(counts)[:-1], counts) + order
+        later = np.empty(len(order), bool)
+        later[in_text_order] = ids > ids.take(first_equals(strings, counts, passages["tag"]))
+        return later
 
     def _hash_strings(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
         words, hashes = eight_bytes(data), np.zeros(len(places), np.uint64)

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from epiloom.llm import arrays
 
-BLOCKS = "target long, records binary, text binary"
-_SCHEMA = pa.schema({"target": pa.int64(), "records": pa.binary(), "text": pa.binary()})
+# The fields that give a record further bytes, and the columns for those. Kept apart, they compress better.
+_PAYLOADS = {"n_bytes": "text", "n_ordered": "suffix_order"}
+BLOCKS = "target long, records binary, text binary, suffix_order binary"
+_SCHEMA = pa.schema({"target": pa.int64(), **dict.fromkeys(("records", *_PAYLOADS.values()), pa.binary())})
 
 
 @dataclass(frozen=True)
 class Route:
-    """For records whose field ``to`` is below ``n_targets``. With a field ``n_bytes``, each has that much text."""
+    """For records whose field ``to`` is below ``n_targets``. They have all fields of ``_PAYLOADS``, or none."""
 
     layout: np.dtype
     n_targets: int
@@ -38,30 +40,33 @@ class Route:
             records[name] = column
         return records
 
-    def send(self, records: np.ndarray, text: np.ndarray | None = None, level: int = 0) -> pa.Table:
-        """One task's rows of ``BLOCKS``."""
+    def send(self, records: np.ndarray, *payloads: np.ndarray, level: int = 0) -> pa.Table:
+        """One task's rows of ``BLOCKS``. Each payload holds the bytes of all records end to end."""
         targets = records["to"] // self._strides()[level]
         if (np.diff(targets) < 0).any():
             order = np.argsort(targets, kind="stable")
-            if text is not None:
-                text = text[arrays.ranges(arrays.offsets_of(records["n_bytes"])[order], records["n_bytes"][order])]
+            payloads = [
+                payload[arrays.ranges(arrays.offsets_of(records[size])[order], records[size][order])]
+                for payload, size in zip(payloads, self._sizes(), strict=True)
+            ]
             records, targets = records[order], targets[order]
         bounds, squeeze = arrays.run_offsets(targets), zstandard.ZstdCompressor(1).compress
         # Like bytes of all records lie together, so that fields which barely vary cost next to nothing.
         planes = records.view(np.uint8).reshape(-1, self.layout.itemsize).T
-        blocks = [squeeze(planes[:, start:end].tobytes()) for start, end in pairwise(bounds)]
-        cuts = () if text is None else arrays.offsets_of(records["n_bytes"])[bounds]
-        texts = [squeeze(text[start:end].tobytes()) for start, end in pairwise(cuts)] or [None] * len(blocks)
-        return pa.table([targets[bounds[:-1]], blocks, texts], schema=_SCHEMA)
+        columns = [[squeeze(planes[:, start:end].tobytes()) for start, end in pairwise(bounds)]]
+        for payload, size in zip(payloads, self._sizes(), strict=True):
+            cuts = arrays.offsets_of(records[size])[bounds]
+            columns.append([squeeze(payload[start:end].tobytes()) for start, end in pairwise(cuts)])
+        unused = [pa.nulls(len(bounds) - 1, pa.binary())] * (len(_PAYLOADS) - len(payloads))
+        return pa.table([targets[bounds[:-1]], *columns, *unused], schema=_SCHEMA)
 
-    def receive(self, blocks: pa.Table) -> tuple[np.ndarray, np.ndarray | None]:
-        """The records of the blocks, and their texts end to end."""
+    def receive(self, blocks: pa.Table) -> tuple[np.ndarray, ...]:
+        """The records of the blocks, and each of their payloads end to end."""
         expand, width = zstandard.ZstdDecompressor().decompress, self.layout.itemsize
         planes = [np.frombuffer(expand(block), np.uint8).reshape(width, -1) for block in blocks["records"].to_pylist()]
         records = np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), self.layout)
-        if "n_bytes" not in self.layout.names:
-            return records, None
-        return records, np.frombuffer(b"".join(map(expand, blocks["text"].to_pylist())), np.uint8)
+        payloads = (blocks[_PAYLOADS[size]].to_pylist() for size in self._sizes())
+        return records, *(np.frombuffer(b"".join(map(expand, payload)), np.uint8) for payload in payloads)
 
     def deliver(self, blocks: DataFrame, n_tasks: int) -> GroupedData:
         """The blocks that were sent, grouped by their single target."""
@@ -72,7 +77,10 @@ class Route:
     def _relay(self, blocks: DataFrame, level: int, n_tasks: int, n_relays: int) -> DataFrame:
         shared_out = blocks.withColumn("relay", F.spark_partition_id() % n_relays)
         gathered = shared_out.repartition(n_tasks, "target", "relay").groupBy("target", "relay")
-        return gathered.applyInArrow(lambda own: self.send(*self.receive(own), level), BLOCKS)
+        return gathered.applyInArrow(lambda own: self.send(*self.receive(own), level=level), BLOCKS)
+
+    def _sizes(self) -> list[str]:
+        return [size for size in _PAYLOADS if size in self.layout.names]
 
     def _strides(self) -> list[int]:
         """For each level, how many targets one block may hold records for."""

@@ -65,6 +65,14 @@ def _sort_by(keys: np.ndarray, key_bits: int, values: np.ndarray, value_bits: in
     return keys, values
 
 
+def order_within(ranks: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each stretch of at most 256 places, its offsets in the order of their ``ranks``, a byte each."""
+    rank_bits, places = len(ranks).bit_length(), arrays.ranges(starts, counts)
+    keys = np.repeat(np.arange(len(counts)) << rank_bits, counts) | ranks.take(places)
+    offsets = places - np.repeat(starts, counts)
+    return _sort_by(keys, rank_bits + len(counts).bit_length(), offsets, 8)[1].astype(np.uint8)
+
+
 def eight_bytes(data: np.ndarray, beyond: int = 0) -> np.ndarray:
     """The little-endian word that starts at each byte and ``beyond`` more places, padded with zeros."""
     padded = np.concatenate([data, np.zeros(beyond + 8, np.uint8)])
