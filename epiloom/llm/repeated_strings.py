@@ -38,6 +38,8 @@ _PASSAGE = np.dtype(
 )
 # The most strings of one passage, so that their order takes a byte each.
 _PASSAGE_STRINGS = 255
+# Anchors are worked out for so many bytes at a time, which keeps their hashes in the processor's cache.
+_STRETCH_BYTES = 1 << 15
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -114,8 +116,19 @@ class _Shard:
 
     def anchor_runs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The offsets in ``places`` between short runs of strings with one anchor, and each run's anchor."""
+        cuts = np.append(np.searchsorted(places, np.arange(0, len(self.data), _STRETCH_BYTES)), len(places))
+        anchors = np.empty(len(places), np.uint64)
+        for start, end in pairwise(np.unique(cuts)):
+            first, last = places[start], places[end - 1]
+            anchors[start:end] = self._anchors(self.data[first : last + self._length]).take(places[start:end] - first)
+        runs = arrays.run_offsets(anchors, places - np.arange(len(places)))
+        n_parts = -(-np.diff(runs) // _PASSAGE_STRINGS)
+        starts = np.repeat(runs[:-1], n_parts) + _PASSAGE_STRINGS * arrays.ranges(np.zeros_like(n_parts), n_parts)
+        return np.append(starts, len(places)), arrays.mix(anchors[starts])
+
+    def _anchors(self, stretch: np.ndarray) -> np.ndarray:
         n_words = max(self._length // 16, 1)
-        words = eight_bytes(self.data, self._length)
+        words = eight_bytes(stretch, self._length)
         least = np.zeros(len(words) - 8 * n_words, np.uint64)
         for word in range(n_words):
             least += words[8 * word :][: len(least)]
@@ -124,13 +137,7 @@ class _Shard:
         covered, wanted = 1, self._length - 8 * n_words + 1
         while step := min(covered, wanted - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        anchors = least.take(places)
-        runs = arrays.run_offsets(anchors, places - np.arange(len(places)))
-        n_cuts = (np.diff(runs) - 1) // _PASSAGE_STRINGS
-        if n_cuts.any():
-            cuts = np.repeat(runs[:-1], n_cuts) + _PASSAGE_STRINGS * arrays.ranges(np.ones_like(n_cuts), n_cuts)
-            runs = np.union1d(runs, cuts)
-        return runs, arrays.mix(anchors[runs[:-1]])
+        return least
 
 
 @dataclass(frozen=True)
@@ -164,9 +171,10 @@ class _Steps:
         """Settle the shard's own repeats, and address to buckets what it may share with others."""
         shard = _Shard(rows, self.length)
         places, ids = shard.places(), shard.id_of_places()
-        ranks = self._rank_strings(shard.data)
-        strings = ranks.take(places)
-        repeated = ids > _least_by(strings, ids).take(strings)
+        ranks, is_repeat = self._rank_strings(shard.data)
+        strings, repeated = ranks.take(places), np.zeros(len(places), bool)
+        twice = np.flatnonzero(is_repeat.take(strings))
+        repeated[twice] = ids[twice] > _least_by(strings[twice], ids[twice]).take(strings[twice])
         own_bucket = shard.number % self.n_buckets
         settled = self.passages.records(own_bucket, *_runs(places[repeated]), shard.number, 0, 0, 0, 0)
 
@@ -174,9 +182,9 @@ class _Steps:
         answers = self.shared.receive(shared)[0]
         answered = answers["bucket"].astype(np.int64) << 32 | answers["tag"]
         addresses = self._address(anchors)
-        is_hot = np.isin(addresses, answered[answers["hot"]])
+        is_hot = _is_among(addresses, answered[answers["hot"]])
         is_open = np.diff(arrays.offsets_of(~repeated)[runs]) > 0
-        whole = np.flatnonzero(np.isin(addresses, answered) & ~is_hot & is_open)
+        whole = np.flatnonzero(_is_among(addresses, answered) & ~is_hot & is_open)
         single = np.flatnonzero(np.repeat(is_hot, np.diff(runs)) & ~repeated)
 
         starts = np.append(runs[whole], single)
@@ -184,7 +192,7 @@ class _Steps:
         addresses = np.append(addresses[whole], self._address(self._hash_strings(shard.data, places[single])))
         fields = places[starts], counts, shard.number, ids[starts], addresses, counts + self.length - 1, counts
         records = np.append(settled, self.passages.records(addresses >> 32, *fields))
-        records = records[np.argsort(records["to"], kind="stable")]
+        records = records.take(np.argsort(records["to"], kind="stable"))
         text = shard.data.take(arrays.ranges(records["place"], records["n_bytes"]))
         return self.passages.send(records, text, order_within(ranks, records["place"], records["n_ordered"]))
 
@@ -228,12 +236,14 @@ class _Steps:
             }
         )
 
-    def _rank_strings(self, data: np.ndarray) -> np.ndarray:
-        """For each byte, the rank in suffix order of the string that begins there. Equal strings share one."""
+    def _rank_strings(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank in suffix order of the string at each byte, and for each rank whether several strings have it."""
         order = suffix_array(data)
-        ranks = np.empty(len(data), np.int32)
-        ranks[order] = np.cumsum(common_prefixes(data, order, self.length) < self.length, dtype=np.int32)
-        return ranks
+        is_new = common_prefixes(data, order, self.length) < self.length
+        in_order = np.cumsum(is_new, dtype=np.int32)
+        ranks, is_repeat = np.empty(len(data), np.int32), np.zeros(len(data) + 1, bool)
+        ranks[order], is_repeat[in_order[~is_new]] = in_order, True
+        return ranks, is_repeat
 
     def _rivals(self, passages: np.ndarray, distinct: np.ndarray) -> Iterator[np.ndarray]:
         """Those of the passages that share their anchor with another, by id, in bounded sets of whole anchors."""
@@ -272,6 +282,12 @@ def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
+def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, which takes several times as long over hashes. No value is negative."""
+    known = np.sort(np.append(known, -1))
+    return known.take(np.searchsorted(known, values), mode="clip") == values
+
+
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first place and the length of each run of consecutive places."""
     bounds = arrays.run_offsets(places - np.arange(len(places)))
