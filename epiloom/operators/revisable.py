@@ -20,14 +20,14 @@ from epiloom.schema import REPORT_INDICATORS
 
 PARTS = "parts"
 _KEY = ("country", "indicator")
-# A double has 53 binary digits. With a scale at every eighth power its units fit a long, and a figure has under 300 parts.
+# A double has 53 binary digits. With a scale at every eighth power, units fit a long and parts stay under 300.
 _DIGITS, _SCALE_STEP = 53, 8
 # The power of two of the least double, and the first that is infinite.
 _LEAST_SCALE, _INFINITE_SCALE = -1074, 1024
 
 
 def country_figures(facts: DataFrame, gazetteer: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """``n_facts``, ``total`` and ``mean`` of the positive values per country and report indicator, with their ``parts``.
+    """``n_facts``, ``total``, ``mean`` and ``parts`` of the positive values per country and report indicator.
 
     A fact counts once for each city that it matches, and not at all without a country.
     """

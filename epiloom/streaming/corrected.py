@@ -82,7 +82,7 @@ class CorrectedReport:
     def _publish(
         self, base: Version, folders: Sequence[str], notes: dict, revision: tuple[DataFrame, DataFrame] | None
     ) -> None:
-        """Publish the folders with their report. ``revision`` has the rows of ``base`` that went, and those that came."""
+        """Publish the folders with their report. ``revision`` has the rows that went, and those that came."""
         cities = matching_digest(self._gazetteer, self._matching)
         if revision and self._has_report(base) and base.notes[_REPORT].get("cities") == cities:
             figures = revise_figures(self._figures(base), *revision, self._gazetteer, self._matching)
