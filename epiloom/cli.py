@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from epiloom.errors import EpiloomError
 from epiloom.jobs import backup, corrections, etl, incremental, maintenance, reporting, secrecy
@@ -23,10 +24,11 @@ from epiloom.plans import named_queries
 from epiloom.session import build_session
 from epiloom.sources.csv_files import read_drop_lines, read_population
 from epiloom.sources.csv_ranges import SPLIT_BYTES
-from epiloom.sources.dataset import read_named, stream_named, table_path
+from epiloom.sources.dataset import read_named, stream_named
 from epiloom.sources.table import Table, read_table
 from epiloom.streaming import views
 from epiloom.streaming.corrected import CorrectedReport
+from epiloom.streaming.following import follow_named
 from epiloom.streaming.ingest import DropIngest
 
 _SHOWN_COLUMNS = 12
@@ -105,21 +107,25 @@ def _load_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     incremental.load_new_drops(Table(spark, args.table), read_drop_lines(spark, args.folder), args.user, args.log)
 
 
-def _follow_corrections(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+def _follow_corrections(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame] | None:
     cities = read_named(spark, args.data, "gazetteer")
     job = CorrectedReport(Table(spark, args.table), Table(spark, args.output), cities)
-    return {"report": job.catch_up(stream_named(spark, args.data, "fact_changes", follower=args.output))}
+    if not args.every:
+        return {"report": job.catch_up(stream_named(spark, args.data, "fact_changes", follower=args.output))}
+    follow_named(spark, args.data, "fact_changes", job.follow, args.output, args.every)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame] | None:
     source, make_view = _LIVE[args.name]
     cities = [read_named(spark, args.data, "gazetteer")] if args.name == "totals" else []
-    if args.every and Table(spark, table_path(args.data, source)).exists():
-        raise ValueError("A versioned table is followed by running this command again, without --every.")
-    view = make_view(stream_named(spark, args.data, source, follower=args.output), *cities, args.output)
     if not args.every:
-        return {args.name: view.catch_up()}
-    view.start(args.every).awaitTermination()
+        rows = stream_named(spark, args.data, source, follower=args.output)
+        return {args.name: make_view(rows, *cities, args.output).catch_up()}
+
+    def start(rows: DataFrame, interval: str | None) -> StreamingQuery:
+        return make_view(rows, *cities, args.output).start(interval)
+
+    follow_named(spark, args.data, source, start, args.output, args.every)
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -259,7 +265,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("load-drops", "fold the new CSV drops into the table", _load_drops, "folder", "table", "user")
     sub.add_argument("--log", help="folder of the run log")
     purpose = "apply the corrections that have arrived, and renew the country report"
-    command("follow-corrections", purpose, _follow_corrections, "data", "table", "output")
+    sub = command("follow-corrections", purpose, _follow_corrections, "data", "table", "output")
+    sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     sub = command("watch", "keep a live table current", _watch, "data", "output")
     sub.add_argument("name", choices=_LIVE)

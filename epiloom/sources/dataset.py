@@ -27,8 +27,8 @@ def stream_named(
 ) -> DataFrame:
     """Follow a table of the folder as files are added, about ``batch_bytes`` at a time.
 
-    Of a versioned table the stream has what is published now, so catch up with a new stream each
-    time. ``follower`` is then needed: the folder of the stream's output, where it is noted what
+    Of a versioned table the stream has what is published now; ``streaming.following`` goes on with
+    later appends. ``follower`` is then needed: the folder of the stream's output, where it is noted what
     was read. A table that has been rewritten since, not only appended to, is refused.
     """
     reader = spark.readStream.schema(LAYOUTS[name])

@@ -31,8 +31,8 @@ class LiveView:
     updates: DataFrame
     table: LiveTable
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep the table current until the returned query is stopped."""
+    def start(self, interval: str | None = "1 minute") -> StreamingQuery:
+        """Keep the table current until the returned query is stopped. Without an interval it stops once caught up."""
         return self.table.follow(self.updates, interval)
 
     def catch_up(self) -> DataFrame:
