@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from epiloom.functions.cells import cell_array, name_at, quote_name
 from epiloom.functions.dates import epoch_seconds
 from epiloom.functions.numbers import is_finite, nan_to_null, sum_or_zero
 from epiloom.operators.quantiles import QUARTILES, exact_quantiles
-from epiloom.operators.scaling import checkpoint, union_all
-from epiloom.operators.selection import bracket_ends, select_quantiles, with_few_partitions
+from epiloom.operators.scaling import checkpoint_measured, union_all
+from epiloom.operators.selection import bracket_ends, select_quantiles, thinned, with_few_partitions
 from epiloom.sources.inline import inline_rows
 
 SPREAD_COLUMNS = ("mean", "std", "min_value", *QUARTILES, "max_value")
@@ -45,15 +45,18 @@ def describe(df: DataFrame) -> DataFrame:
 def describe_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``describe`` and ``indicator_stats`` in three passes: one over the texts and two over the numbers.
 
-    The pass that counts each column's texts also sums the values, which gives the indicators' figures.
+    The pass that counts each column's texts also sums the values, which gives the indicators' figures
+    and tells how few of the numbers the sketches need.
     """
     names, sums = text_columns(facts), ("total", "n_values")
     counts = _text_counts(facts, names, nan_to_null("value"), total=F.sum("value"), n_values=F.count("value"))
     indicator = F.when(F.col("position") == names.index("indicator"), F.col("text")).alias("indicator")
     parts = counts.groupBy("position", indicator).agg(*_text_totals(), *(sum_or_zero(n).alias(n) for n in sums))
-    parts = checkpoint(parts)
+    sizes = {name: sum_or_zero(F.when(F.col("indicator").isNotNull(), F.col(name))) for name in ("n", "n_values")}
+    parts, measured = checkpoint_measured(parts, **sizes)
+    expected = {**dict.fromkeys(facts.columns, measured["n"]), "value": measured["n_values"]}
     indicators = parts.select("indicator", F.try_divide(*sums).alias("mean"), *sums).dropna(subset="indicator")
-    return _with_numbers(facts, [_text_summary(parts, names)]), indicators
+    return _with_numbers(facts, [_text_summary(parts, names)], expected), indicators
 
 
 def describe_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -61,9 +64,9 @@ def describe_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return _text_summary(_text_counts(df, names), names)
 
 
-def _with_numbers(df: DataFrame, described: list[DataFrame]) -> DataFrame:
+def _with_numbers(df: DataFrame, described: list[DataFrame], expected: Mapping[str, int] | None = None) -> DataFrame:
     measures = [*numeric_columns(df), *timestamp_columns(df)]
-    numbers = [describe_numbers(df, measures)] if measures else []
+    numbers = [describe_numbers(df, measures, expected)] if measures else []
     return union_all([inline_rows(df.sparkSession, [], _SUMMARY_LAYOUT), *described, *numbers])
 
 
@@ -93,22 +96,30 @@ def _text_summary(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def describe_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def describe_numbers(df: DataFrame, names: Sequence[str], expected: Mapping[str, int] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, in two passes; NaN counts as null.
 
-    Timestamps are described in seconds since 1970, without a deviation.
+    Timestamps are described in seconds since 1970, without a deviation. The ``expected`` number of
+    values in a column only saves work: if it is far too high, that column takes further passes.
     """
-    times = timestamp_columns(df)
+    times, expected = timestamp_columns(df), expected or {}
     columns = {name: F.col(quote_name(name)) for name in names}
     numbers = df.select(
         *(epoch_seconds(c) if name in times else c.cast("double") for name, c in columns.items())
     ).toDF(*(f"c{position}" for position in range(len(names))))
     numbers = numbers.select(*map(nan_to_null, numbers.columns))
 
-    per_column = [F.struct(bracket_ends(c), F.count(c), *moments(F.col(c))) for c in numbers.columns]
-    found = dict(zip(numbers.columns, with_few_partitions(numbers).agg(F.array(*per_column)).first()[0]))
+    few = {f"few_{c}": thinned(c, expected.get(name, 0)) for name, c in zip(names, numbers.columns)}
+    per_column = [F.struct(bracket_ends(f"few_{c}"), F.count(c), *moments(F.col(c))) for c in numbers.columns]
+    totals = with_few_partitions(numbers.withColumns(few)).agg(F.array(*per_column)).first()[0]
+    found = dict(zip(numbers.columns, totals))
     # A column with one value, as the audit times have after a load, needs no second pass.
-    brackets = {column: ends for column, (ends, n, _, _, least, most) in found.items() if n and least < most}
+    # If a sketch got no value, any brackets will do, since wrong ones are noticed.
+    brackets = {
+        column: ends or [least] * 2 * len(QUARTILES)
+        for column, (ends, n, _, _, least, most) in found.items()
+        if n and least < most
+    }
     quartiles = select_quantiles(numbers, brackets)
     rows = [
         (name, n, mean, None if name in times else std, least, *quartiles.get(column, [least] * len(QUARTILES)), most)

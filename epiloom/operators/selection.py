@@ -5,6 +5,7 @@ That brackets every wanted rank between two values. The second counts the values
 one by one, and keeps only the count and the extremes of each gap between them. That leaves about
 one value in fifty, in the same order, and the quantiles are selected among these.
 
+If the number of values is roughly known, the sketch takes only a million of them, so its cost does not grow.
 The sketch is random, but the result is not: the counts prove whether a bracket holds its rank.
 """
 
@@ -23,6 +24,14 @@ from epiloom.operators.scaling import checkpoint
 # A sketch of this size misplaces a rank by under 0.14% of the count 99 times in 100. Brackets allow twice that.
 _SKETCH_SIZE = 2048
 _MARGIN = 0.003
+# A random choice of this many values misplaces a rank about as much again, which the brackets still allow.
+SKETCHED_VALUES = 1_000_000
+
+
+def thinned(name: str, n_values: int, sketched_values: int = SKETCHED_VALUES) -> Column:
+    """What a sketch needs of a column with about ``n_values``: a random share of them, and null for the others."""
+    share = sketched_values / max(n_values, 1)
+    return F.col(name) if share >= 1 else F.when(F.rand(0) < share, F.col(name))
 
 
 def bracket_ends(name: str, fractions: Mapping[str, float] = QUARTILES) -> Column:

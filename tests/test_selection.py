@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from epiloom.jobs import etl
-from epiloom.operators.profile import indicator_stats
-from epiloom.operators.selection import bracket_ends, select_quantiles
+from epiloom.operators.profile import describe_numbers, indicator_stats
+from epiloom.operators.selection import SKETCHED_VALUES, bracket_ends, select_quantiles
 from epiloom.sources.dataset import read_named, table_path
 from tests.comparing import assert_same_rows
 
@@ -45,6 +45,23 @@ def test_wrong_brackets_are_noticed(spark):
     assert_selected(spark, values, dict.fromkeys(values, [0.1, 0.2, 0.2, 0.3, 0.9, 5.0]))
 
 
+def test_a_thinned_sketch_brackets_the_quartiles_of_a_large_column(spark, executed_plans):
+    n_rows = 4 * SKETCHED_VALUES + 1
+    squares = spark.range(n_rows).selectExpr("id * id AS square")
+    (found,) = describe_numbers(squares, ["square"], {"square": n_rows}).collect()
+    assert (found.n, found.q25, found.q50, found.q75) == (n_rows, *((k * SKETCHED_VALUES) ** 2 for k in (1, 2, 3)))
+    assert sum(f"Range (0, {n_rows}," in plan for plan in executed_plans) == 2
+
+
+@pytest.mark.parametrize("expected", [10**8, 10**18])
+def test_expecting_far_too_many_values_changes_no_quartile(spark, expected):
+    values = columns(1000)
+    described = describe_numbers(spark.createDataFrame(pa.table(values)), list(values), dict.fromkeys(values, expected))
+    assert {row.column_name: [row.q25, row.q50, row.q75] for row in described.collect()} == {
+        name: pytest.approx(np.quantile(column, [0.25, 0.5, 0.75]), rel=1e-15) for name, column in values.items()
+    }
+
+
 def test_the_summary_reads_the_table_three_times(spark, medium_dir, executed_plans):
     path = table_path(medium_dir, "stored_facts")
     summary = etl.run_process(spark, "summary", None, None, table_path=path).tables
