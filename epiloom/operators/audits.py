@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epiloom.operators.membership import entitlements, nested_memberships
 from epiloom.operators.monitoring import once
+from epiloom.operators.scaling import join_lookup
 from epiloom.schema import PERMITTED_USERS
 
 
@@ -53,8 +54,7 @@ def access_review(access: DataFrame, records: DataFrame, members: DataFrame, gra
     """
     grant = ["principal", "grant_type", "target"]
     held = (
-        nested_memberships(members)
-        .join(grants.distinct(), "group_name")
+        join_lookup(nested_memberships(members), grants.distinct(), ["group_name"])
         .groupBy(*grant)
         .agg(F.min(F.struct("depth", F.col("group_name").alias("via_group"))).alias("nearest"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.scaling import broadcast_if_small, checkpoint_measured
+from epiloom.operators.scaling import checkpoint_measured, join_lookup
 from epiloom.schema import GROUP_A, GROUP_B
 
 
@@ -23,10 +23,13 @@ def membership_flags(members: DataFrame, groups: Sequence[str] = (GROUP_A, GROUP
 
 
 def entitlements(members: DataFrame, grants: DataFrame, grant_type: str, name: str) -> DataFrame:
-    """Each principal and each target of one grant type that its groups have, once."""
+    """Each principal and each target of one grant type that its groups have, once.
+
+    The members of a large group meet its grants in many tasks, even if the grants are too many to broadcast.
+    """
     granted = grants.where(F.col("grant_type") == grant_type).select("group_name", "target").distinct()
     return (
-        members.join(granted, "group_name")
+        join_lookup(members.select("principal", "group_name"), granted, ["group_name"])
         .select("principal", F.col("target").alias(name))
         .distinct()
     )
@@ -58,14 +61,14 @@ def _extended(direct: DataFrame, chains: DataFrame, size: int) -> DataFrame:
 
 
 def _followed(first: DataFrame, chains: DataFrame, size: int) -> DataFrame:
-    """``first`` continued by the chains that start where it ends."""
+    """``first`` continued by the chains that start where it ends. A group that many end in is salted."""
     onward = chains.select(
         F.col("principal").alias("group_name"),
         F.col("group_name").alias("reached"),
         F.col("depth").alias("further"),
     )
     return (
-        first.join(broadcast_if_small(onward, size), "group_name")
+        join_lookup(first, onward, ["group_name"], size=size)
         .where(F.col("principal") != F.col("reached"))
         .select(
             "principal",

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiloom.operators import changes, cleaning, monitoring
+from epiloom.operators.membership import entitlements, nested_memberships
 from epiloom.operators.ordering import walk_groups
 from epiloom.operators.profile import describe_numbers
 from epiloom.operators.quantiles import exact_quantiles
@@ -111,6 +112,22 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, no_broadcasts, settings):
     assert joined.count() == 3000 and hot_rows_per_task.agg(F.max("count")).first()[0] < 500
 
 
+def test_the_members_of_a_large_group_are_salted_to_meet_its_grants_and_parents(spark, no_broadcasts):
+    users = spark.range(300, numPartitions=16).selectExpr(
+        "'user_' || id AS principal", "IF(id % 3 = 0, 'staff', 'team_' || id) AS group_name"
+    )
+    parents = inline_rows(spark, [("staff", "analysts"), ("analysts", "auditors")], users.schema.toDDL())
+    grants = [("staff", "region", "SP"), ("staff", "region", "SP"), ("staff", "key", "k"), ("team_1", "region", "RJ")]
+    grants = inline_rows(spark, grants, "group_name string, grant_type string, target string")
+    staff = [f"user_{n}" for n in range(0, 300, 3)]
+
+    entitled, reached = entitlements(users, grants, "region", "region"), nested_memberships(users.union(parents))
+    assert "salt" in plan_of(entitled) and "salt" in plan_of(reached)
+    assert rows(entitled) == sorted([("user_1", "RJ"), *((user, "SP") for user in staff)])
+    auditors = rows(reached.where("group_name = 'auditors'"), "principal", "depth")
+    assert auditors == sorted([("analysts", 1), ("staff", 2), *((user, 3) for user in staff)])
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=64)))
 

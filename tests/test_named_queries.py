@@ -23,7 +23,7 @@ WITH_FALLBACK = [
     "flag_anomalies", "parse_feed_files", "merge_upsert", "row_filter_region", "nested_group_membership",
     "stream_country_totals", "country_totals_by_match", "odd_sized_loads", "apply_change_feed",
     "validate_feed_files", "feed_schema_drift", "stream_feed_ingest", "clean_facts",
-    "incremental_load", "stream_corrected_reports", "indicator_correlations",
+    "incremental_load", "stream_corrected_reports", "indicator_correlations", "access_review", "key_usage_audit",
 ]
 
 
