@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiloom.operators.scaling import checkpoint, checkpoint_measured
+from epiloom.operators.scaling import checkpoint, checkpoint_measured, join_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large and small stars alternate (Kiveris and others, 2014) until only stars are left, in a
     logarithmic number of steps. A node's neighbours are never gathered: minima are combined before
-    the shuffle, and adaptive execution splits the joins of busy nodes.
+    the shuffle, and a busy node's edges are salted if the nodes are too many to broadcast.
     """
     edges = _ordered(links, "a", "b")
     while True:
@@ -28,11 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not measured["unsettled"]:
             return nodes.select("node", "root")
         # Large star: each node hands its larger neighbours to its least.
-        edges = checkpoint(_ordered(edges.join(nodes, F.col("low") == F.col("node")), "high", "root"))
+        roots = nodes.select(F.col("node").alias("low"), "root")
+        edges = checkpoint(_ordered(join_lookup(edges, roots, ["low"], size=measured["bytes"]), "high", "root"))
         # Small star: each node joins its smaller neighbours, and itself, to the least of them.
         least = edges.groupBy("high").agg(F.min("low").alias("least"))
+        # It has at most a row for each node, so the size of the nodes bounds its own.
+        joined = join_lookup(edges, least, ["high"], size=measured["bytes"])
         moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        edges = _ordered(edges.join(least, "high").select(moved.alias("moved"), "least"), "moved", "least")
+        edges = _ordered(joined.select(moved.alias("moved"), "least"), "moved", "least")
 
 
 def _arc(node: str, other: str) -> Column:

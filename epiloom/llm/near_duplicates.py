@@ -98,7 +98,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     leader = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
     classes = members.groupBy("root").agg(leader.alias("leader"), F.sum("n_rows").alias("class_size"))
     return checkpoint(
-        members.join(checkpoint(classes), "root").select(
+        _join_groups(members, classes, "root").select(
             "digest",
             F.col("leader.first_id").alias("class_id"),
             "class_size",
@@ -108,6 +108,12 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Give each member the row of its class or bucket. The members of a large one stay in many tasks."""
+    groups, measured = checkpoint_measured(groups)
+    return join_lookup(members, groups, [key], size=measured["bytes"])
+
+
 def _distinct_texts(documents: DataFrame) -> DataFrame:
     """Each text once, as a numbered node, with its least id and its number of rows."""
     rows = ids_and_texts(documents).withColumn("digest", _digest())
@@ -196,12 +202,12 @@ def _roots(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> Da
     large = members.where(F.col("n_blocks") > 1).join(roots, "node", "left")
     large = checkpoint(large.withColumn("root", F.coalesce("root", "node")))
     leaders = large.where(F.col("node") == F.col("leader")).select("bucket", F.col("root").alias("leading_root"))
-    large = large.join(leaders, "bucket").withColumn("apart", F.col("root") != F.col("leading_root"))
+    large = _join_groups(large, leaders, "bucket").withColumn("apart", F.col("root") != F.col("leading_root"))
     apart = large.where("apart").groupBy("bucket").agg(_n_blocks(similarity).alias("n_apart"))
     as_member = F.transform(_all_blocks("n_apart"), lambda other: F.xxhash64(other, own_block))
     as_stranger = F.transform(_all_blocks("n_blocks"), lambda other: F.xxhash64(_block(F.col("n_apart")), other))
     blocks = F.when(F.col("apart"), F.array_union(as_member, as_stranger)).otherwise(as_member)
-    tiles = large.join(checkpoint(apart), "bucket").select("bucket", "node", "bytes", F.explode(blocks).alias("block"))
+    tiles = _join_groups(large, apart, "bucket").select("bucket", "node", "bytes", F.explode(blocks).alias("block"))
     return connected_components(_verify(texts, tiles, weighting, similarity).union(roots))
 
 
@@ -227,7 +233,7 @@ def _bucket_members(texts: DataFrame, weighting: Weighting, similarity: Similari
         _n_blocks(similarity).alias("n_blocks"),
     )
     buckets = buckets.where(F.col("leader") < F.col("last")).groupBy("leader", "membership", "n_blocks")
-    return members.join(checkpoint(buckets.agg(F.min("bucket").alias("bucket")).drop("membership")), "bucket")
+    return _join_groups(members, buckets.agg(F.min("bucket").alias("bucket")).drop("membership"), "bucket")
 
 
 def _n_blocks(similarity: Similarity) -> Column:
