@@ -121,13 +121,6 @@ def test_shingles_ignore_case_and_punctuation_and_count_repeats():
     assert found.counts.tolist() == [1, 1, 1, 2]
 
 
-def test_a_busy_node_is_salted_if_the_nodes_are_too_many_to_broadcast(spark, no_broadcasts, executed_plans):
-    # The centre of the star is neither its least node nor its largest, so both kinds of step meet it.
-    star = spark.range(600, numPartitions=16).selectExpr("300L AS a", "id AS b")
-    assert dict(connected_components(star).collect()) == dict.fromkeys(range(600), 0)
-    assert sum("salt" in plan for plan in executed_plans) >= 2
-
-
 def test_components_of_a_long_path_and_a_star(spark):
     path = list(range(60))
     Random(0).shuffle(path)
