@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Keep the state of streams on disk instead of the heap, and checkpoint only its changes.
@@ -39,10 +40,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def copy_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:
-    """A new session on the same catalog, with this one's settings but none of its temporary objects."""
+    """A new session on the same catalog, with this one's settings but none of its temporary objects.
+
+    A second ``getOrCreate`` can leave settings in a session that only the application may have. They are left out.
+    """
     session = spark.newSession()
-    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in (changed | (settings or {})).items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as error:
+            if error.getCondition() not in ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG"):
+                raise
+    for key, value in (settings or {}).items():
         session.conf.set(key, value)
     return session
 
