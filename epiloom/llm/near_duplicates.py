@@ -15,7 +15,7 @@ from epiloom.llm import arrays
 from epiloom.llm.arrays import Batches
 from epiloom.llm.components import connected_components
 from epiloom.llm.frames import ids_and_texts, restore, save, set_aside, share, shuffle_partitions, whole_text
-from epiloom.llm.weighted_minhash import HASH_BITS, TfIdf, band_keys, shingle, spanning_links
+from epiloom.llm.weighted_minhash import HASH_BITS, Shingles, TfIdf, band_keys, shingle, spanning_links
 from epiloom.operators.bloom import might_contain
 from epiloom.operators.scaling import broadcast_if_small, checkpoint, checkpoint_measured, is_small, join_lookup
 
@@ -35,9 +35,12 @@ class Similarity:
     A shingle weighs ``(1 + ln tf) * ln(1 + N / df)``, counted over all ``N`` distinct texts, so
     boilerplate counts for little. ``df`` is exact, but counts as at least ``rare_count``: otherwise
     the shingles that an edit makes, being the rarest, would outweigh those that two copies share.
+    ``rare_share`` raises that floor to a share of ``N``.
 
-    In a larger group of near copies the shared shingles still weigh less than the edits. To link
-    such groups by their plain overlap, let ``rare_share`` raise the floor to that share of ``N``.
+    A larger group of near copies makes its own shingles common, and they would weigh ever less against
+    the edits. So a text with ``copied_share`` of its words in common shingles counts as a copy of a
+    common text, not as a page with boilerplate. Two such copies are also linked if they reach the
+    threshold by the weights ``1 + ln tf`` alone, which do not depend on the size of their group.
 
     With the default bands, a pair at the threshold is compared with a probability of 0.999.
     A bucket is compared in tiles of about ``tile_bytes``, which changes no result.
@@ -50,6 +53,7 @@ class Similarity:
     n_bands: int = 24
     band_size: int = 6
     tile_bytes: int = 2 << 20
+    copied_share: float = 0.9
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -206,13 +210,24 @@ def _roots(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> Da
 
 
 def _bucket_members(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> DataFrame:
-    """The members of each bucket of two or more texts. Buckets with the same members count once."""
+    """The members of each bucket of two or more texts. Buckets with the same members count once.
+
+    A copy of a common text is in the buckets of both its weightings.
+    """
+    bands = similarity.n_bands, similarity.band_size
 
     def sign(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, "text", _BATCH_BYTES // 4):
             shingles = shingle(batch["text"], similarity.shingle_words)
-            keys = band_keys(shingles, weighting(batch).weights(shingles), similarity.n_bands, similarity.band_size)
-            buckets = arrays.lists(keys.ravel(), np.arange(len(keys) + 1) * similarity.n_bands)
+            tf_idf = weighting(batch)
+            keys = band_keys(shingles, tf_idf.weights(shingles), *bands)
+            is_copy = tf_idf.common_share(shingles, similarity.shingle_words) >= similarity.copied_share
+            plain_keys = keys.copy()
+            if is_copy.any():
+                copies = shingles.of(is_copy)
+                plain_keys[is_copy] = band_keys(copies, copies.plain_weights(), *bands)
+            kept = np.hstack([np.ones(keys.shape, bool), plain_keys != keys])
+            buckets = arrays.lists(np.hstack([keys, plain_keys])[kept], np.append(0, np.cumsum(kept.sum(axis=1))))
             signed = pa.record_batch({"node": batch["node"], "bytes": batch["bytes"], "buckets": buckets})
             yield signed.filter(np.diff(shingles.offsets) > 0)
 
@@ -246,18 +261,25 @@ def _all_blocks(n_blocks: str) -> Column:
 def _verify(texts: DataFrame, tiles: DataFrame, weighting: Weighting, similarity: Similarity) -> DataFrame:
     """Links by exact weighted Jaccard similarity that connect the linked texts of each tile."""
 
+    def link_tiles(shingles: Shingles, weights: np.ndarray, tile: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+        bounds, pairs = arrays.run_offsets(tile).tolist(), []
+        for first, end in zip(bounds, bounds[1:]):
+            offsets = shingles.offsets[first : end + 1]
+            part = slice(offsets[0], offsets[-1])
+            links = spanning_links(shingles.hashes[part], weights[part], offsets - offsets[0], similarity.threshold)
+            pairs += [(first + a, first + b) for a, b in links]
+        a, b = node[np.array(pairs, np.int64).reshape(-1, 2).T]
+        return pa.record_batch({"a": a, "b": b})
+
     def link(batches: Batches) -> Batches:
         for batch in arrays.whole_groups(batches, "tile", "text", _BATCH_BYTES // 2):
             shingles = shingle(batch["text"], similarity.shingle_words)
-            weights, bounds = weighting(batch).weights(shingles), arrays.run_offsets(batch["tile"].to_numpy())
-            pairs = []
-            for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
-                offsets = shingles.offsets[first : end + 1]
-                part = slice(offsets[0], offsets[-1])
-                links = spanning_links(shingles.hashes[part], weights[part], offsets - offsets[0], similarity.threshold)
-                pairs += [(first + a, first + b) for a, b in links]
-            a, b = batch["node"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2).T]
-            yield pa.record_batch({"a": a, "b": b})
+            tf_idf, tile, node = weighting(batch), batch["tile"].to_numpy(), batch["node"].to_numpy()
+            yield link_tiles(shingles, tf_idf.weights(shingles), tile, node)
+            is_copy = tf_idf.common_share(shingles, similarity.shingle_words) >= similarity.copied_share
+            if is_copy.any():
+                copies = shingles.of(is_copy)
+                yield link_tiles(copies, copies.plain_weights(), tile[is_copy], node[is_copy])
 
     tiles = tiles.select("node", "bytes", F.xxhash64("bucket", "block").alias("tile"))
     tiles, measured = checkpoint_measured(tiles, text_bytes=F.sum("bytes"))

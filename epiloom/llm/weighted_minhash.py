@@ -23,6 +23,17 @@ class Shingles(NamedTuple):
     hashes: np.ndarray  # distinct and ascending within each text
     counts: np.ndarray
     offsets: np.ndarray  # between the texts
+    in_order: np.ndarray | None = None  # all occurrences, as the texts have them
+    owner: np.ndarray | None = None  # the text of each occurrence
+
+    def of(self, chosen: np.ndarray) -> Shingles:
+        """The distinct shingles of the texts that a mask chooses."""
+        sizes = np.diff(self.offsets)
+        kept = np.repeat(chosen, sizes)
+        return Shingles(self.hashes[kept], self.counts[kept], np.append(0, np.cumsum(sizes[chosen])))
+
+    def plain_weights(self) -> np.ndarray:
+        return 1 + np.log(self.counts, dtype=np.float32)
 
 
 def shingle(texts: pa.Array, size: int) -> Shingles:
@@ -35,12 +46,13 @@ def shingle(texts: pa.Array, size: int) -> Shingles:
     for shift in range(size):
         rolling *= np.uint64(0x9E3779B97F4A7C15)
         rolling += padded[shift : shift + len(rolling)]
-    keys = arrays.mix(rolling.take(starts)) >> np.uint64(64 - HASH_BITS)
-    keys |= owner.astype(np.uint64) << np.uint64(HASH_BITS)
+    in_order = arrays.mix(rolling.take(starts)) >> np.uint64(64 - HASH_BITS)
+    keys = in_order | owner.astype(np.uint64) << np.uint64(HASH_BITS)
     keys.sort()
     runs = arrays.run_offsets(keys)
     hashes = (keys.take(runs[:-1]) & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
-    return Shingles(hashes, np.diff(runs), np.searchsorted(owner.take(runs[:-1]), np.arange(len(texts) + 1)))
+    offsets = np.searchsorted(owner.take(runs[:-1]), np.arange(len(texts) + 1))
+    return Shingles(hashes, np.diff(runs), offsets, in_order.view(np.int64), owner)
 
 
 class HashTable:
@@ -80,11 +92,21 @@ class TfIdf(NamedTuple):
         return self._replace(common=HashTable(hashes), frequencies=frequencies.to_numpy()[firsts])
 
     def weights(self, shingles: Shingles) -> np.ndarray:
-        weights = 1 + np.log(shingles.counts, dtype=np.float32)
+        weights = shingles.plain_weights()
         which, places = self.common.find(shingles.hashes)
         weights[which] *= np.log1p(self.n_texts / self.frequencies[places]) / np.log1p(self.n_texts / self.rare_limit)
         return weights
 
+    def common_share(self, shingles: Shingles, size: int) -> np.ndarray:
+        """For each text, the share of its words that lie in a common shingle of ``size`` words."""
+        n_texts = len(shingles.offsets) - 1
+        which, _ = self.common.find(shingles.in_order)
+        owner = shingles.owner[which].astype(np.int64)
+        first_words = which + owner * (size - 1)
+        covered = np.minimum(np.diff(first_words, append=np.iinfo(np.int64).max), size)
+        n_words = np.bincount(shingles.owner, minlength=n_texts) + size - 1
+        return np.bincount(owner, covered, n_texts) / np.maximum(n_words, 1)
+
 
 def band_keys(shingles: Shingles, weights: np.ndarray, n_bands: int, band_size: int) -> np.ndarray:
     """One row of keys per text. Two texts agree in a band at about ``similarity ** band_size``."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from epiloom.functions.cells import quote_name
-from epiloom.sources.scratch import shared_folder
+from epiloom.sources.scratch import scratch_path, shared_folder
 
 # Session setting for the most bytes that the library asks Spark to broadcast.
 BROADCAST_SETTING = "spark.epiloom.broadcastBytes"
@@ -80,6 +80,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_compact(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, which takes a fraction of the space. Partitions are not kept."""
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and, in the same pass, take its ``bytes`` and the named aggregates."""
     observation = Observation()

@@ -27,10 +27,11 @@ def edited(random, text, n_edits):
 
 def brute_force(rows, similarity):
     texts = sorted({text or "" for _, text in rows})
-    counts = {}
+    counts, runs = {}, {}
     for text in texts:
         words = [word.lower() for word in re.findall(rb"[0-9A-Za-z\x80-\xff]+", text.encode())]
-        counts[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
+        runs[text] = [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))]
+        counts[text] = Counter(runs[text])
     frequency = Counter(term for terms in counts.values() for term in terms)
     floor = max(similarity.rare_share * len(texts), similarity.rare_count)
     weights = {
@@ -39,10 +40,18 @@ def brute_force(rows, similarity):
         )
         for text, terms in counts.items()
     }
+    plain = {}
+    for text, terms in runs.items():
+        covered = {at + word for at, term in enumerate(terms) if frequency[term] > floor for word in range(5)}
+        is_copy = len(covered) / (len(terms) + 4) >= 0.9
+        plain[text] = Counter({t: 1 + math.log(n) for t, n in counts[text].items() if is_copy})
+
+    def alike(one, other):
+        return not one.keys().isdisjoint(other) and (one & other).total() >= 0.8 * (one | other).total()
+
     group = {text: {text} for text in texts}
     for a, b in itertools.combinations(texts, 2):
-        one, other = weights[a], weights[b]
-        if not one.keys().isdisjoint(other) and (one & other).total() >= 0.8 * (one | other).total():
+        if alike(weights[a], weights[b]) or alike(plain[a], plain[b]):
             united = group[a] | group[b]
             group |= dict.fromkeys(united, united)
     for doc_id, text in rows:
@@ -89,6 +98,14 @@ def test_a_footer_weighs_little_however_small_its_share_of_the_corpus(spark):
     assert near_duplicate_classes(documents(spark, enumerate(texts))).where("class_size > 1").isEmpty()
 
 
+def test_near_copies_are_found_however_large_their_group(spark):
+    random = Random(3)
+    original = prose(random, 200)
+    texts = [original, *(edited(random, original, 3) for _ in range(1500)), *(prose(random, 50) for _ in range(100))]
+    classes = dict(near_duplicate_classes(documents(spark, enumerate(texts))).select("doc_id", "class_id").collect())
+    assert classes == {doc_id: 0 if doc_id <= 1500 else doc_id for doc_id in range(len(texts))}
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark, no_broadcasts):
     random = Random(1)
     text, other = prose(random, 300), prose(random, 300)
