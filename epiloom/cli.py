@@ -24,7 +24,7 @@ from epiloom.plans import named_queries
 from epiloom.session import build_session
 from epiloom.sources.csv_files import read_drop_lines, read_population
 from epiloom.sources.csv_ranges import SPLIT_BYTES
-from epiloom.sources.dataset import read_named, stream_named
+from epiloom.sources.dataset import read_named, sized_for_paths, stream_named
 from epiloom.sources.table import Table, read_table
 from epiloom.streaming import views
 from epiloom.streaming.corrected import CorrectedReport
@@ -150,6 +150,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    spark = sized_for_paths(spark, args.table)
     clean, quarantine = (Table(spark, f"{args.output}/{name}") for name in ("clean", "quarantine"))
     maintenance.split_clean(read_table(spark, args.table), clean, quarantine)
 

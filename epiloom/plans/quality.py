@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiloom.jobs.maintenance import split_clean
 from epiloom.operators import cleaning, coverage
-from epiloom.sources.dataset import read_named
+from epiloom.sources.dataset import read_named, sized_for
 from epiloom.sources.scratch import scratch_path
 from epiloom.sources.table import Table
 
@@ -25,6 +25,7 @@ def flag_suspect_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the facts into a clean table and a quarantine, and give each record's verdict."""
+    spark = sized_for(spark, data_dir, "stored_facts")
     work = scratch_path(spark, "cleaning")
     clean, quarantine = Table(spark, f"{work}/clean"), Table(spark, f"{work}/quarantine")
     split_clean(read_named(spark, data_dir, "stored_facts"), clean, quarantine)
@@ -34,7 +35,7 @@ def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that are stored with different values for one location, day and indicator."""
-    return cleaning.conflicts(read_named(spark, data_dir, "stored_facts"))
+    return cleaning.conflicts(read_named(sized_for(spark, data_dir, "stored_facts"), data_dir, "stored_facts"))
 
 
 def clip_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:

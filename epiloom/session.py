@@ -30,6 +30,13 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SMALL_SPLIT_BYTES = 8 << 20
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": _SMALL_SPLIT_BYTES,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
@@ -56,6 +63,18 @@ def copy_session(spark: SparkSession, settings: dict[str, str] | None = None) ->
     return session
 
 
+def with_small_tasks(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A copy of the session for jobs that group or sort about as many keys as they read rows.
+
+    Facts take some thirty times their Parquet bytes in a hash table, so a split of the usual size needs
+    gigabytes and spills. Here more input makes more tasks, not larger ones. Smaller settings are kept.
+    """
+    as_bytes = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    settings = {key: str(min(as_bytes(spark.conf.get(key)), most)) for key, most in _SMALL_TASK_BYTES.items()}
+    usual = int(spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    return copy_session(spark, {**settings, _FIRST_PARTITIONS: str(max(usual, input_bytes // _SMALL_SPLIT_BYTES))})
+
+
 def moved_to(spark: SparkSession, df: DataFrame) -> DataFrame:
     """A DataFrame of another session as one of ``spark``. Its names stay resolved as they were."""
     return spark.range(1).select().limit(0).unionByName(df, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiloom.errors import SourceError
 from epiloom.schema import LAYOUTS
+from epiloom.session import with_small_tasks
 from epiloom.sources.files import Folder
 from epiloom.sources.scratch import scratch_path
 from epiloom.sources.table import Table, is_versioned, read_table
@@ -22,6 +23,17 @@ def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), layout=LAYOUTS.get(name))
 
 
+def sized_for(spark: SparkSession, data_dir: str, *names: str) -> SparkSession:
+    """A session ``with_small_tasks`` for these tables of the folder."""
+    return sized_for_paths(spark, *(table_path(data_dir, name) for name in names))
+
+
+def sized_for_paths(spark: SparkSession, *paths: str) -> SparkSession:
+    """A session ``with_small_tasks`` for the tables at these paths."""
+    tables = [Folder(spark, path) for path in paths]
+    return with_small_tasks(spark, sum(table.size() for table in tables if table.exists()))
+
+
 def stream_named(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = 16 << 30, follower: str | None = None
 ) -> DataFrame:

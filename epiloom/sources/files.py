@@ -25,9 +25,12 @@ class Folder:
     def uri(self) -> str:
         return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def names(self) -> list[str]:
         """Names of the entries directly inside, sorted."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
