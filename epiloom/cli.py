@@ -142,10 +142,12 @@ def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    spark = sized_for_paths(spark, args.table, args.changes)
     corrections.merge_upserts(Table(spark, args.table), read_table(spark, args.changes))
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    spark = sized_for_paths(spark, args.table, args.changes)
     corrections.apply_change_feed(Table(spark, args.table), read_table(spark, args.changes))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from epiloom.functions.dates import utc_month
 from epiloom.operators.bloom import split_matching
 from epiloom.operators.changes import changed_facts, has_key, is_applicable, winning_changes
-from epiloom.operators.scaling import checkpoint_measured, join_lookup
+from epiloom.operators.scaling import checkpoint, checkpoint_compact, checkpoint_measured, join_lookup
 from epiloom.schema import FACT_KEY
 from epiloom.sources.table import Table, Version
 
@@ -85,7 +85,7 @@ def apply_change_feed(
     ledger.append(winning_changes(feed.where(F.col("month").isin(pending)), per=["month"]))
     history = ledger.read()
     keys, measured = checkpoint_measured(history.where(F.col("month").isin(pending)).select(*_KEY).distinct())
-    history = join_lookup(history, keys, _KEY, "left_semi", measured["bytes"])
+    history = checkpoint_compact(join_lookup(history, keys, _KEY, "left_semi", measured["bytes"]))
 
     stored = annotated(table, base).drop("action")
     touched, untouched = split_addressed(stored, keys, measured["bytes"])
@@ -93,7 +93,7 @@ def apply_change_feed(
 
     for month in pending:
         done = {**done, month: digests[month]}
-        winners = winning_changes(history.where(F.col("month").isin(list(done))))
+        winners = checkpoint(winning_changes(history.where(F.col("month").isin(list(done)))))
         first_free_id = next_record_id(table, base)
         changed = changed_facts(touched, winners, first_free_id)
         waiting = join_lookup(touched, winners.select(*_KEY), _KEY, "left_anti", measured["bytes"])

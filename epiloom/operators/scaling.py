@@ -64,7 +64,9 @@ def join_lookup(
     is_hot = F.xxhash64(*keys).isin(_hot_hashes(rows, keys, share=1 / n_salts))
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    return rows.withColumn("salt", salt).join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")
+    # Left to its estimate from compressed files, Spark may broadcast what was just measured as too large.
+    salted = lookup.withColumn("salt", every_salt).hint("merge")
+    return rows.withColumn("salt", salt).join(salted, [*keys, "salt"], how).drop("salt")
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:

@@ -11,13 +11,14 @@ from epiloom.functions.numbers import is_outside
 from epiloom.jobs import corrections, maintenance
 from epiloom.operators.changes import versions, without_nan
 from epiloom.schema import FACT_COLUMNS
-from epiloom.sources.dataset import read_named, working_copy
+from epiloom.sources.dataset import read_named, sized_for, working_copy
 
 CORRECTION_TIME = datetime(2021, 9, 1, tzinfo=UTC)
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after merging in the upserts, each with what the merge did to it."""
+    spark = sized_for(spark, data_dir, "stored_facts", "fact_changes")
     table = working_copy(spark, data_dir, "stored_facts")
     corrections.merge_upserts(table, read_named(spark, data_dir, "fact_changes"))
     return without_nan(corrections.annotated(table)).select(*FACT_COLUMNS, "created_at", "updated_at", "action")
@@ -25,6 +26,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after the upserts and deletes were applied month by month."""
+    spark = sized_for(spark, data_dir, "stored_facts", "fact_changes")
     table = working_copy(spark, data_dir, "stored_facts")
     corrections.apply_change_feed(table, read_named(spark, data_dir, "fact_changes"))
     return without_nan(corrections.annotated(table)).select(*FACT_COLUMNS, "change_id")

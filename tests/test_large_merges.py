@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epiloom.jobs.corrections import MergeCounts, merge_upserts, next_record_id
 from epiloom.operators.bloom import BLOOM_SETTING, might_contain, split_matching
+from epiloom.operators.scaling import BROADCAST_SETTING, join_lookup
 from epiloom.sources.inline import inline_rows
 from epiloom.sources.table import Table
 from tests.building import change, fact, feed, stored
@@ -59,3 +60,10 @@ def test_the_noted_id_is_not_trusted_after_another_write(spark, tmp_path):
     assert next_record_id(table, table.version()) == 3
     table.append(stored(spark, [fact("c")]).withColumn("record_id", F.lit(70).cast("bigint")))
     assert next_record_id(table, table.version()) == 71
+
+
+def test_a_lookup_measured_as_too_large_is_not_broadcast_for_its_small_files(spark, settings, tmp_path):
+    settings({BROADCAST_SETTING: 10_000})
+    spark.range(1000).write.parquet(path := str(tmp_path / "keys"))
+    joined = join_lookup(spark.range(500, 5000), spark.read.parquet(path), ["id"], "left_semi")
+    assert len(joined.collect()) == 500 and "Broadcast" not in plan_of(joined)
