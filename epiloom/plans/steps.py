@@ -23,7 +23,7 @@ from epiloom.schema import (
     REQUIRED_COLUMNS,
     VACCINATED,
 )
-from epiloom.sources.dataset import read_named, table_path, working_copy
+from epiloom.sources.dataset import read_named, sized_for, table_path, working_copy
 from epiloom.sources.inline import population_table
 from epiloom.sources.table import read_table
 
@@ -110,7 +110,7 @@ def rename_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts without those that repeat another in all six columns."""
-    return _facts(spark, data_dir).drop("record_id").distinct()
+    return _facts(sized_for(spark, data_dir, "stored_facts"), data_dir).drop("record_id").distinct()
 
 
 # Stamping a load

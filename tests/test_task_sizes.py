@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from epiloom.plans import quality
+from epiloom.plans import quality, steps
 from epiloom.session import with_small_tasks
 from tests.building import fact, stored
 
@@ -43,3 +43,14 @@ def test_cleaning_groups_the_facts_in_small_splits(spark, data_dir, one_split, m
     monkeypatch.setattr(quality, "split_clean", noting)
     verdicts = quality.clean_facts(spark, data_dir).groupBy("verdict").count()
     assert dict(verdicts.collect()) == {"clean": 40_000, "superseded": 40_000} and splits[0] >= 3
+
+
+def test_repeats_are_dropped_in_small_splits(spark, data_dir, one_split):
+    spark.sparkContext.setJobGroup(group := "distinct facts", group)
+    try:
+        assert steps.distinct_rows(spark, data_dir).count() == 40_000
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group)))
+    assert tracker.getStageInfo(min(first_job.stageIds)).numTasks >= 3
