@@ -38,9 +38,10 @@ class Similarity:
     ``rare_share`` raises that floor to a share of ``N``.
 
     A larger group of near copies makes its own shingles common, and they would weigh ever less against
-    the edits. So a text with ``copied_share`` of its words in common shingles counts as a copy of a
-    common text, not as a page with boilerplate. Two such copies are also linked if they reach the
-    threshold by the weights ``1 + ln tf`` alone, which do not depend on the size of their group.
+    the edits. So a text with ``copied_share`` of its words in common shingles, or in short gaps between
+    them, counts as a copy of a common text, not as a page with boilerplate. Two such copies are also linked
+    if they reach the threshold by the weights ``1 + ln tf`` alone, which do not depend on the size of their
+    group. That is tried on runs of ``copy_words`` too, since one edited word spoils every shingle around it.
 
     With the default bands, a pair at the threshold is compared with a probability of 0.999.
     A bucket is compared in tiles of about ``tile_bytes``, which changes no result.
@@ -54,6 +55,7 @@ class Similarity:
     band_size: int = 6
     tile_bytes: int = 2 << 20
     copied_share: float = 0.9
+    copy_words: int = 2
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -212,7 +214,7 @@ def _roots(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> Da
 def _bucket_members(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> DataFrame:
     """The members of each bucket of two or more texts. Buckets with the same members count once.
 
-    A copy of a common text is in the buckets of both its weightings.
+    A copy of a common text is also in the buckets of its short runs of words.
     """
     bands = similarity.n_bands, similarity.band_size
 
@@ -224,7 +226,7 @@ def _bucket_members(texts: DataFrame, weighting: Weighting, similarity: Similari
             is_copy = tf_idf.common_share(shingles, similarity.shingle_words) >= similarity.copied_share
             plain_keys = keys.copy()
             if is_copy.any():
-                copies = shingles.of(is_copy)
+                copies = shingle(batch["text"].filter(is_copy), similarity.copy_words)
                 plain_keys[is_copy] = band_keys(copies, copies.plain_weights(), *bands)
             kept = np.hstack([np.ones(keys.shape, bool), plain_keys != keys])
             buckets = arrays.lists(np.hstack([keys, plain_keys])[kept], np.append(0, np.cumsum(kept.sum(axis=1))))
@@ -278,8 +280,8 @@ def _verify(texts: DataFrame, tiles: DataFrame, weighting: Weighting, similarity
             yield link_tiles(shingles, tf_idf.weights(shingles), tile, node)
             is_copy = tf_idf.common_share(shingles, similarity.shingle_words) >= similarity.copied_share
             if is_copy.any():
-                copies = shingles.of(is_copy)
-                yield link_tiles(copies, copies.plain_weights(), tile[is_copy], node[is_copy])
+                for copies in (shingles.of(is_copy), shingle(batch["text"].filter(is_copy), similarity.copy_words)):
+                    yield link_tiles(copies, copies.plain_weights(), tile[is_copy], node[is_copy])
 
     tiles = tiles.select("node", "bytes", F.xxhash64("bucket", "block").alias("tile"))
     tiles, measured = checkpoint_measured(tiles, text_bytes=F.sum("bytes"))

@@ -98,12 +98,16 @@ class TfIdf(NamedTuple):
         return weights
 
     def common_share(self, shingles: Shingles, size: int) -> np.ndarray:
-        """For each text, the share of its words that lie in a common shingle of ``size`` words."""
+        """For each text, the share of its words that lie in a common shingle of ``size`` words.
+
+        A gap of at most ``size`` words between two such shingles is an edit, and counts with them.
+        """
         n_texts = len(shingles.offsets) - 1
         which, _ = self.common.find(shingles.in_order)
         owner = shingles.owner[which].astype(np.int64)
         first_words = which + owner * (size - 1)
-        covered = np.minimum(np.diff(first_words, append=np.iinfo(np.int64).max), size)
+        steps = np.diff(first_words, append=np.iinfo(np.int64).max)
+        covered = np.where((steps <= 2 * size) & (np.diff(owner, append=-1) == 0), steps, size)
         n_words = np.bincount(shingles.owner, minlength=n_texts) + size - 1
         return np.bincount(owner, covered, n_texts) / np.maximum(n_words, 1)
 

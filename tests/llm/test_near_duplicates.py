@@ -27,11 +27,12 @@ def edited(random, text, n_edits):
 
 def brute_force(rows, similarity):
     texts = sorted({text or "" for _, text in rows})
-    counts, runs = {}, {}
+    counts, runs, pairs = {}, {}, {}
     for text in texts:
         words = [word.lower() for word in re.findall(rb"[0-9A-Za-z\x80-\xff]+", text.encode())]
         runs[text] = [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))]
         counts[text] = Counter(runs[text])
+        pairs[text] = Counter(tuple(words[at : at + 2]) for at in range(max(len(words) - 1, bool(words))))
     frequency = Counter(term for terms in counts.values() for term in terms)
     floor = max(similarity.rare_share * len(texts), similarity.rare_count)
     weights = {
@@ -40,18 +41,20 @@ def brute_force(rows, similarity):
         )
         for text, terms in counts.items()
     }
-    plain = {}
+    plain, short = {}, {}
     for text, terms in runs.items():
         covered = {at + word for at, term in enumerate(terms) if frequency[term] > floor for word in range(5)}
+        covered |= {at for a, b in itertools.pairwise(sorted(covered)) if b - a <= 6 for at in range(a, b)}
         is_copy = len(covered) / (len(terms) + 4) >= 0.9
         plain[text] = Counter({t: 1 + math.log(n) for t, n in counts[text].items() if is_copy})
+        short[text] = Counter({t: 1 + math.log(n) for t, n in pairs[text].items() if is_copy})
 
     def alike(one, other):
         return not one.keys().isdisjoint(other) and (one & other).total() >= 0.8 * (one | other).total()
 
     group = {text: {text} for text in texts}
     for a, b in itertools.combinations(texts, 2):
-        if alike(weights[a], weights[b]) or alike(plain[a], plain[b]):
+        if alike(weights[a], weights[b]) or alike(plain[a], plain[b]) or alike(short[a], short[b]):
             united = group[a] | group[b]
             group |= dict.fromkeys(united, united)
     for doc_id, text in rows:
@@ -106,6 +109,15 @@ def test_near_copies_are_found_however_large_their_group(spark):
     assert classes == {doc_id: 0 if doc_id <= 1500 else doc_id for doc_id in range(len(texts))}
 
 
+def test_copies_with_scattered_edits_join_their_large_group(spark):
+    random = Random(4)
+    originals = [prose(random, 400), prose(random, 400)]
+    texts = [edited(random, original, n % 19) for original in originals for n in range(200)]
+    texts += [f"{prose(random, 100)} {originals[0]}" for _ in range(20)]
+    classes = dict(near_duplicate_classes(documents(spark, enumerate(texts))).select("doc_id", "class_id").collect())
+    assert classes == {doc_id: doc_id // 200 * 200 if doc_id < 400 else doc_id for doc_id in range(len(texts))}
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark, no_broadcasts):
     random = Random(1)
     text, other = prose(random, 300), prose(random, 300)
