@@ -27,9 +27,18 @@ from pyspark.sql.types import StructType
 
 from epiloom.errors import LoadError, SourceError
 from epiloom.functions.cells import quote_name
+from epiloom.session import copy_session, moved_to
 from epiloom.sources.files import Folder
 
 _AWAITS = "awaits"
+# Encoding takes most of a load's time. These spare it work for each value, and change none.
+_LOAD_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.enable.dictionary#record_id": "false",
+    "parquet.column.statistics.enabled#user_id": "false",
+    "parquet.column.statistics.enabled#source": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -247,7 +256,7 @@ def overwrite_table(df: DataFrame, path: str, file_format: str = "parquet") -> D
     """
     if file_format == "parquet":
         table = Table(df.sparkSession, path)
-        base = table.version()
+        base, df = table.version(), moved_to(copy_session(table.spark, _LOAD_SETTINGS), df)
         # The notes tell what was applied to the old rows, which says nothing about the new ones.
         return table.read(table.replace(df, merge_schema=True, base=base, notes=dict.fromkeys(base.notes)))
     if file_format != "delta":

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from epiloom import cli
@@ -61,3 +62,11 @@ def test_logged_counts_are_exact_when_tasks_run_again(spark, snapshot, tmp_path,
     assert rows(read_run_log(spark, paths["log_path"]), "stage", "n_rows", "message") == [
         ("extract", 600, "200 of 600 rows have missing cells."), ("load", 1067, None), ("transform", 1067, None)
     ]
+
+
+def test_a_load_encodes_its_audit_columns_cheaply_in_any_session(spark, snapshot, tmp_path):
+    loaded = etl.run_process(spark, "load", "admin", "API", snapshot_path=snapshot, table_path=str(tmp_path / "facts"))
+    group = pq.read_metadata(max(tmp_path.glob("facts/data/*/*.parquet"), key=lambda f: f.stat().st_size)).row_group(0)
+    columns = {column.path_in_schema: column for column in map(group.column, range(group.num_columns))}
+    assert {columns[name].physical_type for name in ("created_at", "updated_at", "commit_dt")} == {"INT64"}
+    assert loaded.tables["stored"].sparkSession is spark and loaded.tables["stored"].count() == 1067
