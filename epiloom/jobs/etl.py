@@ -17,7 +17,7 @@ from epiloom.errors import SourceError
 from epiloom.functions.numbers import sum_or_zero
 from epiloom.jobs.run_log import Run, StageEvent
 from epiloom.operators import changes, profile, reshape, validation
-from epiloom.operators.scaling import checkpoint, spread
+from epiloom.operators.scaling import checkpoint, spread, spread_ranges
 from epiloom.schema import AUDIT_COLUMNS, FACT_COLUMNS, IDENTIFIERS, PERMITTED_USERS
 from epiloom.sources.column_types import with_inferred_types
 from epiloom.sources.csv_files import read_csv, typed_snapshot
@@ -111,7 +111,7 @@ def extract_inferring(
 ) -> DataFrame:
     """Read and validate a snapshot of unknown columns, and type them by their cells. It is parsed once."""
     with _extracting(run, snapshot_path) as event:
-        cells = checkpoint(spread(read_csv(run.spark, snapshot_path, multiline, split_bytes)))
+        cells = checkpoint(spread_ranges(read_csv(run.spark, snapshot_path, multiline, split_bytes)))
         _note(validate(cells), event)
         return with_inferred_types(cells)
 

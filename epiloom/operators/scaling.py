@@ -114,6 +114,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if is_short and 2 * len(scan.inputFiles()) <= cores else scan
 
 
+def spread_ranges(scan: DataFrame) -> DataFrame:
+    """``spread`` for a scan of text. Its splits all hold rows, so even one file may already use the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.select().rdd.getNumPartitions() <= cores else scan
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,6 +6,7 @@ Only listings, headers and short manifests pass through here. Data is read and w
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ class Folder:
     """A folder on the session's Hadoop file systems. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
+        self._spark, self._jvm = spark, spark.sparkContext._jvm
         # By its whole name, a class takes one call into the JVM instead of one for each package.
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(path)
@@ -28,6 +29,12 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def resolved(self) -> Folder:
+        """The folder on the store that really holds it, behind any mount table. It is made if absent."""
+        if not self.exists():
+            self._fs.mkdirs(self._path)
+        return Folder(self._spark, self._fs.resolvePath(self._path).toString())
+
     def names(self) -> list[str]:
         """Names of the entries directly inside, sorted."""
         if not self.exists():
@@ -72,6 +79,24 @@ class Folder:
         if not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def can_concat(self) -> bool:
+        """Whether the store joins files by itself, as HDFS does by relinking their blocks."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concat(self, names: Sequence[str], path: str) -> None:
+        """Join files that this run has made, in order, into a new one at ``path``. They may be used up."""
+        filled = [part for part in map(self._child, names) if self._fs.getFileStatus(part).getLen()]
+        parts = self._spark.sparkContext._gateway.new_array(self._path_class, len(filled))
+        for at, part in enumerate(filled):
+            parts[at] = part
+        draft, whole = self._child(f".draft-{uuid.uuid4().hex}"), self._path_class(path)
+        self._fs.create(draft, False).close()
+        if filled:
+            self._fs.concat(draft, parts)
+        self._fs.mkdirs(whole.getParent())
+        if self._fs.exists(whole) or not self._fs.rename(draft, whole):
+            raise FileExistsError(path)
+
     def remove(self, name: str) -> None:
         """Delete an entry that this run has made, with all that it holds. An absent one is no error."""
         if not self._fs.delete(self._child(name), True) and self.has(name):
