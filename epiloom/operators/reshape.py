@@ -81,8 +81,9 @@ def pack_facts(wide: DataFrame, names: Sequence[str], **tallies: Column) -> Data
         *(condition.alias(name) for name, condition in tallies.items()),
     )
     extra = f"position - {len(names)}"
+    # The array is never empty. Without "outer", Spark would build it once more only to test that.
     return (
-        rows.select(*IDENTIFIERS, "gaps", *tallies, F.posexplode("cells").alias("position", "cell"))
+        rows.select(*IDENTIFIERS, "gaps", *tallies, F.posexplode_outer("cells").alias("position", "cell"))
         .where(F.col("cell").isNotNull())
         .groupBy(
             *IDENTIFIERS,
